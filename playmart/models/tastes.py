@@ -1,0 +1,132 @@
+"""What listening reveals about music: recommendations, scenes of artists and song vectors."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playmart.analytics.listening import IN_SESSION, SESSION
+from playmart.functions.calendar import MINUTE_MS, period_number
+from playmart.functions.vectors import direction
+from playmart.operators.clustering import with_clusters
+from playmart.operators.factorization import factorize
+from playmart.operators.joins import salted_join, splittable_join
+from playmart.operators.ranking import count_by
+from playmart.operators.sequences import Sequences
+from playmart.operators.vectors import top_inner_products
+from playmart.plans.star import IS_PLAY
+from playmart.quality.matching import plays_with_best_song
+from playmart.sources.inputs import Staged
+from playmart.storage import materialize
+
+TASTE_DIMENSIONS = 12
+
+
+def recommendations(songplays: DataFrame, size: int = 10, dimensions: int = TASTE_DIMENSIONS) -> DataFrame:
+    """For each listener, the ``size`` played songs that fit their learned taste best and are new to them."""
+    heard = materialize(count_by(songplays, ["user_id", "song_id"], "plays"), "heard")
+    users, songs = factorize(heard, "user_id", "song_id", "plays", dimensions)
+    best = top_inner_products(
+        users.toDF("query", "query_vector"),
+        songs.toDF("item", "item_vector"),
+        heard.selectExpr("user_id AS query", "song_id AS item"),
+        dimensions,
+        size,
+    )
+    return best.selectExpr("query AS user_id", "rank AS rec_rank", "item AS song_id", "score")
+
+
+def artist_scenes(events: DataFrame, max_scenes: int = 32, dimensions: int = TASTE_DIMENSIONS) -> DataFrame:
+    """Every artist with a known listener, in the ``community`` of artists that share those listeners.
+
+    Artists are placed by who listens to them and cut into ``max_scenes`` small clusters. Clusters
+    are then merged while they share more listeners than chance explains, so the data decide how
+    many communities there are. These are numbered from 0 by falling audience, and each is labelled
+    with its most heard artist as ``headliner``.
+    """
+    plays = events.where(f"{IS_PLAY} AND artist IS NOT NULL AND userid IS NOT NULL")
+    heard = materialize(count_by(plays, ["userid", "artist"], "plays"), "heard")
+    _, vectors = factorize(heard, "userid", "artist", "plays", dimensions)
+    placed = vectors.withColumn("vector", direction("vector")).join(count_by(heard, ["artist"], "listeners"), "artist")
+    artists = with_clusters(materialize(placed, "artists"), "vector", max_scenes, "cluster", weight="log1p(listeners)")
+    artists = materialize(artists.drop("vector"), "artist-clusters")
+
+    scene_of = merge_by_modularity(_co_listening(salted_join(heard, artists, ["artist"]), max_scenes))
+    members = artists.withColumn("scene", F.lit(scene_of)[F.col("cluster")])
+    scenes = members.groupBy("scene").agg(
+        F.expr("count(*) AS community_size"),
+        F.expr("sum(listeners) AS audience"),
+        F.expr("min(struct(-listeners, artist)).artist AS headliner"),
+    )
+    numbered = scenes.selectExpr("*", "row_number() OVER (ORDER BY audience DESC, headliner) - 1 AS community")
+    return members.join(F.broadcast(numbered), "scene").select(
+        "artist", "community", "headliner", "community_size", "listeners"
+    )
+
+
+def _co_listening(heard: DataFrame, clusters: int) -> np.ndarray:
+    """How strongly listeners link each two clusters. Every artist a listener has heard spreads a weight of 1."""
+    mixes = (
+        count_by(heard, ["userid", "cluster"], "artists")
+        .groupBy("userid")
+        .agg(F.expr("collect_list(struct(cluster, artists)) AS mix"), F.expr("sum(artists) - 1 AS others"))
+        .where("others > 0")
+    )
+    links = (
+        mixes.selectExpr("*", "explode(mix) AS one")
+        .selectExpr("one", "others", "explode(mix) AS two")
+        .groupBy("one.cluster", "two.cluster")
+        .agg(F.expr("sum(one.artists / others * (two.artists - int(one.cluster = two.cluster)))"))
+    )
+    weights = np.zeros((clusters, clusters))
+    for one, two, weight in links.collect():
+        weights[one, two] = weight
+    return weights
+
+
+def merge_by_modularity(weights: np.ndarray) -> list[int]:
+    """Merge the nodes of a small weighted graph greedily while modularity rises. Returns each node's group."""
+    groups = np.arange(len(weights))
+    degrees = weights.sum(axis=1)
+    surplus = weights - np.outer(degrees, degrees) / (degrees.sum() or 1.0)
+    while True:
+        membership = np.eye(len(groups))[groups]
+        gains = np.triu(membership.T @ surplus @ membership, k=1)
+        kept, merged = np.unravel_index(gains.argmax(), gains.shape)
+        if gains[kept, merged] <= 0:
+            return groups.tolist()
+        groups[groups == merged] = kept
+
+
+def song_vectors(staged: Staged, dimensions: int = TASTE_DIMENSIONS) -> DataFrame:
+    """An ``embedding`` of length 1 per song. Songs played near each other point the same way.
+
+    Each play's context is the two plays before it and after it in its session. ``basis`` is
+    ``plays`` for a learned vector. A catalog song without any context gets the mean vector of its
+    artist, with ``basis`` ``artist``, and has no row if that is unknown too.
+    """
+
+    def neighbours(plays: DataFrame, sessions: Sequences) -> DataFrame:
+        ahead = sessions.with_next(sessions.with_next(plays.distinct(), "next", "song_id"), "after_next", "next")
+        near = ahead.selectExpr("song_id AS earlier", "stack(2, next, 1D, after_next, 0.5D) AS (later, closeness)")
+        return near.where("later <> earlier")
+
+    matched = plays_with_best_song(staged.events.where(IN_SESSION), staged.songs).where("song_id IS NOT NULL")
+    order = Sequences(SESSION, ["ts", "song_id"], period_number("ts", MINUTE_MS))
+    contexts = (
+        order.apply(materialize(matched.select(*SESSION, "ts", "song_id"), "song-sequences"), neighbours)
+        .selectExpr("stack(2, earlier, later, later, earlier) AS (song_id, context)", "closeness")
+        .groupBy("song_id", "context")
+        .agg(F.expr("sum(closeness) AS closeness"))
+    )
+    learned, _ = factorize(materialize(contexts, "contexts"), "song_id", "context", "closeness", dimensions)
+
+    catalog = staged.songs.where("song_id IS NOT NULL").groupBy("song_id").agg(F.expr("min(artist_id) AS artist_id"))
+    songs = catalog.join(learned, "song_id", "left")
+    mean = ", ".join(f"avg(vector[{index}])" for index in range(dimensions))
+    artists = songs.where("vector IS NOT NULL").groupBy("artist_id").agg(F.expr(f"array({mean}) AS artist_vector"))
+    known = splittable_join(songs, artists, ["artist_id"], "left").selectExpr(
+        "song_id", "coalesce(vector, artist_vector) AS best", "IF(vector IS NULL, 'artist', 'plays') AS basis"
+    )
+    return known.where("best IS NOT NULL").select("song_id", direction("best").alias("embedding"), "basis")

@@ -1,0 +1,73 @@
+"""Exact search for the greatest inner products, without scoring every item for every query.
+
+An item's score is at most its length times the query's length. Items are put in bands by length.
+A first look at the longest gives each query a score to beat, and the second look stops at the
+band where no item can beat it any more. See Teflioudi, Gemulla and Mykytiuk, "LEMP: Fast
+Retrieval of Large Entries in a Matrix Product" (SIGMOD 2015).
+"""
+
+from __future__ import annotations
+
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playmart.functions.vectors import dot, length
+from playmart.operators.joins import salted_join
+from playmart.operators.ranking import count_by, top_per_group
+from playmart.storage import materialize
+
+# Each band's items are this much shorter than those of the band before. The last band takes the rest.
+BAND_RATIO = 1.1
+LAST_BAND = 127
+# The first look scores this many times as many allowed items as are asked for.
+FIRST_LOOK = 5
+
+
+def top_inner_products(queries: DataFrame, items: DataFrame, excluded: DataFrame, dimensions: int, size: int) -> DataFrame:
+    """Per ``query``, the ``size`` allowed items with the greatest ``score``, and their ``rank``.
+
+    The inputs are stored tables: ``(query, query_vector)``, ``(item, item_vector)``, and the
+    distinct ``(query, item)`` that are not allowed. Ties go to the smaller item.
+    """
+    longest = items.agg(F.max(length("item_vector", dimensions))).first()[0] or 1.0
+
+    def band(item_length: str) -> str:
+        steps = f"floor(log({BAND_RATIO}D, try_divide({longest}D, {item_length})))"
+        return f"int(least(coalesce({steps}, {LAST_BAND}), {LAST_BAND}))"
+
+    def allowed_scores(looks: DataFrame) -> DataFrame:
+        """Score each query's bands from ``first`` to ``last``, keeping what reaches ``to_beat``."""
+        probes = looks.where("first <= last").selectExpr(
+            "query", "query_vector", "to_beat", "explode(sequence(first, last)) AS band"
+        )
+        scored = salted_join(probes, banded, ["band"]).withColumn("score", dot("query_vector", "item_vector", dimensions))
+        contenders = scored.where("score >= to_beat").select("query", "item", "score")
+        return contenders.join(excluded, ["query", "item"], "left_anti")
+
+    banded = items.withColumn("length", length("item_vector", dimensions)).selectExpr(
+        "item", "item_vector", f"{band('length')} AS band"
+    )
+    band_sizes = dict(banded.groupBy("band").count().collect())
+    items_upto = ", ".join(f"{total}L" for total in accumulate(band_sizes.get(number, 0) for number in range(LAST_BAND)))
+
+    first_looks = queries.join(count_by(excluded, ["query"], "barred"), "query", "left").selectExpr(
+        "query",
+        "query_vector",
+        "double('-inf') AS to_beat",
+        "0 AS first",
+        f"size(filter(array({items_upto}), total -> total < coalesce(barred, 0) + {FIRST_LOOK * size})) AS last",
+    )
+    leading = materialize(top_per_group(allowed_scores(first_looks), ["query"], "score", ["item"], size, "rank"), "leading")
+
+    bars = leading.groupBy("query").agg(F.expr("min(score) AS to_beat"))
+    second_looks = (
+        first_looks.selectExpr("query", "query_vector", "last + 1 AS first")
+        .join(bars, "query")
+        # Slightly less than the bound, so that floating-point error cannot hide a band.
+        .withColumn("needed", F.try_divide(F.col("to_beat") * 0.999999, length("query_vector", dimensions)))
+        .withColumn("last", F.expr(band("needed")))
+    )
+    contenders = leading.drop("rank").unionByName(allowed_scores(second_looks))
+    return top_per_group(contenders, ["query"], "score", ["item"], size, "rank")
