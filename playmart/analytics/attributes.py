@@ -13,6 +13,8 @@ from playmart.functions.geography import valid_position
 from playmart.operators.joins import splittable_join
 from playmart.plans import star
 from playmart.sources.inputs import Staged
+from playmart.storage import materialize
+from playmart.warehouse.tables import PLAY_COLUMNS
 
 
 def song_titles(song_rows: DataFrame) -> DataFrame:
@@ -39,10 +41,21 @@ def current_user_traits(events: DataFrame) -> DataFrame:
     return latest.groupBy("user_id").agg(F.expr("min(level) AS current_level"), F.expr("min(gender) AS gender"))
 
 
-def widen(songplays: DataFrame, staged: Staged) -> DataFrame:
-    """The fact with attributes of all four dimensions. Calendar parts are computed, which saves a join."""
-    wide = splittable_join(songplays, song_titles(staged.songs), ["song_id"], "left")
-    wide = splittable_join(wide, artist_names(staged.songs), ["artist_id"], "left")
-    wide = splittable_join(wide, current_user_traits(staged.events), ["user_id"], "left")
-    calendar = calendar_parts("start_time", "hour", "week", "weekday")
-    return wide.select(*songplays.columns, "title", "artist_name", "current_level", "gender", *calendar)
+def wide_plays(staged: Staged) -> DataFrame:
+    """The fact with attributes of all four dimensions.
+
+    Song and artist attributes join the catalog before it meets the plays, and calendar parts are
+    computed. So of the four dimensions only the users cost a shuffle of the fact.
+    """
+    catalog = splittable_join(staged.songs, song_titles(staged.songs).toDF("song_id", "song_title"), ["song_id"])
+    catalog = splittable_join(catalog, artist_names(staged.songs).toDF("artist_id", "name"), ["artist_id"])
+    described = Staged(staged.events, materialize(catalog, "described-songs"))
+    plays = star.accepted_matches(described, "song_title", "name").distinct()
+    return splittable_join(plays, current_user_traits(staged.events), ["user_id"], "left").select(
+        *PLAY_COLUMNS,
+        F.expr("song_title AS title"),
+        F.expr("name AS artist_name"),
+        "current_level",
+        "gender",
+        *calendar_parts("start_time", "hour", "week", "weekday"),
+    )

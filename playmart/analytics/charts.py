@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playmart.functions.calendar import week_start
 from playmart.operators.joins import splittable_join
 from playmart.operators.ranking import count_by, top, top_per_group
-from playmart.operators.sequences import with_global_running_sums
+from playmart.operators.sequences import with_ranged_running_sums
 
 
 def top_titles(songplays: DataFrame, songs: DataFrame, size: int = 10) -> DataFrame:
@@ -84,8 +84,8 @@ def long_tail(songplays: DataFrame, song_rows: DataFrame) -> DataFrame:
         .groupBy("song_id")
         .agg(F.expr("sum(played) AS play_count"))
     )
-    ranked = with_global_running_sums(
-        counts, [F.desc("play_count"), "song_id"], song_rank=F.lit(1), plays_so_far=F.col("play_count")
+    ranked = with_ranged_running_sums(
+        counts, [], [F.desc("play_count"), "song_id"], song_rank=F.lit(1), plays_so_far=F.col("play_count")
     )
     share = F.try_divide("plays_so_far", ranked.agg(F.sum("play_count")).scalar())
     return ranked.select("song_id", "play_count", "song_rank", share.alias("cumulative_share"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ def catalog_long_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 def colocated_song_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store plays and songs bucketed alike, and report each song's audience from those tables."""
     warehouse, staged = Warehouse.scratch(spark), read_staged(spark, data_dir)
-    side_by_side(spark, lambda: refresh_table(warehouse, staged, SONGPLAYS), lambda: refresh_table(warehouse, staged, SONGS))
+    side_by_side(spark, *(partial(refresh_table, warehouse, staged, table) for table in (SONGPLAYS, SONGS)))
     return stored.plays_per_song(warehouse)
 
 
@@ -82,8 +83,7 @@ def time_range_plays(
 
 def wide_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """A flat play table for analysts, with exactly one row per play."""
-    staged = read_staged(spark, data_dir)
-    return attributes.widen(star.songplays(staged), staged)
+    return attributes.wide_plays(read_staged(spark, data_dir))
 
 
 def plays_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:

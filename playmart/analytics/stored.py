@@ -20,16 +20,20 @@ def plays_per_song(warehouse: Warehouse) -> DataFrame:
     Plays and songs are bucketed alike, so each bucket is counted and joined in place, without a
     shuffle. A song too heavy for its bucket's task is left out there and counted by all tasks.
     """
-    heavy = heavy_keys(warehouse.read(SONGPLAYS), ["song_id"], tasks=warehouse.bucket_count(SONGPLAYS))
+    songplays, songs = warehouse.read(SONGPLAYS), warehouse.read(SONGS)
+    ids = songplays.select("song_id").unionByName(songs.select("song_id"))
+    heavy = heavy_keys(ids, ["song_id"], tasks=warehouse.bucket_count(SONGPLAYS))
     is_heavy = heavy.holds_row()
     in_place = _song_audiences(*(warehouse.read_bucketed(table).where(~is_heavy) for table in (SONGPLAYS, SONGS)))
     if not heavy:
         return in_place
-    return in_place.unionByName(_song_audiences(*(warehouse.read(table).where(is_heavy) for table in (SONGPLAYS, SONGS))))
+    return in_place.unionByName(_song_audiences(songplays.where(is_heavy), songs.where(is_heavy)))
 
 
 def _song_audiences(songplays: DataFrame, songs: DataFrame) -> DataFrame:
-    audiences = songplays.groupBy("song_id").agg(F.expr("count(*) AS plays"), F.expr("count(DISTINCT user_id) AS listeners"))
+    audiences = songplays.groupBy("song_id").agg(
+        F.expr("count(*) AS plays"), F.expr("count(DISTINCT user_id) AS listeners")
+    )
     titles = count_by(songs, ["song_id", "title"], "copies")
     return audiences.join(titles, "song_id").selectExpr("song_id", "title", "plays * copies AS play_count", "listeners")
 

@@ -1,4 +1,4 @@
-"""Arithmetic on short arrays of a known size, spelled out so that it stays in generated code."""
+"""Arithmetic on arrays of numbers."""
 
 from __future__ import annotations
 
@@ -6,14 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dot(one: str, other: str, dimensions: int) -> Column:
-    return F.expr(" + ".join(f"double({one}[{index}]) * {other}[{index}]" for index in range(dimensions)))
-
-
-def length(vector: str, dimensions: int) -> Column:
-    return F.sqrt(dot(vector, vector, dimensions))
-
-
 def direction(vector: str) -> Column:
     """The vector scaled to length 1. A vector of zeros stays as it is."""
     return F.expr(

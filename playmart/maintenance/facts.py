@@ -7,8 +7,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.dates import dates_of, on_dates
-from playmart.operators.joins import not_among, salted_join
+from playmart.functions.calendar import whole_second
+from playmart.operators.dates import dates_of
+from playmart.operators.joins import salted_join
+from playmart.operators.unions import new_rows
 from playmart.plans import star
 from playmart.plans.star import FILLS_FACT, HAS_IDS, IS_PLAY, NAMES_RECORDING, PLAY_EVENT_COLUMNS, RECORDING
 from playmart.sources.inputs import Staged
@@ -19,10 +21,11 @@ from playmart.warehouse.tables import PLAY_COLUMNS, PLAY_FIELDS, SONGPLAYS, STAG
 
 CLEAN_EVENTS = Table("clean_events", (*STAGING_EVENTS.stored_fields, Field("copies", "bigint")))
 
-# The fact in the layout for frequent merges. A play is identified by its eight values alone.
+# The fact in the layout for frequent merges. A play is identified by its eight values alone, and
+# ``delivery`` names the merge that added it.
 SONGPLAYS_BY_DATE = Table(
     "songplays_by_date",
-    (*PLAY_FIELDS, Field("play_date", "date", required=True)),
+    (*PLAY_FIELDS, Field("delivery", "string"), Field("play_date", "date", required=True)),
     partition_key="play_date",
     sort_key="song_id",
 )
@@ -39,23 +42,18 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.groupBy(*STAGING_EVENTS.columns).agg(F.expr("min(log_day) AS log_day"), F.expr("count(*) AS copies"))
 
 
-def add_new_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> list[str]:
-    """Append the distinct ``rows`` that a table partitioned by date lacks, and return the dates offered.
+def merge_plays(warehouse: Warehouse, delivered: Staged, delivery: str) -> None:
+    """Add a delivery's plays to ``songplays_by_date``, each once and under the date it was played.
 
-    Only those dates are read, and no stored file is rewritten. Repeating the call adds nothing,
-    which also repairs an attempt that was cut short.
+    Only the dates of these plays are read, and no stored file is rewritten. Repeating the call
+    adds nothing, which also completes an attempt that was cut short.
     """
-    offered = materialize(rows, "offered")
-    dates = dates_of(offered, table.partition_key)
-    stored = warehouse.read_or_empty(table).where(on_dates(table.partition_key, dates))
-    warehouse.append(table, not_among(offered, stored, table.columns))
-    return dates
-
-
-def merge_plays(warehouse: Warehouse, delivery: Staged) -> list[str]:
-    """Add a delivery's plays to ``songplays_by_date``, each once and under the date it was played."""
-    plays = star.songplays(delivery).withColumn("play_date", F.expr("date(start_time)"))
-    return add_new_rows(warehouse, SONGPLAYS_BY_DATE, plays)
+    logged = delivered.events.where(IS_PLAY).select(whole_second("ts").cast("date").alias("play_date"))
+    stored = warehouse.read_dates(SONGPLAYS_BY_DATE, dates_of(logged, "play_date"))
+    added = new_rows(star.accepted_matches(delivered), stored)
+    warehouse.append(
+        SONGPLAYS_BY_DATE, added.withColumns({"delivery": F.lit(delivery), "play_date": F.to_date("start_time")})
+    )
 
 
 def backfill(warehouse: Warehouse, staged: Staged) -> DataFrame:
@@ -87,7 +85,7 @@ def backfill(warehouse: Warehouse, staged: Staged) -> DataFrame:
     )
     recovered = materialize(dated.where("ready_day > logged_day OR was_pending").drop("was_pending"), "recovered")
     # The fact comes first: a stop between the two writes leaves plays pending, never lost.
-    warehouse.append(SONGPLAYS, not_among(recovered, warehouse.read_or_empty(SONGPLAYS), PLAY_COLUMNS))
+    warehouse.append(SONGPLAYS, new_rows(recovered.select(*PLAY_COLUMNS), warehouse.read_or_empty(SONGPLAYS)))
     warehouse.replace(PENDING_PLAYS, tried.where("song_id IS NULL").select(*PLAY_EVENT_COLUMNS, "log_day").distinct())
     return recovered
 

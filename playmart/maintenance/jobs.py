@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions.calendar import month_start
 from playmart.maintenance import dimensions, facts
-from playmart.maintenance.facts import SONGPLAYS_BY_DATE
 from playmart.operators.dates import dates_of
-from playmart.operators.unions import union_all
+from playmart.operators.ranking import count_by
 from playmart.plans import star
 from playmart.sources.inputs import (
     Staged,
@@ -49,19 +48,11 @@ def incremental_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log month by month, the last month twice, and count what each month added to each date."""
     warehouse, staged = Warehouse.scratch(spark), read_staged(spark, data_dir)
     months = dates_of(staged.events.select(month_start("log_day").alias("month")), "month")
-
-    def stored_rows(month: str | None, sign: int) -> DataFrame:
-        stored = warehouse.read_or_empty(SONGPLAYS_BY_DATE)
-        return stored.select(F.lit(month).cast("date").alias("delivery_month"), "play_date", F.lit(sign).alias("sign"))
-
-    changes = [stored_rows(None, 0)]
     for month in months + months[-1:]:
         delivered = staged.events.where(f"log_day BETWEEN date'{month}' AND last_day(date'{month}')")
-        changes.append(stored_rows(month, -1))
-        facts.merge_plays(warehouse, Staged(delivered, staged.songs))
-        changes.append(stored_rows(month, 1))
-    added = union_all(changes).groupBy("delivery_month", "play_date").agg(F.expr("sum(sign) AS rows_added"))
-    return added.where("rows_added > 0")
+        facts.merge_plays(warehouse, Staged(delivered, staged.songs), delivery=month)
+    stored = warehouse.read_or_empty(facts.SONGPLAYS_BY_DATE)
+    return count_by(stored, [F.expr("date(delivery) AS delivery_month"), "play_date"], "rows_added")
 
 
 def backfill_late_songs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.functions.calendar import epoch_millis
-from playmart.models import propensity, rhythms, tastes
+from playmart.models import embeddings, propensity, recommendations, rhythms, scenes
 from playmart.plans import star
 from playmart.sources.inputs import Staged, read_events, read_songs, read_staged
 
@@ -18,17 +18,17 @@ DEFAULT_FORECAST_WEEK = date(2025, 1, 6)
 def recommend_songs(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Ten unheard songs for each listener, learned from the plays before ``cutoff``."""
     earlier = read_events(spark, data_dir).where(f"ts < {epoch_millis(cutoff)}")
-    return tastes.recommendations(star.songplays(Staged(earlier, read_songs(spark, data_dir))))
+    return recommendations.recommend(star.songplays(Staged(earlier, read_songs(spark, data_dir))))
 
 
 def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scenes of artists that share their listeners, as stand-ins for genres."""
-    return tastes.artist_scenes(read_events(spark, data_dir))
+    return scenes.artist_communities(read_events(spark, data_dir))
 
 
 def song_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector per song from the order of plays, for similar-song search and radio."""
-    return tastes.song_vectors(read_staged(spark, data_dir))
+    return embeddings.song_vectors(read_staged(spark, data_dir))
 
 
 def predict_churn(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ITERATIONS = 100
 
-
-def with_clusters(points: DataFrame, vector: str, clusters: int, name: str, weight: str = "1", seed: int = 1) -> DataFrame:
+def with_clusters(
+    points: DataFrame, vector: str, clusters: int, name: str, weight: str = "1", iterations: int = 100, seed: int = 1
+) -> DataFrame:
     """Add to stored points the number, from 0, of the nearest of ``clusters`` learned centres.
 
     K-means may end with a centre that no point is nearest to. Such a centre is moved onto the
@@ -21,7 +21,7 @@ def with_clusters(points: DataFrame, vector: str, clusters: int, name: str, weig
     if points.isEmpty():
         return points.withColumn(name, F.lit(0))
     features = points.select(array_to_vector(F.col(vector)).alias("features"), F.expr(f"double({weight}) AS weight"))
-    model = KMeans(k=clusters, weightCol="weight", maxIter=MAX_ITERATIONS, seed=seed).fit(features)
+    model = KMeans(k=clusters, weightCol="weight", maxIter=iterations, seed=seed).fit(features)
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
     while True:
         placed = _with_nearest(points, vector, centres, name)

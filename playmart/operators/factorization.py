@@ -1,7 +1,7 @@
-"""Vectors for both sides of an interaction table, by alternating least squares for implicit feedback.
+"""Item vectors from an interaction table, by alternating least squares for implicit feedback.
 
 See Hu, Koren and Volinsky, "Collaborative Filtering for Implicit Feedback Datasets" (ICDM 2008).
-Both sets of vectors stay distributed throughout.
+The vectors stay distributed throughout.
 """
 
 from __future__ import annotations
@@ -16,36 +16,30 @@ from playmart.operators.numbering import with_dense_ids
 from playmart.session import side_by_side
 from playmart.storage import checkpoint_folder, materialize
 
-ITERATIONS = 8
-REGULARIZATION = 0.3
+ITERATIONS = 6
+REGULARIZATION = 0.1
 # A block of interactions must be worth a task, and must fit in one task's memory.
 MIN_BLOCK_ROWS = 25_000
 MAX_BLOCK_ROWS = 20_000_000
 
 
-def factorize(
-    counts: DataFrame, left: str, right: str, count: str, dimensions: int, seed: int = 1
-) -> tuple[DataFrame, DataFrame]:
-    """Stored tables ``(left, vector)`` and ``(right, vector)`` whose inner products predict interaction.
+def item_vectors(pairs: DataFrame, context: str, item: str, count: str, dimensions: int, seed: int = 1) -> DataFrame:
+    """A stored table ``(item, vector)`` in which items that occur in the same contexts point the same way.
 
-    ``counts`` is a stored table with one row per pair. Counts weigh by their logarithm, so that a
-    song on repeat does not drown the rest.
+    ``pairs`` is a stored table with one row per context and item. Counts weigh by their logarithm,
+    so that a song on repeat does not drown the rest.
     """
-    spark, pairs = counts.sparkSession, counts.count()
-    if pairs == 0:
-        return tuple(counts.selectExpr(side, "CAST(NULL AS array<float>) AS vector") for side in (left, right))
+    spark, size = pairs.sparkSession, pairs.count()
+    if size == 0:
+        return pairs.selectExpr(item, "CAST(NULL AS array<float>) AS vector")
 
     def numbered(side: str, number: str) -> DataFrame:
-        return materialize(with_dense_ids(counts.select(side).distinct(), number), "factor-ids")
+        return materialize(with_dense_ids(pairs.select(side).distinct(), number), "factor-ids")
 
-    def named(factors: DataFrame, ids: DataFrame, side: str) -> DataFrame:
-        return materialize(factors.join(ids.toDF("id", side), "id").selectExpr(side, "features AS vector"), "factors")
-
-    left_ids, right_ids = side_by_side(spark, lambda: numbered(left, "_row"), lambda: numbered(right, "_column"))
-    cells = salted_join(salted_join(counts, left_ids, [left]), right_ids, [right])
-    blocks = max(
-        min(spark.sparkContext.defaultParallelism, math.ceil(pairs / MIN_BLOCK_ROWS)), math.ceil(pairs / MAX_BLOCK_ROWS)
-    )
+    context_ids, item_ids = side_by_side(spark, lambda: numbered(context, "_row"), lambda: numbered(item, "_column"))
+    cells = salted_join(salted_join(pairs, context_ids, [context]), item_ids, [item])
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(size / MIN_BLOCK_ROWS))
+    blocks = max(worthwhile, math.ceil(size / MAX_BLOCK_ROWS))
     checkpoint_folder(spark)
     model = ALS(
         userCol="_row",
@@ -59,8 +53,5 @@ def factorize(
         checkpointInterval=ITERATIONS // 2,
         seed=seed,
     ).fit(cells.selectExpr("_row", "_column", f"log1p({count}) AS rating"))
-    return tuple(
-        side_by_side(
-            spark, lambda: named(model.userFactors, left_ids, left), lambda: named(model.itemFactors, right_ids, right)
-        )
-    )
+    named = model.itemFactors.join(item_ids.toDF("id", item), "id")
+    return materialize(named.selectExpr(item, "features AS vector"), "vectors")

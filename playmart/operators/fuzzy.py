@@ -10,13 +10,16 @@ Strings that share a key must still be verified.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def segment_keys(text: str, max_edits: int) -> Column:
     """The array of keys under which a string is found."""
-    return _keys(text, max_edits, [(0, segment, 0) for segment in range(max_edits + 1)])
+    segments = max_edits + 1
+    return F.array(*(_key(text, segment, segments) for segment in range(segments)))
 
 
 def probe_keys(text: str, max_edits: int) -> Column:
@@ -25,24 +28,17 @@ def probe_keys(text: str, max_edits: int) -> Column:
     Some unchanged segment has no more edits before it than segments before it, and likewise after
     it, which bounds how far it can have moved.
     """
-    offsets = range(-max_edits, max_edits + 1)
-    placements = [
-        (growth, segment, shift)
-        for growth in offsets
-        for segment in range(max_edits + 1)
-        for shift in offsets
+    segments, offsets = max_edits + 1, range(-max_edits, max_edits + 1)
+    keys = [
+        _key(text, segment, segments, growth, shift)
+        for segment, growth, shift in product(range(segments), offsets, offsets)
         if abs(shift) <= segment and abs(growth - shift) <= max_edits - segment
     ]
-    return F.array_distinct(_keys(text, max_edits, placements))
-
-
-def _keys(text: str, max_edits: int, placements: list[tuple[int, int, int]]) -> Column:
-    """Per ``(growth, segment, shift)``, that segment of a string ``growth`` shorter, moved by ``shift``."""
-    rows = ", ".join(
-        f"struct({growth} AS growth, {segment} AS segment, {shift} AS shift)" for growth, segment, shift in placements
-    )
-    size = f"(char_length({text}) - p.growth)"
-    start = f"int({size} * p.segment div {max_edits + 1})"
-    end = f"int({size} * (p.segment + 1) div {max_edits + 1})"
-    piece = f"substring({text}, {start} + p.shift + 1, {end} - {start})"
-    return F.expr(f"transform(array({rows}), p -> xxhash64({size}, p.segment, {piece}))")
+    return F.array_distinct(F.array(*keys))
+
+
+def _key(text: str, segment: int, segments: int, growth: int = 0, shift: int = 0) -> Column:
+    """The key of a segment of a string ``growth`` shorter than the text, read ``shift`` places further on."""
+    size = f"(char_length({text}) - ({growth}))"
+    start, end = (f"int({size} * {border} div {segments})" for border in (segment, segment + 1))
+    return F.expr(f"xxhash64({size}, {segment}, substring({text}, {start} + ({shift + 1}), {end} - {start}))")

@@ -11,20 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.sizes import fits_broadcast
 from playmart.operators.skew import SALT, HeavyKeys, heavy_keys
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of ``rows``, from file sizes. No job is run."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", heavy: HeavyKeys | None = None
 ) -> DataFrame:
@@ -55,9 +45,3 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
     key_hash = F.xxhash64(*keys)
     hashed_rows, hashed_lookup = rows.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)
     return hashed_rows.join(hashed_lookup, [*keys, "_key_hash"], how).drop("_key_hash")
-
-
-def not_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose ``keys`` occur in no row of ``others``, nulls being equal."""
-    same = F.expr(" AND ".join(f"mine.`{key}` <=> theirs.`{key}`" for key in keys))
-    return rows.alias("mine").join(others.alias("theirs"), same, "left_anti")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import fits_broadcast, splittable_join
+from playmart.operators.joins import splittable_join
+from playmart.operators.sizes import fits_broadcast
 
 
 def latest_times(rows: DataFrame, key: str, time: str) -> DataFrame:

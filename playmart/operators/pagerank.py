@@ -1,82 +1,91 @@
-"""Weighted PageRank by power iteration, run until it has converged."""
+"""Weighted PageRank, solved to a stated tolerance.
 
-from __future__ import annotations
+Random jumps and nodes without links both feed all nodes alike, so the scores are proportional to
+the solution of ``x = 1 + damping * inflow(x)``. Repeating that assignment converges slowly. Each
+pass therefore makes a few such steps and then moves on to the mix of their results that has the
+smallest residual. See Sidi, "Vector extrapolation methods with applications to solution of large
+systems of equations and to PageRank computations" (2008).
+"""
 
-import math
+from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import salted_join
 from playmart.operators.skew import SALT, HeavyKeys, heavy_keys
-from playmart.operators.unions import union_all
 from playmart.storage import IterationStore, materialize
 
-STEPS_PER_SAVE = 8
-
-# Random jumps pass through this extra node, which collects from all nodes and hands out evenly.
-# That leaves the scores' proportions as they are, and no step needs a total over all nodes.
-_HUB = -1
-# The share that the hub keeps for the next step. It stops scores from swinging back and forth.
-_HUB_KEEPS = 0.5
+STEPS_PER_PASS = 12
+# Three passes are usually enough. Should mixing ever stall, plain steps take over, which always converge.
+MIXING_PASSES = 10
+MAX_PASSES = 100
 
 
 def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """The ``score`` of every ``node``, adding up to 1. Nodes without outgoing links pass theirs to all.
 
-    Nodes are non-negative numbers, and ``links`` is a stored table of distinct ``(source, target)``
-    with a ``weight``. Iteration ends when a step changes no score by more than ``tolerance`` of itself.
+    ``links`` is a stored table of distinct ``(source, target)`` with a ``weight``. Iteration ends
+    when a step changes no score by more than ``tolerance`` of itself.
     """
-    node_count = nodes.count()
-    if node_count == 0:
+    if nodes.isEmpty():
         return nodes.selectExpr("node", "0D AS score")
-    moves = materialize(_moves(nodes, links, node_count, damping), "pagerank-moves")
-    heavy = heavy_keys(moves, ["source"])
+    # With the null checks spelled out, all steps of a pass share one shuffle of the moves.
+    moves = materialize(_moves(nodes, links, damping), "pagerank-moves").where("node IS NOT NULL AND target IS NOT NULL")
+    heavy = heavy_keys(moves, ["node"])
+    scores, store = nodes.selectExpr("node", "1D AS score"), IterationStore("pagerank")
 
-    def initial(node: str) -> str:
-        return f"IF({node} = {_HUB}, {node_count * (1 - damping) / (1 - _HUB_KEEPS)}D, 1D)"
+    for number in range(MAX_PASSES):
+        history = scores.selectExpr("node", "score AS x0")
+        for step in range(STEPS_PER_PASS):
+            history = _with_next_step(history, step, moves, heavy)
+        history = store.save(history)
 
-    scores = moves.groupBy(F.expr("target AS source")).agg(
-        F.expr(f"sum(chance * {initial('source')}) AS score"), F.expr(f"{initial('target')} AS previous")
-    )
-    store = IterationStore("pagerank")
-    # Every step shrinks the error by about the damping factor or more, so this many are ample.
-    max_steps = 4 * math.ceil(math.log(tolerance / node_count, max(damping, _HUB_KEEPS)))
-    for _ in range(0, max_steps, STEPS_PER_SAVE):
-        for _ in range(STEPS_PER_SAVE):
-            scores = _step(scores, moves, heavy)
-        scores = store.save(scores)
-        ranked = scores.where(f"source <> {_HUB}")
-        change, total = ranked.selectExpr("max(abs(1 - previous / score))", "sum(score)").first()
+        weights = _best_mix(history) if number < MIXING_PASSES else [0.0] * (STEPS_PER_PASS - 1) + [1.0]
+        before, after = (" + ".join(f"{w!r}D * x{step + lead}" for step, w in enumerate(weights)) for lead in (0, 1))
+        scores = history.selectExpr("node", f"greatest({after}, 1D) AS score", f"{before} AS previous")
+        change, total = scores.selectExpr("max(abs(1 - previous / score))", "sum(score)").first()
         if change <= tolerance:
-            return ranked.selectExpr("source AS node", f"score / {total!r}D AS score")
-    raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance} in {max_steps} steps")
+            return scores.select("node", (F.col("score") / total).alias("score"))
+    raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance} in {MAX_PASSES} passes")
+
 
+def _moves(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that each node passes to each target.
 
-def _moves(nodes: DataFrame, links: DataFrame, node_count: int, damping: float) -> DataFrame:
-    """The ``chance`` of each move ``(source, target)`` of the random walk."""
+    Every node also has a row to itself without a share, which carries its earlier values along.
+    """
     outgoing = links.groupBy("source").agg(F.expr("sum(weight) AS outgoing"))
     following = salted_join(links, outgoing, ["source"]).selectExpr(
-        "source", "target", f"{damping}D * weight / outgoing AS chance"
+        "source AS node", "target", f"{damping}D * weight / outgoing AS share"
     )
-    jumping = (
-        nodes.selectExpr("node AS source")
-        .join(outgoing, "source", "left")
-        .selectExpr(
-            f"stack(2, source, {_HUB}L, IF(outgoing IS NULL, 1D, {1 - damping}D),"
-            f" {_HUB}L, source, {(1 - _HUB_KEEPS) / node_count}D) AS (source, target, chance)"
-        )
-    )
-    resting = nodes.sparkSession.sql(f"SELECT {_HUB}L AS source, {_HUB}L AS target, {_HUB_KEEPS}D AS chance")
-    return union_all([following, jumping, resting])
+    return following.unionByName(nodes.selectExpr("node", "node AS target"), allowMissingColumns=True)
 
 
-def _step(scores: DataFrame, moves: DataFrame, heavy: HeavyKeys) -> DataFrame:
-    """Advance the last two iterates together, so that their difference is known without a join."""
+def _with_next_step(history: DataFrame, step: int, moves: DataFrame, heavy: HeavyKeys) -> DataFrame:
+    """Extend each node's values ``x0`` to ``x<step>`` by the next one."""
     if heavy:
-        flows = heavy.scatter(moves).join(heavy.repeat(scores), ["source", SALT])
+        flows = heavy.scatter(moves).join(heavy.repeat(history).hint("shuffle_hash"), ["node", SALT])
     else:
-        flows = moves.join(scores, "source")
-    return flows.groupBy(F.expr("target AS source")).agg(
-        F.expr("sum(chance * score) AS score"), F.expr("sum(chance * previous) AS previous")
+        flows = moves.join(history.hint("shuffle_hash"), "node")
+    return flows.groupBy(F.expr("target AS node")).agg(
+        *(F.expr(f"max(x{earlier}) FILTER (WHERE share IS NULL) AS x{earlier}") for earlier in range(step + 1)),
+        F.expr(f"1 + coalesce(sum(share * x{step}), 0) AS x{step + 1}"),
     )
+
+
+def _best_mix(history: DataFrame) -> list[float]:
+    """Weights of the steps, adding up to 1, under which their relative changes cancel best."""
+    changes = history.selectExpr(
+        *(f"(x{step + 1} - x{step}) / x{STEPS_PER_PASS} AS change{step}" for step in range(STEPS_PER_PASS))
+    )
+    rows, columns = np.triu_indices(STEPS_PER_PASS)
+    products = np.zeros((STEPS_PER_PASS, STEPS_PER_PASS))
+    sums = changes.selectExpr(*(f"sum(change{row} * change{column})" for row, column in zip(rows, columns))).first()
+    products[rows, columns] = products[columns, rows] = sums
+
+    # Scaling, and a trace of ridge, keep the system solvable when changes are nearly parallel or zero.
+    scale = np.sqrt(np.diag(products)) + 1e-100
+    weights = np.linalg.solve(products / np.outer(scale, scale) + 1e-14 * np.eye(STEPS_PER_PASS), 1 / scale) / scale
+    return (weights / weights.sum()).tolist()

@@ -83,10 +83,12 @@ class Sequences:
         return marked.select(*rows.columns, F.when(F.col("_has_near"), F.col("_near")).otherwise(across).alias(name))
 
 
-def with_global_running_sums(rows: DataFrame, order: Sequence[Column | str], **amounts: Column) -> DataFrame:
-    """Running sums over all rows in a total order that offers no natural slices.
+def with_ranged_running_sums(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **amounts: Column
+) -> DataFrame:
+    """Running sums per key, or over all rows, in a total order that offers no natural slices.
 
     Range partitions serve as slices. They are stored, since their bounds differ from run to run.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
-    return Sequences([], order, F.col("_range")).with_running_sums(ranged, **amounts).drop("_range")
+    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    return Sequences(keys, order, F.col("_range")).with_running_sums(ranged, **amounts).drop("_range")

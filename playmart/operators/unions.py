@@ -1,4 +1,4 @@
-"""Stacking of results that share their columns."""
+"""Stacking and subtracting results that share their columns."""
 
 from __future__ import annotations
 
@@ -6,8 +6,20 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, with columns matched by name."""
     return reduce(lambda stacked, part: stacked.unionByName(part), parts)
+
+
+def new_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows of ``offered`` that ``stored`` lacks, nulls being equal.
+
+    One aggregation does the work of a distinct and an anti join, and copies are merged before its shuffle.
+    """
+    both = offered.withColumn("_known", F.lit(False)).unionByName(
+        stored.select(*offered.columns, F.lit(True).alias("_known"))
+    )
+    return both.groupBy(*offered.columns).agg(F.expr("bool_or(_known) AS _known")).where("NOT _known").drop("_known")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import splittable_join
 from playmart.operators.ranking import count_by
+from playmart.operators.sizes import spread_if_small
 from playmart.sources.json_records import bad_records, parse_log_lines, parse_song_files
 from playmart.sources.raw_files import read_log_lines, read_log_mapping, read_song_files
 from playmart.storage import materialize
@@ -33,10 +34,11 @@ class Delivery:
     load_day: date | None = None
 
     def parsed_logs(self, spark: SparkSession) -> DataFrame:
-        return parse_log_lines(read_log_lines(spark, self.logs), read_log_mapping(spark, self.mapping))
+        lines = spread_if_small(read_log_lines(spark, self.logs))
+        return parse_log_lines(lines, read_log_mapping(spark, self.mapping))
 
     def parsed_songs(self, spark: SparkSession) -> DataFrame:
-        return parse_song_files(read_song_files(spark, self.songs), self.load_day)
+        return parse_song_files(spread_if_small(read_song_files(spark, self.songs)), self.load_day)
 
 
 def report_load_errors(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
@@ -52,7 +54,7 @@ def stage_clean_files(warehouse: Warehouse, lines: DataFrame, mapping: Mapping[s
     All files are parsed together and only once. The parsed rows wait in scratch storage for the
     verdict on their file.
     """
-    parsed = materialize(parse_log_lines(lines, mapping), "parsed-log")
+    parsed = materialize(parse_log_lines(spread_if_small(lines), mapping), "parsed-log")
     # Days are listed from the raw lines, so that a file of blank lines is reported too.
     marks = parsed.selectExpr("log_day", "1 AS record", "reason").unionByName(
         lines.select("log_day"), allowMissingColumns=True
@@ -61,7 +63,8 @@ def stage_clean_files(warehouse: Warehouse, lines: DataFrame, mapping: Mapping[s
         marks.groupBy("log_day").agg(F.expr("count(record) AS records"), F.expr("count(reason) AS bad_records")),
         "file-verdicts",
     )
-    warehouse.append(STAGING_EVENTS, splittable_join(parsed, verdicts.where("bad_records = 0"), ["log_day"], "left_semi"))
+    clean_files = verdicts.where("bad_records = 0")
+    warehouse.append(STAGING_EVENTS, splittable_join(parsed, clean_files, ["log_day"], "left_semi"))
 
     staged = count_by(warehouse.read(STAGING_EVENTS), ["log_day"], "rows_staged")
     return verdicts.join(staged, "log_day", "left").selectExpr(

@@ -91,15 +91,25 @@ def play_values() -> list[Column | str]:
     ]
 
 
-def songplay_candidates(staged: Staged) -> DataFrame:
-    """The distinct plays that match a catalog song exactly.
+def play_matches(staged: Staged, *song_columns: str) -> DataFrame:
+    """Each logged play with each song id that matches it exactly, and the given further columns of that song.
 
-    A play that matches two song ids gives two rows, and replays within one second collapse.
     Repeated song rows are removed before the join, so they never multiply a popular song's plays.
     """
     plays = staged.events.where(f"{IS_PLAY} AND {NAMES_RECORDING}").select(*PLAY_EVENT_COLUMNS)
-    catalog = recordings(staged.songs, "song_id", "artist_id").distinct()
-    return salted_join(plays, catalog, RECORDING).select(*play_values()).distinct()
+    catalog = recordings(staged.songs, "song_id", "artist_id", *song_columns).distinct()
+    return salted_join(plays, catalog, RECORDING).select(*play_values(), *song_columns)
+
+
+def accepted_matches(staged: Staged, *song_columns: str) -> DataFrame:
+    """The :func:`play_matches` that the fact table accepts. The others never reach the join."""
+    complete = Staged(staged.events.where(FILLS_FACT), staged.songs.where(HAS_IDS))
+    return accepted(SONGPLAYS, play_matches(complete, *song_columns))
+
+
+def songplay_candidates(staged: Staged) -> DataFrame:
+    """The distinct matches. A play that matches two song ids gives two rows; replays within a second collapse."""
+    return play_matches(staged).distinct()
 
 
 def candidates(table: Table, staged: Staged) -> DataFrame:
@@ -124,6 +134,5 @@ def songs(song_rows: DataFrame) -> DataFrame:
 
 
 def songplays(staged: Staged) -> DataFrame:
-    """The fact rows without their surrogate key. Rows that would be refused never reach the join."""
-    complete = Staged(staged.events.where(FILLS_FACT), staged.songs.where(HAS_IDS))
-    return accepted(SONGPLAYS, songplay_candidates(complete))
+    """The fact rows without their surrogate key."""
+    return accepted_matches(staged).distinct()

@@ -6,7 +6,7 @@ popular song is one row in those joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.text import normalized
@@ -101,21 +101,26 @@ def near_matches(events: DataFrame, song_rows: DataFrame, max_edits: int = 2, ma
 
     # A little more than the tolerance, so that floating-point error cannot hide a cell.
     reach = max_seconds + 0.001
-    cell = f"{2 * reach}D"
+
+    def cell(seconds: Column) -> Column:
+        return F.floor(seconds / (2 * reach))
+
+    meeting_point = F.xxhash64("plain_artist", "cell", "segment").alias("meeting_point")
     probes = (
         lost.withColumn("segment", F.explode(probe_keys("plain_song", max_edits)))
-        .withColumn(
-            "cell",
-            F.expr(f"explode(sequence(floor((length - {reach}D) / {cell}), floor((length + {reach}D) / {cell})))"),
-        )
+        .withColumn("cell", F.explode(F.sequence(cell(F.col("length") - reach), cell(F.col("length") + reach))))
+        .select(*lost.columns, meeting_point)
     )
-    entries = catalog.withColumn("cell", F.expr(f"floor(duration / {cell})")).withColumn(
-        "segment", F.explode(segment_keys("plain_title", max_edits))
+    entries = (
+        catalog.withColumn("segment", F.explode(segment_keys("plain_title", max_edits)))
+        .withColumn("cell", cell(F.col("duration")))
+        .select(F.expr("plain_artist AS listed_artist"), "plain_title", "duration", "song_id", meeting_point)
     )
     candidates = (
-        splittable_join(probes, entries, ["plain_artist", "cell", "segment"])
-        .withColumns({"gap": F.expr("abs(duration - length)"), "title_edits": F.levenshtein("plain_song", "plain_title")})
-        .where(f"gap <= {max_seconds}D AND title_edits <= {max_edits}")
+        splittable_join(probes, entries, ["meeting_point"])
+        .withColumn("gap", F.expr("abs(duration - length)"))
+        .withColumn("title_edits", F.levenshtein("plain_song", "plain_title"))
+        .where(f"listed_artist = plain_artist AND gap <= {max_seconds}D AND title_edits <= {max_edits}")
     )
     best = candidates.groupBy(*RECORDING, "event_count").agg(F.expr("min(struct(title_edits, gap, song_id)) AS best"))
     return best.select(*RECORDING, "best.song_id", "best.title_edits", "event_count")

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.session import session_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SCOPE_SETTING = "spark.playmart.scratchScope"
 
 
 @dataclass(frozen=True)
@@ -62,8 +67,13 @@ class StoragePath:
             stream.write(text.encode())
         finally:
             stream.close()
-        if system.exists(path) or not system.rename(draft, path):
-            raise FileExistsError(self.uri)
+        StoragePath(self.spark, draft.toString()).move_to(self)
+
+    def move_to(self, target: StoragePath) -> None:
+        """Rename this file or folder. Nothing is ever overwritten."""
+        system, path = self._resolve()
+        if target.exists() or not system.rename(path, target._resolve()[1]):
+            raise FileExistsError(target.uri)
 
 
 class OwnFolders:
@@ -87,10 +97,21 @@ class OwnFolders:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> StoragePath:
     """An unused path in the shared folder that the session names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or checkpoint_folder(spark)
+    root = spark.conf.get(_SCOPE_SETTING, None) or spark.conf.get(CHECKPOINT_SETTING, None) or checkpoint_folder(spark)
     return StoragePath(spark, root) / f"playmart-{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free all scratch data of a ``with`` block at its end. Results must be written out before then."""
+    own = OwnFolders()
+    try:
+        with session_settings(spark, {_SCOPE_SETTING: own.make(scratch_folder(spark, "run")).uri}):
+            yield
+    finally:
+        own.keep_newest(0)
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """The folder for Spark's own checkpoints. Only a local session gets a temporary one if none is set."""
     context = spark.sparkContext

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,16 +11,21 @@ from playmart.maintenance.facts import SONGPLAYS_BY_DATE
 from playmart.operators.ranking import count_by
 from playmart.sources.inputs import read_events, read_songs, table_path
 from playmart.sources.raw_files import read_log_lines, read_log_mapping
-from playmart.streaming import loading, monitoring
+from playmart.streaming import loading, monitoring, waiting
 from playmart.streaming.replay import Feed, replay
 from playmart.streaming.runner import StreamRunner
-from playmart.streaming.waiting import WaitingRoom
 from playmart.warehouse.store import Warehouse
-from playmart.warehouse.tables import PLAY_COLUMNS
+from playmart.warehouse.tables import PLAY_COLUMNS, STAGING_EVENTS
 
 
-def _replay_events(spark: SparkSession, data_dir: str, start: Callable[[StreamRunner, DataFrame], None]) -> StreamRunner:
-    runner, events = StreamRunner(Warehouse.scratch(spark)), Feed(read_events(spark, data_dir), "log_day")
+def _event_feed(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> Feed:
+    return Feed(read_events(spark, data_dir).select(*sorted({"log_day", *columns})), "log_day")
+
+
+def _replay_events(
+    spark: SparkSession, data_dir: str, columns: Sequence[str], start: Callable[[StreamRunner, DataFrame], None]
+) -> StreamRunner:
+    runner, events = StreamRunner(Warehouse.scratch(spark)), _event_feed(spark, data_dir, columns)
     replay(runner, [events], lambda: start(runner, events.stream))
     return runner
 
@@ -38,41 +44,45 @@ def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play fact as the event stream builds it."""
-    song_rows = read_songs(spark, data_dir)
-    runner = _replay_events(spark, data_dir, lambda runner, events: loading.start_songplays(runner, events, song_rows))
+    start = partial(loading.start_songplays, song_rows=read_songs(spark, data_dir))
+    runner = _replay_events(spark, data_dir, loading.SONGPLAY_INPUT, start)
     return runner.warehouse.read_or_empty(SONGPLAYS_BY_DATE).select(*PLAY_COLUMNS)
 
 
 def stream_latest_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per user, as the event stream leaves it."""
-    return _replay_events(spark, data_dir, loading.start_current_users).warehouse.read_or_empty(loading.CURRENT_USERS)
+    runner = _replay_events(spark, data_dir, loading.USER_INPUT, loading.start_current_users)
+    return runner.warehouse.read_or_empty(loading.CURRENT_USERS)
 
 
 def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and listeners per hour and level, from events up to three days late."""
-    return _replay_events(spark, data_dir, monitoring.start_hourly_plays).warehouse.read_or_empty(monitoring.HOURLY_PLAYS)
+    runner = _replay_events(spark, data_dir, STAGING_EVENTS.columns, monitoring.start_hourly_plays)
+    return runner.warehouse.read_or_empty(monitoring.HOURLY_PLAYS)
 
 
 def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding hours in which at least a tenth of the requests failed."""
-    return _replay_events(spark, data_dir, monitoring.start_error_alerts).warehouse.read_or_empty(monitoring.ERROR_ALERTS)
+    runner = _replay_events(spark, data_dir, monitoring.ALERT_INPUT, monitoring.start_error_alerts)
+    return runner.warehouse.read_or_empty(monitoring.ERROR_ALERTS)
 
 
 def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits, which end after thirty minutes without activity."""
-    return monitoring.publish_visits(_replay_events(spark, data_dir, monitoring.start_visits))
+    return monitoring.publish_visits(_replay_events(spark, data_dir, monitoring.VISIT_INPUT, monitoring.start_visits))
 
 
 def stream_daily_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten most played tracks, after all late plays have been counted."""
-    return _replay_events(spark, data_dir, monitoring.start_daily_chart).warehouse.read_or_empty(monitoring.DAILY_CHART)
+    runner = _replay_events(spark, data_dir, monitoring.CHART_INPUT, monitoring.start_daily_chart)
+    return runner.warehouse.read_or_empty(monitoring.DAILY_CHART)
 
 
 def stream_plays_await_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every play with the song that had arrived by a week after it, and how long it waited."""
     runner = StreamRunner(Warehouse.scratch(spark))
-    events, songs = Feed(read_events(spark, data_dir), "log_day"), Feed(read_songs(spark, data_dir), "load_day")
-    room = WaitingRoom(runner)
+    events, songs = _event_feed(spark, data_dir, waiting.PLAY_INPUT), Feed(read_songs(spark, data_dir), "load_day")
+    room = waiting.WaitingRoom(runner)
     replay(runner, [events, songs], lambda: room.start(events.stream, songs.stream))
     room.close()
     return room.settled_plays()

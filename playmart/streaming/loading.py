@@ -24,6 +24,10 @@ from playmart.warehouse.tables import STAGING_EVENTS, USERS, Field
 
 CURRENT_USERS = replace(USERS, name="current_users", fields=(*USERS.fields, Field("last_ts", "bigint", required=True)))
 
+# The event columns that the queries read.
+SONGPLAY_INPUT = ["page", *PLAY_EVENT_COLUMNS]
+USER_INPUT = ["userid", "ts", "firstname", "lastname", "gender", "level"]
+
 _STREAMED_LOG = "streamed_log"
 
 
@@ -47,8 +51,8 @@ def start_songplays(runner: StreamRunner, events: DataFrame, song_rows: DataFram
     """Merge the plays of each batch into ``songplays_by_date``, against a fixed catalog."""
     runner.for_each_batch(
         SONGPLAYS_BY_DATE.name,
-        events.where(IS_PLAY).select("page", *PLAY_EVENT_COLUMNS),
-        lambda batch, _: merge_plays(runner.warehouse, Staged(batch, song_rows)),
+        events.where(IS_PLAY).select(*SONGPLAY_INPUT),
+        lambda batch, number: merge_plays(runner.warehouse, Staged(batch, song_rows), delivery=f"batch {number}"),
     )
 
 
@@ -59,8 +63,7 @@ def start_current_users(runner: StreamRunner, events: DataFrame) -> None:
         offered = runner.warehouse.read_or_empty(CURRENT_USERS).unionByName(newest_user_details(batch))
         runner.replace(CURRENT_USERS, greatest_per_key(offered, ["user_id"], ["last_ts", *USER_DETAILS]))
 
-    details = events.select("userid", "ts", "firstname", "lastname", "gender", "level")
-    runner.for_each_batch(CURRENT_USERS.name, details, merge)
+    runner.for_each_batch(CURRENT_USERS.name, events.select(*USER_INPUT), merge)
 
 
 def _ingested(runner: StreamRunner, outcome: str) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from playmart.analytics.listening import TRACK, play_events
 from playmart.functions.calendar import HOUR_MS, from_epoch_seconds, utc_date
-from playmart.maintenance.facts import add_new_rows
-from playmart.operators.dates import on_dates
+from playmart.operators.dates import dates_of, on_dates
 from playmart.operators.ranking import count_by, top_per_group
+from playmart.operators.unions import new_rows
 from playmart.plans.star import IS_PLAY
 from playmart.streaming.runner import StreamRunner
 from playmart.warehouse.tables import STAGING_EVENTS, Table, nullable_fields
@@ -41,6 +41,12 @@ TRACK_PLAYS = Table(
 DAILY_CHART = Table(
     "daily_chart", nullable_fields(play_date="date", chart_rank="int", artist="string", song="string", play_count="bigint")
 )
+
+# The event columns that the queries read. Hourly plays need them all, since they set whole events aside.
+ALERT_INPUT = ["log_day", "ts", "status"]
+VISIT_INPUT = ["log_day", "ts", "userid", "page"]
+CHART_INPUT = ["page", "userid", "sessionid", "ts", *TRACK]
+
 _UNTIMELY_EVENTS = "untimely_events"
 
 
@@ -109,11 +115,13 @@ def start_daily_chart(runner: StreamRunner, events: DataFrame, size: int = 10) -
     warehouse = runner.warehouse
 
     def recount(batch: DataFrame, _: int) -> None:
-        dates = add_new_rows(warehouse, TRACK_PLAYS, batch.distinct().withColumn("play_date", utc_date("ts")))
-        touched = on_dates("play_date", dates)
-        counts = count_by(warehouse.read(TRACK_PLAYS).where(touched), ["play_date", *TRACK], "play_count")
+        plays = batch.withColumn("play_date", utc_date("ts"))
+        dates = dates_of(plays, "play_date")
+        warehouse.append(TRACK_PLAYS, new_rows(plays, warehouse.read_dates(TRACK_PLAYS, dates)))
+        counts = count_by(warehouse.read_dates(TRACK_PLAYS, dates), ["play_date", *TRACK], "play_count")
         leaders = top_per_group(counts, ["play_date"], "play_count", TRACK, size, "chart_rank")
-        runner.replace(DAILY_CHART, leaders.unionByName(warehouse.read_or_empty(DAILY_CHART).where(~touched)))
+        untouched = warehouse.read_or_empty(DAILY_CHART).where(~on_dates("play_date", dates))
+        runner.replace(DAILY_CHART, leaders.unionByName(untouched))
 
     runner.for_each_batch(DAILY_CHART.name, play_events(events), recount)
 

@@ -6,36 +6,63 @@ import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmart.operators.dates import dates_of, on_dates
 from playmart.operators.unions import union_all
+from playmart.session import shuffle_partitions
 from playmart.storage import scratch_folder
 from playmart.streaming.runner import StreamRunner
 
-DELIVERIES = 3
+# A delivery, and with it the state that a query holds, is kept to about this many rows per task.
+MAX_ROWS_PER_TASK = 1_000_000
 
 
 class Feed:
     """A stored table, and the folder in which its rows arrive as a ``stream`` in the order of the ``day`` column."""
 
     def __init__(self, rows: DataFrame, day: str) -> None:
-        self.rows = rows
-        self.day = day
-        self.inbox = scratch_folder(rows.sparkSession, "inbox")
-        self.inbox.make_folder()
-        self.stream = rows.sparkSession.readStream.schema(rows.schema).parquet(self.inbox.uri)
+        self._rows, self._day = rows, day
+        folder = scratch_folder(rows.sparkSession, "feed")
+        self._waiting, self._inbox = folder / "waiting", folder / "inbox"
+        self._inbox.make_folder()
+        reader = rows.sparkSession.readStream.schema(rows.schema)
+        self.stream = reader.parquet(self._inbox.uri, recursiveFileLookup=True)
 
+    def days(self) -> DataFrame:
+        return self._rows.select(F.unix_date(self._day).alias("day"))
 
-def replay(runner: StreamRunner, feeds: Sequence[Feed], start: Callable[[], None], deliveries: int = DELIVERIES) -> None:
+    def cut(self, first_days: Sequence[int]) -> None:
+        """Write all deliveries in one pass. Each of ``first_days`` begins a further delivery."""
+        delivery = sum(((F.unix_date(self._day) >= first).cast("int") for first in first_days), F.lit(0))
+        self._rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting.uri)
+
+    def deliver(self, number: int) -> None:
+        folder = self._waiting / f"delivery={number}"
+        if folder.exists():
+            folder.move_to(self._inbox / str(number))
+
+
+def replay(runner: StreamRunner, feeds: Sequence[Feed], start: Callable[[], None], min_deliveries: int = 2) -> None:
     """Deliver all rows of the feeds in runs of whole days.
 
     For each delivery, ``start`` starts the job's queries afresh. They resume from their
     checkpoints, catch up and end, just as under a scheduler.
     """
-    days = dates_of(union_all(feed.rows.selectExpr(f"{feed.day} AS day") for feed in feeds), "day")
-    size = math.ceil(len(days) / deliveries) or 1
-    for first in range(0, len(days) or 1, size):
+    # One count per day, so the calendar bounds what is collected.
+    day_sizes = sorted(union_all(feed.days() for feed in feeds).groupBy("day").count().collect())
+    total = sum(size for _, size in day_sizes)
+    share = min(math.ceil(total / min_deliveries), MAX_ROWS_PER_TASK * shuffle_partitions(runner.warehouse.spark))
+    first_days, filled = [], 0
+    for day, size in day_sizes:
+        if filled >= share:
+            first_days.append(day)
+            filled = 0
+        filled += size
+
+    for feed in feeds:
+        feed.cut(first_days)
+    for number in range(len(first_days) + 1):
         for feed in feeds:
-            feed.rows.where(on_dates(feed.day, days[first : first + size])).write.mode("append").parquet(feed.inbox.uri)
+            feed.deliver(number)
         start()
         runner.wait()

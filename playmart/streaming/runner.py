@@ -21,6 +21,8 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Each task merges its events into visits before the shuffle, so a busy account arrives as few rows.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # No result waits for the watermark, so batches without data would only cost time.

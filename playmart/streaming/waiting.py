@@ -30,6 +30,8 @@ MATCHED_PLAYS = Table(
     ),
 )
 _PLAY = [*RECORDING, "log_day", "ts", "userid", "sessionid"]
+# The event columns that the query reads.
+PLAY_INPUT = ["page", *_PLAY]
 
 
 class WaitingRoom:
@@ -43,7 +45,7 @@ class WaitingRoom:
     def __init__(self, runner: StreamRunner, max_wait_days: int = 7) -> None:
         self._runner = runner
         self._max_wait_days = max_wait_days
-        self._batches = Versions(runner.warehouse.root / MATCHED_PLAYS.name)
+        self._batches = Versions(runner.warehouse.root / MATCHED_PLAYS.name / "batches")
 
     def start(self, events: DataFrame, song_rows: DataFrame) -> None:
         plays = events.where(f"{IS_PLAY} AND {NAMES_RECORDING}").select(*_PLAY)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,14 +59,19 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The rows stored at this moment. Files are split by size, so a heavy bucket is no burden."""
-        return self._read(self._current(table).folder, STORED, table.schema)
+        return self._scan(table.schema, _part(self._current(table).folder, STORED))
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like :meth:`read`, but a table that was never written counts as empty."""
-        if self.holds(table):
-            return self.read(table)
-        nulls = (f"CAST(NULL AS {field.sql_type}) AS `{field.name}`" for field in table.stored_fields)
-        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        return self.read(table) if self.holds(table) else self._no_rows(table)
+
+    def read_dates(self, table: Table, dates: Collection[str]) -> DataFrame:
+        """The rows of some dates of a partitioned table. The files of other dates are not even listed."""
+        if not self.holds(table):
+            return self._no_rows(table)
+        folder = _part(self._current(table).folder, STORED)
+        names = sorted({f"{table.partition_key}={day}" for day in dates}.intersection(folder.names()))
+        return self._scan(table.schema, folder, [folder / name for name in names]) if names else self._no_rows(table)
 
     def read_bucketed(self, table: Table) -> DataFrame:
         """The stored rows with one task per bucket, for work by ``dist_key`` without a shuffle."""
@@ -76,13 +82,13 @@ class Warehouse:
 
     def refused(self, table: Table) -> DataFrame:
         """The rows that were kept out of the table, with the reason and the offending column."""
-        return self._read(self._current(table).folder, REFUSED, layout.refused_schema(table))
+        return self._scan(layout.refused_schema(table), _part(self._current(table).folder, REFUSED))
 
     def read_outcomes(self, table: Table) -> DataFrame:
         """The ``outcome``, stored or refused, of every row that was offered to the table."""
         folder = self._current(table).folder
-        reader = self.spark.read.schema(f"{table.schema}, {OUTCOME} string").option("basePath", folder.uri)
-        return reader.parquet(*((folder / f"{OUTCOME}={outcome}").uri for outcome in (STORED, REFUSED))).select(OUTCOME)
+        parts = [_part(folder, STORED), _part(folder, REFUSED)]
+        return self._scan(f"{table.schema}, {OUTCOME} string", folder, parts).select(OUTCOME)
 
     def create(self, table: Table) -> None:
         """Drop the table if it exists and create it empty. Its former files are not touched."""
@@ -98,12 +104,12 @@ class Warehouse:
         """
         folder, buckets = self._start_version(table), self._buckets_for(table)
         self._write(table, candidates, folder, buckets, first_id=1)
-        if strict and (folder / f"{OUTCOME}={REFUSED}").names():
-            refused = self._read(folder, REFUSED, layout.refused_schema(table))
+        if strict and _part(folder, REFUSED).names():
+            refused = self._scan(layout.refused_schema(table), _part(folder, REFUSED))
             raise RefusedRowsError(table, sorted(refused.agg(F.collect_set("column_name")).first()[0]))
         self._publish(table, folder, buckets)
         self._refresh_catalog(table)
-        return self._read(folder, STORED, table.schema)
+        return self._scan(table.schema, _part(folder, STORED))
 
     def append(self, table: Table, candidates: DataFrame) -> None:
         """Add the candidates as new files. A surrogate key continues after the greatest stored one."""
@@ -123,6 +129,11 @@ class Warehouse:
         """Free old versions that this object wrote, for jobs that replace a table over and over."""
         self._versions_of(table).free_superseded()
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of all tables' former versions, which the owner of the warehouse may delete."""
+        tables = [name for name in self.root.names() if not name.startswith("_")]
+        return [folder.uri for name in tables for folder in Versions(self.root / name).superseded()]
+
     def register(self, table: Table) -> str:
         """Point the catalog at the table's current files, and return its name for SQL."""
         version, name = self._current(table), self.sql_name(table.name)
@@ -133,7 +144,7 @@ class Warehouse:
             f"CREATE TABLE {name} ({table.schema}) USING parquet"
             f" {f'PARTITIONED BY ({table.partition_key})' if table.partition_key else ''}"
             f" {layout.bucket_clause(table, version.notes['buckets'])}"
-            f" LOCATION {_sql_path(version.folder / f'{OUTCOME}={STORED}')} TBLPROPERTIES ({properties})"
+            f" LOCATION {_sql_path(_part(version.folder, STORED))} TBLPROPERTIES ({properties})"
         )
         if table.partition_key:
             self.spark.catalog.recoverPartitions(name)
@@ -159,13 +170,21 @@ class Warehouse:
         finally:
             self.spark.sql(f"DROP TABLE {loader}")
 
-    def _read(self, folder: StoragePath, outcome: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet((folder / f"{OUTCOME}={outcome}").uri)
+    def _scan(self, schema: str, folder: StoragePath, parts: Sequence[StoragePath] = ()) -> DataFrame:
+        """The files that are now in the folder, or in the given parts of it."""
+        # Spark takes two scans of one folder for the same and computes only one of them, even if an append
+        # lies between. An option that differs keeps them apart.
+        reader = self.spark.read.schema(schema).options(basePath=folder.uri, listing=uuid.uuid4().hex)
+        return reader.parquet(*(part.uri for part in parts or [folder]))
+
+    def _no_rows(self, table: Table) -> DataFrame:
+        nulls = (f"CAST(NULL AS {field.sql_type}) AS `{field.name}`" for field in table.stored_fields)
+        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
     def _start_version(self, table: Table) -> StoragePath:
         folder = self._versions_of(table).start()
         for outcome in (STORED, REFUSED):
-            (folder / f"{OUTCOME}={outcome}").make_folder()
+            _part(folder, outcome).make_folder()
         return folder
 
     def _publish(self, table: Table, folder: StoragePath, buckets: int) -> None:
@@ -196,5 +215,9 @@ class Warehouse:
             self.register(table)
 
 
+def _part(folder: StoragePath, outcome: str) -> StoragePath:
+    return folder / f"{OUTCOME}={outcome}"
+
+
 def _sql_path(path: StoragePath) -> str:
     return "'" + path.uri.replace("\\", "\\\\").replace("'", "\\'") + "'"

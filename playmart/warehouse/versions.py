@@ -48,6 +48,12 @@ class Versions:
     def publish(self, folder: StoragePath, **notes: Any) -> None:
         (folder / _MARKER).write_text(json.dumps(notes, indent=2))
 
+    def superseded(self) -> list[StoragePath]:
+        """The folders before the current version, finished or not."""
+        current = self.current()
+        folders = [self._root / name for name in self._names()]
+        return folders[: folders.index(current.folder)] if current else []
+
     def free_superseded(self) -> None:
         """Remove the folders that this object started, except the last two."""
         self._own.keep_newest(2)
