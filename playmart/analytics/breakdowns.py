@@ -118,5 +118,7 @@ def by_device(songplays: DataFrame) -> DataFrame:
         F.expr("count(*) AS plays"), F.expr("count_if(level = 'paid') AS paid")
     )
     return per_user.groupBy(agent_client("user_agent").alias("client"), agent_device("user_agent").alias("device")).agg(
-        F.expr("sum(plays) AS play_count"), F.expr("sum(paid) AS paid_plays"), F.expr("count(DISTINCT user_id) AS listeners")
+        F.expr("sum(plays) AS play_count"),
+        F.expr("sum(paid) AS paid_plays"),
+        F.expr("count(DISTINCT user_id) AS listeners"),
     )

@@ -18,7 +18,8 @@ def top_titles(songplays: DataFrame, songs: DataFrame, size: int = 10) -> DataFr
     """The most played titles. Songs with one title merge, and a song stored twice counts twice."""
     plays = count_by(songplays, ["song_id"], "plays")
     titles = count_by(songs, ["song_id", "title"], "copies")
-    counts = splittable_join(titles, plays, ["song_id"]).groupBy("title").agg(F.expr("sum(plays * copies) AS play_count"))
+    played = splittable_join(titles, plays, ["song_id"])
+    counts = played.groupBy("title").agg(F.expr("sum(plays * copies) AS play_count"))
     return top(counts, "play_count", ["title"], size)
 
 

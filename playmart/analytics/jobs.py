@@ -1,4 +1,4 @@
-"""Reports over a data folder. Those that need the play fact derive it from the staging tables."""
+"""Reports over a data folder. They read its star schema, or derive that from staging if it is not stored."""
 
 from __future__ import annotations
 
@@ -8,24 +8,30 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.analytics import attributes, audience, breakdowns, charts, networks, sessions, sketches, stored
+from playmart.analytics import attributes, audience, breakdowns, charts, growth, networks, sessions, sketches, stored
 from playmart.functions.calendar import epoch_millis
+from playmart.maintenance.dimensions import level_periods
 from playmart.operators.ranking import count_by
 from playmart.plans import star
 from playmart.plans.loads import refresh_table
 from playmart.session import side_by_side
 from playmart.sources.inputs import Staged, read_events, read_songs, read_staged
 from playmart.warehouse.store import Warehouse
-from playmart.warehouse.tables import SONGPLAYS, SONGS, TIME
+from playmart.warehouse.tables import SONGPLAYS, SONGS, TIME, USERS, Table
+
+
+def _star_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    warehouse = Warehouse(spark, data_dir)
+    return warehouse.read(table) if warehouse.holds(table) else star.rows(table, read_staged(spark, data_dir))
 
 
 def _songplays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.songplays(read_staged(spark, data_dir))
+    return _star_table(spark, data_dir, SONGPLAYS)
 
 
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most played song titles."""
-    return charts.top_titles(_songplays(spark, data_dir), star.songs(read_songs(spark, data_dir)))
+    return charts.top_titles(_songplays(spark, data_dir), _star_table(spark, data_dir, SONGS))
 
 
 def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +41,7 @@ def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def users_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the user dimension per subscription level. A user with tied latest events counts for each."""
-    return count_by(star.users(read_events(spark, data_dir)), ["level"], "user_count")
+    return count_by(_star_table(spark, data_dir, USERS), ["level"], "user_count")
 
 
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +144,16 @@ def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.upgrade_funnel(read_events(spark, data_dir))
 
 
+def weekly_user_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's new, retained, returned and lost users."""
+    return growth.weekly_user_flow(read_events(spark, data_dir))
+
+
+def monthly_subscriber_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's upgrades and downgrades, and the paying users at its end."""
+    return growth.monthly_subscriber_flow(level_periods(read_events(spark, data_dir)))
+
+
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary per logged session."""
     return sessions.summaries(read_events(spark, data_dir))

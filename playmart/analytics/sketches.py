@@ -36,10 +36,9 @@ def daily_user_sketches(events: DataFrame) -> DataFrame:
 
 def active_users_from_sketches(sketches: DataFrame) -> DataFrame:
     """Estimated active users per day, week and month, from the daily summaries alone."""
-    periods = sketches.selectExpr(
-        "users", "stack(3, 'day', day, 'week', trunc(day, 'week'), 'month', trunc(day, 'month')) AS (grain, period_start)"
-    )
-    return periods.groupBy("grain", "period_start").agg(F.expr("hll_sketch_estimate(hll_union_agg(users)) AS active_users"))
+    periods = "stack(3, 'day', day, 'week', trunc(day, 'week'), 'month', trunc(day, 'month')) AS (grain, period_start)"
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("users"))
+    return sketches.selectExpr("users", periods).groupBy("grain", "period_start").agg(estimate.alias("active_users"))
 
 
 def session_length_quantiles(events: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
@@ -65,8 +64,9 @@ def heavy_tracks(events: DataFrame, share: float = 0.002) -> DataFrame:
     that 0.15 of ``share``, and the cut lies midway between the two bounds.
     """
     capacity, most_tracks = math.ceil(20 / share), math.ceil(2 / share)
+    plays = events.where(f"{IS_PLAY} AND {NAMES_TRACK}")
     # The sketch takes single strings. The artist's length tells where to cut them apart again.
-    tracks = events.where(f"{IS_PLAY} AND {NAMES_TRACK}").selectExpr("concat(artist, song, ':', length(artist)) AS track")
+    tracks = plays.selectExpr("concat(artist, song, ':', length(artist)) AS track")
     summary = tracks.selectExpr("count(*) AS plays", f"approx_top_k(track, {most_tracks}, {capacity}) AS leaders")
     heavy = summary.selectExpr("plays", "inline(leaders)").where(f"`count` >= {0.75 * share}D * plays")
     return heavy.withColumn("cut", F.substring_index("item", ":", -1)).selectExpr(

@@ -59,7 +59,8 @@ def predict(events: DataFrame, outcome: Outcome, cutoff: date) -> DataFrame:
 
     total, positive = history.selectExpr("count(*)", "count_if(happened)").first()
     if 0 < positive < total:
-        model = LogisticRegression(regParam=REGULARIZATION).fit(history.selectExpr("features", "double(happened) AS label"))
+        labelled = history.selectExpr("features", "double(happened) AS label")
+        model = LogisticRegression(regParam=REGULARIZATION).fit(labelled)
         cases, probability = model.transform(cases), vector_to_array(F.col("probability"))[1]
     else:
         # With one outcome or none in the history, only a cautious base rate can be learned.

@@ -51,8 +51,9 @@ def hourly_forecast(events: DataFrame, first_day: date) -> DataFrame:
     but noisy, and that of the same hour on all workdays or on both weekend days.
     """
     first_hour = epoch_millis(first_day) // HOUR_MS
-    span = F.col("ts").between((first_hour - HISTORY_WEEKS * WEEK_HOURS) * HOUR_MS, (first_hour + WEEK_HOURS) * HOUR_MS - 1)
-    hours = count_by(track_plays(events.where(span)), [(period_number("ts", HOUR_MS) - first_hour).alias("hour")], "plays")
+    start, end = first_hour - HISTORY_WEEKS * WEEK_HOURS, first_hour + WEEK_HOURS
+    plays = track_plays(events.where(f"ts >= {start * HOUR_MS} AND ts < {end * HOUR_MS}"))
+    hours = count_by(plays, [(period_number("ts", HOUR_MS) - first_hour).alias("hour")], "plays")
     hours = materialize(hours, "hourly-plays").selectExpr(
         f"floor(hour / {WEEK_HOURS}) AS week", f"pmod(hour, {WEEK_HOURS}) AS slot", "floor(hour / 24) AS day", "plays"
     )

@@ -35,7 +35,8 @@ def frequent_sets(
     # At most the mean basket size divided by min_share items are frequent, which bounds every array below.
     codes = with_codes(count_by(contents, [item], "baskets").where(f"baskets >= {needed}").orderBy("baskets"), "code")
     codes = codes.select(item, "code")
-    baskets = salted_join(contents, codes, [item]).groupBy(*basket).agg(F.expr("sort_array(collect_list(code)) AS rest"))
+    coded = salted_join(contents, codes, [item])
+    baskets = coded.groupBy(*basket).agg(F.expr("sort_array(collect_list(code)) AS rest"))
     alike = materialize(count_by(baskets.where("size(rest) > 1"), ["rest"], "baskets"), "baskets")
 
     # Each row stands for baskets that hold the frequent set ``prefix``, with the items that may extend it.

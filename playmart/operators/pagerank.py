@@ -31,8 +31,9 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
     """
     if nodes.isEmpty():
         return nodes.selectExpr("node", "0D AS score")
+    moves = materialize(_moves(nodes, links, damping), "pagerank-moves")
     # With the null checks spelled out, all steps of a pass share one shuffle of the moves.
-    moves = materialize(_moves(nodes, links, damping), "pagerank-moves").where("node IS NOT NULL AND target IS NOT NULL")
+    moves = moves.where("node IS NOT NULL AND target IS NOT NULL")
     heavy = heavy_keys(moves, ["node"])
     scores, store = nodes.selectExpr("node", "1D AS score"), IterationStore("pagerank")
 

@@ -68,7 +68,8 @@ def _add_large_baskets(
     overlaps = materialize(_class_overlaps(present, basket, tile), "class-overlaps")
 
     # With equal overlap, the smallest reach is the most similar. One more is kept, as it may be the item itself.
-    leaders = top_per_group(classes.withColumn("rarity", -F.col("reach")), ["class"], "rarity", ["item"], size + 1, "rank")
+    by_rarity = classes.withColumn("rarity", -F.col("reach"))
+    leaders = top_per_group(by_rarity, ["class"], "rarity", ["item"], size + 1, "rank")
     offers = splittable_join(
         overlaps.where(f"overlap >= {min_shared}"),
         leaders.selectExpr("class AS other_class", "code AS other_code"),

@@ -35,7 +35,7 @@ from playmart.warehouse.tables import (
 log = logging.getLogger(__name__)
 
 
-def archived_delivery(data_dir: str) -> Delivery:
+def _archived_delivery(data_dir: str) -> Delivery:
     """The raw delivery that a data folder holds as Parquet archives."""
     return Delivery(*(table_path(data_dir, name) for name in ("log_lines", "song_files", "log_paths")))
 
@@ -57,29 +57,29 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_json_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw delivery into all eight tables, and count what each stored and refused."""
     warehouse = Warehouse.scratch(spark)
-    loads.load_delivery(warehouse, archived_delivery(data_dir))
+    loads.load_delivery(warehouse, _archived_delivery(data_dir))
     return loads.load_summary(warehouse)
 
 
 def load_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event staging table as loaded from the raw log lines."""
-    return Warehouse.scratch(spark).replace(STAGING_EVENTS, archived_delivery(data_dir).parsed_logs(spark))
+    return Warehouse.scratch(spark).replace(STAGING_EVENTS, _archived_delivery(data_dir).parsed_logs(spark))
 
 
 def load_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The song staging table as loaded from the raw song files."""
-    stored = Warehouse.scratch(spark).replace(STAGING_SONGS, archived_delivery(data_dir).parsed_songs(spark))
+    stored = Warehouse.scratch(spark).replace(STAGING_SONGS, _archived_delivery(data_dir).parsed_songs(spark))
     return stored.select(*STAGING_SONGS.columns)
 
 
 def load_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw log line and song file that cannot be loaded, and why."""
-    return staging.report_load_errors(Warehouse.scratch(spark), archived_delivery(data_dir))
+    return staging.report_load_errors(Warehouse.scratch(spark), _archived_delivery(data_dir))
 
 
 def load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each daily log file whole or not at all, and give the outcome per file."""
-    delivery = archived_delivery(data_dir)
+    delivery = _archived_delivery(data_dir)
     lines, mapping = read_log_lines(spark, delivery.logs), read_log_mapping(spark, delivery.mapping)
     return staging.stage_clean_files(Warehouse.scratch(spark), lines, mapping)
 
@@ -99,6 +99,13 @@ def refresh_star(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame
     )
 
 
+def refused_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the star schema, and list the rows that its NOT NULL rules kept out."""
+    warehouse = Warehouse.scratch(spark)
+    loads.refresh(warehouse, read_staged(spark, data_dir))
+    return loads.refused_rows(warehouse)
+
+
 def etl_append_delivery(spark: SparkSession, data_dir: str, second_from: date = date(2024, 12, 1)) -> DataFrame:
     """Load the staged rows as two deliveries without a reset, and count every table after each."""
     warehouse, staged = Warehouse.scratch(spark), read_staged(spark, data_dir)

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart.operators.unions import union_all
 from playmart.plans import star
@@ -57,10 +58,18 @@ def load_delivery(warehouse: Warehouse, delivery: Delivery, *, strict: bool = Fa
 
     Bad records and refused rows are kept apart; with ``strict``, the first of them stops the run.
     """
+    stage_delivery(warehouse, delivery, strict=strict)
+    if strict:
+        refresh_strictly(warehouse, stored_staging(warehouse))
+    else:
+        refresh(warehouse, stored_staging(warehouse))
+
+
+def stage_delivery(warehouse: Warehouse, delivery: Delivery, *, strict: bool = False) -> None:
+    """Replace the two staging tables with the records of a raw delivery."""
     records = _parsed(warehouse, delivery)
     rows = {STAGING_EVENTS: records.events, STAGING_SONGS: records.songs}
     _write_chains(warehouse, _STAGING_CHAINS, lambda table: warehouse.replace(table, rows[table], strict=strict))
-    (refresh_strictly if strict else refresh)(warehouse, stored_staging(warehouse))
 
 
 def append_delivery(warehouse: Warehouse, delivery: Delivery) -> None:
@@ -121,6 +130,11 @@ def refresh_table(warehouse: Warehouse, staged: Staged, table: Table, *, strict:
     return warehouse.replace(table, candidates, strict=strict)
 
 
+def compact(warehouse: Warehouse) -> None:
+    """Restore the declared order of the six targets after appends, in as few files as their size allows."""
+    _write_chains(warehouse, _TARGET_CHAINS, warehouse.compact)
+
+
 def stored_staging(warehouse: Warehouse) -> Staged:
     return Staged(warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS))
 
@@ -137,6 +151,16 @@ def load_summary(warehouse: Warehouse, tables: Sequence[Table] = ALL_TABLES) ->
     )
 
 
+def refused_rows(warehouse: Warehouse) -> DataFrame:
+    """Every row that a target refused, with the first required column it lacks and its other values as JSON."""
+    return union_all(
+        warehouse.refused(table).select(
+            F.lit(table.name).alias("table_name"), "column_name", F.to_json(F.struct(*table.columns)).alias("content")
+        )
+        for table in TARGET_TABLES
+    )
+
+
 def _parsed(warehouse: Warehouse, delivery: Delivery) -> Staged:
     return Staged(delivery.parsed_logs(warehouse.spark), delivery.parsed_songs(warehouse.spark))
 

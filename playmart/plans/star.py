@@ -1,7 +1,7 @@
 """The star schema as pure transformations of the staging tables.
 
 A ``*_candidates`` function gives the rows offered to a table, including those that its NOT NULL
-rules will refuse. The function named after the table gives the rows that the table accepts.
+rules will refuse. :func:`rows` gives those that the table accepts.
 """
 
 from __future__ import annotations
@@ -125,14 +125,11 @@ def candidates(table: Table, staged: Staged) -> DataFrame:
     return builders[table]()
 
 
-def users(events: DataFrame) -> DataFrame:
-    return accepted(USERS, user_candidates(events))
-
-
-def songs(song_rows: DataFrame) -> DataFrame:
-    return accepted(SONGS, song_candidates(song_rows))
-
-
 def songplays(staged: Staged) -> DataFrame:
     """The fact rows without their surrogate key."""
     return accepted_matches(staged).distinct()
+
+
+def rows(table: Table, staged: Staged) -> DataFrame:
+    """The rows that a load would store in one of the six target tables, surrogate keys aside."""
+    return songplays(staged) if table is SONGPLAYS else accepted(table, candidates(table, staged))

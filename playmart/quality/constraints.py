@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,36 +47,27 @@ def repeated_keys(table: Table, rows: DataFrame) -> DataFrame:
     )
 
 
-def orphan_counts(table: Table, rows: DataFrame, parents: Mapping[Table, DataFrame]) -> DataFrame:
-    """Per foreign key, the rows and the distinct values that the parent table lacks.
+def orphan_counts(table: Table, rows_of: Callable[[Table], DataFrame]) -> DataFrame:
+    """Per foreign key of a table, its rows and the distinct values that the parent table lacks.
 
-    Values of all foreign keys and of all parent keys are counted in one aggregation. The child is
-    therefore computed once, and a popular value leaves each task as a single row.
+    The values of all foreign keys and of all parent keys meet in one aggregation, each in the
+    column of its key. So the child is read once, and a popular value leaves each task as one row.
     """
-    fields = [field for field in table.fields if field.parent]
-
-    def entry(column: str, value: str, uses: int) -> str:
-        slots = ", ".join(
-            f"CAST({value if field.name == column else 'NULL'} AS {field.sql_type}) AS {field.name}" for field in fields
-        )
-        return f"struct('{column}' AS column_name, {slots}, {uses} AS uses)"
-
-    used = rows.selectExpr(f"inline(array({', '.join(entry(field.name, field.name, 1) for field in fields)}))")
-    listed = [
-        parents[field.parent].selectExpr(f"inline(array({entry(field.name, field.parent.primary_key, 0)}))")
-        for field in fields
-    ]
-    values = (
-        union_all([used, *listed])
-        .groupBy("column_name", *table.foreign_keys)
-        .agg(F.expr("sum(uses) AS uses"), F.expr("min(uses) AS orphaned"))
+    child, keys = rows_of(table), list(table.foreign_keys)
+    used = child.withColumn("key", F.explode(F.lit(keys))).select(
+        *(F.when(F.col("key") == key, F.col(key)).alias(key) for key in keys), F.lit(1).alias("uses")
     )
+    for key, parent in table.foreign_keys.items():
+        listed = rows_of(parent).selectExpr(f"{parent.primary_key} AS {key}", "0 AS uses")
+        used = used.unionByName(listed, allowMissingColumns=True)
+    values = used.groupBy(*keys).agg(F.expr("sum(uses) AS uses"), F.expr("min(uses) > 0 AS orphaned"))
+
     per_key = ", ".join(
-        f"struct('{column}' AS column_name, '{parent.name}' AS parent_table,"
-        f" coalesce(sum(uses) FILTER (WHERE column_name = '{column}'), 0) AS rows_checked,"
-        f" coalesce(sum(uses * orphaned) FILTER (WHERE column_name = '{column}'), 0) AS orphan_rows,"
-        f" coalesce(sum(orphaned) FILTER (WHERE column_name = '{column}'), 0) AS orphan_keys)"
-        for column, parent in table.foreign_keys.items()
+        f"struct('{key}' AS column_name, '{parent.name}' AS parent_table,"
+        f" coalesce(sum(uses) FILTER (WHERE {key} IS NOT NULL), 0) AS rows_checked,"
+        f" coalesce(sum(uses) FILTER (WHERE {key} IS NOT NULL AND orphaned), 0) AS orphan_rows,"
+        f" count({key}) FILTER (WHERE orphaned) AS orphan_keys)"
+        for key, parent in table.foreign_keys.items()
     )
     return values.selectExpr(f"inline(array({per_key}))")
 

@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators.unions import union_all
 from playmart.plans import star
-from playmart.quality import constraints, matching, profiling
-from playmart.sources.inputs import read_events, read_prior_songplays, read_prior_users, read_songs, read_staged
-from playmart.warehouse.layout import accepted
+from playmart.quality import constraints, deliveries, matching, profiling
+from playmart.sources.inputs import (
+    read_events,
+    read_prior_songplays,
+    read_prior_users,
+    read_songs,
+    read_staged,
+    table_path,
+)
+from playmart.sources.raw_files import read_log_lines, read_log_mapping
 from playmart.warehouse.tables import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TARGET_TABLES, USERS
 
 
@@ -21,17 +28,13 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key values that a load would store more than once in the user, song and artist dimensions."""
     staged = read_staged(spark, data_dir)
-    return union_all(
-        constraints.repeated_keys(table, accepted(table, star.candidates(table, staged)))
-        for table in (USERS, SONGS, ARTISTS)
-    )
+    return union_all(constraints.repeated_keys(table, star.rows(table, staged)) for table in (USERS, SONGS, ARTISTS))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many freshly built plays lack their row in each of the four dimensions."""
     staged = read_staged(spark, data_dir)
-    parents = {table: accepted(table, star.candidates(table, staged)) for table in SONGPLAYS.foreign_keys.values()}
-    return constraints.orphan_counts(SONGPLAYS, star.songplays(staged), parents)
+    return constraints.orphan_counts(SONGPLAYS, lambda table: star.rows(table, staged))
 
 
 def orphan_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +56,29 @@ def profile_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.unionByName(profiling.column_profile(STAGING_SONGS, read_songs(spark, data_dir)))
 
 
+def distribution_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly the declared distribution keys would fill 8 to 4,096 buckets."""
+    staged = read_staged(spark, data_dir)
+    rows = {STAGING_EVENTS: staged.events, SONGS: star.rows(SONGS, staged), SONGPLAYS: star.songplays(staged)}
+    return union_all(profiling.bucket_balance(table, rows[table]) for table in rows)
+
+
+def log_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, unknown and wrongly cased JSON keys in each raw daily log."""
+    mapping = read_log_mapping(spark, table_path(data_dir, "log_paths"))
+    return deliveries.key_drift(read_log_lines(spark, table_path(data_dir, "log_lines")), mapping)
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after they happen events are delivered."""
+    return deliveries.lateness(read_events(spark, data_dir))
+
+
+def daily_log_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily logs that are missing, or far smaller or larger than usual for their weekday."""
+    return deliveries.daily_volumes(read_events(spark, data_dir))
+
+
 def session_log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost log records, seen as holes in each session's numbering."""
     return profiling.missing_item_runs(read_events(spark, data_dir))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +21,8 @@ def column_profile(table: Table, rows: DataFrame) -> DataFrame:
     All columns are counted in one scan and one shuffle of per-task value counts.
     """
     fields = table.stored_fields
-    cells = rows.selectExpr(f"stack({len(fields)}, {', '.join(map(_cell, fields))}) AS (column_name, text, whole, fraction)")
+    listed = ", ".join(map(_cell, fields))
+    cells = rows.selectExpr(f"stack({len(fields)}, {listed}) AS (column_name, text, whole, fraction)")
     values = count_by(cells, cells.columns, "value_rows").withColumn(
         "is_null", F.expr("text IS NULL AND whole IS NULL AND fraction IS NULL")
     )
@@ -43,6 +47,28 @@ def column_profile(table: Table, rows: DataFrame) -> DataFrame:
     )
 
 
+def bucket_balance(table: Table, rows: DataFrame, bucket_counts: Sequence[int] = (8, 64, 512, 4096)) -> DataFrame:
+    """For each bucket count, how full the buckets of the table's distribution key would be.
+
+    ``skew`` is the fullest bucket's size as a multiple of the mean. Where it grows as fast as the
+    count, more buckets no longer shorten the longest task.
+    """
+    finest = F.pmod(F.hash(table.dist_key), F.lit(math.lcm(*bucket_counts))).alias("bucket")
+    sizes = (
+        count_by(rows, [finest], "size")
+        .withColumn("buckets", F.explode(F.lit(list(bucket_counts))))
+        .groupBy("buckets", F.expr("bucket % buckets AS bucket"))
+        .agg(F.expr("sum(size) AS size"))
+    )
+    balance = sizes.groupBy("buckets").agg(
+        F.expr("sum(size) AS row_count"),
+        F.expr("max(size) AS fullest_bucket_rows"),
+        F.expr("int(buckets - count(*)) AS empty_buckets"),
+        F.expr("max(size) * buckets / sum(size) AS skew"),
+    )
+    return balance.selectExpr(f"'{table.name}' AS table_name", "*")
+
+
 def missing_item_runs(events: DataFrame) -> DataFrame:
     """The runs of numbers that are missing from each session's event numbering, which starts at 0."""
 

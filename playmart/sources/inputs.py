@@ -1,4 +1,7 @@
-"""The typed input tables of a data folder, each stored as ``<name>.parquet``."""
+"""The typed input tables of a data folder.
+
+A data folder is either a warehouse, or a folder that holds each table as ``<name>.parquet``.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.warehouse.tables import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, USERS
+from playmart.warehouse.store import Warehouse
+from playmart.warehouse.tables import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, USERS, Table
 
 
 @dataclass(frozen=True)
@@ -22,11 +26,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(STAGING_EVENTS.schema).parquet(table_path(data_dir, STAGING_EVENTS.name))
+    return _read(spark, data_dir, STAGING_EVENTS, STAGING_EVENTS.name)
 
 
 def read_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(STAGING_SONGS.schema).parquet(table_path(data_dir, STAGING_SONGS.name))
+    return _read(spark, data_dir, STAGING_SONGS, STAGING_SONGS.name)
 
 
 def read_staged(spark: SparkSession, data_dir: str) -> Staged:
@@ -35,9 +39,16 @@ def read_staged(spark: SparkSession, data_dir: str) -> Staged:
 
 def read_prior_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension as earlier loads left it."""
-    return spark.read.schema(USERS.schema).parquet(table_path(data_dir, "prior_users"))
+    return _read(spark, data_dir, USERS, "prior_users")
 
 
 def read_prior_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table as earlier loads left it."""
-    return spark.read.schema(SONGPLAYS.schema).parquet(table_path(data_dir, "prior_songplays"))
+    return _read(spark, data_dir, SONGPLAYS, "prior_songplays")
+
+
+def _read(spark: SparkSession, data_dir: str, table: Table, file_name: str) -> DataFrame:
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.holds(table):
+        return warehouse.read(table)
+    return spark.read.schema(table.schema).parquet(table_path(data_dir, file_name))

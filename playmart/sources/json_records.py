@@ -47,7 +47,7 @@ def parse_song_files(files: DataFrame, load_day: date | None = None) -> DataFram
 def parse_records(records: DataFrame, table: Table, mapping: Mapping[str, str]) -> DataFrame:
     """Parse ``raw_text`` into the columns of a staging table. Each record is parsed exactly once."""
     carried = [table.delivery_day, "file_name", "raw_text"]
-    paths = {field: _split_path(mapping[field.name]) for field in table.fields}
+    paths = {field: split_path(mapping[field.name]) for field in table.fields}
     # Integers are read as variants, which keep every digit of a number such as 9007199254740993.0.
     key_types = {key: "string" for key, _ in paths.values()}
     key_types |= {key: "variant" for field, (key, rest) in paths.items() if "int" in field.sql_type and not rest}
@@ -99,7 +99,7 @@ def _envelope(key_types: Mapping[str, str], slots: Mapping[str, str]) -> Column:
     return envelope.cast(f"struct<objects array<struct<{renamed}, closes boolean>>, corrupt string>")
 
 
-def _split_path(json_path: str) -> tuple[str, str]:
+def split_path(json_path: str) -> tuple[str, str]:
     """A JSON path as its top-level key and the path within that key's value."""
     match = _JSON_PATH.fullmatch(json_path)
     if match is None:

@@ -6,6 +6,9 @@ windows are never held back. The first three expect events in the order of their
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +42,8 @@ TRACK_PLAYS = Table(
     partition_key="play_date",
 )
 DAILY_CHART = Table(
-    "daily_chart", nullable_fields(play_date="date", chart_rank="int", artist="string", song="string", play_count="bigint")
+    "daily_chart",
+    nullable_fields(play_date="date", chart_rank="int", artist="string", song="string", play_count="bigint"),
 )
 
 # The event columns that the queries read. Hourly plays need them all, since they set whole events aside.
@@ -61,14 +65,17 @@ def start_hourly_plays(runner: StreamRunner, events: DataFrame) -> None:
     A stream cannot count distinct values, so each play gives one mark for itself and one for its
     listener. Repeated marks are dropped and the rest are counted.
     """
-    plays = _timely(events.where(IS_PLAY), f"ts - pmod(ts, {HOUR_MS})")
-    marks = plays.selectExpr(
-        "event_time", "level", "userid", "explode(array(struct(sessionid, ts, artist, song), NULL)) AS play"
+    marks = events.where(F.expr(IS_PLAY) & is_on_time()).selectExpr(
+        f"ts - pmod(ts, {HOUR_MS}) AS hour",
+        "level",
+        "userid",
+        "stack(2, sessionid, ts, artist, song, NULL, NULL, NULL, NULL) AS (sessionid, ts, artist, song)",
     )
     counts = (
-        marks.dropDuplicates()
+        _watermarked(_without_nearby_copies(marks), "hour")
+        .dropDuplicates()
         .groupBy("event_time", "level")
-        .agg(F.expr("count(play) AS play_count"), F.expr("count(IF(play IS NULL, userid, NULL)) AS listeners"))
+        .agg(F.expr("count(ts) AS play_count"), F.expr("count(IF(ts IS NULL, userid, NULL)) AS listeners"))
     )
     hours = counts.withColumn("hour_start", from_epoch_seconds("unix_seconds(event_time)")).drop("event_time")
     runner.upsert(HOURLY_PLAYS, hours, ["hour_start", "level"])
@@ -126,10 +133,23 @@ def start_daily_chart(runner: StreamRunner, events: DataFrame, size: int = 10) -
     runner.for_each_batch(DAILY_CHART.name, play_events(events), recount)
 
 
-def _timely(events: DataFrame, millis: str = "ts") -> DataFrame:
+def _timely(events: DataFrame) -> DataFrame:
     """Events that are on time, with a watermark that no wrong clock can push ahead."""
-    timed = events.where(is_on_time()).withColumn("event_time", F.expr(f"timestamp_millis({millis})"))
-    return timed.withWatermark("event_time", _WATERMARK_DELAY)
+    return _watermarked(events.where(is_on_time()), "ts")
+
+
+def _watermarked(rows: DataFrame, millis: str) -> DataFrame:
+    return rows.withColumn("event_time", F.timestamp_millis(millis)).withWatermark("event_time", _WATERMARK_DELAY)
+
+
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop repeats within each Arrow batch. A stream's own deduplication would shuffle all copies to one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
 
 
 def _as_visits(sessions: DataFrame) -> DataFrame:

@@ -34,7 +34,8 @@ GROUP BY userid, visit
 
 DAILY_CHART_SQL = f"""
 WITH {LISTENING}
-SELECT play_date, (row_number() OVER (PARTITION BY play_date ORDER BY play_count DESC, artist, song))::INT AS chart_rank,
+SELECT play_date,
+       (row_number() OVER (PARTITION BY play_date ORDER BY play_count DESC, artist, song))::INT AS chart_rank,
        artist, song, play_count
 FROM (SELECT epoch_ms(ts)::DATE AS play_date, artist, song, count(*) AS play_count FROM plays GROUP BY ALL)
 QUALIFY chart_rank <= 10

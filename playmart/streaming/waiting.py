@@ -13,7 +13,8 @@ from playmart.warehouse.versions import Version, Versions
 
 # Per recording, the song that arrived first; among those of one day, the smallest id.
 FIRST_ARRIVALS = Table(
-    "first_arrivals", nullable_fields(artist="string", song="string", length="double", load_day="date", song_id="string")
+    "first_arrivals",
+    nullable_fields(artist="string", song="string", length="double", load_day="date", song_id="string"),
 )
 MATCHED_PLAYS = Table(
     "matched_plays",

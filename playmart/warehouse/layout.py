@@ -67,10 +67,11 @@ def arrange(table: Table, rows: DataFrame, buckets: int) -> DataFrame:
     return rows.sortWithinPartitions(*folder_keys(table), table.sort_key) if table.sort_key else rows
 
 
-def bucket_clause(table: Table, buckets: int) -> str:
-    if not table.bucketed:
-        return ""
-    return f"CLUSTERED BY ({table.dist_key}) SORTED BY ({table.sort_key}) INTO {buckets} BUCKETS"
+def layout_clause(table: Table, buckets: int) -> str:
+    """The layout as a part of ``CREATE TABLE``."""
+    if table.bucketed:
+        return f"CLUSTERED BY ({table.dist_key}) SORTED BY ({table.sort_key}) INTO {buckets} BUCKETS"
+    return f"PARTITIONED BY ({table.partition_key})" if table.partition_key else ""
 
 
 def declared_rules(table: Table) -> dict[str, str]:
@@ -83,6 +84,7 @@ def declared_rules(table: Table) -> dict[str, str]:
         "distribution": "key" if table.dist_key else "replicated",
         "dist_key": table.dist_key,
         "sort_key": table.sort_key,
+        "partition_key": table.partition_key,
         "delivery_day": table.delivery_day,
     }
     return {rule: value for rule, value in rules.items() if value}

@@ -9,6 +9,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.session import shuffle_partitions
 from playmart.storage import StoragePath, scratch_folder
 from playmart.warehouse import layout
 from playmart.warehouse.layout import OUTCOME, REFUSED, STORED
@@ -37,7 +38,7 @@ class Warehouse:
     :meth:`register`.
 
     ``buckets`` is the bucket count of tables that are stored together. By default a table keeps
-    its count, and a new one gets a bucket per core of the cluster.
+    its count, and a new one gets ``spark.sql.shuffle.partitions`` buckets.
     """
 
     def __init__(
@@ -55,11 +56,11 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse").uri)
 
     def holds(self, table: Table) -> bool:
-        return self._versions_of(table).current() is not None
+        return self._versions_of(table.name).current() is not None
 
     def read(self, table: Table) -> DataFrame:
         """The rows stored at this moment. Files are split by size, so a heavy bucket is no burden."""
-        return self._scan(table.schema, _part(self._current(table).folder, STORED))
+        return self._scan(table.schema, _part(self._current(table.name).folder, STORED))
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like :meth:`read`, but a table that was never written counts as empty."""
@@ -69,24 +70,24 @@ class Warehouse:
         """The rows of some dates of a partitioned table. The files of other dates are not even listed."""
         if not self.holds(table):
             return self._no_rows(table)
-        folder = _part(self._current(table).folder, STORED)
+        folder = _part(self._current(table.name).folder, STORED)
         names = sorted({f"{table.partition_key}={day}" for day in dates}.intersection(folder.names()))
         return self._scan(table.schema, folder, [folder / name for name in names]) if names else self._no_rows(table)
 
     def read_bucketed(self, table: Table) -> DataFrame:
         """The stored rows with one task per bucket, for work by ``dist_key`` without a shuffle."""
-        return self.spark.table(self.register(table))
+        return self.spark.table(self.register(table.name))
 
     def bucket_count(self, table: Table) -> int:
-        return self._current(table).notes["buckets"]
+        return self._current(table.name).notes["buckets"]
 
     def refused(self, table: Table) -> DataFrame:
         """The rows that were kept out of the table, with the reason and the offending column."""
-        return self._scan(layout.refused_schema(table), _part(self._current(table).folder, REFUSED))
+        return self._scan(layout.refused_schema(table), _part(self._current(table.name).folder, REFUSED))
 
     def read_outcomes(self, table: Table) -> DataFrame:
         """The ``outcome``, stored or refused, of every row that was offered to the table."""
-        folder = self._current(table).folder
+        folder = self._current(table.name).folder
         parts = [_part(folder, STORED), _part(folder, REFUSED)]
         return self._scan(f"{table.schema}, {OUTCOME} string", folder, parts).select(OUTCOME)
 
@@ -94,7 +95,7 @@ class Warehouse:
         """Drop the table if it exists and create it empty. Its former files are not touched."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table.name)}")
         self._publish(table, self._start_version(table), self._buckets_for(table))
-        self.register(table)
+        self.register(table.name)
 
     def replace(self, table: Table, candidates: DataFrame, *, strict: bool = False) -> DataFrame:
         """Make the candidates the table's contents, all at once, and return the stored rows.
@@ -113,7 +114,7 @@ class Warehouse:
 
     def append(self, table: Table, candidates: DataFrame) -> None:
         """Add the candidates as new files. A surrogate key continues after the greatest stored one."""
-        version = self._versions_of(table).current()
+        version = self._versions_of(table.name).current()
         if version is None:
             self.replace(table, candidates)
             return
@@ -121,32 +122,47 @@ class Warehouse:
         self._write(table, candidates, version.folder, version.notes["buckets"], first_id)
         self._refresh_catalog(table)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that appends have left in many files. Ids and refused rows are kept."""
+        self.replace(table, self.read(table).unionByName(self.refused(table), allowMissingColumns=True))
+
     def last_id(self, table: Table) -> int:
         """The greatest stored primary key, 0 in an empty table."""
         return self.read(table).agg(F.max(table.primary_key)).first()[0] or 0
 
     def free_superseded(self, table: Table) -> None:
         """Free old versions that this object wrote, for jobs that replace a table over and over."""
-        self._versions_of(table).free_superseded()
+        self._versions_of(table.name).free_superseded()
 
     def superseded_folders(self) -> list[str]:
         """The folders of all tables' former versions, which the owner of the warehouse may delete."""
-        tables = [name for name in self.root.names() if not name.startswith("_")]
-        return [folder.uri for name in tables for folder in Versions(self.root / name).superseded()]
+        return [folder.uri for name in self.table_names() for folder in self._versions_of(name).superseded()]
+
+    def table_names(self) -> list[str]:
+        return [name for name in self.root.names() if self._versions_of(name).current()]
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run a statement in which the tables go by their plain names."""
+        for name in self.table_names():
+            self.register(name)
+        former = self.spark.catalog.currentDatabase()
+        self.spark.catalog.setCurrentDatabase(self.database)
+        try:
+            return self.spark.sql(statement)
+        finally:
+            self.spark.catalog.setCurrentDatabase(former)
 
-    def register(self, table: Table) -> str:
+    def register(self, table_name: str) -> str:
         """Point the catalog at the table's current files, and return its name for SQL."""
-        version, name = self._current(table), self.sql_name(table.name)
-        properties = ", ".join(f"'{rule}' = '{value}'" for rule, value in layout.declared_rules(table).items())
+        version, name = self._current(table_name), self.sql_name(table_name)
+        properties = ", ".join(f"'{rule}' = '{value}'" for rule, value in version.notes["rules"].items())
         self._create_database()
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(
-            f"CREATE TABLE {name} ({table.schema}) USING parquet"
-            f" {f'PARTITIONED BY ({table.partition_key})' if table.partition_key else ''}"
-            f" {layout.bucket_clause(table, version.notes['buckets'])}"
+            f"CREATE TABLE {name} ({version.notes['schema']}) USING parquet {version.notes['layout']}"
             f" LOCATION {_sql_path(_part(version.folder, STORED))} TBLPROPERTIES ({properties})"
         )
-        if table.partition_key:
+        if "partition_key" in version.notes["rules"]:
             self.spark.catalog.recoverPartitions(name)
         return name
 
@@ -163,7 +179,7 @@ class Warehouse:
         self._create_database()
         self.spark.sql(
             f"CREATE TABLE {loader} ({layout.refused_schema(table)}, {OUTCOME} string) USING parquet"
-            f" PARTITIONED BY ({OUTCOME}) {layout.bucket_clause(table, buckets)} LOCATION {_sql_path(folder)}"
+            f" PARTITIONED BY ({OUTCOME}) {layout.layout_clause(table, buckets)} LOCATION {_sql_path(folder)}"
         )
         try:
             rows.write.insertInto(loader)
@@ -182,28 +198,33 @@ class Warehouse:
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
     def _start_version(self, table: Table) -> StoragePath:
-        folder = self._versions_of(table).start()
+        folder = self._versions_of(table.name).start()
         for outcome in (STORED, REFUSED):
             _part(folder, outcome).make_folder()
         return folder
 
     def _publish(self, table: Table, folder: StoragePath, buckets: int) -> None:
-        self._versions_of(table).publish(folder, schema=table.schema, buckets=buckets, **layout.declared_rules(table))
+        self._versions_of(table.name).publish(
+            folder,
+            schema=table.schema,
+            layout=layout.layout_clause(table, buckets),
+            buckets=buckets,
+            rules=layout.declared_rules(table),
+        )
 
     def _buckets_for(self, table: Table) -> int:
         if self._buckets:
             return self._buckets
-        version = self._versions_of(table).current()
-        return version.notes["buckets"] if version else self.spark.sparkContext.defaultParallelism
+        return self.bucket_count(table) if self.holds(table) else shuffle_partitions(self.spark)
 
-    def _current(self, table: Table) -> Version:
-        version = self._versions_of(table).current()
+    def _current(self, table_name: str) -> Version:
+        version = self._versions_of(table_name).current()
         if version is None:
-            raise MissingTableError(f"{self.root.uri} holds no table {table.name}")
+            raise MissingTableError(f"{self.root.uri} holds no table {table_name}")
         return version
 
-    def _versions_of(self, table: Table) -> Versions:
-        return self._versions.setdefault(table.name, Versions(self.root / table.name))
+    def _versions_of(self, table_name: str) -> Versions:
+        return self._versions.setdefault(table_name, Versions(self.root / table_name))
 
     def _create_database(self) -> None:
         # The database's own folder holds no data, so dropping the database loses none.
@@ -212,7 +233,7 @@ class Warehouse:
 
     def _refresh_catalog(self, table: Table) -> None:
         if self.spark.catalog.tableExists(self.sql_name(table.name)):
-            self.register(table)
+            self.register(table.name)
 
 
 def _part(folder: StoragePath, outcome: str) -> StoragePath:
