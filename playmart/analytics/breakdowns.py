@@ -84,7 +84,7 @@ def paid_artist_shares(songplays: DataFrame) -> DataFrame:
         .groupBy("month_start", "artist_id")
         .agg(F.expr("sum(plays) AS play_count"), F.expr("sum(plays / listener_plays) AS attention"))
     )
-    return artists.join(F.broadcast(months), "month_start").selectExpr(
+    return splittable_join(artists, months, ["month_start"]).selectExpr(
         "month_start",
         "artist_id",
         "play_count",

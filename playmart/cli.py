@@ -89,7 +89,9 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--append", action="store_true", help="add to the tables instead of replacing them")
     mode.add_argument("--stage-only", action="store_true", help="replace the staging tables and leave the others")
 
-    mode = command(commands.refresh).add_mutually_exclusive_group()
+    refresh = command(commands.refresh)
+    refresh.add_argument("--streamed", action="store_true", help="use the events that the ingest stream has staged")
+    mode = refresh.add_mutually_exclusive_group()
     mode.add_argument("--strict", action="store_true", help="stop at the first table that would refuse a row")
     mode.add_argument("--resume", metavar="LOAD_ID", help="skip the steps that a load of this name has finished")
 

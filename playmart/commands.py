@@ -14,6 +14,7 @@ from playmart.plans.journal import LoadJournal
 from playmart.plans.staging import Delivery
 from playmart.quality import constraints
 from playmart.registry import JOBS
+from playmart.sources.inputs import Staged
 from playmart.sources.json_records import parse_log_lines
 from playmart.sources.raw_files import read_log_mapping, watch_log_lines
 from playmart.streaming import loading, monitoring
@@ -75,7 +76,8 @@ def load(spark: SparkSession, options: Namespace) -> DataFrame:
 def refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild the star schema from the staging tables."""
     warehouse = _warehouse(spark, options)
-    staged = loads.stored_staging(warehouse)
+    events = loading.ingested_events(warehouse) if options.streamed else warehouse.read(STAGING_EVENTS)
+    staged = Staged(events, warehouse.read(STAGING_SONGS))
     if options.resume:
         loads.refresh_resumably(warehouse, staged, LoadJournal(warehouse, options.resume))
     elif options.strict:

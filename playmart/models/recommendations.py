@@ -15,6 +15,7 @@ from playmart.models.scenes import cluster_by_listeners
 from playmart.operators.joins import salted_join, splittable_join
 from playmart.operators.ranking import count_by, top_per_group
 from playmart.operators.sequences import with_ranged_running_sums
+from playmart.session import shuffle_partitions
 from playmart.storage import materialize
 
 SCENES = 12
@@ -50,23 +51,42 @@ def best_unheard(heard: DataFrame, songs: DataFrame, scenes: int, size: int) ->
     pages = materialize(pages.agg(F.expr("count(*) AS songs"), F.expr("sum(log1p(plays)) AS weight")), "pages-heard")
     tastes = _tastes(pages, weights)
 
-    # The first pages hold at most 2 * size * scenes rows.
-    on_first_pages = tastes.join(F.broadcast(charts.where("page = 0")), "scene")
-    further = pages.where(f"songs > {size}").selectExpr("user_id", "scene", "page + 1 AS page")
-    further = splittable_join(splittable_join(further, tastes, ["user_id", "scene"]), charts, ["scene", "page"])
-    scored = on_first_pages.unionByName(further).selectExpr("user_id", "song_id", "taste * popularity AS score")
-    unheard = scored.join(heard, ["user_id", "song_id"], "left_anti")
-    best = top_per_group(unheard, ["user_id"], "score", ["song_id"], size, "rec_rank")
+    offered = _unheard_on_first_pages(heard, charts, tastes).unionByName(
+        _unheard_on_further_pages(heard, charts, tastes, pages.where(f"songs > {size}"))
+    )
+    best = top_per_group(offered, ["user_id"], "score", ["song_id"], size, "rec_rank")
     return best.select("user_id", "rec_rank", "song_id", "score")
 
 
 def _tastes(pages: DataFrame, scene_weights: list[float]) -> DataFrame:
-    """The chance ``taste`` that a listener chooses a scene, also for scenes they have never heard."""
+    """Per listener, the array ``tastes`` with their chance to choose each scene, also those they have never heard."""
     total = sum(scene_weights) or 1.0
     chances = [
         (F.expr(f"sum(IF(scene = {scene}, weight, 0))") + COMMON_TASTE_WEIGHT * weight / total)
         / (F.sum("weight") + COMMON_TASTE_WEIGHT)
         for scene, weight in enumerate(scene_weights)
     ]
-    listeners = pages.groupBy("user_id").agg(F.array(*chances).alias("chances"))
-    return listeners.selectExpr("user_id", "posexplode(chances) AS (scene, taste)")
+    return pages.groupBy("user_id").agg(F.array(*chances).alias("tastes"))
+
+
+def _unheard_on_first_pages(heard: DataFrame, charts: DataFrame, tastes: DataFrame) -> DataFrame:
+    """Score the first pages where the listener is. One page per scene bounds the broadcast and the ``known`` list."""
+    first_pages = F.broadcast(charts.where("page = 0"))
+    known = heard.join(first_pages, "song_id").groupBy("user_id").agg(F.expr("collect_list(song_id) AS known"))
+    # Each listener becomes hundreds of rows, so the tasks must not be merged by the size of their input.
+    listeners = tastes.join(known, "user_id", "left").repartition(shuffle_partitions(heard.sparkSession), "user_id")
+    return (
+        listeners.selectExpr("user_id", "known", "posexplode(tastes) AS (scene, taste)")
+        .join(first_pages, "scene")
+        .where("known IS NULL OR NOT array_contains(known, song_id)")
+        .selectExpr("user_id", "song_id", "taste * popularity AS score")
+    )
+
+
+def _unheard_on_further_pages(heard: DataFrame, charts: DataFrame, tastes: DataFrame, worn: DataFrame) -> DataFrame:
+    """Score the page after each ``worn`` one, of which the listener knows too much."""
+    pages = splittable_join(worn.selectExpr("user_id", "scene", "page + 1 AS page"), tastes, ["user_id"])
+    scored = splittable_join(pages, charts, ["scene", "page"]).selectExpr(
+        "user_id", "song_id", "tastes[scene] * popularity AS score"
+    )
+    return scored.join(heard, ["user_id", "song_id"], "left_anti")

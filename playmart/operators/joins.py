@@ -1,7 +1,8 @@
 """Joins of many rows to a lookup table that stay balanced when one key dominates.
 
 Both joins broadcast the lookup if its size allows. Beyond that size they spread a heavy key over
-many tasks. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+many tasks. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The keys must have the
+same types on both sides.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ def salted_join(
 
     Unless ``heavy`` is given, finding the heavy keys costs one more scan of the key columns.
     """
-    keys = list(keys)
+    keys = _checked_keys(rows, lookup, keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     if heavy is None:
@@ -39,9 +40,18 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
     shuffle and nothing after the join relies on its partitioning. A lookup that was just grouped
     by ``keys`` breaks that rule. Joining on the hash of the keys as well restores it.
     """
-    keys = list(keys)
+    keys = _checked_keys(rows, lookup, keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     key_hash = F.xxhash64(*keys)
     hashed_rows, hashed_lookup = rows.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)
     return hashed_rows.join(hashed_lookup, [*keys, "_key_hash"], how).drop("_key_hash")
+
+
+def _checked_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> list[str]:
+    """Equal values of different types have different hashes, and would silently fail to meet."""
+    row_types, lookup_types = dict(rows.dtypes), dict(lookup.dtypes)
+    for key in keys:
+        if row_types[key] != lookup_types[key]:
+            raise TypeError(f"The join key {key} is {row_types[key]} on one side and {lookup_types[key]} on the other")
+    return list(keys)

@@ -18,9 +18,11 @@ def latest_rows(rows: DataFrame, key: str, time: str, times: DataFrame | None =
     """Every row at its key's greatest time. ``times`` is :func:`latest_times`, if that is stored already."""
     if times is None:
         times = latest_times(rows, key, time)
-    if not fits_broadcast(times):
-        rows = _latest_in_each_task(rows.where(f"{key} IS NOT NULL AND {time} IS NOT NULL"), key, time)
-    return splittable_join(rows, times, [key, time], "left_semi")
+    if fits_broadcast(times):
+        # Shuffling the few rows that are left spares a sorted write, which reads them twice, a second scan.
+        return rows.join(F.broadcast(times), [key, time], "left_semi").hint("rebalance")
+    finalists = _latest_in_each_task(rows.where(f"{key} IS NOT NULL AND {time} IS NOT NULL"), key, time)
+    return splittable_join(finalists, times, [key, time], "left_semi")
 
 
 def _latest_in_each_task(rows: DataFrame, key: str, time: str) -> DataFrame:

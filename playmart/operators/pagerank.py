@@ -1,26 +1,35 @@
 """Weighted PageRank, solved to a stated tolerance.
 
 Random jumps and nodes without links both feed all nodes alike, so the scores are proportional to
-the solution of ``x = 1 + damping * inflow(x)``. Repeating that assignment converges slowly. Each
-pass therefore makes a few such steps and then moves on to the mix of their results that has the
-smallest residual. See Sidi, "Vector extrapolation methods with applications to solution of large
-systems of equations and to PageRank computations" (2008).
+the solution of ``x = 1 + damping * inflow(x)``. That is the sum of a series of changes: 1 for each
+node at first, and then whatever the last change passes along the links. The series converges
+slowly. Each pass therefore makes a few steps and then moves on to the mix of their results that
+leaves the smallest change. See Sidi, "Vector extrapolation methods with applications to solution
+of large systems of equations and to PageRank computations" (2008).
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import salted_join
 from playmart.operators.skew import SALT, HeavyKeys, heavy_keys
+from playmart.operators.unions import union_all
+from playmart.session import session_settings, shuffle_partitions
 from playmart.storage import IterationStore, materialize
 
-STEPS_PER_PASS = 12
-# Three passes are usually enough. Should mixing ever stall, plain steps take over, which always converge.
-MIXING_PASSES = 10
+STEPS_PER_PASS = 8
+# Five passes are usually enough. Should mixing ever stall, plain steps take over, which always converge.
+MIXING_PASSES = 15
 MAX_PASSES = 100
+MIN_ROWS_PER_TASK = 40_000
+
+_CHANGES = [f"change{step}" for step in range(STEPS_PER_PASS + 1)]
 
 
 def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
@@ -31,62 +40,81 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
     """
     if nodes.isEmpty():
         return nodes.selectExpr("node", "0D AS score")
-    moves = materialize(_moves(nodes, links, damping), "pagerank-moves")
-    # With the null checks spelled out, all steps of a pass share one shuffle of the moves.
-    moves = moves.where("node IS NOT NULL AND target IS NOT NULL")
-    heavy = heavy_keys(moves, ["node"])
-    scores, store = nodes.selectExpr("node", "1D AS score"), IterationStore("pagerank")
+    links = links.withColumnRenamed("source", "node")
+    heavy, settings = heavy_keys(links, ["node"]), _step_settings(nodes, links)
+    moves = _moves(links, damping, heavy)
+    state, store = nodes.selectExpr("node", "1D AS score", "1D AS change"), IterationStore("pagerank")
 
     for number in range(MAX_PASSES):
-        history = scores.selectExpr("node", "score AS x0")
-        for step in range(STEPS_PER_PASS):
-            history = _with_next_step(history, step, moves, heavy)
-        history = store.save(history)
-
-        weights = _best_mix(history) if number < MIXING_PASSES else [0.0] * (STEPS_PER_PASS - 1) + [1.0]
-        before, after = (" + ".join(f"{w!r}D * x{step + lead}" for step, w in enumerate(weights)) for lead in (0, 1))
-        scores = history.selectExpr("node", f"greatest({after}, 1D) AS score", f"{before} AS previous")
-        change, total = scores.selectExpr("max(abs(1 - previous / score))", "sum(score)").first()
+        with session_settings(nodes.sparkSession, settings):
+            history = store.save(_run_steps(state, moves, heavy))
+        state = _mixed(history, _best_mix(history) if number < MIXING_PASSES else np.eye(len(_CHANGES))[-1])
+        change, total = state.selectExpr("max(abs(change) / greatest(score, 1))", "sum(score)").first()
         if change <= tolerance:
-            return scores.select("node", (F.col("score") / total).alias("score"))
+            return state.select("node", (F.col("score") / total).alias("score"))
     raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance} in {MAX_PASSES} passes")
 
 
-def _moves(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` of its score that each node passes to each target.
+def _step_settings(nodes: DataFrame, links: DataFrame) -> dict[str, str]:
+    """All steps are alike, so they are sized once. Planning anew after each would take longer than the step."""
+    tasks = min(shuffle_partitions(links.sparkSession), math.ceil((nodes.count() + links.count()) / MIN_ROWS_PER_TASK))
+    return {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
 
-    Every node also has a row to itself without a share, which carries its earlier values along.
-    """
-    outgoing = links.groupBy("source").agg(F.expr("sum(weight) AS outgoing"))
-    following = salted_join(links, outgoing, ["source"]).selectExpr(
-        "source AS node", "target", f"{damping}D * weight / outgoing AS share"
+
+def _moves(links: DataFrame, damping: float, heavy: HeavyKeys) -> DataFrame:
+    """The ``share`` of its score that each ``node`` passes to each ``target``, with the links of hubs scattered."""
+    outgoing = links.groupBy("node").agg(F.expr("sum(weight) AS outgoing"))
+    shares = salted_join(links, outgoing, ["node"], heavy=heavy).selectExpr(
+        "node", "target", f"{damping}D * weight / outgoing AS share"
     )
-    return following.unionByName(nodes.selectExpr("node", "node AS target"), allowMissingColumns=True)
-
-
-def _with_next_step(history: DataFrame, step: int, moves: DataFrame, heavy: HeavyKeys) -> DataFrame:
-    """Extend each node's values ``x0`` to ``x<step>`` by the next one."""
-    if heavy:
-        flows = heavy.scatter(moves).join(heavy.repeat(history).hint("shuffle_hash"), ["node", SALT])
-    else:
-        flows = moves.join(history.hint("shuffle_hash"), "node")
-    return flows.groupBy(F.expr("target AS node")).agg(
-        *(F.expr(f"max(x{earlier}) FILTER (WHERE share IS NULL) AS x{earlier}") for earlier in range(step + 1)),
-        F.expr(f"1 + coalesce(sum(share * x{step}), 0) AS x{step + 1}"),
+    moves = materialize(heavy.scatter(shares) if heavy else shares, "pagerank-moves")
+    # With the null checks spelled out, all steps of a pass share one shuffle of the moves.
+    return moves.where("node IS NOT NULL AND target IS NOT NULL")
+
+
+def _run_steps(state: DataFrame, moves: DataFrame, heavy: HeavyKeys) -> DataFrame:
+    """Each node's ``score``, the change that it already includes, and the changes of the following steps."""
+    changes = [state]
+    for _ in range(STEPS_PER_PASS):
+        changes.append(_passed_on(changes[-1], moves, heavy))
+    values = [state.selectExpr("node", "score AS change"), *(step.select("node", "change") for step in changes)]
+    return (
+        union_all(rows.withColumn("place", F.lit(place)) for place, rows in enumerate(values))
+        .groupBy("node")
+        .agg(*(F.expr(f"sum(IF(place = {n}, change, 0)) AS {name}") for n, name in enumerate(["score", *_CHANGES])))
     )
 
 
-def _best_mix(history: DataFrame) -> list[float]:
+def _passed_on(changes: DataFrame, moves: DataFrame, heavy: HeavyKeys) -> DataFrame:
+    lookup, keys = (heavy.repeat(changes), ["node", SALT]) if heavy else (changes, ["node"])
+    flows = moves.join(lookup.hint("shuffle_hash"), keys)
+    return flows.groupBy(F.expr("target AS node")).agg(F.expr("sum(share * change) AS change"))
+
+
+def _best_mix(history: DataFrame) -> np.ndarray:
     """Weights of the steps, adding up to 1, under which their relative changes cancel best."""
-    changes = history.selectExpr(
-        *(f"(x{step + 1} - x{step}) / x{STEPS_PER_PASS} AS change{step}" for step in range(STEPS_PER_PASS))
-    )
-    rows, columns = np.triu_indices(STEPS_PER_PASS)
-    products = np.zeros((STEPS_PER_PASS, STEPS_PER_PASS))
-    sums = changes.selectExpr(*(f"sum(change{row} * change{column})" for row, column in zip(rows, columns))).first()
+    reached = history.withColumn("reached", F.expr(f"greatest(score + {' + '.join(_CHANGES[1:])}, 1)"))
+    relative = reached.selectExpr(*(f"{name} / reached AS {name}" for name in _CHANGES))
+    rows, columns = np.triu_indices(len(_CHANGES))
+    products = np.zeros((len(_CHANGES), len(_CHANGES)))
+    sums = relative.selectExpr(*(f"sum(change{row} * change{column})" for row, column in zip(rows, columns))).first()
     products[rows, columns] = products[columns, rows] = sums
 
     # Scaling, and a trace of ridge, keep the system solvable when changes are nearly parallel or zero.
     scale = np.sqrt(np.diag(products)) + 1e-100
-    weights = np.linalg.solve(products / np.outer(scale, scale) + 1e-14 * np.eye(STEPS_PER_PASS), 1 / scale) / scale
-    return (weights / weights.sum()).tolist()
+    weights = np.linalg.solve(products / np.outer(scale, scale) + 1e-14 * np.eye(len(scale)), 1 / scale) / scale
+    return weights / weights.sum()
+
+
+def _mixed(history: DataFrame, weights: np.ndarray) -> DataFrame:
+    """The weighted mean of the steps' scores and changes. A change is part of its own and all later scores."""
+    in_scores = weights[::-1].cumsum()[::-1]
+    return history.selectExpr(
+        "node",
+        f"score + {_weighted_sum(in_scores[1:], _CHANGES[1:])} AS score",
+        f"{_weighted_sum(weights, _CHANGES)} AS change",
+    )
+
+
+def _weighted_sum(weights: np.ndarray, columns: Iterable[str]) -> str:
+    return " + ".join(f"{weight!r}D * {column}" for weight, column in zip(weights.tolist(), columns))

@@ -1,9 +1,15 @@
 """Each item's most similar items, by the exact Jaccard similarity of the baskets that hold them.
 
-Only baskets of a bounded size are counted item by item, so that work is linear in the input.
-In larger baskets, items that lie in exactly the same large baskets form a class. Overlap is
-counted between classes, and a class offers only the few members that can reach anyone's top
-list. One huge basket is thus a single class, and the result stays exact.
+How shared baskets are counted depends on their size, so that no basket is expanded into all its
+pairs unless it is small:
+
+* Small baskets are counted item by item. Their size is bounded, so this is linear in the input.
+* Of the large baskets, the few largest become bits in a ``mask`` on each item, and cost no pairs at all.
+* In the other large baskets, items that lie in exactly the same ones form a ``class``, and overlap
+  is counted between classes.
+
+Among items of one mask or class, only the rarest few can reach a top list through that overlap
+alone. Only they are offered as partners, and the result stays exact.
 """
 
 from __future__ import annotations
@@ -16,9 +22,11 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import salted_join, splittable_join
 from playmart.operators.numbering import with_codes
 from playmart.operators.ranking import count_by, top_per_group
+from playmart.session import side_by_side
 from playmart.storage import materialize
 
 SMALL_BASKET = 200
+MASK_BITS = 4
 
 
 def most_similar_items(
@@ -29,15 +37,18 @@ def most_similar_items(
     Also returns ``rank``, the number of ``shared`` baskets and the ``similarity``. Ties go to the smaller item.
     """
     contents = materialize(rows.select(*basket, F.col(item).alias("item")).distinct(), "basket-contents")
-    items = with_codes(count_by(contents, ["item"], "reach").where(f"reach >= {min_shared}"), "code")
-    large = materialize(count_by(contents, basket, "items").where(f"items > {small_basket}").drop("items"), "large")
+    items, large = side_by_side(
+        rows.sparkSession,
+        lambda: with_codes(count_by(contents, ["item"], "reach").where(f"reach >= {min_shared}"), "code"),
+        lambda: materialize(count_by(contents, basket, "items").where(f"items > {small_basket}"), "large-baskets"),
+    )
     members = salted_join(contents, items, ["item"])
 
     if large.isEmpty():
         shared = _shared_in_small_baskets(members, basket, min_shared)
     else:
         in_small = _shared_in_small_baskets(splittable_join(members, large, basket, "left_anti"), basket, 1)
-        in_large = materialize(splittable_join(members, large, basket, "left_semi"), "large-members")
+        in_large = materialize(splittable_join(members, _with_bits(large, basket), basket), "large-members")
         shared = _add_large_baskets(in_small, in_large, basket, size, min_shared, small_basket)
 
     described = splittable_join(shared, items, ["code"])
@@ -56,39 +67,51 @@ def _shared_in_small_baskets(members: DataFrame, basket: Sequence[str], min_shar
     return counts.selectExpr("stack(2, low, high, high, low) AS (code, other_code)", "shared")
 
 
+def _with_bits(large: DataFrame, basket: Sequence[str]) -> DataFrame:
+    """Give each of the ``MASK_BITS`` largest baskets a ``bit`` of its own, and the others 0."""
+    largest = top_per_group(large, [], "items", basket, MASK_BITS, "place").select(*basket, "place")
+    return large.join(largest, list(basket), "left").selectExpr(*basket, "coalesce(shiftleft(1, place - 1), 0) AS bit")
+
+
 def _add_large_baskets(
     in_small: DataFrame, members: DataFrame, basket: Sequence[str], size: int, min_shared: int, tile: int
 ) -> DataFrame:
     """Complete the counts from small baskets, and add the pairs that matter and meet in large ones alone."""
     keys = ", ".join(basket)
-    fingerprint = f"struct(count(*), bit_xor(xxhash64(1, {keys})), bit_xor(xxhash64(2, {keys}))) AS class"
-    classes = materialize(members.groupBy("code", "item", "reach").agg(F.expr(fingerprint)), "classes")
-    class_of = classes.select("code", "class")
-    present = splittable_join(members, class_of, ["code"]).select(*basket, "class").distinct()
+    fingerprint = F.expr(f"struct(count(*), bit_xor(xxhash64(1, {keys})), bit_xor(xxhash64(2, {keys}))) AS class")
+    kinds = members.groupBy("code", "item", "reach").agg(F.expr("bit_or(bit) AS mask"), fingerprint)
+    kinds = materialize(kinds, "item-kinds")
+    kind_of = kinds.select("code", "mask", "class")
+    present = splittable_join(members.where("bit = 0"), kind_of, ["code"]).select(*basket, "class").distinct()
     overlaps = materialize(_class_overlaps(present, basket, tile), "class-overlaps")
 
-    # With equal overlap, the smallest reach is the most similar. One more is kept, as it may be the item itself.
-    by_rarity = classes.withColumn("rarity", -F.col("reach"))
-    leaders = top_per_group(by_rarity, ["class"], "rarity", ["item"], size + 1, "rank")
-    offers = splittable_join(
-        overlaps.where(f"overlap >= {min_shared}"),
-        leaders.selectExpr("class AS other_class", "code AS other_code"),
-        ["other_class"],
+    mask_pairs = members.sparkSession.range(2**MASK_BITS).selectExpr(
+        "int(id) AS mask", f"explode(sequence(0, {2**MASK_BITS - 1})) AS other_mask"
     )
-    offered = splittable_join(class_of, offers, ["class"]).where("code <> other_code")
-
+    by_mask = _rarest_partners(kinds, "mask", mask_pairs.where(f"bit_count(mask & other_mask) >= {min_shared}"), size)
     pairs = (
-        in_small.unionByName(offered.selectExpr("code", "other_code", "0L AS shared"))
+        in_small.unionByName(by_mask)
+        .unionByName(_rarest_partners(kinds, "class", overlaps, size))
         .groupBy("code", "other_code")
         .agg(F.expr("sum(shared) AS shared"))
     )
-    pairs = splittable_join(pairs, class_of, ["code"], "left")
-    pairs = splittable_join(pairs, class_of.toDF("other_code", "other_class"), ["other_code"], "left")
-    pairs = splittable_join(pairs, overlaps, ["class", "other_class"], "left")
-    totals = pairs.selectExpr("code", "other_code", "shared + coalesce(overlap, 0) AS shared")
+    pairs = splittable_join(pairs, kind_of, ["code"], "left")
+    pairs = splittable_join(pairs, kind_of.toDF("other_code", "other_mask", "other_class"), ["other_code"], "left")
+    totals = splittable_join(pairs, overlaps, ["class", "other_class"], "left").selectExpr(
+        "code", "other_code", "shared + coalesce(overlap, 0) + coalesce(bit_count(mask & other_mask), 0) AS shared"
+    )
     return totals.where(f"shared >= {min_shared}")
 
 
+def _rarest_partners(kinds: DataFrame, kind: str, meeting: DataFrame, size: int) -> DataFrame:
+    """Pair each item with the rarest items of every ``kind`` that its own is ``meeting``."""
+    # With equal overlap, the smallest reach is the most similar. One more is kept, as it may be the item itself.
+    rarest = top_per_group(kinds.withColumn("rarity", -F.col("reach")), [kind], "rarity", ["item"], size + 1, "rank")
+    partners = rarest.selectExpr(f"{kind} AS other_{kind}", "code AS other_code")
+    offered = splittable_join(kinds, splittable_join(meeting, partners, [f"other_{kind}"]), [kind])
+    return offered.where("code <> other_code").selectExpr("code", "other_code", "0L AS shared")
+
+
 def _class_overlaps(present: DataFrame, basket: Sequence[str], tile: int) -> DataFrame:
     """The number of baskets that two classes share. A basket's classes are dealt out ``tile`` at a time."""
     tiled = splittable_join(present, present.groupBy(*basket).agg(F.expr(f"ceil(count(*) / {tile}) AS tiles")), basket)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.calendar import utc_date
 from playmart.operators.ranking import count_by
-from playmart.sources.json_records import split_path
+from playmart.sources.json_records import split_path, well_formed
 
 COMPARED_WEEKS = 4
 
@@ -21,10 +21,11 @@ def key_drift(lines: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Per day and top-level JSON key, the records that depart from the mapping.
 
     The load accepts such records silently: a ``missing`` key gives null, and an ``unknown`` key or
-    one in the ``wrong_case`` is ignored. Lines that do not begin with a JSON object are left out.
+    one in the ``wrong_case`` is ignored. Malformed lines, which the load reports itself, are left out.
     """
     mapped = sorted({split_path(path)[0] for path in mapping.values()})
-    layouts = count_by(lines, ["log_day", F.sort_array(F.json_object_keys("line")).alias("keys")], "records")
+    records = well_formed(lines.selectExpr("log_day", "line AS raw_text"))
+    layouts = count_by(records, ["log_day", F.sort_array(F.json_object_keys("raw_text")).alias("keys")], "records")
     departures = F.concat(F.array_except("keys", F.lit(mapped)), F.array_except(F.lit(mapped), "keys"))
     problem = (
         F.when(F.col("json_key").isin(mapped), "missing")

@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every sort and aggregation of every task clears a page first, and the default page has up to 64 MB.
+    "spark.buffer.pageSize": "4m",
 }
 
 

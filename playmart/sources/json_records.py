@@ -28,6 +28,7 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 _END_KEY = "playmart_end_of_record"
+_WELL_FORMED = "corrupt IS NULL AND size(objects) = 2 AND get(objects, 0) IS NOT NULL AND get(objects, 1).closes"
 _JSON_PATH = re.compile(r"""\$(?:\.([^.\[]+)|\['([^']+)'\]|\["([^"]+)"\])(.*)""")
 
 
@@ -57,9 +58,7 @@ def parse_records(records: DataFrame, table: Table, mapping: Mapping[str, str])
     parsed = records.where(has_content("raw_text")).select(*carried, F.inline(F.array(_envelope(key_types, slots))))
     texts = parsed.select(
         *carried,
-        F.expr("corrupt IS NULL AND size(objects) = 2 AND get(objects, 0) IS NOT NULL AND get(objects, 1).closes")
-        .eqNullSafe(True)
-        .alias("well_formed"),
+        F.expr(f"({_WELL_FORMED}) IS TRUE AS well_formed"),
         F.struct(*(_text_at(slots[key], rest).alias(field.name) for field, (key, rest) in paths.items())).alias("text"),
     )
     typed = texts.select("*", *(_typed(field) for field in table.fields))
@@ -79,6 +78,11 @@ def parse_records(records: DataFrame, table: Table, mapping: Mapping[str, str])
     )
 
 
+def well_formed(records: DataFrame) -> DataFrame:
+    """The rows whose ``raw_text`` is exactly one JSON object."""
+    return records.select("*", F.inline(F.array(_envelope({}, {})))).where(_WELL_FORMED).select(*records.columns)
+
+
 def bad_records(parsed: DataFrame, source: str) -> DataFrame:
     """The records that cannot be loaded, labelled with their ``source``."""
     bad = parsed.where("reason IS NOT NULL")
@@ -93,10 +97,10 @@ def _envelope(key_types: Mapping[str, str], slots: Mapping[str, str]) -> Column:
     keys to slots, since JSON keys are case-sensitive and column names are not.
     """
     wrapped = F.concat(F.lit('{"objects":['), F.col("raw_text"), F.lit(f',{{"{_END_KEY}":true}}]}}'))
-    keys = ", ".join(f"`{key.replace('`', '``')}` {sql_type}" for key, sql_type in key_types.items())
-    renamed = ", ".join(f"{slot} string" for slot in slots.values())
-    envelope = F.from_json(wrapped, f"objects array<struct<{keys}, {_END_KEY} boolean>>, corrupt string", _STRICT_JSON)
-    return envelope.cast(f"struct<objects array<struct<{renamed}, closes boolean>>, corrupt string>")
+    keys = "".join(f"`{key.replace('`', '``')}` {sql_type}, " for key, sql_type in key_types.items())
+    renamed = "".join(f"{slot} string, " for slot in slots.values())
+    envelope = F.from_json(wrapped, f"objects array<struct<{keys}{_END_KEY} boolean>>, corrupt string", _STRICT_JSON)
+    return envelope.cast(f"struct<objects array<struct<{renamed}closes boolean>>, corrupt string>")
 
 
 def split_path(json_path: str) -> tuple[str, str]:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from contextlib import closing, contextmanager
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.session import session_settings
@@ -16,65 +17,62 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SCOPE_SETTING = "spark.playmart.scratchScope"
 
 
-@dataclass(frozen=True)
 class StoragePath:
     """A file or folder on any file system the session can reach. Meant for small control files."""
 
-    spark: SparkSession
-    uri: str
+    def __init__(self, spark: SparkSession, uri: str, parent: StoragePath | None = None) -> None:
+        self.spark = spark
+        self.uri = uri
+        self._parent = parent
 
     def __truediv__(self, name: str) -> StoragePath:
-        return StoragePath(self.spark, f"{self.uri.rstrip('/')}/{name}")
-
-    def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
-        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
+        return StoragePath(self.spark, f"{self.uri.rstrip('/')}/{name}", self)
 
     def qualified(self) -> StoragePath:
         """The absolute form of this path, with its scheme."""
-        system, path = self._resolve()
-        return StoragePath(self.spark, system.makeQualified(path).toString())
+        return StoragePath(self.spark, self._system.makeQualified(self._path).toString(), self)
 
     def exists(self) -> bool:
-        system, path = self._resolve()
-        return system.exists(path)
+        return self._system.exists(self._path)
 
     def make_folder(self) -> None:
-        system, path = self._resolve()
-        system.mkdirs(path)
+        self._system.mkdirs(self._path)
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
-        system, path = self._resolve()
-        if not system.exists(path):
+        if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in system.listStatus(path))
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
     def read_text(self) -> str:
-        system, path = self._resolve()
-        stream = system.open(path)
-        try:
+        with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, text: str) -> None:
         """Create this file. Readers see all of its text or no file at all."""
-        system, path = self._resolve()
-        draft = path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = system.create(draft, False)
-        try:
+        draft = StoragePath(self.spark, f"{self.uri}.{uuid.uuid4().hex}.draft", self)
+        with closing(self._system.create(draft._path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        StoragePath(self.spark, draft.toString()).move_to(self)
+        draft.move_to(self)
 
     def move_to(self, target: StoragePath) -> None:
         """Rename this file or folder. Nothing is ever overwritten."""
-        system, path = self._resolve()
-        if target.exists() or not system.rename(path, target._resolve()[1]):
+        if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(target.uri)
 
+    def _delete(self) -> None:
+        self._system.delete(self._path, True)
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+
+    @cached_property
+    def _system(self) -> JavaObject:
+        if self._parent:
+            return self._parent._system
+        return self._path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
 
 class OwnFolders:
     """Folders made by one run of a job. They are the only ones that the library ever removes."""
@@ -91,8 +89,7 @@ class OwnFolders:
 
     def keep_newest(self, count: int) -> None:
         while len(self._folders) > count:
-            system, path = self._folders.pop(0)._resolve()
-            system.delete(path, True)
+            self._folders.pop(0)._delete()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> StoragePath:

@@ -37,9 +37,9 @@ def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     mapping = read_log_mapping(spark, table_path(data_dir, "log_paths"))
     replay(runner, [lines], lambda: loading.start_log_ingest(runner, lines.stream, mapping))
 
-    loaded = loading.ingested_events(runner).selectExpr("log_day", "'loaded' AS outcome", "page")
-    rejected = loading.rejected_lines(runner).selectExpr("log_day", "'rejected' AS outcome", "string(NULL) AS page")
-    return count_by(loaded.unionByName(rejected), loaded.columns, "record_count")
+    loaded = loading.ingested_events(runner.warehouse).selectExpr("log_day", "'loaded' AS outcome", "page")
+    rejected = loading.rejected_lines(runner.warehouse).selectExpr("log_day", "'rejected' AS outcome")
+    return count_by(loaded.unionByName(rejected, allowMissingColumns=True), loaded.columns, "record_count")
 
 
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart.maintenance.dimensions import USER_DETAILS, newest_user_details
 from playmart.maintenance.facts import SONGPLAYS_BY_DATE, merge_plays
@@ -18,33 +19,40 @@ from playmart.plans.star import IS_PLAY, PLAY_EVENT_COLUMNS
 from playmart.sources.inputs import Staged
 from playmart.sources.json_records import parse_log_lines
 from playmart.streaming.runner import StreamRunner
-from playmart.warehouse import layout
-from playmart.warehouse.layout import OUTCOME, REFUSED, STORED
-from playmart.warehouse.tables import STAGING_EVENTS, USERS, Field
-
+from playmart.warehouse.store import Warehouse
+from playmart.warehouse.tables import STAGING_EVENTS, USERS, Field, Table, nullable_fields
+
+# Staging and the error table are the two partitions of one table, so that a batch commits to both at once.
+STREAMED_LOG = Table(
+    "streamed_log",
+    (
+        *STAGING_EVENTS.stored_fields,
+        *nullable_fields(reason="string", column_name="string", raw_text="string", verdict="string"),
+    ),
+    partition_key="verdict",
+)
 CURRENT_USERS = replace(USERS, name="current_users", fields=(*USERS.fields, Field("last_ts", "bigint", required=True)))
 
 # The event columns that the queries read.
 SONGPLAY_INPUT = ["page", *PLAY_EVENT_COLUMNS]
 USER_INPUT = ["userid", "ts", "firstname", "lastname", "gender", "level"]
 
-_STREAMED_LOG = "streamed_log"
-
 
 def start_log_ingest(runner: StreamRunner, lines: DataFrame, mapping: Mapping[str, str]) -> None:
-    """Parse arriving lines once, and commit each batch to staging and to the error table together."""
-    judged = layout.with_outcome(STAGING_EVENTS, parse_log_lines(lines, mapping))
-    runner.append_to_files(_STREAMED_LOG, judged, partition_by=[OUTCOME])
+    """Parse arriving lines once, and append them to ``streamed_log`` as loaded or rejected."""
+    judged = parse_log_lines(lines, mapping).withColumn("verdict", F.expr("IF(reason IS NULL, 'loaded', 'rejected')"))
+    runner.append(STREAMED_LOG, judged.select(*STREAMED_LOG.columns))
 
 
-def ingested_events(runner: StreamRunner) -> DataFrame:
-    """The staging table that :func:`start_log_ingest` fills."""
-    return _ingested(runner, STORED).select(*STAGING_EVENTS.columns, "log_day")
+def ingested_events(warehouse: Warehouse) -> DataFrame:
+    """The staged events that :func:`start_log_ingest` has loaded."""
+    return warehouse.read(STREAMED_LOG).where("verdict = 'loaded'").select(*STAGING_EVENTS.columns, "log_day")
 
 
-def rejected_lines(runner: StreamRunner) -> DataFrame:
-    """The error table that :func:`start_log_ingest` fills."""
-    return _ingested(runner, REFUSED).select("log_day", "raw_text", "reason", "column_name")
+def rejected_lines(warehouse: Warehouse) -> DataFrame:
+    """The bad lines that :func:`start_log_ingest` has set aside."""
+    rejected = warehouse.read(STREAMED_LOG).where("verdict = 'rejected'")
+    return rejected.select("log_day", "raw_text", "reason", "column_name")
 
 
 def start_songplays(runner: StreamRunner, events: DataFrame, song_rows: DataFrame) -> None:
@@ -64,8 +72,3 @@ def start_current_users(runner: StreamRunner, events: DataFrame) -> None:
         runner.replace(CURRENT_USERS, greatest_per_key(offered, ["user_id"], ["last_ts", *USER_DETAILS]))
 
     runner.for_each_batch(CURRENT_USERS.name, events.select(*USER_INPUT), merge)
-
-
-def _ingested(runner: StreamRunner, outcome: str) -> DataFrame:
-    rows = runner.read_files(_STREAMED_LOG, f"{layout.refused_schema(STAGING_EVENTS)}, {OUTCOME} string")
-    return rows.where(f"{OUTCOME} = '{outcome}'")

@@ -28,6 +28,7 @@ _WATERMARK_DELAY = f"{MAX_DAYS_LATE + 1} days"
 HOURLY_PLAYS = Table(
     "hourly_plays", nullable_fields(hour_start="timestamp_ntz", level="string", play_count="bigint", listeners="bigint")
 )
+UNTIMELY_EVENTS = Table("untimely_events", STAGING_EVENTS.stored_fields)
 ERROR_ALERTS = Table(
     "error_alerts", nullable_fields(window_start="timestamp_ntz", request_count="bigint", error_count="bigint")
 )
@@ -51,8 +52,6 @@ ALERT_INPUT = ["log_day", "ts", "status"]
 VISIT_INPUT = ["log_day", "ts", "userid", "page"]
 CHART_INPUT = ["page", "userid", "sessionid", "ts", *TRACK]
 
-_UNTIMELY_EVENTS = "untimely_events"
-
 
 def is_on_time() -> Column:
     """Whether an event happened on the day of its file or at most ``MAX_DAYS_LATE`` days before."""
@@ -60,7 +59,7 @@ def is_on_time() -> Column:
 
 
 def start_hourly_plays(runner: StreamRunner, events: DataFrame) -> None:
-    """Keep distinct plays and listeners per hour and level in ``hourly_plays``, and set untimely events aside.
+    """Keep distinct plays and listeners per hour and level in ``hourly_plays``, and fill ``untimely_events``.
 
     A stream cannot count distinct values, so each play gives one mark for itself and one for its
     listener. Repeated marks are dropped and the rest are counted.
@@ -79,12 +78,7 @@ def start_hourly_plays(runner: StreamRunner, events: DataFrame) -> None:
     )
     hours = counts.withColumn("hour_start", from_epoch_seconds("unix_seconds(event_time)")).drop("event_time")
     runner.upsert(HOURLY_PLAYS, hours, ["hour_start", "level"])
-    runner.append_to_files(_UNTIMELY_EVENTS, events.where(~is_on_time()))
-
-
-def untimely_events(runner: StreamRunner) -> DataFrame:
-    """The events that :func:`start_hourly_plays` has set aside."""
-    return runner.read_files(_UNTIMELY_EVENTS, STAGING_EVENTS.schema)
+    runner.append(UNTIMELY_EVENTS, events.where(~is_on_time()).select(*UNTIMELY_EVENTS.columns))
 
 
 def start_error_alerts(runner: StreamRunner, events: DataFrame, min_errors: int = 3, min_percent: int = 10) -> None:
@@ -106,12 +100,12 @@ def start_visits(runner: StreamRunner, events: DataFrame, max_gap: str = "30 min
         .groupBy("userid", F.session_window("event_time", max_gap))
         .agg(F.min("ts"), F.max("ts"), F.count("*"), F.expr(f"sum(IF({IS_PLAY}, 1, 0))"))
     )
-    runner.append_to_files(VISITS.name, _as_visits(visits))
+    runner.append(VISITS, _as_visits(visits))
 
 
 def publish_visits(runner: StreamRunner) -> DataFrame:
     """After a run has ended, store the visits still in the stream's state as ``open_visits``, and return all visits."""
-    final, state = runner.read_files(VISITS.name, VISITS.schema), runner.read_state(VISITS.name)
+    final, state = runner.warehouse.read(VISITS), runner.read_state(VISITS.name)
     if state is None:
         return final
     return final.unionByName(runner.replace(OPEN_VISITS, _as_visits(state.select("value.*"))))

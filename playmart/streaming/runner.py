@@ -42,10 +42,10 @@ class StreamRunner:
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
         self._queries: list[StreamingQuery] = []
 
-    def append_to_files(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Append rows exactly once to the Parquet table ``name``."""
-        writer = rows.writeStream.format("parquet").option("path", (self.warehouse.root / name).uri)
-        self._start(name, writer.partitionBy(*partition_by))
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Append rows to a table exactly once."""
+        writer = rows.writeStream.format("parquet").option("path", self.warehouse.sink_folder(table))
+        self._start(table.name, writer.partitionBy(table.partition_key) if table.partition_key else writer)
 
     def for_each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], object]) -> None:
         """Pass each batch's new or changed rows to ``handle``. After a stop, the last batch may come again."""
@@ -80,10 +80,6 @@ class StreamRunner:
         while self._queries:
             self._queries.pop().stop()
 
-    def read_files(self, name: str, schema: str) -> DataFrame:
-        """The rows that :meth:`append_to_files` has committed."""
-        return self.warehouse.spark.read.schema(schema).parquet((self.warehouse.root / name).uri)
-
     def read_state(self, name: str) -> DataFrame | None:
         """The state that a query held after its last batch; ``None`` before the first."""
         if not (self._checkpoint(name) / "commits").names():

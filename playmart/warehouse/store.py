@@ -93,7 +93,6 @@ class Warehouse:
 
     def create(self, table: Table) -> None:
         """Drop the table if it exists and create it empty. Its former files are not touched."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table.name)}")
         self._publish(table, self._start_version(table), self._buckets_for(table))
         self.register(table.name)
 
@@ -122,6 +121,12 @@ class Warehouse:
         self._write(table, candidates, version.folder, version.notes["buckets"], first_id)
         self._refresh_catalog(table)
 
+    def sink_folder(self, table: Table) -> str:
+        """Where a stream's file sink, and nothing else, may write the table. Reads see what it has committed."""
+        if not self.holds(table):
+            self._publish(table, self._start_version(table), self._buckets_for(table))
+        return _part(self._current(table.name).folder, STORED).uri
+
     def compact(self, table: Table) -> None:
         """Rewrite a table that appends have left in many files. Ids and refused rows are kept."""
         self.replace(table, self.read(table).unionByName(self.refused(table), allowMissingColumns=True))
@@ -155,14 +160,16 @@ class Warehouse:
     def register(self, table_name: str) -> str:
         """Point the catalog at the table's current files, and return its name for SQL."""
         version, name = self._current(table_name), self.sql_name(table_name)
+        stored = _part(version.folder, STORED)
         properties = ", ".join(f"'{rule}' = '{value}'" for rule, value in version.notes["rules"].items())
         self._create_database()
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(
             f"CREATE TABLE {name} ({version.notes['schema']}) USING parquet {version.notes['layout']}"
-            f" LOCATION {_sql_path(_part(version.folder, STORED))} TBLPROPERTIES ({properties})"
+            f" LOCATION {_sql_path(stored)} TBLPROPERTIES ({properties})"
         )
-        if "partition_key" in version.notes["rules"]:
+        # A stream's file sink keeps its own list of partitions.
+        if "partition_key" in version.notes["rules"] and not (stored / "_spark_metadata").exists():
             self.spark.catalog.recoverPartitions(name)
         return name
 

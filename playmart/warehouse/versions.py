@@ -52,7 +52,7 @@ class Versions:
         """The folders before the current version, finished or not."""
         current = self.current()
         folders = [self._root / name for name in self._names()]
-        return folders[: folders.index(current.folder)] if current else []
+        return [folder for folder in folders if folder.uri < current.folder.uri] if current else []
 
     def free_superseded(self) -> None:
         """Remove the folders that this object started, except the last two."""
