@@ -59,3 +59,7 @@ occurrences AS (
 SELECT artists, count(*) AS session_count, count(*) / (SELECT sessions FROM bar) AS support
 FROM occurrences GROUP BY artists HAVING count(*) >= (SELECT needed FROM bar)
 """
+
+# The graph whose PageRank the tests solve directly.
+PLAYED_TRACKS_SQL = f"WITH {LISTENING} SELECT DISTINCT artist, song FROM plays"
+TRACK_CHANGES_SQL = f"WITH {LISTENING} SELECT artist, song, next_artist, next_song FROM changes"

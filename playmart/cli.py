@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart import commands
 from playmart.plans.loads import LoadStepError
-from playmart.registry import JOBS, summary
+from playmart.registry import JOBS, parameters, summary
 from playmart.session import build_session
 from playmart.storage import scratch_scope
 from playmart.warehouse.store import MissingTableError
@@ -27,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if it failed."""
     options = _parser().parse_args(arguments)
     if options.command == "jobs":
-        print("\n".join(f"{name:26} {summary(job)}" for name, job in JOBS.items()))
+        _list_jobs()
         return 0
 
     logging.basicConfig(stream=sys.stderr, format="%(asctime)s %(levelname)s %(message)s")
@@ -43,6 +43,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _list_jobs() -> None:
+    for name, job in JOBS.items():
+        defaults = "".join(f" [{parameter}={value}]" for parameter, value in parameters(job).items())
+        print(f"{name:26} {summary(job)}{defaults}")
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -86,7 +92,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--day", type=date.fromisoformat, help="the day the songs arrived; today by default")
     mode = load.add_mutually_exclusive_group()
     mode.add_argument("--strict", action="store_true", help="stop at the first table that would refuse a row")
-    mode.add_argument("--append", action="store_true", help="add to the tables instead of replacing them")
+    mode.add_argument("--merge", action="store_true", help="add only what is new, instead of replacing the tables")
+    mode.add_argument("--append", action="store_true", help="add all that staging gives, even if it is stored already")
     mode.add_argument("--stage-only", action="store_true", help="replace the staging tables and leave the others")
 
     refresh = command(commands.refresh)
@@ -109,4 +116,5 @@ def _parser() -> argparse.ArgumentParser:
     run = command(commands.run, on_warehouse=False)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="a warehouse, or a folder with the input tables as NAME.parquet")
+    run.add_argument("--set", action="append", default=[], type=_setting, metavar="NAME=VALUE", help="job parameter")
     return parser

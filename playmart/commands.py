@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import Namespace
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from playmart.plans import loads
 from playmart.plans.journal import LoadJournal
 from playmart.plans.staging import Delivery
 from playmart.quality import constraints
-from playmart.registry import JOBS
+from playmart.registry import JOBS, parse_arguments
 from playmart.sources.inputs import Staged
 from playmart.sources.json_records import parse_log_lines
 from playmart.sources.raw_files import read_log_mapping, watch_log_lines
@@ -37,6 +38,7 @@ CHECKS: dict[str, Callable[[Warehouse], DataFrame]] = {
 UPKEEP: dict[str, Callable[[Warehouse], object]] = {
     "merge-users": lambda warehouse: dimensions.merge_users(warehouse, warehouse.read(STAGING_EVENTS)),
     "merge-songs": lambda warehouse: dimensions.merge_songs(warehouse, warehouse.read(STAGING_SONGS)),
+    "merge-plays": lambda warehouse: facts.merge_plays(warehouse, loads.stored_staging(warehouse), str(date.today())),
     "backfill": lambda warehouse: facts.backfill(warehouse, loads.stored_staging(warehouse)),
     "repair": facts.remove_repeated_plays,
     "compact": loads.compact,
@@ -68,6 +70,8 @@ def load(spark: SparkSession, options: Namespace) -> DataFrame:
         return loads.load_summary(warehouse, STAGING_TABLES)
     if options.append:
         loads.append_delivery(warehouse, delivery)
+    elif options.merge:
+        loads.merge_delivery(warehouse, delivery)
     else:
         loads.load_delivery(warehouse, delivery, strict=options.strict)
     return loads.load_summary(warehouse)
@@ -118,11 +122,14 @@ def stream(spark: SparkSession, options: Namespace) -> None:
         else:
             STREAMS[name](runner, parse_log_lines(lines, mapping).where("reason IS NULL"))
     runner.wait()
+    if "visits" in options.queries:
+        monitoring.publish_visits(runner)
 
 
 def run(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a named job over a data folder, which it leaves unchanged."""
-    return JOBS[options.job](spark, options.data)
+    job = JOBS[options.job]
+    return job(spark, options.data, **parse_arguments(job, dict(options.set)))
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:

@@ -7,9 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import whole_second
-from playmart.operators.dates import dates_of
-from playmart.operators.joins import salted_join
+from playmart.operators.joins import salted_join, splittable_join
 from playmart.operators.unions import new_rows
 from playmart.plans import star
 from playmart.plans.star import FILLS_FACT, HAS_IDS, IS_PLAY, NAMES_RECORDING, PLAY_EVENT_COLUMNS, RECORDING
@@ -48,8 +46,7 @@ def merge_plays(warehouse: Warehouse, delivered: Staged, delivery: str) -> None:
     Only the dates of these plays are read, and no stored file is rewritten. Repeating the call
     adds nothing, which also completes an attempt that was cut short.
     """
-    logged = delivered.events.where(IS_PLAY).select(whole_second("ts").cast("date").alias("play_date"))
-    stored = warehouse.read_dates(SONGPLAYS_BY_DATE, dates_of(logged, "play_date"))
+    stored = warehouse.read_dates(SONGPLAYS_BY_DATE, star.play_dates(delivered.events))
     added = new_rows(star.accepted_matches(delivered), stored)
     warehouse.append(
         SONGPLAYS_BY_DATE, added.withColumns({"delivery": F.lit(delivery), "play_date": F.to_date("start_time")})
@@ -63,19 +60,17 @@ def backfill(warehouse: Warehouse, staged: Staged) -> DataFrame:
     ``logged_day`` is the day a play was first logged and ``ready_day`` the first day on which it
     and its song were both there.
     """
-    new = staged.events.where(f"{IS_PLAY} AND {NAMES_RECORDING} AND {FILLS_FACT}")
-    plays = new.selectExpr(*PLAY_EVENT_COLUMNS, "log_day", "false AS was_pending").unionByName(
-        warehouse.read_or_empty(PENDING_PLAYS).withColumn("was_pending", F.lit(True))
-    )
-    arrivals = (
-        star.recordings(staged.songs.where(HAS_IDS), "song_id", "artist_id", "load_day")
-        .groupBy(*RECORDING, "song_id", "artist_id")
-        .agg(F.expr("min(load_day) AS load_day"))
-    )
-    tried = salted_join(plays, arrivals, RECORDING, "left")
+    pending = warehouse.read_or_empty(PENDING_PLAYS)
+    new = staged.events.where(f"{IS_PLAY} AND {NAMES_RECORDING} AND {FILLS_FACT}").select(*pending.columns)
+    catalog = star.recordings(staged.songs.where(HAS_IDS), "song_id", "artist_id", "load_day")
+    # A song that was there before the first of these logs held none of their plays back.
+    first_day = staged.events.agg(F.min("log_day")).first()[0]
+    late_ids = catalog.where(F.col("load_day") > F.lit(first_day)).select("song_id").distinct()
+    late_songs = splittable_join(catalog, late_ids, ["song_id"], "left_semi")
 
     dated = (
-        accepted(SONGPLAYS, tried.select(*star.play_values(), "log_day", "load_day", "was_pending"))
+        _dated_matches(new, late_songs, was_pending=False)
+        .unionByName(_dated_matches(pending, catalog, was_pending=True))
         .groupBy(*PLAY_COLUMNS)
         .agg(
             F.expr("min(log_day) AS logged_day"),
@@ -84,12 +79,23 @@ def backfill(warehouse: Warehouse, staged: Staged) -> DataFrame:
         )
     )
     recovered = materialize(dated.where("ready_day > logged_day OR was_pending").drop("was_pending"), "recovered")
+    stored = salted_join(
+        warehouse.read_or_empty(SONGPLAYS), recovered.select("song_id").distinct(), ["song_id"], "left_semi"
+    )
     # The fact comes first: a stop between the two writes leaves plays pending, never lost.
-    warehouse.append(SONGPLAYS, new_rows(recovered.select(*PLAY_COLUMNS), warehouse.read_or_empty(SONGPLAYS)))
-    warehouse.replace(PENDING_PLAYS, tried.where("song_id IS NULL").select(*PLAY_EVENT_COLUMNS, "log_day").distinct())
+    warehouse.append(SONGPLAYS, new_rows(recovered.select(*PLAY_COLUMNS), stored))
+    unmatched = salted_join(new.unionByName(pending), catalog.select(*RECORDING).distinct(), RECORDING, "left_anti")
+    warehouse.replace(PENDING_PLAYS, unmatched.distinct())
     return recovered
 
 
+def _dated_matches(plays: DataFrame, catalog: DataFrame, was_pending: bool) -> DataFrame:
+    """The fact rows that the plays give, with the day of their log and the day on which their song first came."""
+    arrivals = catalog.groupBy(*RECORDING, "song_id", "artist_id").agg(F.expr("min(load_day) AS load_day"))
+    matches = salted_join(plays, arrivals, RECORDING).select(*star.play_values(), "log_day", "load_day")
+    return accepted(SONGPLAYS, matches).withColumn("was_pending", F.lit(was_pending))
+
+
 def remove_repeated_plays(warehouse: Warehouse) -> DataFrame:
     """Keep each stored play once, under its smallest id. Returns the kept rows and the copies ``removed``."""
     grouped = (

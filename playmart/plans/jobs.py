@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from contextlib import suppress
 from datetime import date
 
@@ -29,7 +30,6 @@ from playmart.warehouse.tables import (
     TIME,
     USERS,
     USERS_MAX_TS,
-    Table,
 )
 
 log = logging.getLogger(__name__)
@@ -108,12 +108,23 @@ def refused_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_append_delivery(spark: SparkSession, data_dir: str, second_from: date = date(2024, 12, 1)) -> DataFrame:
     """Load the staged rows as two deliveries without a reset, and count every table after each."""
+    return _load_twice(spark, data_dir, second_from, loads.append_staged)
+
+
+def etl_merge_delivery(spark: SparkSession, data_dir: str, second_from: date = date(2024, 12, 1)) -> DataFrame:
+    """Merge the staged rows as two deliveries, storing nothing twice, and count every table after each."""
+    return _load_twice(spark, data_dir, second_from, loads.merge_staged)
+
+
+def _load_twice(
+    spark: SparkSession, data_dir: str, second_from: date, load: Callable[[Warehouse, Staged], None]
+) -> DataFrame:
     warehouse, staged = Warehouse.scratch(spark), read_staged(spark, data_dir)
     early_events, early_songs = F.col("log_day") < second_from, F.col("load_day") < second_from
 
-    loads.append_staged(warehouse, Staged(staged.events.where(early_events), staged.songs.where(early_songs)))
+    load(warehouse, Staged(staged.events.where(early_events), staged.songs.where(early_songs)))
     first = loads.load_summary(warehouse).selectExpr("table_name", "rows_written AS rows_after_first")
-    loads.append_staged(warehouse, Staged(staged.events.where(~early_events), staged.songs.where(~early_songs)))
+    load(warehouse, Staged(staged.events.where(~early_events), staged.songs.where(~early_songs)))
     second = loads.load_summary(warehouse).selectExpr("table_name", "rows_written AS rows_after_second")
     return first.join(second, "table_name")
 
@@ -152,11 +163,11 @@ class _StoppingJournal(LoadJournal):
         super().record(step, run)
 
 
-def etl_resume_after_stop(spark: SparkSession, data_dir: str, stop_at: Table = ARTISTS) -> DataFrame:
+def etl_resume_after_stop(spark: SparkSession, data_dir: str, stop_at: str = ARTISTS.name) -> DataFrame:
     """A recovery drill: stop a load midway, resume it from storage alone, and tell which run did what."""
     stopped, staged = Warehouse.scratch(spark), read_staged(spark, data_dir)
     with suppress(InterruptedError):
-        loads.refresh_resumably(stopped, staged, _StoppingJournal(stopped, "drill", stop_at.name))
+        loads.refresh_resumably(stopped, staged, _StoppingJournal(stopped, "drill", stop_at))
 
     reopened = Warehouse(spark, stopped.root.uri)
     journal = LoadJournal(reopened, "drill")

@@ -1,4 +1,4 @@
-"""Whole runs against a warehouse: reset, full load, refresh, append, strict and resumable loads."""
+"""Whole runs against a warehouse: reset, full load, refresh, append, merge, strict and resumable loads."""
 
 from __future__ import annotations
 
@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.unions import union_all
-from playmart.plans import star
+from playmart.plans import increments, star
 from playmart.plans.journal import LoadJournal
 from playmart.plans.staging import Delivery
 from playmart.session import side_by_side
 from playmart.sources.inputs import Staged
+from playmart.storage import materialize
+from playmart.warehouse.layout import accepted
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import (
     ALL_TABLES,
@@ -81,10 +83,9 @@ def append_staged(warehouse: Warehouse, delivered: Staged) -> None:
     """Add rows to staging, then add to every target all that the whole staging gives.
 
     Nothing is compared with stored rows, so what earlier deliveries gave is stored once more.
-    The ``maintenance`` package has the merges that avoid this.
+    :func:`merge_staged` avoids this.
     """
-    rows = {STAGING_EVENTS: delivered.events, STAGING_SONGS: delivered.songs}
-    _write_chains(warehouse, _STAGING_CHAINS, lambda table: warehouse.append(table, rows[table]))
+    _append_to_staging(warehouse, delivered)
     staged = stored_staging(warehouse)
 
     def append_target(table: Table) -> None:
@@ -96,6 +97,31 @@ def append_staged(warehouse: Warehouse, delivered: Staged) -> None:
     _write_chains(warehouse, _TARGET_CHAINS, append_target)
 
 
+def merge_delivery(warehouse: Warehouse, delivery: Delivery) -> None:
+    """:func:`merge_staged` for a raw delivery, which is parsed only once."""
+    records = _parsed(warehouse, delivery)
+    merge_staged(warehouse, Staged(materialize(records.events, "parsed"), materialize(records.songs, "parsed")))
+
+
+def merge_staged(warehouse: Warehouse, delivered: Staged) -> None:
+    """Add rows to staging, and bring the targets to what a refresh would give. Stored plays keep their ids.
+
+    The targets must be current beforehand. If a merge is cut short after staging, refresh them.
+    """
+    earlier = Staged(warehouse.read_or_empty(STAGING_EVENTS), warehouse.read_or_empty(STAGING_SONGS))
+    loadable = Staged(accepted(STAGING_EVENTS, delivered.events), accepted(STAGING_SONGS, delivered.songs))
+    activity = increments.user_activity(warehouse, loadable)
+    _append_to_staging(warehouse, delivered)
+
+    def merge_target(table: Table) -> None:
+        if table in (USERS_MAX_TS, USERS):
+            refresh_table(warehouse, activity, table)
+        else:
+            warehouse.append(table, increments.additions(warehouse, table, earlier, loadable))
+
+    _write_chains(warehouse, _TARGET_CHAINS, merge_target)
+
+
 def refresh(warehouse: Warehouse, staged: Staged) -> None:
     """Replace the six targets. The same staged rows always give the same tables, surrogate keys included."""
     _write_chains(warehouse, _TARGET_CHAINS, partial(refresh_table, warehouse, staged))
@@ -165,6 +191,11 @@ def _parsed(warehouse: Warehouse, delivery: Delivery) -> Staged:
     return Staged(delivery.parsed_logs(warehouse.spark), delivery.parsed_songs(warehouse.spark))
 
 
+def _append_to_staging(warehouse: Warehouse, delivered: Staged) -> None:
+    rows = {STAGING_EVENTS: delivered.events, STAGING_SONGS: delivered.songs}
+    _write_chains(warehouse, _STAGING_CHAINS, lambda table: warehouse.append(table, rows[table]))
+
+
 def _write_chains(warehouse: Warehouse, chains: Sequence[Sequence[Table]], write: Callable[[Table], object]) -> None:
     def write_chain(chain: Sequence[Table]) -> None:
         for table in chain:

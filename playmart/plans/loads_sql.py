@@ -54,14 +54,22 @@ UNION ALL SELECT 'time', count(*), count(DISTINCT start_time) FROM "time"
 UNION ALL SELECT 'songplays', count(*), count(*) FROM songplays
 """
 
-APPEND_COUNTS_SQL = f"""
-WITH early_events AS (SELECT * FROM staging_events WHERE log_day < DATE '2024-12-01'),
+_TWO_DELIVERIES = f"""
+early_events AS (SELECT * FROM staging_events WHERE log_day < DATE '2024-12-01'),
 early_songs AS (SELECT * FROM staging_songs WHERE load_day < DATE '2024-12-01'),
 first_run AS (
     WITH staging_events AS (SELECT * FROM early_events), staging_songs AS (SELECT * FROM early_songs), {STAR}
     {_TARGET_COUNTS}
 ),
 second_run AS (WITH {STAR} {_TARGET_COUNTS}),
+staged_counts AS (
+    SELECT 'staging_events', (SELECT count(*) FROM early_events), count(*) FROM staging_events
+    UNION ALL SELECT 'staging_songs', (SELECT count(*) FROM early_songs), count(*) FROM staging_songs
+)
+"""
+
+APPEND_COUNTS_SQL = f"""
+WITH {_TWO_DELIVERIES},
 users_at_early_times AS (
     SELECT 1
     FROM staging_events JOIN (SELECT userid, max(ts) AS ts FROM early_events GROUP BY userid) USING (userid, ts)
@@ -72,8 +80,14 @@ SELECT table_name, first_run.stored AS rows_after_first,
            + CASE table_name WHEN 'users' THEN (SELECT count(*) FROM users_at_early_times) ELSE 0 END
            AS rows_after_second
 FROM first_run JOIN second_run USING (table_name)
-UNION ALL SELECT 'staging_events', (SELECT count(*) FROM early_events), count(*) FROM staging_events
-UNION ALL SELECT 'staging_songs', (SELECT count(*) FROM early_songs), count(*) FROM staging_songs
+UNION ALL FROM staged_counts
+"""
+
+MERGE_COUNTS_SQL = f"""
+WITH {_TWO_DELIVERIES}
+SELECT table_name, first_run.stored AS rows_after_first, second_run.stored AS rows_after_second
+FROM first_run JOIN second_run USING (table_name)
+UNION ALL FROM staged_counts
 """
 
 STRICT_STEPS_SQL = f"""

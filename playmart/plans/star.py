@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import calendar_parts, from_epoch_seconds, whole_second
+from playmart.operators.dates import dates_of
 from playmart.operators.joins import salted_join, splittable_join
 from playmart.operators.latest import latest_rows, latest_times
 from playmart.sources.inputs import Staged
@@ -91,6 +92,11 @@ def play_values() -> list[Column | str]:
     ]
 
 
+def play_dates(events: DataFrame) -> list[str]:
+    """The dates on which the logged plays start."""
+    return dates_of(events.where(IS_PLAY).select(whole_second("ts").cast("date").alias("play_date")), "play_date")
+
+
 def play_matches(staged: Staged, *song_columns: str) -> DataFrame:
     """Each logged play with each song id that matches it exactly, and the given further columns of that song.
 

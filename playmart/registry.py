@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,23 @@ JOBS: dict[str, Job] = {
 }
 
 
+def parameters(job: Job) -> dict[str, object]:
+    """A job's optional parameters with their defaults."""
+    declared = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter.default for parameter in declared if parameter.default is not parameter.empty}
+
+
+def parse_arguments(job: Job, texts: Mapping[str, str]) -> dict[str, object]:
+    """Values for a job's parameters, each read from text as the type of its default."""
+    defaults, arguments = parameters(job), {}
+    for name, text in texts.items():
+        if name not in defaults:
+            raise ValueError(f"{job.__name__} has no parameter {name}")
+        kind = type(defaults[name])
+        arguments[name] = kind.fromisoformat(text) if issubclass(kind, date) else kind(text)
+    return arguments
+
+
 def summary(function: Callable) -> str:
     """The first line of a function's docstring."""
     return inspect.getdoc(function).splitlines()[0]

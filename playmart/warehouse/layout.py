@@ -28,22 +28,18 @@ def folder_keys(table: Table) -> list[str]:
 
 
 def accepted(table: Table, candidates: DataFrame) -> DataFrame:
-    """The candidates that keep the table's NOT NULL rules."""
-    return candidates.where(" AND ".join(f"`{name}` IS NOT NULL" for name in table.required_columns) or "true")
+    """The candidates that the table would store."""
+    return candidates.where(f"NOT ({_is_refused(table, candidates)})")
 
 
 def with_outcome(table: Table, candidates: DataFrame, first_id: int = 1) -> DataFrame:
-    """Type the candidates as declared, decide on each one, and number those that lack a surrogate key.
-
-    A staging table has no NOT NULL rules. It refuses the rows to which the parser gave a ``reason``.
-    """
-    rows, refused, evidence = candidates, "false", []
+    """Type the candidates as declared, decide on each one, and number those that lack a surrogate key."""
+    rows, refused, evidence = candidates, _is_refused(table, candidates), []
     if table.required_columns:
-        refused = " OR ".join(f"`{name}` IS NULL" for name in table.required_columns)
         first_null = " ".join(f"WHEN `{name}` IS NULL THEN '{name}'" for name in table.required_columns)
         evidence = [f"IF({refused}, 'null_value', NULL) AS reason", f"CASE {first_null} END AS column_name"]
-    elif table.delivery_day and "reason" in rows.columns:
-        refused, evidence = "reason IS NOT NULL", refusal_columns(table)
+    elif table.delivery_day:
+        evidence = [name for name in refusal_columns(table) if name in rows.columns]
     if table.identity and table.primary_key not in rows.columns:
         values = rows.select(*(name for name in table.columns if name != table.primary_key))
         rows = with_dense_ids(values, table.primary_key, first_id, where=F.expr(f"NOT ({refused})"))
@@ -88,3 +84,10 @@ def declared_rules(table: Table) -> dict[str, str]:
         "delivery_day": table.delivery_day,
     }
     return {rule: value for rule, value in rules.items() if value}
+
+
+def _is_refused(table: Table, candidates: DataFrame) -> str:
+    """A staging table has no NOT NULL rules. It refuses the rows to which the parser gave a ``reason``."""
+    if table.delivery_day and "reason" in candidates.columns:
+        return "reason IS NOT NULL"
+    return " OR ".join(f"`{name}` IS NULL" for name in table.required_columns) or "false"

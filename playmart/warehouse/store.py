@@ -85,6 +85,13 @@ class Warehouse:
         """The rows that were kept out of the table, with the reason and the offending column."""
         return self._scan(layout.refused_schema(table), _part(self._current(table.name).folder, REFUSED))
 
+    def offered(self, table: Table) -> DataFrame:
+        """The stored and the refused rows together; none if the table was never written."""
+        if not self.holds(table):
+            return self._no_rows(table)
+        stored = self.read(table)
+        return stored.unionByName(self.refused(table).select(*stored.columns))
+
     def read_outcomes(self, table: Table) -> DataFrame:
         """The ``outcome``, stored or refused, of every row that was offered to the table."""
         folder = self._current(table.name).folder
@@ -163,7 +170,7 @@ class Warehouse:
         stored = _part(version.folder, STORED)
         properties = ", ".join(f"'{rule}' = '{value}'" for rule, value in version.notes["rules"].items())
         self._create_database()
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self._unregister(name)
         self.spark.sql(
             f"CREATE TABLE {name} ({version.notes['schema']}) USING parquet {version.notes['layout']}"
             f" LOCATION {_sql_path(stored)} TBLPROPERTIES ({properties})"
@@ -238,6 +245,13 @@ class Warehouse:
         folder = _sql_path(self.root / "_catalog")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {folder}")
 
+    def _unregister(self, sql_name: str) -> None:
+        if not self.spark.catalog.tableExists(sql_name):
+            return
+        if self.spark.catalog.getTable(sql_name).tableType != "EXTERNAL":
+            raise ValueError(f"{sql_name} is not an external table, so dropping it would delete its data")
+        self.spark.sql(f"DROP TABLE {sql_name}")
+
     def _refresh_catalog(self, table: Table) -> None:
         if self.spark.catalog.tableExists(self.sql_name(table.name)):
             self.register(table.name)

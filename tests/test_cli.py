@@ -87,6 +87,19 @@ def test_streams_follow_a_folder_of_log_files_and_feed_a_refresh(warehouse, plac
     assert warehouse.read(SONGPLAYS).count() == 3
 
 
+def test_a_merge_of_the_same_delivery_adds_no_play(warehouse, place, sources):
+    assert main(["load", *place, *sources]) == main(["load", "--merge", *place, *sources]) == 0
+    assert_same_rows(warehouse.read(SONGPLAYS).select("songplay_id"), [(1,), (2,)])
+
+
+def test_parameters_of_a_job_can_be_set(small_dir, result_of):
+    job = ["run", "time_range_plays", "--data", small_dir]
+    hours = result_of(*job, "--set", "start=2024-11-04", "--set", "end=2024-11-06T00:00")
+
+    assert_same_rows(hours.select("month", "day").distinct(), [(11, 4), (11, 5)])
+    assert main([*job, "--set", "unknown=1"]) == 1
+
+
 def test_a_failure_is_reported_in_the_exit_status(place, caplog):
     assert main(["refresh", *place]) == 1
     assert "holds no table staging_events" in caplog.text

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.analytics import jobs
-from playmart.analytics.listening_sql import LISTENING
+from playmart.analytics.networks_sql import PLAYED_TRACKS_SQL, TRACK_CHANGES_SQL
 from playmart.operators.clustering import with_clusters
 from playmart.operators.components import component_roots
 from playmart.operators.fuzzy import probe_keys, segment_keys
@@ -57,8 +57,8 @@ def test_pagerank_solves_a_graph_with_a_hub_closed_cycles_and_dead_ends(spark):
 
 
 def test_track_scores_solve_the_graph_of_track_changes(spark, small_dir):
-    tracks = rows_of(run_sql(small_dir, f"WITH {LISTENING} SELECT DISTINCT artist, song FROM plays"))
-    changes = rows_of(run_sql(small_dir, f"WITH {LISTENING} SELECT * EXCLUDE (gap_ms) FROM changes"))
+    tracks = rows_of(run_sql(small_dir, PLAYED_TRACKS_SQL))
+    changes = rows_of(run_sql(small_dir, TRACK_CHANGES_SQL))
 
     scores = {(row.artist, row.song): row.score for row in jobs.track_pagerank(spark, small_dir).collect()}
 

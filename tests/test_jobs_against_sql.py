@@ -33,6 +33,7 @@ STATEMENTS = {
     load_jobs.load_all_or_nothing: staging_sql.FILE_OUTCOMES_SQL,
     load_jobs.refresh_star: loads_sql.REFRESH_COUNTS_SQL,
     load_jobs.etl_append_delivery: loads_sql.APPEND_COUNTS_SQL,
+    load_jobs.etl_merge_delivery: loads_sql.MERGE_COUNTS_SQL,
     load_jobs.etl_stop_on_null: loads_sql.STRICT_STEPS_SQL,
     load_jobs.etl_resume_after_stop: loads_sql.RESUMED_STEPS_SQL,
     load_jobs.build_users_max_ts: star_sql.USERS_MAX_TS_SQL,

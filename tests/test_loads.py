@@ -4,6 +4,7 @@ import pytest
 
 from playmart.plans import jobs, loads, staging
 from playmart.plans.journal import LoadJournal
+from playmart.sources.inputs import Staged, read_staged
 from playmart.sources.raw_files import read_log_lines
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import (
@@ -12,6 +13,7 @@ from playmart.warehouse.tables import (
     SONGPLAYS,
     SONGS,
     STAGING_EVENTS,
+    STAGING_SONGS,
     TARGET_TABLES,
     TIME,
     USERS,
@@ -97,6 +99,23 @@ def test_a_strict_refresh_of_clean_rows_commits_every_step(spark, tmp_path):
     assert_same_rows(jobs.etl_stop_on_null(spark, data_dir).select("status", "row_count"), [("committed", 1)] * 6)
 
 
+@pytest.mark.usefixtures("large_cluster")
+def test_a_merge_gives_the_tables_of_a_refresh_and_keeps_earlier_ids(spark, warehouse, awkward_dir):
+    whole, refreshed = read_staged(spark, awkward_dir), Warehouse.scratch(spark)
+    in_first = "_metadata.file_name = '0.parquet'"
+    loads.refresh(refreshed, whole)
+    loads.refresh(warehouse, Staged(whole.events.where(in_first), whole.songs.where(in_first)))
+    warehouse.replace(STAGING_EVENTS, whole.events.where(in_first))
+    warehouse.replace(STAGING_SONGS, whole.songs.where(in_first))
+    earlier_plays = warehouse.read(SONGPLAYS)
+
+    loads.merge_staged(warehouse, Staged(whole.events.where(f"NOT {in_first}"), whole.songs.where(f"NOT {in_first}")))
+
+    for table in TARGET_TABLES:
+        assert_same_rows(warehouse.offered(table).drop("songplay_id"), refreshed.offered(table).drop("songplay_id"))
+    assert earlier_plays.exceptAll(warehouse.read(SONGPLAYS)).isEmpty()
+
+
 def test_a_resumed_load_leaves_finished_tables_untouched(spark, warehouse, monkeypatch):
     rows, write = staged(spark, [event()]), warehouse.replace
 

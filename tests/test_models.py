@@ -9,12 +9,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from playmart.analytics.listening_sql import LISTENING
 from playmart.functions.calendar import epoch_millis
 from playmart.models import embeddings, jobs, propensity, recommendations, rhythms, scenes
-from playmart.plans.star_sql import STAR
+from playmart.models.propensity_sql import CHURNED_USERS_SQL, UPGRADED_USERS_SQL
+from playmart.models.rhythms_sql import LISTENING_SHARES_SQL, PLAYS_PER_HOUR_SQL
+from playmart.plans.star_sql import SONGPLAYS_SQL
 from playmart.sources.inputs import read_events
-from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.support.rows import event, events, frame, millis, song, staged
 
 SHARES = [*rhythms.DAY_PARTS, "weekend"]
@@ -25,11 +26,12 @@ def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-def songs_per_user(data_dir, comparison):
-    statement = f"""
-        WITH {STAR} SELECT user_id, list(DISTINCT song_id) FROM songplays
-        WHERE start_time {comparison} DATE '{jobs.DEFAULT_CUTOFF}' GROUP BY user_id"""
-    return {user: set(heard) for user, heard in rows_of(run_sql(data_dir, statement))}
+def songs_before_and_after_cutoff(data_dir):
+    before, after = defaultdict(set), defaultdict(set)
+    for play in run_sql(data_dir, SONGPLAYS_SQL).select(["start_time", "user_id", "song_id"]).to_pylist():
+        period = before if play["start_time"].date() < jobs.DEFAULT_CUTOFF else after
+        period[play["user_id"]].add(play["song_id"])
+    return before, after
 
 
 def planted_scenes():
@@ -57,34 +59,22 @@ def test_propensities_rank_and_estimate_what_really_happened(spark, large_dir, j
 
 
 @pytest.mark.parametrize(
-    ("outcome", "happened", "eligible"),
-    [
-        (propensity.CHURN, "NOT bool_or(later)", "true"),
-        (
-            propensity.UPGRADE,
-            "count(*) FILTER (later AND page = 'Confirm Upgrade') > 0",
-            "count(*) FILTER (NOT later AND level = 'paid') = 0",
-        ),
-    ],
+    ("outcome", "outcomes"),
+    [(propensity.CHURN, CHURNED_USERS_SQL), (propensity.UPGRADE, UPGRADED_USERS_SQL)],
     ids=["churn", "upgrade"],
 )
-def test_later_events_decide_the_outcome_but_never_the_prediction(spark, awkward_dir, outcome, happened, eligible):
+def test_later_events_decide_the_outcome_but_never_the_prediction(spark, awkward_dir, outcome, outcomes):
     log, cutoff = read_events(spark, awkward_dir), epoch_millis(jobs.DEFAULT_CUTOFF)
-    outcomes = f"""
-        SELECT userid, {happened} FROM (SELECT *, ts >= {cutoff} AS later FROM staging_events)
-        WHERE userid IS NOT NULL AND ts >= {cutoff - propensity.PERIOD_MS} AND ts < {cutoff + propensity.PERIOD_MS}
-        GROUP BY userid HAVING NOT bool_and(later) AND {eligible}"""
 
     informed = propensity.predict(log, outcome, jobs.DEFAULT_CUTOFF)
     blind = propensity.predict(log.where(f"ts < {cutoff}"), outcome, jobs.DEFAULT_CUTOFF)
 
-    assert_same_rows(informed.drop(outcome.probability_name), run_sql(awkward_dir, outcomes))
+    assert_matches_sql(informed.drop(outcome.probability_name), awkward_dir, outcomes)
     assert dict(informed.drop(outcome.name).collect()) == pytest.approx(dict(blind.drop(outcome.name).collect()))
 
 
 def test_the_forecast_beats_repeating_the_week_before(spark, large_dir):
-    hourly = f"WITH {LISTENING} SELECT date_trunc('hour', epoch_ms(ts)), count(*) FROM plays GROUP BY ALL"
-    plays = pd.Series(dict(rows_of(run_sql(large_dir, hourly))))
+    plays = pd.Series(dict(rows_of(run_sql(large_dir, PLAYS_PER_HOUR_SQL))))
     hours = pd.date_range(jobs.DEFAULT_FORECAST_WEEK, periods=168, freq="h")
     actual, week_before = (plays.reindex(hours.shift(-lag), fill_value=0).to_numpy() for lag in (0, 168))
 
@@ -111,13 +101,11 @@ def test_segments_are_tight_and_listeners_lie_in_the_nearest(spark, large_dir):
 
 
 def test_listening_shares_match_sql(spark, data_dir):
-    parts = ", ".join(f"avg((hour(epoch_ms(ts)) // 6 = {part})::INT)" for part in range(4))
-    shares = f"WITH {LISTENING} SELECT userid, {parts}, avg((isodow(epoch_ms(ts)) > 5)::INT) FROM plays GROUP BY ALL"
-    assert_same_rows(jobs.listener_segments(spark, data_dir).drop("segment"), run_sql(data_dir, shares))
+    assert_matches_sql(jobs.listener_segments(spark, data_dir).drop("segment"), data_dir, LISTENING_SHARES_SQL)
 
 
 def test_recommendations_are_new_to_the_listener_and_beat_the_overall_chart(spark, large_dir):
-    heard, held_out = songs_per_user(large_dir, "<"), defaultdict(set, songs_per_user(large_dir, ">="))
+    heard, held_out = songs_before_and_after_cutoff(large_dir)
     listeners = Counter(song_id for own in heard.values() for song_id in own)
     chart = sorted(listeners, key=lambda song_id: (-listeners[song_id], song_id))
     popular = {user: set(islice((s for s in chart if s not in own), 10)) for user, own in heard.items()}

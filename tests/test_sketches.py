@@ -4,7 +4,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from playmart.analytics import jobs, sketches
+from playmart.analytics import jobs, sketches, sketches_sql
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.rows import day, event, events, millis
 
@@ -19,20 +19,13 @@ def by_key(result):
 
 
 def test_artist_audiences_are_within_five_percent(spark, folder):
-    counted = """
-        SELECT artist, count(DISTINCT userid) FROM staging_events
-        WHERE page = 'NextSong' AND artist IS NOT NULL AND userid IS NOT NULL GROUP BY ALL"""
     estimated = by_key(jobs.approx_artist_listeners(spark, folder))
-    assert estimated == pytest.approx(by_key(run_sql(folder, counted)), rel=0.05, abs=2)
+    assert estimated == pytest.approx(by_key(run_sql(folder, sketches_sql.ARTIST_AUDIENCES_SQL)), rel=0.05, abs=2)
 
 
 def test_active_users_are_within_six_percent_at_every_grain(spark, folder):
-    counted = """
-        SELECT grain, date_trunc(grain, epoch_ms(ts))::DATE, count(DISTINCT userid)
-        FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM staging_events)
-        WHERE userid IS NOT NULL AND ts IS NOT NULL GROUP BY ALL"""
     estimated = by_key(jobs.approx_active_users(spark, folder))
-    assert estimated == pytest.approx(by_key(run_sql(folder, counted)), rel=0.06, abs=2)
+    assert estimated == pytest.approx(by_key(run_sql(folder, sketches_sql.ACTIVE_USERS_SQL)), rel=0.06, abs=2)
 
 
 def test_summaries_of_late_events_can_be_appended(spark, warehouse):
@@ -43,13 +36,7 @@ def test_summaries_of_late_events_can_be_appended(spark, warehouse):
 
 
 def test_session_quantiles_are_real_durations_near_their_rank(spark, folder):
-    listed = """
-        SELECT level, list(duration ORDER BY duration) FROM (
-            SELECT CASE WHEN bool_or(level = 'paid') THEN 'paid' ELSE 'free' END AS level, max(ts) - min(ts) AS duration
-            FROM staging_events WHERE userid IS NOT NULL AND sessionid IS NOT NULL AND ts IS NOT NULL
-            GROUP BY userid, sessionid
-        ) GROUP BY level"""
-    durations = dict(rows_of(run_sql(folder, listed)))
+    durations = dict(rows_of(run_sql(folder, sketches_sql.SORTED_SESSION_LENGTHS_SQL)))
 
     quantiles = rows_of(jobs.approx_session_quantiles(spark, folder))
 
@@ -62,10 +49,7 @@ def test_session_quantiles_are_real_durations_near_their_rank(spark, folder):
 
 
 def test_heavy_tracks_include_all_above_the_share_and_none_far_below(spark, folder):
-    counted = """
-        SELECT artist, song, count(*) FROM staging_events
-        WHERE page = 'NextSong' AND artist IS NOT NULL AND song IS NOT NULL GROUP BY ALL"""
-    exact = by_key(run_sql(folder, counted))
+    exact = by_key(run_sql(folder, sketches_sql.TRACK_PLAY_COUNTS_SQL))
     thousandth = sum(exact.values()) / 1000
 
     estimated = by_key(jobs.approx_heavy_tracks(spark, folder))

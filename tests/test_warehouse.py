@@ -137,6 +137,15 @@ def test_sql_sees_the_current_version_under_the_plain_name(spark, warehouse):
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark, tmp_path):
+    spark.sql("CREATE DATABASE shared")
+    users(spark, ADA).write.saveAsTable("shared.users")
+
+    with pytest.raises(ValueError, match="not an external table"):
+        Warehouse(spark, str(tmp_path), database="shared").create(USERS)
+    assert_same_rows(spark.table("shared.users"), [ADA])
+
+
 def test_only_versions_written_in_this_run_are_ever_freed(spark, warehouse):
     warehouse.replace(USERS, users(spark, ADA))
     later_run = Warehouse(spark, warehouse.root.uri)
