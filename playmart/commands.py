@@ -20,7 +20,6 @@ from playmart.sources.json_records import parse_log_lines
 from playmart.sources.raw_files import read_log_mapping, watch_log_lines
 from playmart.streaming import loading, monitoring
 from playmart.streaming.runner import StreamRunner
-from playmart.warehouse.catalog import describe_tables
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, TARGET_TABLES
 
@@ -58,7 +57,7 @@ def reset(spark: SparkSession, options: Namespace) -> DataFrame:
     """Drop the eight warehouse tables and create them empty."""
     warehouse = _warehouse(spark, options)
     loads.reset(warehouse)
-    return describe_tables(warehouse)
+    return warehouse.database.describe()
 
 
 def load(spark: SparkSession, options: Namespace) -> DataFrame:

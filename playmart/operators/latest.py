@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import splittable_join
 from playmart.operators.sizes import fits_broadcast
+from playmart.storage import materialize
 
 
 def latest_times(rows: DataFrame, key: str, time: str) -> DataFrame:
@@ -18,6 +19,8 @@ def latest_rows(rows: DataFrame, key: str, time: str, times: DataFrame | None =
     """Every row at its key's greatest time. ``times`` is :func:`latest_times`, if that is stored already."""
     if times is None:
         times = latest_times(rows, key, time)
+        # An aggregate is estimated by the size of its input. Once stored, it shows its own.
+        times = times if fits_broadcast(times) else materialize(times, "latest-times")
     if fits_broadcast(times):
         # Shuffling the few rows that are left spares a sorted write, which reads them twice, a second scan.
         return rows.join(F.broadcast(times), [key, time], "left_semi").hint("rebalance")

@@ -15,9 +15,7 @@ from playmart.plans import loads, staging, star
 from playmart.plans.journal import LoadJournal
 from playmart.plans.staging import Delivery
 from playmart.session import side_by_side
-from playmart.sources.inputs import Staged, read_events, read_songs, read_staged, table_path
-from playmart.sources.raw_files import read_log_lines, read_log_mapping
-from playmart.warehouse.catalog import describe_tables
+from playmart.sources.inputs import Staged, read_events, read_songs, read_staged
 from playmart.warehouse.store import RefusedRowsError, Warehouse
 from playmart.warehouse.tables import (
     ARTISTS,
@@ -35,11 +33,6 @@ from playmart.warehouse.tables import (
 log = logging.getLogger(__name__)
 
 
-def _archived_delivery(data_dir: str) -> Delivery:
-    """The raw delivery that a data folder holds as Parquet archives."""
-    return Delivery(*(table_path(data_dir, name) for name in ("log_lines", "song_files", "log_paths")))
-
-
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a warehouse whose staging tables are filled, and describe the tables it holds afterwards."""
     warehouse, staged = Warehouse.scratch(spark), read_staged(spark, data_dir)
@@ -50,38 +43,36 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     before = loads.load_summary(warehouse, STAGING_TABLES).selectExpr("table_name", "rows_written AS rows_before")
     loads.reset(warehouse)
-    described = describe_tables(warehouse).join(before, "table_name", "left")
+    described = warehouse.database.describe().join(before, "table_name", "left")
     return described.withColumn("rows_after", F.col("row_count")).drop("row_count")
 
 
 def etl_json_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw delivery into all eight tables, and count what each stored and refused."""
     warehouse = Warehouse.scratch(spark)
-    loads.load_delivery(warehouse, _archived_delivery(data_dir))
+    loads.load_delivery(warehouse, Delivery.archived_in(data_dir))
     return loads.load_summary(warehouse)
 
 
 def load_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event staging table as loaded from the raw log lines."""
-    return Warehouse.scratch(spark).replace(STAGING_EVENTS, _archived_delivery(data_dir).parsed_logs(spark))
+    return Warehouse.scratch(spark).replace(STAGING_EVENTS, Delivery.archived_in(data_dir).parsed_logs(spark))
 
 
 def load_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The song staging table as loaded from the raw song files."""
-    stored = Warehouse.scratch(spark).replace(STAGING_SONGS, _archived_delivery(data_dir).parsed_songs(spark))
+    stored = Warehouse.scratch(spark).replace(STAGING_SONGS, Delivery.archived_in(data_dir).parsed_songs(spark))
     return stored.select(*STAGING_SONGS.columns)
 
 
 def load_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw log line and song file that cannot be loaded, and why."""
-    return staging.report_load_errors(Warehouse.scratch(spark), _archived_delivery(data_dir))
+    return staging.report_load_errors(Warehouse.scratch(spark), Delivery.archived_in(data_dir))
 
 
 def load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each daily log file whole or not at all, and give the outcome per file."""
-    delivery = _archived_delivery(data_dir)
-    lines, mapping = read_log_lines(spark, delivery.logs), read_log_mapping(spark, delivery.mapping)
-    return staging.stage_clean_files(Warehouse.scratch(spark), lines, mapping)
+    return staging.stage_clean_files(Warehouse.scratch(spark), Delivery.archived_in(data_dir))
 
 
 def refresh_star(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:

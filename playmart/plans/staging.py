@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import splittable_join
 from playmart.operators.ranking import count_by
 from playmart.operators.sizes import spread_if_small
+from playmart.sources.inputs import table_path
 from playmart.sources.json_records import bad_records, parse_log_lines, parse_song_files
 from playmart.sources.raw_files import read_log_lines, read_log_mapping, read_song_files
 from playmart.storage import materialize
@@ -33,9 +33,19 @@ class Delivery:
     mapping: str
     load_day: date | None = None
 
+    @classmethod
+    def archived_in(cls, data_dir: str) -> Delivery:
+        """The delivery that a data folder holds as Parquet archives."""
+        return cls(*(table_path(data_dir, name) for name in ("log_lines", "song_files", "log_paths")))
+
+    def log_lines(self, spark: SparkSession) -> DataFrame:
+        return spread_if_small(read_log_lines(spark, self.logs))
+
+    def log_mapping(self, spark: SparkSession) -> dict[str, str]:
+        return read_log_mapping(spark, self.mapping)
+
     def parsed_logs(self, spark: SparkSession) -> DataFrame:
-        lines = spread_if_small(read_log_lines(spark, self.logs))
-        return parse_log_lines(lines, read_log_mapping(spark, self.mapping))
+        return parse_log_lines(self.log_lines(spark), self.log_mapping(spark))
 
     def parsed_songs(self, spark: SparkSession) -> DataFrame:
         return parse_song_files(spread_if_small(read_song_files(spark, self.songs)), self.load_day)
@@ -48,17 +58,16 @@ def report_load_errors(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     return warehouse.replace(LOAD_ERRORS, bad_lines.unionByName(bad_files))
 
 
-def stage_clean_files(warehouse: Warehouse, lines: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+def stage_clean_files(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Append to staging only the daily files without a single bad record, and give each file's outcome.
 
     All files are parsed together and only once. The parsed rows wait in scratch storage for the
     verdict on their file.
     """
-    parsed = materialize(parse_log_lines(spread_if_small(lines), mapping), "parsed-log")
+    parsed = materialize(delivery.parsed_logs(warehouse.spark), "parsed-log")
     # Days are listed from the raw lines, so that a file of blank lines is reported too.
-    marks = parsed.selectExpr("log_day", "1 AS record", "reason").unionByName(
-        lines.select("log_day"), allowMissingColumns=True
-    )
+    days = read_log_lines(warehouse.spark, delivery.logs).select("log_day")
+    marks = parsed.selectExpr("log_day", "1 AS record", "reason").unionByName(days, allowMissingColumns=True)
     verdicts = materialize(
         marks.groupBy("log_day").agg(F.expr("count(record) AS records"), F.expr("count(reason) AS bad_records")),
         "file-verdicts",

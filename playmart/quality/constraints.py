@@ -11,7 +11,6 @@ from playmart.operators.joins import salted_join
 from playmart.operators.ranking import count_by
 from playmart.operators.sizes import fits_broadcast
 from playmart.operators.skew import heavy_keys
-from playmart.operators.unions import union_all
 from playmart.warehouse.tables import Table
 
 

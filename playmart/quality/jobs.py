@@ -6,16 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators.unions import union_all
 from playmart.plans import star
+from playmart.plans.staging import Delivery
 from playmart.quality import constraints, deliveries, matching, profiling
-from playmart.sources.inputs import (
-    read_events,
-    read_prior_songplays,
-    read_prior_users,
-    read_songs,
-    read_staged,
-    table_path,
-)
-from playmart.sources.raw_files import read_log_lines, read_log_mapping
+from playmart.sources.inputs import read_events, read_prior_songplays, read_prior_users, read_songs, read_staged
 from playmart.warehouse.tables import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TARGET_TABLES, USERS
 
 
@@ -65,8 +58,8 @@ def distribution_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, unknown and wrongly cased JSON keys in each raw daily log."""
-    mapping = read_log_mapping(spark, table_path(data_dir, "log_paths"))
-    return deliveries.key_drift(read_log_lines(spark, table_path(data_dir, "log_lines")), mapping)
+    delivery = Delivery.archived_in(data_dir)
+    return deliveries.key_drift(delivery.log_lines(spark), delivery.log_mapping(spark))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.maintenance.facts import SONGPLAYS_BY_DATE
 from playmart.operators.ranking import count_by
-from playmart.sources.inputs import read_events, read_songs, table_path
-from playmart.sources.raw_files import read_log_lines, read_log_mapping
+from playmart.plans.staging import Delivery
+from playmart.sources.inputs import read_events, read_songs
 from playmart.streaming import loading, monitoring, waiting
 from playmart.streaming.replay import Feed, replay
 from playmart.streaming.runner import StreamRunner
@@ -32,9 +32,8 @@ def _replay_events(
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log into staging, and count the loaded and the rejected records per day and page."""
-    runner = StreamRunner(Warehouse.scratch(spark))
-    lines = Feed(read_log_lines(spark, table_path(data_dir, "log_lines")), "log_day")
-    mapping = read_log_mapping(spark, table_path(data_dir, "log_paths"))
+    runner, delivery = StreamRunner(Warehouse.scratch(spark)), Delivery.archived_in(data_dir)
+    lines, mapping = Feed(delivery.log_lines(spark), "log_day"), delivery.log_mapping(spark)
     replay(runner, [lines], lambda: loading.start_log_ingest(runner, lines.stream, mapping))
 
     loaded = loading.ingested_events(runner.warehouse).selectExpr("log_day", "'loaded' AS outcome", "page")

@@ -1,30 +1,97 @@
-"""What the Spark catalog records about a warehouse's tables."""
+"""A warehouse's entries in the Spark catalog. They are external tables, so dropping one loses no data."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.unions import union_all
-from playmart.warehouse.store import Warehouse
-
-
-def describe_tables(warehouse: Warehouse) -> DataFrame:
-    """One row per table of the warehouse's database: its declaration as recorded, and its row count."""
-    listed = warehouse.spark.sql(f"SHOW TABLES IN `{warehouse.database}`").collect()
-    return union_all(_describe(warehouse, entry.tableName) for entry in listed if not entry.isTemporary)
-
-
-def _describe(warehouse: Warehouse, table_name: str) -> DataFrame:
-    sql_name = warehouse.sql_name(table_name)
-    rules = dict(warehouse.spark.sql(f"SHOW TBLPROPERTIES {sql_name}").collect())
-    rows = warehouse.spark.table(sql_name)
-    columns = [column for column in rows.columns if column != rules.get("delivery_day")]
-    required = [column for column in columns if column in rules.get("not_null", "").split(",")]
-    return rows.select(
-        F.lit(table_name).alias("table_name"),
-        F.lit(len(columns)).alias("column_count"),
-        F.lit(len(required)).alias("required_columns"),
-        *(F.lit(rules.get(key)).cast("string").alias(key) for key in ("primary_key", "dist_key", "sort_key")),
-        F.expr("count(*) AS row_count"),
-    )
+from playmart.storage import StoragePath
+
+
+class Database:
+    """A catalog database, created on first use. Its own ``folder`` holds no data."""
+
+    def __init__(self, spark: SparkSession, name: str, folder: StoragePath) -> None:
+        self._spark = spark
+        self._name = name
+        self._folder = folder
+
+    def lists(self, table_name: str) -> bool:
+        return self._spark.catalog.tableExists(self._sql_name(table_name))
+
+    def table(self, table_name: str) -> DataFrame:
+        return self._spark.table(self._sql_name(table_name))
+
+    def enter(self, table_name: str, folder: StoragePath, schema: str, layout: str, rules: Mapping[str, str]) -> None:
+        """Drop the table if it exists, and create it over the Parquet files in ``folder``."""
+        if self.lists(table_name):
+            self._drop(table_name)
+        self._create(table_name, folder, schema, f"{layout} TBLPROPERTIES ({_pairs(rules)})")
+        # A stream's file sink keeps its own list of partitions.
+        if "partition_key" in rules and not (folder / "_spark_metadata").exists():
+            self._spark.catalog.recoverPartitions(self._sql_name(table_name))
+
+    def insert(self, rows: DataFrame, folder: StoragePath, layout: str, options: Mapping[str, str]) -> None:
+        """Add files to ``folder`` through a passing table, which is the only way in which Spark writes buckets."""
+        loader = f"loading_{uuid.uuid4().hex}"
+        schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in rows.dtypes)
+        self._create(loader, folder, schema, f"OPTIONS ({_pairs(options)}) {layout}")
+        try:
+            rows.write.insertInto(self._sql_name(loader))
+        finally:
+            self._spark.sql(f"DROP TABLE {self._sql_name(loader)}")
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run a statement with this as the current database."""
+        former = self._spark.catalog.currentDatabase()
+        self._spark.catalog.setCurrentDatabase(self._name)
+        try:
+            return self._spark.sql(statement)
+        finally:
+            self._spark.catalog.setCurrentDatabase(former)
+
+    def describe(self) -> DataFrame:
+        """One row per table: its declaration as the catalog records it, and its row count."""
+        listed = self._spark.sql(f"SHOW TABLES IN `{self._name}`").collect()
+        return union_all(self._describe(entry.tableName) for entry in listed if not entry.isTemporary)
+
+    def _describe(self, table_name: str) -> DataFrame:
+        rules = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self._sql_name(table_name)}").collect())
+        rows = self.table(table_name)
+        columns = [column for column in rows.columns if column != rules.get("delivery_day")]
+        required = [column for column in columns if column in rules.get("not_null", "").split(",")]
+        return rows.select(
+            F.lit(table_name).alias("table_name"),
+            F.lit(len(columns)).alias("column_count"),
+            F.lit(len(required)).alias("required_columns"),
+            *(F.lit(rules.get(key)).cast("string").alias(key) for key in ("primary_key", "dist_key", "sort_key")),
+            F.expr("count(*) AS row_count"),
+        )
+
+    def _create(self, table_name: str, folder: StoragePath, schema: str, clauses: str) -> None:
+        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self._name}` LOCATION {_quoted(self._folder.uri)}")
+        self._spark.sql(
+            f"CREATE TABLE {self._sql_name(table_name)} ({schema}) USING parquet {clauses}"
+            f" LOCATION {_quoted(folder.uri)}"
+        )
+
+    def _drop(self, table_name: str) -> None:
+        sql_name = self._sql_name(table_name)
+        if self._spark.catalog.getTable(sql_name).tableType != "EXTERNAL":
+            raise ValueError(f"{sql_name} is not an external table, so dropping it would delete its data")
+        self._spark.sql(f"DROP TABLE {sql_name}")
+
+    def _sql_name(self, table_name: str) -> str:
+        return f"`{self._name}`.`{table_name}`"
+
+
+def _pairs(values: Mapping[str, str]) -> str:
+    return ", ".join(f"{_quoted(key)} = {_quoted(value)}" for key, value in values.items())
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

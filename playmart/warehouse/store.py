@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import secrets
 import uuid
 from collections.abc import Collection, Sequence
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from playmart.session import shuffle_partitions
 from playmart.storage import StoragePath, scratch_folder
 from playmart.warehouse import layout
+from playmart.warehouse.catalog import Database
 from playmart.warehouse.layout import OUTCOME, REFUSED, STORED
 from playmart.warehouse.tables import Table
 from playmart.warehouse.versions import Version, Versions
@@ -46,7 +48,8 @@ class Warehouse:
     ) -> None:
         self.spark = spark
         self.root = StoragePath(spark, location).qualified()
-        self.database = database or f"playmart_{hashlib.sha256(self.root.uri.encode()).hexdigest()[:16]}"
+        own_name = f"playmart_{hashlib.sha256(self.root.uri.encode()).hexdigest()[:16]}"
+        self.database = Database(spark, database or own_name, self.root / "_catalog")
         self._buckets = buckets
         self._versions: dict[str, Versions] = {}
 
@@ -76,7 +79,8 @@ class Warehouse:
 
     def read_bucketed(self, table: Table) -> DataFrame:
         """The stored rows with one task per bucket, for work by ``dist_key`` without a shuffle."""
-        return self.spark.table(self.register(table.name))
+        self.register(table.name)
+        return self.database.table(table.name)
 
     def bucket_count(self, table: Table) -> int:
         return self._current(table.name).notes["buckets"]
@@ -157,48 +161,23 @@ class Warehouse:
         """Run a statement in which the tables go by their plain names."""
         for name in self.table_names():
             self.register(name)
-        former = self.spark.catalog.currentDatabase()
-        self.spark.catalog.setCurrentDatabase(self.database)
-        try:
-            return self.spark.sql(statement)
-        finally:
-            self.spark.catalog.setCurrentDatabase(former)
-
-    def register(self, table_name: str) -> str:
-        """Point the catalog at the table's current files, and return its name for SQL."""
-        version, name = self._current(table_name), self.sql_name(table_name)
-        stored = _part(version.folder, STORED)
-        properties = ", ".join(f"'{rule}' = '{value}'" for rule, value in version.notes["rules"].items())
-        self._create_database()
-        self._unregister(name)
-        self.spark.sql(
-            f"CREATE TABLE {name} ({version.notes['schema']}) USING parquet {version.notes['layout']}"
-            f" LOCATION {_sql_path(stored)} TBLPROPERTIES ({properties})"
-        )
-        # A stream's file sink keeps its own list of partitions.
-        if "partition_key" in version.notes["rules"] and not (stored / "_spark_metadata").exists():
-            self.spark.catalog.recoverPartitions(name)
-        return name
+        return self.database.sql(statement)
 
-    def sql_name(self, table_name: str) -> str:
-        return f"`{self.database}`.`{table_name}`"
+    def register(self, table_name: str) -> None:
+        """Point the catalog at the table's current files."""
+        version = self._current(table_name)
+        declared = {key: version.notes[key] for key in ("schema", "layout", "rules")}
+        self.database.enter(table_name, _part(version.folder, STORED), **declared)
 
     def _write(self, table: Table, candidates: DataFrame, folder: StoragePath, buckets: int, first_id: int) -> None:
         rows = layout.arrange(table, layout.with_outcome(table, candidates, first_id), buckets)
-        if not table.bucketed:
-            rows.write.mode("append").partitionBy(*layout.folder_keys(table)).parquet(folder.uri)
-            return
-        # Spark writes buckets only through a catalog table. This one is external, so its files outlive it.
-        loader = self.sql_name(f"loading_{uuid.uuid4().hex}")
-        self._create_database()
-        self.spark.sql(
-            f"CREATE TABLE {loader} ({layout.refused_schema(table)}, {OUTCOME} string) USING parquet"
-            f" PARTITIONED BY ({OUTCOME}) {layout.layout_clause(table, buckets)} LOCATION {_sql_path(folder)}"
-        )
-        try:
-            rows.write.insertInto(loader)
-        finally:
-            self.spark.sql(f"DROP TABLE {loader}")
+        # Hadoop commits all finished tasks of the same attempt number, even those of a write that was killed.
+        options = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+        if table.bucketed:
+            clauses = f"PARTITIONED BY ({OUTCOME}) {layout.layout_clause(table, buckets)}"
+            self.database.insert(rows, folder, clauses, options)
+        else:
+            rows.write.options(**options).mode("append").partitionBy(*layout.folder_keys(table)).parquet(folder.uri)
 
     def _scan(self, schema: str, folder: StoragePath, parts: Sequence[StoragePath] = ()) -> DataFrame:
         """The files that are now in the folder, or in the given parts of it."""
@@ -240,26 +219,10 @@ class Warehouse:
     def _versions_of(self, table_name: str) -> Versions:
         return self._versions.setdefault(table_name, Versions(self.root / table_name))
 
-    def _create_database(self) -> None:
-        # The database's own folder holds no data, so dropping the database loses none.
-        folder = _sql_path(self.root / "_catalog")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {folder}")
-
-    def _unregister(self, sql_name: str) -> None:
-        if not self.spark.catalog.tableExists(sql_name):
-            return
-        if self.spark.catalog.getTable(sql_name).tableType != "EXTERNAL":
-            raise ValueError(f"{sql_name} is not an external table, so dropping it would delete its data")
-        self.spark.sql(f"DROP TABLE {sql_name}")
-
     def _refresh_catalog(self, table: Table) -> None:
-        if self.spark.catalog.tableExists(self.sql_name(table.name)):
+        if self.database.lists(table.name):
             self.register(table.name)
 
 
 def _part(folder: StoragePath, outcome: str) -> StoragePath:
     return folder / f"{OUTCOME}={outcome}"
-
-
-def _sql_path(path: StoragePath) -> str:
-    return "'" + path.uri.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -11,8 +11,8 @@ from random import Random
 from playmart.warehouse.tables import STAGING_EVENTS, STAGING_SONGS
 from tests.support.rows import day, event, log_line, millis, moment, song, song_file
 
-# Case, spacing, both Unicode forms, and two letters that UTF-16 would sort the other way round.
-NAMES = ["Alpha", "alpha", " Alpha\t Beta ", "Alpha Beta", "Café", "Café", "Ａ", "\U0001f3b5", "a:1", ""]
+# Case, spacing, both Unicode forms, and two letters that UTF-16 would sort in reverse.
+NAMES = ["Alpha", "alpha", " Alpha\t Beta ", "Alpha Beta", "Café", "Cafe\u0301", "\uff21", "\U0001f3b5", "a:1", ""]
 USER_AGENTS = ["A/1 (Phone; S) E/1", '"A/2 (Phone) E/1"', " B /1 ( TV ; S)", "B/1 (cut", "no slash (x)", "/()", ""]
 OTHER_PAGES = ["Home", "Upgrade", "Upgrade", "Confirm Upgrade", "Confirm Upgrade", "Error", "nextsong"]
 # Around a change of clocks, a month's end, the models' cutoff and the turn of the year.

@@ -48,8 +48,11 @@ def test_a_loaded_warehouse_answers_jobs_sql_and_checks(warehouse, place, source
     assert result_of("reset", *place).count() == 8
     assert main(["load", *place, *sources]) == 0
 
-    per_title = "SELECT title, count(*) FROM songplays JOIN songs USING (song_id) GROUP BY title"
-    assert_same_rows(result_of("sql", per_title, *place), [("First Song", 2)])
+    across_the_star = """
+        SELECT name, title, weekday, count_if(users.level = 'paid'), count(*)
+        FROM songplays JOIN time USING (start_time) JOIN users USING (user_id)
+        JOIN artists USING (artist_id) JOIN songs USING (song_id) GROUP BY ALL"""
+    assert_same_rows(result_of("sql", across_the_star, *place), [("The Examples", "First Song", 1, 1, 2)])
     assert_same_rows(result_of("run", "users_by_level", "--data", warehouse.root.uri), [("free", 2), ("paid", 1)])
     assert_same_rows(result_of("check", "foreign-keys", *place).select("rows_checked", "orphan_rows"), [(2, 0)] * 4)
 

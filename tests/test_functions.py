@@ -56,7 +56,7 @@ def test_numbers_are_parsed_strictly(spark, sql_type, accepted, rejected):
 
 
 def test_normalizing_changes_case_and_ascii_spacing_only(spark):
-    expected = {" A\t\n B ": "a b", "CAFÉ": "café", "Café": "café", "a b": "a b"}
+    expected = {" A\t\n B ": "a b", "CAFÉ": "café", "Cafe\u0301": "cafe\u0301", "a\u00a0b": "a\u00a0b"}
     assert evaluate(spark, "string", expected, text.normalized("x")) == list(expected.values())
 
 
@@ -68,7 +68,8 @@ def test_user_agents_give_client_and_device(spark):
         "Play": ("unknown", "unknown"),
         "/ ()": ("unknown", "unknown"),
     }
-    assert evaluate(spark, "string", expected, text.agent_client("x"), text.agent_device("x")) == list(expected.values())
+    found = evaluate(spark, "string", expected, text.agent_client("x"), text.agent_device("x"))
+    assert found == list(expected.values())
 
 
 def test_grid_lines_round_down(spark):

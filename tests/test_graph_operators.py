@@ -95,7 +95,7 @@ def test_most_similar_items_equal_a_comparison_of_all_pairs(spark, sizes):
     holders = {item: {n for n, basket in enumerate(baskets) if item in basket} for item in set().union(*baskets)}
     expected = []
     for item, own in holders.items():
-        scored = [(other, len(own & theirs), len(own & theirs) / len(own | theirs)) for other, theirs in holders.items()]
+        scored = [(other, len(own & held), len(own & held) / len(own | held)) for other, held in holders.items()]
         best = sorted((row for row in scored if row[0] != item and row[1] >= 2), key=lambda row: (-row[2], row[0]))
         expected += [(item, rank, *row) for rank, row in enumerate(best[:3], start=1)]
 

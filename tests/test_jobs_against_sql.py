@@ -15,7 +15,6 @@ from playmart.analytics import (
 from playmart.analytics import jobs as report_jobs
 from playmart.maintenance import dimensions_sql, facts_sql
 from playmart.maintenance import jobs as upkeep_jobs
-from playmart.models import jobs as model_jobs
 from playmart.plans import loads_sql, staging_sql, star_sql
 from playmart.plans import jobs as load_jobs
 from playmart.quality import constraints_sql, deliveries_sql, matching_sql, profiling_sql

@@ -5,7 +5,6 @@ import pytest
 from playmart.plans import jobs, loads, staging
 from playmart.plans.journal import LoadJournal
 from playmart.sources.inputs import Staged, read_staged
-from playmart.sources.raw_files import read_log_lines
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import (
     ALL_TABLES,
@@ -23,7 +22,6 @@ from playmart.warehouse.tables import (
 )
 from tests.support.compare import assert_same_rows
 from tests.support.rows import (
-    LOG_MAPPING,
     day,
     event,
     events,
@@ -140,7 +138,7 @@ def test_a_resumed_load_leaves_finished_tables_untouched(spark, warehouse, monke
 def test_one_bad_line_keeps_its_whole_file_out_of_staging(spark, warehouse, tmp_path):
     delivery = write_delivery(tmp_path, {day(0): [log_line(), "oops"], day(1): [log_line(), "", log_line()]}, [])
 
-    outcomes = staging.stage_clean_files(warehouse, read_log_lines(spark, delivery.logs), LOG_MAPPING)
+    outcomes = staging.stage_clean_files(warehouse, delivery)
 
     assert_same_rows(outcomes, [(day(0), 2, 1, "failed", 0), (day(1), 2, 0, "loaded", 2)])
     assert_same_rows(warehouse.read(STAGING_EVENTS), events(spark, *[event(log_day=day(1))] * 2))

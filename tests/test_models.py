@@ -131,9 +131,9 @@ def test_top_lists_equal_scoring_every_song_for_every_listener(spark):
         tastes = recommendations.COMMON_TASTE_WEIGHT * np.array(scene_weights) / sum(scene_weights)
         tastes += math.log(2) * np.bincount([catalog[song_id][0] for song_id in own], minlength=3)
         chances = tastes / tastes.sum() / scene_weights
-        unheard = [(name, float(chances[scene] * weight)) for name, (scene, weight) in catalog.items() if name not in own]
-        best = sorted(unheard, key=lambda scored: -scored[1])[:3]
-        expected += [(user, rank, *scored) for rank, scored in enumerate(best, start=1)]
+        scores = {name: float(chances[scene] * weight) for name, (scene, weight) in catalog.items()}
+        best = sorted(scores.keys() - own, key=scores.get, reverse=True)[:3]
+        expected += [(user, rank, name, scores[name]) for rank, name in enumerate(best, start=1)]
 
     found = recommendations.best_unheard(
         frame(spark, "user_id int, song_id string, plays int", [(u, s, 1) for u, own in heard.items() for s in own]),

@@ -68,7 +68,8 @@ def test_numbers_may_be_quoted_padded_blank_or_written_as_fractions(spark):
 def test_text_is_kept_exactly_and_other_values_as_json(spark):
     title = " é\U0001f3b5\"\\\n" * 50_000
     [record] = parse(spark, log_line(song=title, artist=1975, auth=True, level=["paid"], page=""))
-    assert (record.song, record.artist, record.auth, record.level, record.page) == (title, "1975", "true", '["paid"]', "")
+    assert (record.song, record.page) == (title, "")
+    assert (record.artist, record.auth, record.level) == ("1975", "true", '["paid"]')
 
 
 def test_anything_but_exactly_one_object_is_malformed(spark):

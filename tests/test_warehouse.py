@@ -1,5 +1,6 @@
 """Storing tables: rules, layout, surrogate keys and versions."""
 
+import shutil
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -71,6 +72,19 @@ def test_reads_from_before_and_after_an_append_stay_apart(spark, warehouse):
     assert set(before.inputFiles()) < set(after.inputFiles())
 
 
+@pytest.mark.parametrize("table", [USERS, SONGS], ids=["sorted", "bucketed"])
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, warehouse, table):
+    rows = star.candidates(table, staged(spark, [event()]))
+    [file] = (Path(urlparse(uri).path) for uri in warehouse.replace(table, rows).inputFiles())
+    finished_task = file.parents[1] / "_temporary" / "0" / "task_1_0001_m_000000" / file.parent.name
+    finished_task.mkdir(parents=True)
+    shutil.copy(file, finished_task / f"killed-{file.name}")
+
+    warehouse.append(table, rows)
+
+    assert warehouse.read(table).count() == 2
+
+
 def test_ids_skip_refused_rows_and_continue_after_an_append(spark, warehouse):
     for _ in range(2):
         log = [event(userid=1), event(userid=None), event(userid=2)]
