@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.analytics.listening import IN_SESSION, SESSION
 from playmart.functions.calendar import MINUTE_MS, period_number
 from playmart.functions.vectors import direction
-from playmart.operators.factorization import item_vectors
+from playmart.operators.factorization import Factors, item_vectors
 from playmart.operators.joins import splittable_join
 from playmart.operators.sequences import Sequences
 from playmart.quality.matching import plays_with_best_song
@@ -26,7 +26,8 @@ def song_vectors(staged: Staged, dimensions: int = DIMENSIONS) -> DataFrame:
     catalog song without any neighbour gets the mean vector of its artist, with ``basis``
     ``artist``, and has no row if that is unknown too.
     """
-    learned = item_vectors(materialize(_contexts(staged), "contexts"), "context", "song_id", "closeness", dimensions)
+    contexts = materialize(_contexts(staged), "contexts")
+    learned = item_vectors(contexts, "context", "song_id", "closeness", Factors(dimensions))
 
     catalog = staged.songs.where("song_id IS NOT NULL").groupBy("song_id").agg(F.expr("min(artist_id) AS artist_id"))
     songs = catalog.join(learned, "song_id", "left")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.models.scenes import cluster_by_listeners
+from playmart.operators.factorization import Factors
 from playmart.operators.joins import salted_join, splittable_join
 from playmart.operators.ranking import count_by, top_per_group
 from playmart.operators.sequences import with_ranged_running_sums
@@ -19,6 +20,7 @@ from playmart.session import shuffle_partitions
 from playmart.storage import materialize
 
 SCENES = 12
+SONG_FACTORS = Factors(dimensions=12, confidence=1.0, regularization=0.1)
 # Each listener's own plays are topped up with this much weight, spread like everybody's listening.
 COMMON_TASTE_WEIGHT = 2.0
 
@@ -26,8 +28,8 @@ COMMON_TASTE_WEIGHT = 2.0
 def recommend(songplays: DataFrame, size: int = 10, scenes: int = SCENES) -> DataFrame:
     """For each listener, the ``size`` played songs with the greatest score among those that are new to them."""
     heard = materialize(count_by(songplays, ["user_id", "song_id"], "plays"), "heard")
-    songs = cluster_by_listeners(heard, "song_id", scenes).selectExpr("song_id", "cluster AS scene", "weight")
-    return best_unheard(heard, songs, scenes, size)
+    songs = cluster_by_listeners(heard, "song_id", scenes, SONG_FACTORS)
+    return best_unheard(heard, songs.selectExpr("song_id", "cluster AS scene", "weight"), scenes, size)
 
 
 def best_unheard(heard: DataFrame, songs: DataFrame, scenes: int, size: int) -> DataFrame:

@@ -8,23 +8,23 @@ from pyspark.sql import functions as F
 
 from playmart.functions.vectors import direction
 from playmart.operators.clustering import with_clusters
-from playmart.operators.factorization import item_vectors
-from playmart.operators.joins import salted_join
-from playmart.operators.ranking import count_by
+from playmart.operators.factorization import Factors, item_vectors
+from playmart.operators.joins import salted_join, splittable_join
+from playmart.operators.ranking import count_by, greatest_per_key
 from playmart.plans.star import IS_PLAY
 from playmart.storage import materialize
 
-TASTE_DIMENSIONS = 12
+ARTIST_FACTORS = Factors(dimensions=12)
 CLUSTER_ITERATIONS = 10
 
 
-def cluster_by_listeners(heard: DataFrame, item: str, clusters: int) -> DataFrame:
+def cluster_by_listeners(heard: DataFrame, item: str, clusters: int, factors: Factors) -> DataFrame:
     """A stored table with each item's ``cluster``, its ``listeners`` and the ``weight`` of its plays.
 
     ``heard`` is a stored table of the ``plays`` per ``user_id`` and item.
     """
     audiences = heard.groupBy(item).agg(F.expr("count(*) AS listeners"), F.expr("sum(log1p(plays)) AS weight"))
-    vectors = item_vectors(heard, "user_id", item, "plays", TASTE_DIMENSIONS)
+    vectors = item_vectors(heard, "user_id", item, "plays", factors)
     points = materialize(vectors.withColumn("vector", direction("vector")).join(audiences, item), "tastes")
     placed = with_clusters(points, "vector", clusters, "cluster", weight="listeners", iterations=CLUSTER_ITERATIONS)
     return materialize(placed.drop("vector"), "clusters")
@@ -35,23 +35,27 @@ def artist_communities(events: DataFrame, max_communities: int = 32) -> DataFram
 
     Artists are placed by who listens to them and cut into ``max_communities`` small clusters.
     Clusters are then merged while they share more listeners than chance explains, so the data
-    decide how many communities there are. These are numbered from 0 by falling audience, and each
-    is labelled with its most heard artist as ``headliner``.
+    decide how many communities there are. Last, every artist may move to a community that suits it
+    better. Communities are numbered from 0 by falling audience, and each is labelled with its most
+    heard artist as ``headliner``.
     """
     plays = events.where(f"{IS_PLAY} AND artist IS NOT NULL AND userid IS NOT NULL")
     heard = materialize(count_by(plays, [F.expr("userid AS user_id"), "artist"], "plays"), "heard")
-    artists = cluster_by_listeners(heard, "artist", max_communities)
-
-    scene_of = merge_by_modularity(_co_listening(salted_join(heard, artists, ["artist"]), max_communities))
-    members = artists.withColumn("scene", F.lit(scene_of)[F.col("cluster")])
-    scenes = members.groupBy("scene").agg(
+    artists = cluster_by_listeners(heard, "artist", max_communities, ARTIST_FACTORS)
+
+    weights = _co_listening(salted_join(heard, artists, ["artist"]), max_communities)
+    merged_into = merge_by_modularity(weights)
+    merged = artists.withColumn("cluster", F.lit(merged_into)[F.col("cluster")])
+    degrees = np.bincount(merged_into, weights.sum(axis=1)).tolist()
+    members = materialize(_in_best_cluster(heard, merged, degrees), "communities")
+    scenes = members.groupBy("cluster").agg(
         F.expr("count(*) AS community_size"),
         F.expr("sum(listeners) AS audience"),
         F.expr("min(struct(-listeners, artist)).artist AS headliner"),
     )
     # There are at most max_communities rows to number and to broadcast.
     numbered = scenes.selectExpr("*", "row_number() OVER (ORDER BY audience DESC, headliner) - 1 AS community")
-    return members.join(F.broadcast(numbered), "scene").select(
+    return members.join(F.broadcast(numbered), "cluster").select(
         "artist", "community", "headliner", "community_size", "listeners"
     )
 
@@ -70,19 +74,40 @@ def merge_by_modularity(weights: np.ndarray) -> list[int]:
         groups[groups == merged] = kept
 
 
-def _co_listening(heard: DataFrame, clusters: int) -> np.ndarray:
-    """How strongly listeners link each two clusters. Every artist a listener has heard spreads a weight of 1.
+def _in_best_cluster(heard: DataFrame, artists: DataFrame, degrees: list[float]) -> DataFrame:
+    """Move each artist to the cluster to which its links exceed chance the most, given the clusters' ``degrees``."""
+    placed = salted_join(heard, artists, ["artist"])
+    links = (
+        splittable_join(placed, _mixes(placed), ["user_id"])
+        .selectExpr("artist", "cluster AS own", "others", "inline(mix) AS (best, artists)")
+        .groupBy("artist", "own", "best")
+        .agg(F.expr("sum((artists - int(best = own)) / others) AS weight"))
+        .withColumn("degree", F.expr("sum(weight) OVER (PARTITION BY artist)"))
+    )
+    share = (F.lit(degrees)[F.col("best")] - F.expr("IF(best = own, degree, 0)")) / (sum(degrees) or 1.0)
+    gains = links.withColumn("gain", F.col("weight") - F.col("degree") * share)
+    moved = artists.join(greatest_per_key(gains, ["artist"], ["gain", "best"]), "artist", "left")
+    return moved.selectExpr("artist", "listeners", "coalesce(best, cluster) AS cluster")
+
 
-    A listener is first reduced to one count per cluster, so the busiest account costs no more than any other.
+def _mixes(heard: DataFrame) -> DataFrame:
+    """Each listener of several artists as one count per cluster, so the busiest account costs no more than any other.
+
+    Every artist that a listener has heard spreads a weight of 1 over the ``others``.
     """
-    mixes = (
+    return (
         count_by(heard, ["user_id", "cluster"], "artists")
         .groupBy("user_id")
         .agg(F.expr("collect_list(struct(cluster, artists)) AS mix"), F.expr("sum(artists) - 1 AS others"))
         .where("others > 0")
     )
+
+
+def _co_listening(heard: DataFrame, clusters: int) -> np.ndarray:
+    """How strongly listeners link each two clusters."""
     links = (
-        mixes.selectExpr("*", "explode(mix) AS one")
+        _mixes(heard)
+        .selectExpr("*", "explode(mix) AS one")
         .selectExpr("one", "others", "explode(mix) AS two")
         .groupBy("one.cluster", "two.cluster")
         .agg(F.expr("sum(one.artists / others * (two.artists - int(one.cluster = two.cluster)))"))

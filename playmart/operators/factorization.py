@@ -7,6 +7,7 @@ The vectors stay distributed throughout.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
@@ -17,13 +18,22 @@ from playmart.session import side_by_side
 from playmart.storage import checkpoint_folder, materialize
 
 ITERATIONS = 6
-REGULARIZATION = 0.1
 # A block of interactions must be worth a task, and must fit in one task's memory.
 MIN_BLOCK_ROWS = 25_000
 MAX_BLOCK_ROWS = 20_000_000
 
 
-def item_vectors(pairs: DataFrame, context: str, item: str, count: str, dimensions: int, seed: int = 1) -> DataFrame:
+@dataclass(frozen=True)
+class Factors:
+    """The shape of the model. ``confidence`` is how much more an interaction says than the lack of one."""
+
+    dimensions: int
+    confidence: float = 40.0
+    regularization: float = 1.0
+    seed: int = 1
+
+
+def item_vectors(pairs: DataFrame, context: str, item: str, count: str, factors: Factors) -> DataFrame:
     """A stored table ``(item, vector)`` in which items that occur in the same contexts point the same way.
 
     ``pairs`` is a stored table with one row per context and item. Counts weigh by their logarithm,
@@ -44,14 +54,15 @@ def item_vectors(pairs: DataFrame, context: str, item: str, count: str, dimensio
     model = ALS(
         userCol="_row",
         itemCol="_column",
-        rank=dimensions,
+        rank=factors.dimensions,
         maxIter=ITERATIONS,
-        regParam=REGULARIZATION,
+        regParam=factors.regularization,
         implicitPrefs=True,
+        alpha=factors.confidence,
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         checkpointInterval=ITERATIONS // 2,
-        seed=seed,
+        seed=factors.seed,
     ).fit(cells.selectExpr("_row", "_column", f"log1p({count}) AS rating"))
     named = model.itemFactors.join(item_ids.toDF("id", item), "id")
     return materialize(named.selectExpr(item, "features AS vector"), "vectors")

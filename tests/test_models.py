@@ -14,7 +14,7 @@ from playmart.models import embeddings, jobs, propensity, recommendations, rhyth
 from playmart.models.propensity_sql import CHURNED_USERS_SQL, UPGRADED_USERS_SQL
 from playmart.models.rhythms_sql import LISTENING_SHARES_SQL, PLAYS_PER_HOUR_SQL
 from playmart.plans.star_sql import SONGPLAYS_SQL
-from playmart.sources.inputs import read_events
+from playmart.sources.inputs import Staged, read_events, read_staged
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.support.rows import event, events, frame, millis, song, staged
 
@@ -155,6 +155,35 @@ def test_communities_recover_planted_scenes(spark):
     assert all(row.artist[0] == row.headliner[0] and row.community_size == 8 for row in members)
 
 
+def test_communities_share_far_more_listeners_than_chance_explains(spark, large_dir):
+    plays = read_events(spark, large_dir).where("page = 'NextSong'").select("userid", "artist").dropna().distinct()
+    heard = plays.join(jobs.artist_communities(spark, large_dir), "artist", "left").toPandas()
+    mixes = pd.crosstab(heard.userid, heard.community).to_numpy()
+    mixes = mixes[mixes.sum(axis=1) > 1]
+
+    inside = (mixes * (mixes - 1) / (mixes.sum(axis=1, keepdims=True) - 1)).sum() / mixes.sum()
+    by_chance = ((mixes.sum(axis=0) / mixes.sum()) ** 2).sum()
+
+    assert heard.community.notna().all()
+    assert inside - by_chance >= 0.25
+
+
+def test_songs_that_follow_each_other_in_held_out_weeks_lie_close(spark, large_dir):
+    whole, cutoff = read_staged(spark, large_dir), jobs.DEFAULT_CUTOFF
+    learned = embeddings.song_vectors(Staged(whole.events.where(f"ts < {epoch_millis(cutoff)}"), whole.songs))
+    songs = learned.toPandas().set_index("song_id").embedding
+    plays = run_sql(large_dir, SONGPLAYS_SQL).to_pandas().sort_values(["start_time", "user_id", "song_id"])
+    plays = plays[(plays.start_time >= str(cutoff)) & plays.song_id.isin(songs.index)]
+    pairs = plays.assign(next_id=plays.groupby(["user_id", "session_id"]).song_id.shift(-1)).dropna(subset="next_id")
+    pairs = pairs[pairs.song_id != pairs.next_id].sample(2000, random_state=0)
+
+    closeness = np.stack(songs[pairs.song_id]) @ np.stack(songs).T
+    of_next = closeness[np.arange(len(pairs)), songs.index.get_indexer(pairs.next_id)]
+    among_nearest_percent = (closeness > of_next[:, None]).mean(axis=1) < 0.01
+
+    assert among_nearest_percent.mean() >= 0.15
+
+
 def test_songs_lie_nearest_to_their_own_scene_and_unplayed_ones_at_their_artist(spark):
     log, catalog = planted_scenes()
     odd_rows = [song(song_id="a-unplayed", artist_id="a0"), song(song_id="unknown"), song(song_id=None), catalog[0]]
