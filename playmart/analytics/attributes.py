@@ -50,7 +50,7 @@ def wide_plays(staged: Staged) -> DataFrame:
     catalog = splittable_join(staged.songs, song_titles(staged.songs).toDF("song_id", "song_title"), ["song_id"])
     catalog = splittable_join(catalog, artist_names(staged.songs).toDF("artist_id", "name"), ["artist_id"])
     described = Staged(staged.events, materialize(catalog, "described-songs"))
-    plays = star.accepted_matches(described, "song_title", "name").distinct()
+    plays = star.songplays(described, "song_title", "name")
     return splittable_join(plays, current_user_traits(staged.events), ["user_id"], "left").select(
         *PLAY_COLUMNS,
         F.expr("song_title AS title"),

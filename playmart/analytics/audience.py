@@ -13,7 +13,7 @@ from playmart.analytics.listening import TRACK, USER_ACTIVITY, play_events
 from playmart.functions.calendar import DAY_MS, HOUR_MS, MINUTE_MS, period_number, utc_date, week_start
 from playmart.operators.joins import splittable_join
 from playmart.operators.ranking import count_by, median_per_key
-from playmart.operators.unions import union_all
+from playmart.operators.unions import merge_copies, union_all
 from playmart.plans.star import IS_PLAY
 from playmart.storage import materialize
 
@@ -39,7 +39,7 @@ def listening_profiles(events: DataFrame) -> DataFrame:
     """Each listener's totals, favourite artist and longest run of listening days."""
     plays = play_events(events)
     per_artist = (
-        count_by(plays.distinct(), ["userid", *TRACK], "plays")
+        count_by(merge_copies(plays), ["userid", *TRACK], "plays")
         .groupBy("userid", "artist")
         .agg(F.expr("sum(plays) AS plays"), F.expr("count(*) AS tracks"))
     )

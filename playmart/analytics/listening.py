@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.calendar import MINUTE_MS, period_number
 from playmart.operators.sequences import Sequences
+from playmart.operators.unions import merge_copies
 from playmart.plans.star import IS_PLAY
 
 # Two users may be given the same session id, so a session is identified by both.
@@ -24,7 +25,7 @@ def play_events(events: DataFrame) -> DataFrame:
 
 def track_plays(events: DataFrame) -> DataFrame:
     """:func:`play_events`, each play once."""
-    return play_events(events).distinct()
+    return merge_copies(play_events(events))
 
 
 def session_order() -> Sequences:
@@ -36,7 +37,8 @@ def track_changes(events: DataFrame) -> DataFrame:
     """Each play that a different track follows in its session, with that track and the wait ``gap_ms``."""
 
     def changes(plays: DataFrame, sessions: Sequences) -> DataFrame:
-        followed = sessions.with_next(plays.distinct(), "next", F.struct("ts", *TRACK))
+        # Copies of a play follow each other and so give no change. They are merged only lest they crowd a slice.
+        followed = sessions.with_next(plays.distinct() if sessions.sliced else plays, "next", F.struct("ts", *TRACK))
         return followed.where("next.artist <> artist OR next.song <> song").selectExpr(
             *TRACK, "next.artist AS next_artist", "next.song AS next_song", "try_subtract(next.ts, ts) AS gap_ms"
         )

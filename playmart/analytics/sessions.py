@@ -9,6 +9,7 @@ from playmart.analytics.listening import IN_SESSION, SESSION, TRACK, track_chang
 from playmart.functions.calendar import HOUR_MS, from_epoch_seconds, period_number
 from playmart.operators.ranking import count_by, top_per_group
 from playmart.operators.sequences import Sequences
+from playmart.operators.unions import merge_copies
 from playmart.plans.star import IS_PLAY
 
 # A play of this many seconds outlasts every possible timestamp. Longer ones would only overflow.
@@ -17,7 +18,7 @@ _ENDLESS_SECONDS = 10**17
 
 def summaries(events: DataFrame) -> DataFrame:
     """One row per session: its span, its distinct requests and plays, and its first and last page."""
-    requests = events.where(IN_SESSION).select(*SESSION, "ts", "iteminsession", "page").distinct()
+    requests = merge_copies(events.where(IN_SESSION).select(*SESSION, "ts", "iteminsession", "page"))
     return requests.groupBy(F.expr("userid AS user_id"), F.expr("sessionid AS session_id")).agg(
         F.expr("min(ts) AS start_ts"),
         F.expr("try_subtract(max(ts), min(ts)) AS duration_ms"),

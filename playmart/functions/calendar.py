@@ -14,6 +14,8 @@ MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
 WEEK_HOURS = 168
+# Timestamps count microseconds in 64 bits.
+_MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000
 
 
 def epoch_millis(day: date) -> int:
@@ -36,6 +38,11 @@ def whole_second(millis: str) -> Column:
     return from_epoch_seconds(f"({millis}) div 1000")
 
 
+def fits_timestamp(millis: str) -> Column:
+    """Whether :func:`whole_second` gives a timestamp for the time."""
+    return F.expr(f"abs(({millis}) div 1000) <= {_MAX_EPOCH_SECONDS}")
+
+
 def period_number(millis: str, period_ms: int) -> Column:
     """The number of the period since 1970 that holds the time; negative before 1970."""
     return F.expr(f"({millis}) div {period_ms} - int(({millis}) % {period_ms} < 0)")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import salted_join, splittable_join
-from playmart.operators.unions import new_rows
+from playmart.operators.unions import merge_copies, new_rows
 from playmart.plans import star
 from playmart.plans.star import FILLS_FACT, HAS_IDS, IS_PLAY, NAMES_RECORDING, PLAY_EVENT_COLUMNS, RECORDING
 from playmart.sources.inputs import Staged
@@ -37,7 +37,7 @@ PENDING_PLAYS = replace(
 
 def distinct_events(events: DataFrame) -> DataFrame:
     """Each event once, under the first day that brought it, with the number of its copies."""
-    return events.groupBy(*STAGING_EVENTS.columns).agg(F.expr("min(log_day) AS log_day"), F.expr("count(*) AS copies"))
+    return merge_copies(events, log_day=F.min("log_day"), copies=F.count("*"))
 
 
 def merge_plays(warehouse: Warehouse, delivered: Staged, delivery: str) -> None:
@@ -47,7 +47,7 @@ def merge_plays(warehouse: Warehouse, delivered: Staged, delivery: str) -> None:
     adds nothing, which also completes an attempt that was cut short.
     """
     stored = warehouse.read_dates(SONGPLAYS_BY_DATE, star.play_dates(delivered.events))
-    added = new_rows(star.accepted_matches(delivered), stored)
+    added = new_rows(star.play_matches(star.complete(delivered)), stored)
     warehouse.append(
         SONGPLAYS_BY_DATE, added.withColumns({"delivery": F.lit(delivery), "play_date": F.to_date("start_time")})
     )
@@ -66,7 +66,7 @@ def backfill(warehouse: Warehouse, staged: Staged) -> DataFrame:
     # A song that was there before the first of these logs held none of their plays back.
     first_day = staged.events.agg(F.min("log_day")).first()[0]
     late_ids = catalog.where(F.col("load_day") > F.lit(first_day)).select("song_id").distinct()
-    late_songs = splittable_join(catalog, late_ids, ["song_id"], "left_semi")
+    late_songs = materialize(splittable_join(catalog, late_ids, ["song_id"], "left_semi"), "late-songs")
 
     dated = (
         _dated_matches(new, late_songs, was_pending=False)
@@ -85,7 +85,7 @@ def backfill(warehouse: Warehouse, staged: Staged) -> DataFrame:
     # The fact comes first: a stop between the two writes leaves plays pending, never lost.
     warehouse.append(SONGPLAYS, new_rows(recovered.select(*PLAY_COLUMNS), stored))
     unmatched = salted_join(new.unionByName(pending), catalog.select(*RECORDING).distinct(), RECORDING, "left_anti")
-    warehouse.replace(PENDING_PLAYS, unmatched.distinct())
+    warehouse.replace(PENDING_PLAYS, merge_copies(unmatched))
     return recovered
 
 
@@ -98,11 +98,7 @@ def _dated_matches(plays: DataFrame, catalog: DataFrame, was_pending: bool) -> D
 
 def remove_repeated_plays(warehouse: Warehouse) -> DataFrame:
     """Keep each stored play once, under its smallest id. Returns the kept rows and the copies ``removed``."""
-    grouped = (
-        warehouse.read(SONGPLAYS)
-        .groupBy(*PLAY_COLUMNS)
-        .agg(F.expr("min(songplay_id) AS songplay_id"), F.expr("count(*) - 1 AS removed"))
-    )
+    grouped = merge_copies(warehouse.read(SONGPLAYS), songplay_id=F.min("songplay_id"), removed=F.count("*") - 1)
     kept = materialize(grouped.select(*SONGPLAYS.columns, "removed"), "kept-plays")
     warehouse.replace(SONGPLAYS, kept)
     return kept

@@ -76,7 +76,7 @@ def _unheard_on_first_pages(heard: DataFrame, charts: DataFrame, tastes: DataFra
     first_pages = F.broadcast(charts.where("page = 0"))
     known = heard.join(first_pages, "song_id").groupBy("user_id").agg(F.expr("collect_list(song_id) AS known"))
     # Each listener becomes hundreds of rows, so the tasks must not be merged by the size of their input.
-    listeners = tastes.join(known, "user_id", "left").repartition(shuffle_partitions(heard.sparkSession), "user_id")
+    listeners = tastes.join(known, "user_id", "left").repartition(shuffle_partitions(heard.sparkSession))
     return (
         listeners.selectExpr("user_id", "known", "posexplode(tastes) AS (scene, taste)")
         .join(first_pages, "scene")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import salted_join, splittable_join
 from playmart.operators.numbering import with_codes
 from playmart.operators.ranking import count_by
-from playmart.operators.unions import union_all
+from playmart.operators.unions import merge_copies, union_all
 from playmart.storage import materialize
 
 
@@ -29,7 +29,7 @@ def frequent_sets(
 
     Returns the sorted ``items``, the number of ``baskets`` that hold them, and its share as ``support``.
     """
-    contents = materialize(rows.select(*basket, item).distinct(), "basket-contents")
+    contents = materialize(merge_copies(rows.select(*basket, item)), "basket-contents")
     basket_count = contents.select(*basket).distinct().count()
     needed = max(min_baskets, math.ceil(min_share * basket_count))
     # At most the mean basket size divided by min_share items are frequent, which bounds every array below.

@@ -25,6 +25,10 @@ class Sequences:
     order: Sequence[Column | str]
     slice_by: Column | None = None
 
+    @property
+    def sliced(self) -> bool:
+        return self.slice_by is not None
+
     def apply(self, rows: DataFrame, work: Callable[[DataFrame, Sequences], DataFrame]) -> DataFrame:
         """Run ``work`` on stored rows, paying for slices only in the groups that need them.
 
@@ -45,7 +49,7 @@ class Sequences:
 
     def with_running_sums(self, rows: DataFrame, **amounts: Column) -> DataFrame:
         """Add, under each given name, the sum of a non-null amount up to and including the row."""
-        if self.slice_by is None:
+        if not self.sliced:
             so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
             return rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
 
@@ -67,7 +71,7 @@ class Sequences:
     def _with_neighbour(
         self, rows: DataFrame, name: str, value: Column | str, towards: Callable, away: Callable
     ) -> DataFrame:
-        if self.slice_by is None:
+        if not self.sliced:
             return rows.withColumn(name, towards(value).over(self._window()))
 
         within = self._window("_slice")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import salted_join, splittable_join
 from playmart.operators.numbering import with_codes
 from playmart.operators.ranking import count_by, top_per_group
+from playmart.operators.unions import merge_copies
 from playmart.session import side_by_side
 from playmart.storage import materialize
 
@@ -36,7 +37,7 @@ def most_similar_items(
 
     Also returns ``rank``, the number of ``shared`` baskets and the ``similarity``. Ties go to the smaller item.
     """
-    contents = materialize(rows.select(*basket, F.col(item).alias("item")).distinct(), "basket-contents")
+    contents = materialize(merge_copies(rows.select(*basket, F.col(item).alias("item"))), "basket-contents")
     items, large = side_by_side(
         rows.sparkSession,
         lambda: with_codes(count_by(contents, ["item"], "reach").where(f"reach >= {min_shared}"), "code"),

@@ -1,11 +1,11 @@
-"""Stacking and subtracting results that share their columns."""
+"""Stacking, deduplicating and subtracting results that share their columns."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,17 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, part: stacked.unionByName(part), parts)
 
 
+def merge_copies(rows: DataFrame, **aggregates: Column) -> DataFrame:
+    """``distinct`` for rows that are nearly all different. The named columns are aggregated instead of compared."""
+    keys = [name for name in rows.columns if name not in aggregates]
+    # Spark first looks text keys up in a small table of its own, which such rows only miss. One binary key skips that.
+    as_bytes = [name for name, sql_type in rows.dtypes if sql_type == "string" and name in keys][-1:]
+    packed = rows.withColumns({name: F.col(name).cast("binary") for name in as_bytes})
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    merged = packed.groupBy(*keys).agg(*named) if named else packed.distinct()
+    return merged.withColumns({name: F.col(name).cast("string") for name in as_bytes})
+
+
 def new_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct rows of ``offered`` that ``stored`` lacks, nulls being equal.
 
@@ -22,4 +33,4 @@ def new_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:
     both = offered.withColumn("_known", F.lit(False)).unionByName(
         stored.select(*offered.columns, F.lit(True).alias("_known"))
     )
-    return both.groupBy(*offered.columns).agg(F.expr("bool_or(_known) AS _known")).where("NOT _known").drop("_known")
+    return merge_copies(both, _known=F.bool_or("_known")).where("NOT _known").drop("_known")

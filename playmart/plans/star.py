@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import calendar_parts, from_epoch_seconds, whole_second
+from playmart.functions.calendar import calendar_parts, fits_timestamp, from_epoch_seconds, whole_second
 from playmart.operators.dates import dates_of
 from playmart.operators.joins import salted_join, splittable_join
 from playmart.operators.latest import latest_rows, latest_times
+from playmart.operators.unions import merge_copies
 from playmart.sources.inputs import Staged
 from playmart.warehouse.layout import accepted
 from playmart.warehouse.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, USERS_MAX_TS, Table
@@ -27,7 +28,8 @@ FILLS_FACT = (
 )
 HAS_IDS = "song_id IS NOT NULL AND artist_id IS NOT NULL"
 
-PLAY_EVENT_COLUMNS = [*RECORDING, "ts", "userid", "level", "sessionid", "location", "useragent"]
+_PLAY_DETAILS = ["ts", "userid", "level", "sessionid", "location", "useragent"]
+PLAY_EVENT_COLUMNS = [*RECORDING, *_PLAY_DETAILS]
 USER_FROM_EVENT = ["userid AS user_id", "firstname AS first_name", "lastname AS last_name", "gender", "level"]
 
 
@@ -97,25 +99,28 @@ def play_dates(events: DataFrame) -> list[str]:
     return dates_of(events.where(IS_PLAY).select(whole_second("ts").cast("date").alias("play_date")), "play_date")
 
 
-def play_matches(staged: Staged, *song_columns: str) -> DataFrame:
-    """Each logged play with each song id that matches it exactly, and the given further columns of that song.
-
-    Repeated song rows are removed before the join, so they never multiply a popular song's plays.
-    """
-    plays = staged.events.where(f"{IS_PLAY} AND {NAMES_RECORDING}").select(*PLAY_EVENT_COLUMNS)
-    catalog = recordings(staged.songs, "song_id", "artist_id", *song_columns).distinct()
-    return salted_join(plays, catalog, RECORDING).select(*play_values(), *song_columns)
+def complete(staged: Staged) -> Staged:
+    """The events and song rows whose plays the fact table accepts, so that the others never reach the join."""
+    return Staged(staged.events.where(F.expr(FILLS_FACT) & fits_timestamp("ts")), staged.songs.where(HAS_IDS))
 
 
-def accepted_matches(staged: Staged, *song_columns: str) -> DataFrame:
-    """The :func:`play_matches` that the fact table accepts. The others never reach the join."""
-    complete = Staged(staged.events.where(FILLS_FACT), staged.songs.where(HAS_IDS))
-    return accepted(SONGPLAYS, play_matches(complete, *song_columns))
+def play_matches(staged: Staged) -> DataFrame:
+    """Each logged play with each song id that matches it exactly."""
+    return _matched_events(staged).select(*play_values())
 
 
 def songplay_candidates(staged: Staged) -> DataFrame:
     """The distinct matches. A play that matches two song ids gives two rows; replays within a second collapse."""
-    return play_matches(staged).distinct()
+    return merge_copies(play_matches(staged))
+
+
+def songplays(staged: Staged, *song_columns: str) -> DataFrame:
+    """The fact rows without their surrogate key, and with the given further columns of their song.
+
+    Times stay numbers until the very end, so a report that ignores them never pays for their conversion.
+    """
+    matched = _matched_events(complete(staged), *song_columns).withColumn("ts", F.expr("ts - ts % 1000"))
+    return merge_copies(matched).select(*play_values(), *song_columns)
 
 
 def candidates(table: Table, staged: Staged) -> DataFrame:
@@ -131,11 +136,13 @@ def candidates(table: Table, staged: Staged) -> DataFrame:
     return builders[table]()
 
 
-def songplays(staged: Staged) -> DataFrame:
-    """The fact rows without their surrogate key."""
-    return accepted_matches(staged).distinct()
-
-
 def rows(table: Table, staged: Staged) -> DataFrame:
     """The rows that a load would store in one of the six target tables, surrogate keys aside."""
     return songplays(staged) if table is SONGPLAYS else accepted(table, candidates(table, staged))
+
+
+def _matched_events(staged: Staged, *song_columns: str) -> DataFrame:
+    """Repeated song rows are removed before the join, so they never multiply a popular song's plays."""
+    song = ["song_id", "artist_id", *song_columns]
+    plays = staged.events.where(f"{IS_PLAY} AND {NAMES_RECORDING}").select(*PLAY_EVENT_COLUMNS)
+    return salted_join(plays, recordings(staged.songs, *song).distinct(), RECORDING).select(*song, *_PLAY_DETAILS)

@@ -4,12 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.functions.calendar import whole_second
 from playmart.operators.unions import union_all
 from playmart.plans import star
 from playmart.plans.staging import Delivery
 from playmart.quality import constraints, deliveries, matching, profiling
 from playmart.sources.inputs import read_events, read_prior_songplays, read_prior_users, read_songs, read_staged
-from playmart.warehouse.tables import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TARGET_TABLES, USERS
+from playmart.warehouse.tables import (
+    ARTISTS,
+    SONGPLAYS,
+    SONGS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    TARGET_TABLES,
+    TIME,
+    USERS,
+)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +37,9 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many freshly built plays lack their row in each of the four dimensions."""
     staged = read_staged(spark, data_dir)
-    return constraints.orphan_counts(SONGPLAYS, lambda table: star.rows(table, staged))
+    # The check merges repeated keys itself, so the seconds need not be made distinct first.
+    seconds = staged.events.select(whole_second("ts").alias(TIME.primary_key))
+    return constraints.orphan_counts(SONGPLAYS, lambda table: seconds if table is TIME else star.rows(table, staged))
 
 
 def orphan_songplays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,13 @@ def test_fraction_of_a_second_is_cut_off_in_any_time_zone(spark):
     assert evaluate(spark, "bigint", expected, calendar.whole_second("x")) == list(expected.values())
 
 
+def test_a_time_fits_exactly_if_it_can_be_converted(spark):
+    limit = 2**63 // 10**6 * 1000 + 999
+    times = [limit, -limit, limit + 1, -limit - 1]
+    found = evaluate(spark, "bigint", times, calendar.fits_timestamp("x"), calendar.whole_second("x").isNotNull())
+    assert found == [(True, True), (True, True), (False, False), (False, False)]
+
+
 @pytest.mark.usefixtures("any_cluster")
 def test_dates_begin_at_utc_midnight_also_before_1970(spark):
     expected = {-1: date(1969, 12, 31), 0: date(1970, 1, 1), 86_399_999: date(1970, 1, 1), 86_400_000: date(1970, 1, 2)}

@@ -13,9 +13,10 @@ from playmart.session import session_settings
 from playmart.sources.inputs import read_staged, table_path
 from playmart.sources.json_records import parse_log_lines
 from playmart.sources.raw_files import read_log_lines
+from playmart.warehouse.layout import with_outcome
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import SONGPLAYS, TARGET_TABLES, TIME
-from tests.support.plans import plan_of
+from tests.support.plans import executed_plan, plan_of
 from tests.support.rows import LOG_MAPPING
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -40,6 +41,15 @@ def test_matching_reads_only_plays_and_only_the_columns_it_needs(spark, small_di
     assert not re.search("firstname|registration|artist_latitude", plan)
 
 
+def test_a_reports_filter_on_the_level_reaches_the_log(spark, small_dir):
+    assert "EqualTo(level,paid)" in plan_of(report_jobs.artist_listening_share(spark, small_dir), "formatted")
+
+
+def test_numbering_the_fact_scans_the_log_only_once(spark, small_dir):
+    numbered = with_outcome(SONGPLAYS, star.songplay_candidates(read_staged(spark, small_dir)))
+    assert len(re.findall(r"FileScan parquet \[artist#", executed_plan(numbered))) == 1
+
+
 def test_a_record_is_parsed_once_however_the_result_is_filtered(spark, small_dir):
     parsed = parse_log_lines(read_log_lines(spark, table_path(small_dir, "log_lines")), LOG_MAPPING)
     assert plan_of(parsed.where("reason IS NULL AND page = 'NextSong'"), "formatted").count("from_json") == 1

@@ -13,7 +13,7 @@ from playmart.operators.numbering import with_dense_ids
 from playmart.operators.ranking import median_per_key, top, top_per_group
 from playmart.operators.sequences import Sequences, with_ranged_running_sums
 from playmart.operators.skew import SALT, heavy_keys
-from playmart.operators.unions import new_rows
+from playmart.operators.unions import merge_copies, new_rows
 from playmart.session import session_settings
 from tests.support.compare import assert_same_rows
 from tests.support.plans import executed_plan, plan_of
@@ -132,6 +132,13 @@ def test_top_lists_per_group_are_cut_before_the_shuffle(readings):
     assert Counter(word for word in plan.split() if word in ("Partial", "Final")) == {"Partial": 1, "Final": 1}
 
 
+def test_merged_copies_keep_their_text_exactly(spark):
+    rows = frame(spark, "name string, n int", [("é", 2), ("é", 1), ("e\u0301", 1), ("", 1), (None, 1), (None, 1)])
+
+    assert_same_rows(merge_copies(rows), rows.distinct())
+    assert_same_rows(merge_copies(rows, n=F.sum("n")), rows.groupBy("name").sum("n"))
+
+
 def test_new_rows_treat_nulls_as_equal(spark):
     offered = frame(spark, "a int, b int", [(1, None), (2, None), (2, None), (3, 3)])
     assert_same_rows(new_rows(offered, frame(spark, "b int, a int", [(None, 1), (4, 4)])), [(2, None), (3, 3)])
