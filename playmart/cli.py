@@ -61,6 +61,14 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _with_sources(parser: argparse.ArgumentParser, *, songs: bool = True) -> argparse.ArgumentParser:
+    parser.add_argument("--logs", required=True, help="the folder of daily JSON Lines files")
+    parser.add_argument("--mapping", required=True, help="the file with the JSON path of each log column")
+    if songs:
+        parser.add_argument("--songs", required=True, help="the folder of one-song JSON files")
+    return parser
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="playmart",
@@ -85,10 +93,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(commands.reset)
 
-    load = command(commands.load)
-    load.add_argument("--logs", required=True, help="the folder of daily JSON Lines files")
-    load.add_argument("--songs", required=True, help="the folder of one-song JSON files")
-    load.add_argument("--mapping", required=True, help="the file with the JSON path of each log column")
+    load = _with_sources(command(commands.load))
     load.add_argument("--day", type=date.fromisoformat, help="the day the songs arrived; today by default")
     mode = load.add_mutually_exclusive_group()
     mode.add_argument("--strict", action="store_true", help="stop at the first table that would refuse a row")
@@ -107,11 +112,10 @@ def _parser() -> argparse.ArgumentParser:
     command(commands.superseded, has_result=False)
     command(commands.sql).add_argument("statement")
 
-    stream = command(commands.stream, has_result=False)
+    stream = _with_sources(command(commands.stream, has_result=False), songs=False)
     stream.add_argument("queries", nargs="+", choices=["ingest", *commands.STREAMS])
-    stream.add_argument("--logs", required=True, help="the folder in which daily JSON Lines files arrive")
-    stream.add_argument("--mapping", required=True, help="the file with the JSON path of each log column")
     stream.add_argument("--interval", help='such as "1 minute"; without it, the queries catch up and end')
+    _with_sources(command(commands.match))
 
     run = command(commands.run, on_warehouse=False)
     run.add_argument("job", choices=JOBS, metavar="JOB")

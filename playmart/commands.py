@@ -16,10 +16,12 @@ from playmart.plans.staging import Delivery
 from playmart.quality import constraints
 from playmart.registry import JOBS, parse_arguments
 from playmart.sources.inputs import Staged
-from playmart.sources.json_records import parse_log_lines
-from playmart.sources.raw_files import read_log_mapping, watch_log_lines
+from playmart.sources.json_records import parse_log_lines, parse_song_files
+from playmart.sources.raw_files import read_log_mapping, watch_log_lines, watch_song_files
 from playmart.streaming import loading, monitoring
 from playmart.streaming.runner import StreamRunner
+from playmart.streaming.waiting import WaitingRoom
+from playmart.warehouse.layout import accepted
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, TARGET_TABLES
 
@@ -119,12 +121,26 @@ def stream(spark: SparkSession, options: Namespace) -> None:
         if name == "ingest":
             loading.start_log_ingest(runner, lines, mapping)
         else:
-            STREAMS[name](runner, parse_log_lines(lines, mapping).where("reason IS NULL"))
+            STREAMS[name](runner, accepted(STAGING_EVENTS, parse_log_lines(lines, mapping)))
     runner.wait()
     if "visits" in options.queries:
         monitoring.publish_visits(runner)
 
 
+def match(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Match the plays that have arrived to the songs that have, and give all plays settled so far.
+
+    A song counts as delivered on the day of the run that first sees it. A play waits up to seven days for its song.
+    """
+    runner = StreamRunner(_warehouse(spark, options))
+    events = parse_log_lines(watch_log_lines(spark, options.logs), read_log_mapping(spark, options.mapping))
+    songs = parse_song_files(watch_song_files(spark, options.songs))
+    room = WaitingRoom(runner)
+    room.start(accepted(STAGING_EVENTS, events), accepted(STAGING_SONGS, songs))
+    runner.wait()
+    return room.settled_plays()
+
+
 def run(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a named job over a data folder, which it leaves unchanged."""
     job = JOBS[options.job]

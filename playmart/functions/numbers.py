@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's casts alone would also take words such as NaN, hexadecimal and type suffixes such as 1d.
-_DECIMAL_NOTATION = r"^\s*[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?\s*\z"
+# An exponent of many digits would fail the whole job instead of giving null.
+_DECIMAL_NOTATION = r"^\s*[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d{1,3})?\s*\z"
 
 
 def parse_number(text: str, sql_type: str) -> Column:

@@ -34,10 +34,12 @@ def watch_log_lines(spark: SparkSession, location: str) -> DataFrame:
 
 def read_song_files(spark: SparkSession, location: str) -> DataFrame:
     """One row ``(file_path, body)`` per one-song file, at any depth. Spark packs many files into a task."""
-    if _is_archive(location):
-        return spark.read.schema(SONG_FILES_SCHEMA).parquet(location)
-    files = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
-    return files.selectExpr("_metadata.file_path AS file_path", "value AS body")
+    return _song_files(spark.read, location)
+
+
+def watch_song_files(spark: SparkSession, location: str) -> DataFrame:
+    """:func:`read_song_files` as a stream of the files that arrive."""
+    return _song_files(spark.readStream, location)
 
 
 def read_log_mapping(spark: SparkSession, location: str) -> dict[str, str]:
@@ -73,5 +75,12 @@ def _log_lines(reader: DataFrameReader | DataStreamReader, location: str) -> Dat
     return lines.select(F.coalesce(day, undated).alias("log_day"), F.col("value").alias("line"))
 
 
+def _song_files(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+    if _is_archive(location):
+        return reader.schema(SONG_FILES_SCHEMA).parquet(location)
+    files = reader.text(location, wholetext=True, recursiveFileLookup=True)
+    return files.selectExpr("_metadata.file_path AS file_path", "value AS body")
+
+
 def _is_archive(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.unions import union_all
-from playmart.session import shuffle_partitions
+from playmart.session import session_settings, shuffle_partitions
 from playmart.storage import scratch_folder
 from playmart.streaming.runner import StreamRunner
 
 # A delivery, and with it the state that a query holds, is kept to about this many rows per task.
 MAX_ROWS_PER_TASK = 1_000_000
+# Spark never merges the tasks of a stream's state, and each has a store to open and commit.
+MIN_ROWS_PER_TASK = 100_000
 
 
 class Feed:
@@ -48,21 +50,29 @@ def replay(runner: StreamRunner, feeds: Sequence[Feed], start: Callable[[], None
     For each delivery, ``start`` starts the job's queries afresh. They resume from their
     checkpoints, catch up and end, just as under a scheduler.
     """
+    spark = runner.warehouse.spark
     # One count per day, so the calendar bounds what is collected.
-    day_sizes = sorted(union_all(feed.days() for feed in feeds).groupBy("day").count().collect())
-    total = sum(size for _, size in day_sizes)
-    share = min(math.ceil(total / min_deliveries), MAX_ROWS_PER_TASK * shuffle_partitions(runner.warehouse.spark))
-    first_days, filled = [], 0
-    for day, size in day_sizes:
-        if filled >= share:
-            first_days.append(day)
-            filled = 0
-        filled += size
+    day_sizes = dict(union_all(feed.days() for feed in feeds).groupBy("day").count().collect())
+    total = sum(day_sizes.values())
+    tasks = min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, total // MIN_ROWS_PER_TASK))
+    first_days = _first_days(day_sizes, min(math.ceil(total / min_deliveries), MAX_ROWS_PER_TASK * tasks))
 
     for feed in feeds:
         feed.cut(first_days)
     for number in range(len(first_days) + 1):
         for feed in feeds:
             feed.deliver(number)
-        start()
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+            start()
         runner.wait()
+
+
+def _first_days(day_sizes: Mapping[int, int], delivery_rows: int) -> list[int]:
+    """The days that begin a further delivery, because the one before has reached ``delivery_rows``."""
+    first_days, filled = [], 0
+    for day in sorted(day_sizes):
+        if filled >= delivery_rows:
+            first_days.append(day)
+            filled = 0
+        filled += day_sizes[day]
+    return first_days

@@ -90,6 +90,12 @@ def test_streams_follow_a_folder_of_log_files_and_feed_a_refresh(warehouse, plac
     assert warehouse.read(SONGPLAYS).count() == 3
 
 
+def test_arriving_plays_are_matched_to_arriving_song_files(place, sources, result_of):
+    # The songs arrive today, long after the plays have stopped waiting for them.
+    settled = result_of("match", *place, *sources)
+    assert_same_rows(settled.select("userid", "song_id"), [(1, None), (2, None), (3, None)])
+
+
 def test_a_merge_of_the_same_delivery_adds_no_play(warehouse, place, sources):
     assert main(["load", *place, *sources]) == main(["load", "--merge", *place, *sources]) == 0
     assert_same_rows(warehouse.read(SONGPLAYS).select("songplay_id"), [(1,), (2,)])

@@ -1,6 +1,7 @@
 """Reading raw deliveries. The corrupted records here are made up for the tests."""
 
 import json
+from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -81,6 +82,27 @@ def test_anything_but_exactly_one_object_is_malformed(spark):
     assert [(r.raw_text, r.reason, r.column_name) for r in records] == [(line, "malformed", None) for line in lines]
 
 
+def test_damaged_records_are_malformed_exactly_if_python_finds_no_object(spark):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    random, whole = Random(9), r'{"song": "a\u00e9\"", "ts": 12, "x": [{"y": "\n"}, -1.5e3, null], "userId": "7"}'
+    insertions = ["", *'{}[],:"\\ \t\r\f0.e-/x']
+    lines = []
+    for _ in range(20_000):
+        text = whole
+        for place in random.sample(range(len(whole) + 1), random.choice([1, 2])):
+            text = text[:place] + random.choice(insertions) + text[place + random.choice([0, 1, 3]) :]
+        lines.append(text)
+
+    verdicts = zip(lines, parse(spark, *lines), strict=True)
+
+    assert [line for line, record in verdicts if (record.reason == "malformed") == is_object(line)] == []
+
+
 def test_a_bad_value_names_the_alphabetically_first_column(spark):
     expected = {
         '{"userId": "guest", "status": 2.5}': "status",
