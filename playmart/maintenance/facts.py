@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import salted_join, splittable_join
+from playmart.operators.joins import narrowed, salted_join, splittable_join
 from playmart.operators.unions import merge_copies, new_rows
 from playmart.plans import star
 from playmart.plans.star import FILLS_FACT, HAS_IDS, IS_PLAY, NAMES_RECORDING, PLAY_EVENT_COLUMNS, RECORDING
@@ -47,7 +47,8 @@ def merge_plays(warehouse: Warehouse, delivered: Staged, delivery: str) -> None:
     adds nothing, which also completes an attempt that was cut short.
     """
     stored = warehouse.read_dates(SONGPLAYS_BY_DATE, star.play_dates(delivered.events))
-    added = new_rows(star.play_matches(star.complete(delivered)), stored)
+    sessions = delivered.events.selectExpr("userid AS user_id", "sessionid AS session_id")
+    added = new_rows(star.play_matches(star.complete(delivered)), narrowed(stored, sessions))
     warehouse.append(
         SONGPLAYS_BY_DATE, added.withColumns({"delivery": F.lit(delivery), "play_date": F.to_date("start_time")})
     )

@@ -48,6 +48,16 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
     return hashed_rows.join(hashed_lookup, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least the rows that agree with one of ``wanted`` in its columns, to spare the others a later shuffle.
+
+    All rows are returned if they are few anyway, or if ``wanted`` is too large to broadcast.
+    """
+    if fits_broadcast(rows) or not fits_broadcast(wanted):
+        return rows
+    return rows.join(F.broadcast(wanted.distinct()), wanted.columns, "left_semi")
+
+
 def _checked_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> list[str]:
     """Equal values of different types have different hashes, and would silently fail to meet."""
     row_types, lookup_types = dict(rows.dtypes), dict(lookup.dtypes)

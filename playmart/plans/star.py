@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import calendar_parts, fits_timestamp, from_epoch_seconds, whole_second
+from playmart.functions.calendar import calendar_parts, fits_timestamp, from_epoch_seconds, utc_date, whole_second
 from playmart.operators.dates import dates_of
 from playmart.operators.joins import salted_join, splittable_join
 from playmart.operators.latest import latest_rows, latest_times
@@ -28,6 +28,7 @@ FILLS_FACT = (
 )
 HAS_IDS = "song_id IS NOT NULL AND artist_id IS NOT NULL"
 
+_TS_IN_WHOLE_SECONDS = "ts - ts % 1000"
 _PLAY_DETAILS = ["ts", "userid", "level", "sessionid", "location", "useragent"]
 PLAY_EVENT_COLUMNS = [*RECORDING, *_PLAY_DETAILS]
 USER_FROM_EVENT = ["userid AS user_id", "firstname AS first_name", "lastname AS last_name", "gender", "level"]
@@ -96,7 +97,7 @@ def play_values() -> list[Column | str]:
 
 def play_dates(events: DataFrame) -> list[str]:
     """The dates on which the logged plays start."""
-    return dates_of(events.where(IS_PLAY).select(whole_second("ts").cast("date").alias("play_date")), "play_date")
+    return dates_of(events.where(IS_PLAY).select(utc_date(_TS_IN_WHOLE_SECONDS).alias("play_date")), "play_date")
 
 
 def complete(staged: Staged) -> Staged:
@@ -119,7 +120,7 @@ def songplays(staged: Staged, *song_columns: str) -> DataFrame:
 
     Times stay numbers until the very end, so a report that ignores them never pays for their conversion.
     """
-    matched = _matched_events(complete(staged), *song_columns).withColumn("ts", F.expr("ts - ts % 1000"))
+    matched = _matched_events(complete(staged), *song_columns).withColumn("ts", F.expr(_TS_IN_WHOLE_SECONDS))
     return merge_copies(matched).select(*play_values(), *song_columns)
 
 

@@ -119,8 +119,8 @@ def near_matches(events: DataFrame, song_rows: DataFrame, max_edits: int = 2, ma
     candidates = (
         splittable_join(probes, entries, ["meeting_point"])
         .withColumn("gap", F.expr("abs(duration - length)"))
-        .withColumn("title_edits", F.levenshtein("plain_song", "plain_title"))
-        .where(f"listed_artist = plain_artist AND gap <= {max_seconds}D AND title_edits <= {max_edits}")
+        .withColumn("title_edits", F.levenshtein("plain_song", "plain_title", max_edits))
+        .where(f"listed_artist = plain_artist AND gap <= {max_seconds}D AND title_edits BETWEEN 0 AND {max_edits}")
     )
     best = candidates.groupBy(*RECORDING, "event_count").agg(F.expr("min(struct(title_edits, gap, song_id)) AS best"))
     return best.select(*RECORDING, "best.song_id", "best.title_edits", "event_count")

@@ -12,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.analytics.listening import TRACK, play_events
+from playmart.analytics.listening import SESSION, TRACK, play_events
 from playmart.functions.calendar import HOUR_MS, from_epoch_seconds, utc_date
-from playmart.operators.dates import dates_of, on_dates
+from playmart.operators.dates import dates_of
+from playmart.operators.joins import narrowed
 from playmart.operators.ranking import count_by, top_per_group
 from playmart.operators.unions import new_rows
 from playmart.plans.star import IS_PLAY
@@ -112,17 +113,24 @@ def publish_visits(runner: StreamRunner) -> DataFrame:
 
 
 def start_daily_chart(runner: StreamRunner, events: DataFrame, size: int = 10) -> None:
-    """Keep each date's most played tracks in ``daily_chart``. A batch recounts only the dates it has plays for."""
+    """Keep each date's most played tracks in ``daily_chart``.
+
+    Counts never fall, so a batch need only recount its own tracks and set them against the leaders so far.
+    """
     warehouse = runner.warehouse
 
+    def chart(counts: DataFrame) -> DataFrame:
+        return top_per_group(counts, ["play_date"], "play_count", TRACK, size, "chart_rank")
+
     def recount(batch: DataFrame, _: int) -> None:
-        plays = batch.withColumn("play_date", utc_date("ts"))
+        plays, entry = batch.withColumn("play_date", utc_date("ts")), ["play_date", *TRACK]
         dates = dates_of(plays, "play_date")
-        warehouse.append(TRACK_PLAYS, new_rows(plays, warehouse.read_dates(TRACK_PLAYS, dates)))
-        counts = count_by(warehouse.read_dates(TRACK_PLAYS, dates), ["play_date", *TRACK], "play_count")
-        leaders = top_per_group(counts, ["play_date"], "play_count", TRACK, size, "chart_rank")
-        untouched = warehouse.read_or_empty(DAILY_CHART).where(~on_dates("play_date", dates))
-        runner.replace(DAILY_CHART, leaders.unionByName(untouched))
+        known = narrowed(warehouse.read_dates(TRACK_PLAYS, dates), plays.select(*SESSION))
+        warehouse.append(TRACK_PLAYS, new_rows(plays, known))
+
+        touched = narrowed(warehouse.read_dates(TRACK_PLAYS, dates), plays.select(*entry))
+        contenders = chart(count_by(touched, entry, "play_count")).unionByName(warehouse.read_or_empty(DAILY_CHART))
+        runner.replace(DAILY_CHART, chart(contenders.groupBy(*entry).agg(F.expr("max(play_count) AS play_count"))))
 
     runner.for_each_batch(DAILY_CHART.name, play_events(events), recount)
 

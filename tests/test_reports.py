@@ -99,6 +99,13 @@ def test_near_matches_prefer_fewer_edits_to_a_closer_length(spark):
     assert_same_rows(matching.near_matches(log, catalog), [("The Examples", " first  SONG", 200.5, "SO2", 0, 1)])
 
 
+def test_very_long_titles_are_compared_to_their_end(spark):
+    title = "la " * 100_000
+    log = events(spark, event(song=title + "end"), event(song=title + "xyz"))
+    found = matching.near_matches(log, songs(spark, song(title=title + "and")))
+    assert_same_rows(found.selectExpr("right(song, 3)", "title_edits"), [("end", 1)])
+
+
 @pytest.mark.usefixtures("any_cluster")
 def test_gaps_in_a_session_are_whole_runs_from_zero(spark):
     log = events(spark, *(event(iteminsession=item) for item in (2, 3, 3, 200_000, -1, None)))

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import salted_join, splittable_join
+from playmart.operators.joins import narrowed, salted_join, splittable_join
 from playmart.operators.latest import latest_rows
 from playmart.operators.numbering import with_dense_ids
 from playmart.operators.ranking import median_per_key, top, top_per_group
@@ -54,6 +54,13 @@ def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, join):
         assert "Broadcast" not in plan_of(join(rows, spark.range(1000), ["id"]))
 
 
+def test_many_rows_are_narrowed_only_by_a_list_that_can_be_broadcast(spark):
+    rows = spark.range(10_000)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert narrowed(rows, spark.range(10)).count() == 10
+        assert narrowed(rows, spark.range(1000)) is rows
+
+
 @pytest.mark.usefixtures("large_cluster")
 def test_a_key_with_a_third_of_the_rows_is_cut_below_the_size_of_a_task(spark):
     rows = spark.range(24_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")

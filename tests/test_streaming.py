@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from playmart.maintenance.facts import SONGPLAYS_BY_DATE
+from playmart.session import session_settings
 from playmart.sources.raw_files import LOG_LINES_SCHEMA
 from playmart.streaming import loading, monitoring
 from playmart.streaming.replay import Feed, replay
@@ -161,6 +162,23 @@ def test_late_plays_correct_the_chart_of_their_own_day(warehouse, inbox, catch_u
     assert_same_rows(warehouse.read(monitoring.DAILY_CHART).drop("artist"), [(day(0), 1, "B", 2), (day(1), 1, "C", 1)])
 
 
+def test_a_small_batch_is_merged_rightly_into_tables_far_larger_than_itself(spark, warehouse, inbox, catch_up):
+    def start(runner):
+        loading.start_songplays(runner, inbox.stream, songs(spark, song(title="A"), song(title="B"), song(title="C")))
+        monitoring.start_daily_chart(runner, inbox.stream, 2)
+
+    history = [event(song="ABC"[user % 3], userid=user) for user in range(6000)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        inbox.receive(*history)
+        catch_up(start)
+        inbox.receive(history[2], event(song="C", userid=-1))
+        catch_up(start)
+
+    assert warehouse.read(SONGPLAYS_BY_DATE).count() == 6001
+    chart = warehouse.read(monitoring.DAILY_CHART).select("chart_rank", "song", "play_count")
+    assert_same_rows(chart, [(1, "C", 2001), (2, "A", 2000)])
+
+
 def test_a_play_waits_seven_days_for_the_earliest_and_smallest_song(spark, warehouse, tmp_path, inbox, catch_up):
     catalog = Inbox(spark, tmp_path / "songs", STAGING_SONGS.schema)
 
