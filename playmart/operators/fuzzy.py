@@ -5,16 +5,19 @@ Cut a string into ``max_edits + 1`` segments. The edits cannot touch them all, s
 Deng, Wang and Feng, "Pass-Join: A Partition-based Method for Similarity Joins" (VLDB 2011).
 
 Two strings within the distance always share one of :func:`segment_keys` and :func:`probe_keys`.
-Strings that share a key must still be verified.
+Strings that share a key must still be verified with :func:`edit_count`.
 """
 
 from __future__ import annotations
 
-from itertools import product
+from itertools import accumulate, product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The time that Spark's own edit distance takes grows with the square of the length, even with a limit.
+_LONG_TEXT = 1000
+
 
 def segment_keys(text: str, max_edits: int) -> Column:
     """The array of keys under which a string is found."""
@@ -37,6 +40,38 @@ def probe_keys(text: str, max_edits: int) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
+def edit_count(one: str, other: str, max_edits: int, long_text: int = _LONG_TEXT) -> Column:
+    """The edit distance of two strings in code points, or ``max_edits + 1`` if it is greater than ``max_edits``."""
+    is_long = F.char_length(one) > long_text
+    distance = F.when(is_long, _banded_distance(one, other, max_edits)).otherwise(F.levenshtein(one, other))
+    return F.least(distance, F.lit(max_edits + 1))
+
+
+def _banded_distance(one: str, other: str, max_edits: int) -> Column:
+    """The usual table of distances between prefixes, filled only within ``max_edits`` of its diagonal."""
+    shifts = range(-max_edits, max_edits + 1)
+
+    def mismatches(others: Column) -> Column:
+        """For each letter of ``one``, whether it differs from each nearby letter of ``other``."""
+        return F.transform(
+            _letters(one),
+            lambda letter, place: F.array(*(~letter.eqNullSafe(F.get(others, place + shift)) for shift in shifts)),
+        )
+
+    def next_row(row: Column, differs: Column) -> Column:
+        direct = [F.least(row[n] + differs[n].cast("int"), F.get(row, n + 1) + 1) for n in range(len(shifts))]
+        return F.array(*accumulate(direct, lambda left, own: F.least(left + 1, own)))
+
+    first_row = F.lit([shift if shift >= 0 else max_edits + 1 for shift in shifts])
+    # As the argument of a function, the other string is split once instead of once per letter.
+    last_row = F.aggregate(F.transform(F.array(_letters(other)), mismatches)[0], first_row, next_row)
+    return F.get(last_row, F.char_length(other) - F.char_length(one) + max_edits)
+
+
+def _letters(text: str) -> Column:
+    return F.array_remove(F.split(text, ""), "")
+
+
 def _key(text: str, segment: int, segments: int, growth: int = 0, shift: int = 0) -> Column:
     """The key of a segment of a string ``growth`` shorter than the text, read ``shift`` places further on."""
     size = f"(char_length({text}) - ({growth}))"

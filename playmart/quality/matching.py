@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.text import normalized
-from playmart.operators.fuzzy import probe_keys, segment_keys
+from playmart.operators.fuzzy import edit_count, probe_keys, segment_keys
 from playmart.operators.joins import salted_join, splittable_join
 from playmart.operators.ranking import count_by
 from playmart.plans.star import FILLS_FACT, HAS_IDS, IS_PLAY, NAMES_RECORDING, RECORDING, recordings
@@ -119,8 +119,8 @@ def near_matches(events: DataFrame, song_rows: DataFrame, max_edits: int = 2, ma
     candidates = (
         splittable_join(probes, entries, ["meeting_point"])
         .withColumn("gap", F.expr("abs(duration - length)"))
-        .withColumn("title_edits", F.levenshtein("plain_song", "plain_title", max_edits))
-        .where(f"listed_artist = plain_artist AND gap <= {max_seconds}D AND title_edits BETWEEN 0 AND {max_edits}")
+        .withColumn("title_edits", edit_count("plain_song", "plain_title", max_edits))
+        .where(f"listed_artist = plain_artist AND gap <= {max_seconds}D AND title_edits <= {max_edits}")
     )
     best = candidates.groupBy(*RECORDING, "event_count").agg(F.expr("min(struct(title_edits, gap, song_id)) AS best"))
     return best.select(*RECORDING, "best.song_id", "best.title_edits", "event_count")

@@ -13,7 +13,7 @@ from playmart.analytics import jobs
 from playmart.analytics.networks_sql import PLAYED_TRACKS_SQL, TRACK_CHANGES_SQL
 from playmart.operators.clustering import with_clusters
 from playmart.operators.components import component_roots
-from playmart.operators.fuzzy import probe_keys, segment_keys
+from playmart.operators.fuzzy import edit_count, probe_keys, segment_keys
 from playmart.operators.itemsets import frequent_sets
 from playmart.operators.pagerank import pagerank
 from playmart.operators.similarity import most_similar_items
@@ -21,6 +21,13 @@ from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.rows import frame
 
 
+@pytest.fixture(scope="module")
+def word_pairs(spark):
+    """All pairs of words of up to seven letters, over one short and one four-byte letter."""
+    words = ["".join(letters) for size in range(8) for letters in product("a\U0001f3b5", repeat=size)]
+    return frame(spark, "one string, other string", product(words, words)).repartition(4)
+
+
 def solved_pagerank(nodes, links):
     """The scores as the solution of the dense linear system."""
     place = {node: number for number, node in enumerate(nodes)}
@@ -118,10 +125,15 @@ def test_frequent_sets_equal_a_count_of_all_subsets(spark, min_baskets, min_shar
 
 
 @pytest.mark.parametrize("max_edits", [1, 2])
-def test_strings_within_the_edit_limit_always_share_a_key(spark, max_edits):
-    words = ["".join(letters) for size in range(8) for letters in product("a\U0001f3b5", repeat=size)]
-    pairs = frame(spark, "one string, other string", product(words, words)).repartition(4)
-    close = pairs.where(F.levenshtein("one", "other") <= max_edits)
+def test_the_edit_count_for_long_texts_equals_the_full_distance(word_pairs, max_edits):
+    full = F.levenshtein("one", "other")
+    banded = edit_count("one", "other", max_edits, long_text=-1)
+    assert word_pairs.where(~banded.eqNullSafe(F.least(full, F.lit(max_edits + 1)))).isEmpty()
+
+
+@pytest.mark.parametrize("max_edits", [1, 2])
+def test_strings_within_the_edit_limit_always_share_a_key(word_pairs, max_edits):
+    close = word_pairs.where(F.levenshtein("one", "other") <= max_edits)
 
     missed = close.where(~F.arrays_overlap(segment_keys("one", max_edits), probe_keys("other", max_edits)))
 
