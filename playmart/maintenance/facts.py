@@ -80,9 +80,7 @@ def backfill(warehouse: Warehouse, staged: Staged) -> DataFrame:
         )
     )
     recovered = materialize(dated.where("ready_day > logged_day OR was_pending").drop("was_pending"), "recovered")
-    stored = salted_join(
-        warehouse.read_or_empty(SONGPLAYS), recovered.select("song_id").distinct(), ["song_id"], "left_semi"
-    )
+    stored = narrowed(warehouse.read_or_empty(SONGPLAYS), recovered.select("song_id"))
     # The fact comes first: a stop between the two writes leaves plays pending, never lost.
     warehouse.append(SONGPLAYS, new_rows(recovered.select(*PLAY_COLUMNS), stored))
     unmatched = salted_join(new.unionByName(pending), catalog.select(*RECORDING).distinct(), RECORDING, "left_anti")

@@ -40,7 +40,7 @@ def _added_plays(known: DataFrame, earlier: Staged, delivered: Staged) -> DataFr
         star.play_matches(Staged(earlier.events, unlisted))
     )
 
-    # Only known plays of the delivery's dates or of the new songs can be equal. The rest is never shuffled.
+    # Only known plays of the delivery's dates or of the new songs can be equal. The rest is not compared.
     of_dates = known.where(on_dates("date(start_time)", star.play_dates(delivered.events)))
     of_songs = splittable_join(known, unlisted, ["song_id"], "left_semi")
     return new_rows(matches, union_all([of_dates, of_songs, known.where("start_time IS NULL OR song_id IS NULL")]))
