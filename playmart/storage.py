@@ -49,10 +49,13 @@ class StoragePath:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
-        """Create this file. Readers see all of its text or no file at all."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create this file. Readers see all of its content or no file at all."""
         draft = StoragePath(self.spark, f"{self.uri}.{uuid.uuid4().hex}.draft", self)
         with closing(self._system.create(draft._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         draft.move_to(self)
 
     def move_to(self, target: StoragePath) -> None:
