@@ -152,11 +152,9 @@ class _Shard:
         self._bearers = {resident.label: row for row, resident in enumerate(residents)}
 
     def partners(self, query: _Set) -> tuple[np.ndarray, np.ndarray]:
-        """The labels of the similar residents, and the overlaps. Of two residents, the smaller finds the greater."""
+        """The labels of the similar residents, and the overlaps. Of two labels, the smaller finds the greater."""
         candidates = self._tree.candidates(query.hashes)
-        if not query.visiting:
-            candidates = candidates[self._labels[candidates] > query.label]
-        similar, overlaps = self._tree.verify(query.hashes, candidates)
+        similar, overlaps = self._tree.verify(query.hashes, candidates[self._labels[candidates] > query.label])
         return self._labels[similar], overlaps
 
     def connect(self, query: _Set) -> tuple[np.ndarray, np.ndarray]:
