@@ -29,15 +29,15 @@ from playmart.storage import StoragePath
 
 THRESHOLD = 0.5
 MAX_EXAMPLES = 50_000
-MAX_FEATURES = 2**14
-REGULARIZATION = 0.01
+MAX_FEATURES = 2**12
+REGULARIZATION = 10.0
 
 NGRAM_SIZES = range(3, 10)
 BUCKET_BITS = 20
 # Each n-gram is taken to have this many further occurrences, shared between the classes by their size.
-SMOOTHING = 20
+SMOOTHING = 10
 # A word counts less in a longer text, by this power of the number of words.
-LENGTH_DISCOUNT = 0.5
+LENGTH_DISCOUNT = 0.25
 
 
 @dataclass
@@ -83,16 +83,19 @@ def train(
     """Learn from the texts whose ``doc_id`` has a ``toxic`` mark of 0 or 1 in ``labels``.
 
     At most ``max_examples`` ids are used, chosen by their hash. An id is toxic if any of its marks is,
-    null ids and marks are ignored, and copies of a text count once. Without examples of both classes,
-    the model gives every text one score, which is below the threshold unless there are toxic ones.
+    null ids and marks are ignored, and copies of a text count once. Both classes weigh the same in all.
+    Without examples of both, all texts get one score, which is below the threshold unless there are toxic ones.
     """
     examples = stored(_examples(docs, labels, max_examples), "examples")
     total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     buckets, ratios = _telling_buckets(_class_counts(examples), max_features)
     if not len(buckets):
         return ToxicityModel([], [], float(np.log((toxic + 0.5) / (total - toxic + 1))))
-    regression = LogisticRegression(regParam=regularization / total, standardization=False, tol=1e-4, maxIter=1000)
-    fitted = regression.fit(_feature_vectors(examples, buckets, ratios))
+    clean = total - toxic
+    weight = F.when(F.col("label") == 1, clean / toxic).otherwise(1.0)
+    fitted = LogisticRegression(
+        regParam=regularization / (2 * clean), weightCol="weight", standardization=False, tol=1e-4, maxIter=1000
+    ).fit(_feature_vectors(examples, buckets, ratios).withColumn("weight", weight))
     return ToxicityModel(buckets.tolist(), (fitted.coefficients.toArray() * ratios).tolist(), fitted.intercept)
 
 
@@ -155,7 +158,7 @@ def _feature_vectors(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarra
     sparse = apply_in_slices(features, F.col("text"), "indices array<int>, values array<double>")
     rows = stored(examples.select(F.col("toxic").cast("double").alias("label"), sparse.alias("sparse")), "features")
     to_vector = F.udf(lambda indices, values: SparseVector(size, indices, values), VectorUDT(), useArrow=False)
-    return stored(rows.select("label", to_vector("sparse.indices", "sparse.values").alias("features")), "vectors")
+    return rows.select("label", to_vector("sparse.indices", "sparse.values").alias("features"))
 
 
 def _word_features(vocabulary: pa.Array, buckets: np.ndarray) -> Ragged:
