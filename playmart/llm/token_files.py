@@ -1,8 +1,8 @@
 """Token ids in entropy-coded files that any number of tasks can write and read at once.
 
 A folder holds ``tokens-NNNNNNNN.rans`` files in ascending ``doc_id`` order, and ``manifest.json``,
-which is written last. The manifest has the frequency table that all blocks share, the names of the
-files, and the number of ids before each part, a part being what one task wrote.
+which is written last. The manifest has the frequency table that all blocks share, the names and sizes
+of the files, and the number of ids before each part, a part being what one task wrote.
 
 A file is a run of frames. Each ends in a marker, at which a reader may enter the file. A frame is
 
@@ -64,7 +64,7 @@ def write_tokens(tokenized: Tokenized, folder: str, block_tokens: int = BLOCK_TO
     ordered = keyed.repartitionByRange("doc_id", "content", "source").sortWithinPartitions("doc_id", "content")
     frames = map_batches(ordered.select(F.col("doc_id").cast("bigint"), "ids"), encode, "frame binary")
     target = StoragePath(spark, folder)
-    files = write_records(frames, target, _FILES, _MARKER, BLOCKS_PER_FILE)
+    files = {name: (target / name).size() for name in write_records(frames, target, _FILES, _MARKER, BLOCKS_PER_FILE)}
     manifest = {"files": files, "part_starts": _part_starts(target), "frequencies": table.frequencies.tolist()}
     (target / _MANIFEST).write_text(json.dumps(manifest))
 
@@ -77,8 +77,9 @@ def read_tokens(spark: SparkSession, folder: str, between: tuple[int, int] | Non
     """
     source = StoragePath(spark, folder)
     manifest = json.loads((source / _MANIFEST).read_text())
-    if missing := set(manifest["files"]).difference(source.names()):
-        raise CorruptData(f"{folder} lacks {len(missing)} files, among them {min(missing)}")
+    for name, size in manifest["files"].items():
+        if not (source / name).exists() or (source / name).size() != size:
+            raise CorruptData(f"{name} in {folder} is missing or cut")
     shared = spark.sparkContext.broadcast((FrequencyTable(np.array(manifest["frequencies"])), manifest["part_starts"]))
 
     def decode(batches: Batches) -> Batches:
