@@ -31,14 +31,14 @@ def song_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return embeddings.song_vectors(read_staged(spark, data_dir))
 
 
-def predict_churn(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def predict_churn(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, periods: int = 1) -> DataFrame:
     """How likely each active user is to stay away for the four weeks from ``cutoff``."""
-    return propensity.predict(read_events(spark, data_dir), propensity.CHURN, cutoff)
+    return propensity.predict(read_events(spark, data_dir), propensity.CHURN, cutoff, periods)
 
 
-def predict_upgrade(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def predict_upgrade(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, periods: int = 1) -> DataFrame:
     """How likely each free user is to upgrade in the four weeks from ``cutoff``."""
-    return propensity.predict(read_events(spark, data_dir), propensity.UPGRADE, cutoff)
+    return propensity.predict(read_events(spark, data_dir), propensity.UPGRADE, cutoff, periods)
 
 
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import DAY_MS, epoch_millis
+from playmart.operators.unions import union_all
 from playmart.storage import materialize
 
 PERIOD_MS = 28 * DAY_MS
@@ -51,10 +52,14 @@ UPGRADE = Outcome(
 )
 
 
-def predict(events: DataFrame, outcome: Outcome, cutoff: date) -> DataFrame:
-    """Per user active in the four weeks before ``cutoff``, the outcome of the next four and its predicted chance."""
+def predict(events: DataFrame, outcome: Outcome, cutoff: date, training_periods: int = 1) -> DataFrame:
+    """Per user active in the four weeks before ``cutoff``, the outcome of the next four and its predicted chance.
+
+    The model learns from the outcomes of the last ``training_periods`` periods of four weeks.
+    """
     events, cutoff_ms = events.where("userid IS NOT NULL"), epoch_millis(cutoff)
-    history = materialize(_cases(events, outcome, cutoff_ms - PERIOD_MS), "training-cases")
+    periods = (_cases(events, outcome, cutoff_ms - back * PERIOD_MS) for back in range(1, training_periods + 1))
+    history = materialize(union_all(periods), "training-cases")
     cases = _cases(events, outcome, cutoff_ms)
 
     total, positive = history.selectExpr("count(*)", "count_if(happened)").first()

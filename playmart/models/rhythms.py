@@ -26,7 +26,8 @@ DAY_PARTS = ["night", "morning", "afternoon", "evening"]
 
 # In the forecast each week weighs this much of the week after it, so a year back the weight is gone.
 WEEKLY_DECAY = 0.9
-HISTORY_WEEKS = 52
+# The share of that weight, among the lowest and again among the highest counts of an hour, that has no say.
+TRIMMED_WEIGHT = 0.2
 
 
 def listener_segments(events: DataFrame, segments: int = 6) -> DataFrame:
@@ -48,30 +49,19 @@ def hourly_forecast(events: DataFrame, first_day: date) -> DataFrame:
     """Predicted and actual plays for the 168 hours from ``first_day``, learned from earlier plays only.
 
     An hour's prediction lies midway between its own weighted mean over past weeks, which is sharp
-    but noisy, and that of the same hour on all workdays or on both weekend days.
+    but noisy, and that of the same hour on all workdays or on both weekend days. The means are
+    trimmed, so that an outage, a flood of plays or a day of wrong clocks cannot pull them along.
     """
     first_hour = epoch_millis(first_day) // HOUR_MS
-    start, end = first_hour - HISTORY_WEEKS * WEEK_HOURS, first_hour + WEEK_HOURS
-    plays = track_plays(events.where(f"ts >= {start * HOUR_MS} AND ts < {end * HOUR_MS}"))
+    plays = track_plays(events.where(f"ts < {(first_hour + WEEK_HOURS) * HOUR_MS}"))
     hours = count_by(plays, [(period_number("ts", HOUR_MS) - first_hour).alias("hour")], "plays")
     hours = materialize(hours, "hourly-plays").selectExpr(
         f"floor(hour / {WEEK_HOURS}) AS week", f"pmod(hour, {WEEK_HOURS}) AS slot", "floor(hour / 24) AS day", "plays"
     )
-    past = hours.where("week < 0")
-
-    # A day with under a tenth of a typical day's plays is an outage or a wrong clock, not a quiet day.
-    days = past.groupBy("week", "day").agg(F.expr("sum(plays) AS plays"))
-    typical = days.selectExpr("sum(pow(plays, 2)) / sum(plays)").scalar()
-    weight = f"pow({WEEKLY_DECAY}D, -week)"
-    weights = days.where(F.col("plays") * 10 >= typical).selectExpr(
-        "day", f"{weight} / sum({weight}) OVER (PARTITION BY pmod(day, 7)) AS weight"
-    )
-    means = past.join(weights, "day").groupBy("slot").agg(F.expr("sum(plays * weight) AS mean"))
-
     week = (
         events.sparkSession.range(WEEK_HOURS)
         .toDF("slot")
-        .join(means, "slot", "left")
+        .join(_trimmed_means(hours.where("week < 0")), "slot", "left")
         .join(hours.where("week = 0").selectExpr("slot", "plays AS actual_plays"), "slot", "left")
         .fillna(0)
     )
@@ -81,3 +71,23 @@ def hourly_forecast(events: DataFrame, first_day: date) -> DataFrame:
         "actual_plays",
         F.expr(f"(mean + avg(mean) OVER ({like_days})) / 2 AS predicted_plays"),
     )
+
+
+def _trimmed_means(hours: DataFrame) -> DataFrame:
+    """The ``mean`` of each ``slot`` of the week over all days with a play, in which an hour without any counts as 0."""
+    days = hours.select("week", "day").distinct()
+    slots = days.selectExpr("week", "explode(sequence(pmod(day, 7) * 24, pmod(day, 7) * 24 + 23)) AS slot")
+    weighted = slots.join(hours, ["week", "slot"], "left").selectExpr(
+        "week",
+        "slot",
+        "coalesce(plays, 0) AS plays",
+        f"pow({WEEKLY_DECAY}D, max(week) OVER (PARTITION BY slot) - week) AS weight",
+    )
+    ranked = weighted.selectExpr(
+        "*",
+        "sum(weight) OVER (PARTITION BY slot ORDER BY plays, week) AS upto",
+        "sum(weight) OVER (PARTITION BY slot) AS total",
+    )
+    low, high = f"{TRIMMED_WEIGHT}D * total", f"{1 - TRIMMED_WEIGHT}D * total"
+    say = f"greatest(least(upto, {high}) - greatest(upto - weight, {low}), 0)"
+    return ranked.groupBy("slot").agg(F.expr(f"sum(plays * {say}) / sum({say}) AS mean"))

@@ -15,7 +15,6 @@ from playmart.plans.star import IS_PLAY
 from playmart.storage import materialize
 
 ARTIST_FACTORS = Factors(dimensions=12)
-CLUSTER_ITERATIONS = 10
 
 
 def cluster_by_listeners(heard: DataFrame, item: str, clusters: int, factors: Factors) -> DataFrame:
@@ -26,7 +25,7 @@ def cluster_by_listeners(heard: DataFrame, item: str, clusters: int, factors: Fa
     audiences = heard.groupBy(item).agg(F.expr("count(*) AS listeners"), F.expr("sum(log1p(plays)) AS weight"))
     vectors = item_vectors(heard, "user_id", item, "plays", factors)
     points = materialize(vectors.withColumn("vector", direction("vector")).join(audiences, item), "tastes")
-    placed = with_clusters(points, "vector", clusters, "cluster", weight="listeners", iterations=CLUSTER_ITERATIONS)
+    placed = with_clusters(points, "vector", clusters, "cluster", weight="listeners")
     return materialize(placed.drop("vector"), "clusters")
 
 

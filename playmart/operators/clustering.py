@@ -9,9 +9,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# K-means runs until no centre moves farther than this. It always gets there, so its steps are not limited.
+TOLERANCE = 1e-4
+_NO_LIMIT = 2**31 - 1
+
 
 def with_clusters(
-    points: DataFrame, vector: str, clusters: int, name: str, weight: str = "1", iterations: int = 100, seed: int = 1
+    points: DataFrame, vector: str, clusters: int, name: str, weight: str = "1", seed: int = 1
 ) -> DataFrame:
     """Add to stored points the number, from 0, of the nearest of ``clusters`` learned centres.
 
@@ -21,7 +25,7 @@ def with_clusters(
     if points.isEmpty():
         return points.withColumn(name, F.lit(0))
     features = points.select(array_to_vector(F.col(vector)).alias("features"), F.expr(f"double({weight}) AS weight"))
-    model = KMeans(k=clusters, weightCol="weight", maxIter=iterations, seed=seed).fit(features)
+    model = KMeans(k=clusters, weightCol="weight", tol=TOLERANCE, maxIter=_NO_LIMIT, seed=seed).fit(features)
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
     while True:
         placed = _with_nearest(points, vector, centres, name)

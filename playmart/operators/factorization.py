@@ -17,7 +17,8 @@ from playmart.operators.numbering import with_dense_ids
 from playmart.session import side_by_side
 from playmart.storage import checkpoint_folder, materialize
 
-ITERATIONS = 6
+# Spark cuts the lineage of the vectors after this many iterations.
+CHECKPOINT_INTERVAL = 4
 # A block of interactions must be worth a task, and must fit in one task's memory.
 MIN_BLOCK_ROWS = 25_000
 MAX_BLOCK_ROWS = 20_000_000
@@ -25,11 +26,16 @@ MAX_BLOCK_ROWS = 20_000_000
 
 @dataclass(frozen=True)
 class Factors:
-    """The shape of the model. ``confidence`` is how much more an interaction says than the lack of one."""
+    """The shape of the model and of its training.
+
+    ``confidence`` is how much more an interaction says than the lack of one. Each of the
+    ``iterations`` solves once for all item vectors and once for all context vectors.
+    """
 
     dimensions: int
     confidence: float = 40.0
     regularization: float = 1.0
+    iterations: int = 8
     seed: int = 1
 
 
@@ -55,13 +61,13 @@ def item_vectors(pairs: DataFrame, context: str, item: str, count: str, factors:
         userCol="_row",
         itemCol="_column",
         rank=factors.dimensions,
-        maxIter=ITERATIONS,
+        maxIter=factors.iterations,
         regParam=factors.regularization,
         implicitPrefs=True,
         alpha=factors.confidence,
         numUserBlocks=blocks,
         numItemBlocks=blocks,
-        checkpointInterval=ITERATIONS // 2,
+        checkpointInterval=CHECKPOINT_INTERVAL,
         seed=factors.seed,
     ).fit(cells.selectExpr("_row", "_column", f"log1p({count}) AS rating"))
     named = model.itemFactors.join(item_ids.toDF("id", item), "id")

@@ -2,14 +2,16 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import date
 from itertools import islice
 from random import Random
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from playmart.functions.calendar import epoch_millis
+from playmart.functions.calendar import DAY_MS, epoch_millis
 from playmart.models import embeddings, jobs, propensity, recommendations, rhythms, scenes
 from playmart.models.propensity_sql import CHURNED_USERS_SQL, UPGRADED_USERS_SQL
 from playmart.models.rhythms_sql import LISTENING_SHARES_SQL, PLAYS_PER_HOUR_SQL
@@ -84,6 +86,24 @@ def test_the_forecast_beats_repeating_the_week_before(spark, large_dir):
     assert np.abs(forecast.predicted_plays - actual).mean() < np.abs(week_before - actual).mean()
 
 
+@pytest.mark.parametrize("flooded_day", [date(1970, 1, 1), date(2024, 3, 1), date(2025, 1, 3)])
+def test_the_forecast_withstands_a_third_of_all_plays_on_one_day_and_stray_dates(spark, large_dir, flooded_day):
+    log, week = read_events(spark, large_dir), jobs.DEFAULT_FORECAST_WEEK
+    flood = log.where("ts % 2 = 0").withColumn("ts", epoch_millis(flooded_day) + F.pmod("ts", DAY_MS))
+    strays = events(spark, *(event(ts=millis(-25 - 3 * number)) for number in range(8)))
+    plays = pd.Series(dict(rows_of(run_sql(large_dir, PLAYS_PER_HOUR_SQL))))
+    week_before = plays.reindex(pd.date_range(week, periods=168, freq="h").shift(-168), fill_value=0).to_numpy()
+
+    found = rhythms.hourly_forecast(log.union(flood).union(strays), week).toPandas().sort_values("hour_start")
+
+    assert np.abs(found.predicted_plays - found.actual_plays).mean() < np.abs(week_before - found.actual_plays).mean()
+
+
+def test_the_forecast_learns_from_plays_of_any_age(spark):
+    found = rhythms.hourly_forecast(events(spark, event(ts=millis(-7 * 300))), jobs.DEFAULT_FORECAST_WEEK)
+    assert found.agg(F.sum("predicted_plays")).first()[0] == pytest.approx(1)
+
+
 def test_the_forecast_ignores_the_week_it_predicts(spark, awkward_dir):
     log, week = read_events(spark, awkward_dir), jobs.DEFAULT_FORECAST_WEEK
     informed, blind = (rhythms.hourly_forecast(rows, week) for rows in (log, log.where(f"ts < {epoch_millis(week)}")))
