@@ -10,10 +10,11 @@ from playmart.functions.calendar import month_start, utc_date, week_start
 
 
 def weekly_user_flow(events: DataFrame) -> DataFrame:
-    """Each active week's users as new, retained from the week before, or returned after a break.
+    """Each week's users as new, retained from the week before, or returned after a break.
 
-    ``lost_users`` were active in the week before and are not in this one. The window over a user
-    sees one row per week, however busy the account is.
+    ``lost_users`` were active in the week before and are not in this one. A week without any user
+    has a row if it lost some and the log goes on after it. The window over a user sees one row per
+    week, however busy the account is.
     """
     weeks = events.where(USER_ACTIVITY).select("userid", week_start(utc_date("ts")).alias("week_start")).distinct()
     breaks = weeks.selectExpr(
@@ -25,8 +26,11 @@ def weekly_user_flow(events: DataFrame) -> DataFrame:
         F.expr("count_if(days = 7) AS retained_users"),
         F.expr("count_if(days > 7) AS returned_users"),
     )
-    week_before = "OVER (ORDER BY unix_date(week_start) RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING)"
-    return counts.selectExpr("*", f"coalesce(sum(active_users) {week_before}, 0) - retained_users AS lost_users")
+    before = counts.selectExpr("date_add(week_start, 7) AS week_start", "active_users AS users_before")
+    flows = counts.join(before, "week_start", "full").fillna(0)
+    last_week = F.expr("max(IF(active_users > 0, week_start, NULL)) OVER ()")
+    within_log = flows.withColumn("last_week", last_week).where("week_start <= last_week")
+    return within_log.selectExpr(*counts.columns, "users_before - retained_users AS lost_users")
 
 
 def monthly_subscriber_flow(level_periods: DataFrame) -> DataFrame:

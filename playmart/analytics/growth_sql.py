@@ -11,7 +11,9 @@ histories AS (SELECT list(week_start) AS weeks FROM active GROUP BY userid),
 states AS (
     SELECT week_start, list_contains(weeks, week_start) AS present, list_contains(weeks, week_start - 7) AS stayed,
            list_min(weeks) = week_start AS debut
-    FROM (SELECT DISTINCT week_start FROM active) JOIN histories ON list_min(weeks) <= week_start
+    FROM (SELECT week_start FROM active UNION SELECT week_start + 7 FROM active)
+    JOIN histories ON list_min(weeks) <= week_start
+    WHERE week_start <= (SELECT max(week_start) FROM active)
 )
 SELECT week_start, count(*) FILTER (present) AS active_users, count(*) FILTER (debut) AS new_users,
        count(*) FILTER (present AND stayed) AS retained_users,

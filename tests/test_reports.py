@@ -8,10 +8,24 @@ from playmart.analytics import audience, charts, growth, sessions
 from playmart.maintenance.dimensions import level_periods
 from playmart.plans import star
 from playmart.quality import constraints, deliveries, matching, profiling
+from playmart.quality import jobs as quality_jobs
 from playmart.sources.raw_files import LOG_LINES_SCHEMA
 from playmart.warehouse.tables import SONGPLAYS, SONGS, STAGING_EVENTS
 from tests.support.compare import assert_same_rows
-from tests.support.rows import LOG_MAPPING, day, event, events, frame, log_line, millis, moment, song, songs, staged
+from tests.support.rows import (
+    LOG_MAPPING,
+    day,
+    event,
+    events,
+    frame,
+    log_line,
+    millis,
+    moment,
+    song,
+    songs,
+    staged,
+    write_data_folder,
+)
 
 
 def test_top_titles_merge_namesakes_and_count_a_song_once_per_stored_row(spark):
@@ -53,6 +67,23 @@ def test_weekly_users_are_new_retained_returned_or_lost(spark):
     )
 
 
+def test_a_silent_week_loses_all_its_users(spark):
+    log = events(spark, event(), event(userid=2), event(ts=millis(21)))
+    expected = [(day(0), 2, 2, 0, 0, 0), (day(7), 0, 0, 0, 0, 2), (day(21), 1, 0, 0, 1, 0)]
+    assert_same_rows(growth.weekly_user_flow(log), expected)
+
+
+def test_one_song_fills_one_bucket_however_many_there_are(spark, tmp_path):
+    log = [event(), event(), event(userid=2)]
+    data_dir = write_data_folder(tmp_path, staging_events=log, staging_songs=[song()])
+
+    found = quality_jobs.distribution_skew(spark, data_dir)
+
+    sizes = {"staging_events": 3, "songs": 1, "songplays": 2}
+    expected = [(name, n, rows, rows, n - 1, float(n)) for name, rows in sizes.items() for n in (8, 64, 512, 4096)]
+    assert_same_rows(found, expected)
+
+
 def test_subscribers_follow_upgrades_and_downgrades(spark):
     levels = [(1, 0, "paid"), (2, 0, "free"), (2, 1, "paid"), (1, 30, "free")]
     log = events(spark, *(event(userid=user, ts=millis(days), level=level) for user, days, level in levels))
