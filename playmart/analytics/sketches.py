@@ -17,6 +17,8 @@ from playmart.warehouse.tables import Table, nullable_fields
 SKETCH_LOG_REGISTERS = 14
 # Quantiles are off by at most one part in this many of the rows.
 QUANTILE_ACCURACY = 10_000
+# About the square root of the tasks that scan 100 TB.
+MERGE_GROUPS = 1000
 
 DAILY_USER_SKETCHES = Table("daily_user_sketches", nullable_fields(day="date", users="binary"))
 
@@ -67,7 +69,12 @@ def heavy_tracks(events: DataFrame, share: float = 0.002) -> DataFrame:
     plays = events.where(f"{IS_PLAY} AND {NAMES_TRACK}")
     # The sketch takes single strings. The artist's length tells where to cut them apart again.
     tracks = plays.selectExpr("concat(artist, song, ':', length(artist)) AS track")
-    summary = tracks.selectExpr("count(*) AS plays", f"approx_top_k(track, {most_tracks}, {capacity}) AS leaders")
+    # Sketches are merged in two levels, so that no task receives one from every task of the scan.
+    parts = tracks.withColumn("part", F.spark_partition_id() % MERGE_GROUPS).groupBy("part").agg(
+        F.expr("count(*) AS plays"), F.expr(f"approx_top_k_accumulate(track, {capacity}) AS sketch")
+    )
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {capacity}), {most_tracks}) AS leaders"
+    summary = parts.groupBy(F.lit("all")).agg(F.expr("sum(plays) AS plays"), F.expr(leaders))
     heavy = summary.selectExpr("plays", "inline(leaders)").where(f"`count` >= {0.75 * share}D * plays")
     return heavy.withColumn("cut", F.substring_index("item", ":", -1)).selectExpr(
         "left(item, int(cut)) AS artist",

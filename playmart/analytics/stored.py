@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.calendar import calendar_parts, timestamp_literal
 from playmart.operators.ranking import count_by
-from playmart.operators.skew import heavy_keys
+from playmart.operators.skew import heavy_values
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import SONGPLAYS, SONGS
 
@@ -19,11 +19,12 @@ def plays_per_song(warehouse: Warehouse) -> DataFrame:
 
     Plays and songs are bucketed alike, so each bucket is counted and joined in place, without a
     shuffle. A song too heavy for its bucket's task is left out there and counted by all tasks.
+    The files are sorted by song, so each of the two scans skips the other's data.
     """
     songplays, songs = warehouse.read(SONGPLAYS), warehouse.read(SONGS)
     ids = songplays.select("song_id").unionByName(songs.select("song_id"))
-    heavy = heavy_keys(ids, ["song_id"], tasks=warehouse.bucket_count(SONGPLAYS))
-    is_heavy = heavy.holds_row()
+    heavy = heavy_values(ids, F.col("song_id"), tasks=warehouse.bucket_count(SONGPLAYS))
+    is_heavy = F.col("song_id").isin(sorted(heavy))
     in_place = _song_audiences(*(warehouse.read_bucketed(table).where(~is_heavy) for table in (SONGPLAYS, SONGS)))
     if not heavy:
         return in_place

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,10 +64,14 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -
     Each has at least one part in ``PIECES_PER_TASK * tasks`` of all rows, so there are at most
     that many of them, however large the input is.
     """
+    return HeavyKeys(tuple(keys), heavy_values(rows, F.xxhash64(*keys), tasks))
+
+
+def heavy_values(rows: DataFrame, value: Column, tasks: int | None = None) -> dict[Any, int]:
+    """Like :func:`heavy_keys`, but the values themselves, on which a filter can skip Parquet data."""
     spark = rows.sparkSession
     parts = PIECES_PER_TASK * (tasks or shuffle_partitions(spark))
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    counts = rows.groupBy(value.alias("value")).count()
     weight = F.col("count") / counts.agg(F.sum("count")).scalar() * parts
-    heavy = counts.where((F.col("count") >= min_rows) & (weight >= 1)).select("key_hash", F.ceil(weight))
-    return HeavyKeys(tuple(keys), dict(heavy.collect()))
+    return dict(counts.where((F.col("count") >= min_rows) & (weight >= 1)).select("value", F.ceil(weight)).collect())

@@ -83,6 +83,17 @@ def test_plays_and_songs_stored_together_are_joined_without_a_shuffle(spark, loa
     assert "Join" in plan and "Exchange" not in plan
 
 
+@pytest.mark.usefixtures("large_cluster")
+def test_heavy_songs_are_set_apart_by_filters_that_reach_the_files(loaded):
+    filters = re.findall(r"PushedFilters: .*", plan_of(stored.plays_per_song(loaded), "formatted"))
+    assert len(filters) == 4 and all(re.search(r"(In|EqualTo)\(song_id, ?\[?SO", pushed) for pushed in filters)
+
+
+def test_track_sketches_are_merged_in_two_levels(spark, small_dir):
+    plan = plan_of(report_jobs.approx_heavy_tracks(spark, small_dir))
+    assert plan.count("Exchange") == 2 and "hashpartitioning(part#" in plan
+
+
 def test_a_date_range_reaches_the_scan_of_the_time_table(loaded):
     week = datetime(2024, 12, 28), datetime(2025, 1, 4)
     plan = plan_of(stored.hourly_activity(loaded.read(TIME), loaded.read(SONGPLAYS), *week), "formatted")
