@@ -43,7 +43,8 @@ def probe_keys(text: str, max_edits: int) -> Column:
 def edit_count(one: str, other: str, max_edits: int, long_text: int = _LONG_TEXT) -> Column:
     """The edit distance of two strings in code points, or ``max_edits + 1`` if it is greater than ``max_edits``."""
     is_long = F.char_length(one) > long_text
-    distance = F.when(is_long, _banded_distance(one, other, max_edits)).otherwise(F.levenshtein(one, other))
+    limited = F.nullif(F.levenshtein(one, other, max_edits), F.lit(-1))
+    distance = F.when(is_long, _banded_distance(one, other, max_edits)).otherwise(limited)
     return F.least(distance, F.lit(max_edits + 1))
 
 

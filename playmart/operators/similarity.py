@@ -9,7 +9,9 @@ pairs unless it is small:
   is counted between classes.
 
 Among items of one mask or class, only the rarest few can reach a top list through that overlap
-alone. Only they are offered as partners, and the result stays exact.
+alone. Only they are offered as partners. And the small baskets give most items a full list already,
+which tells how rare a partner from large baskets alone would have to be, or that none could enter
+it. Only classes that can still gain a partner are paired. The result stays exact.
 """
 
 from __future__ import annotations
@@ -48,10 +50,16 @@ def most_similar_items(
     if large.isEmpty():
         shared = _shared_in_small_baskets(members, basket, min_shared)
     else:
-        in_small = _shared_in_small_baskets(splittable_join(members, large, basket, "left_anti"), basket, 1)
+        small = splittable_join(members, large, basket, "left_anti")
+        in_small = materialize(_shared_in_small_baskets(small, basket, 1), "small-pairs")
         in_large = materialize(splittable_join(members, _with_bits(large, basket), basket), "large-members")
-        shared = _add_large_baskets(in_small, in_large, basket, size, min_shared, small_basket)
+        floors = _top_lists(in_small.where(f"shared >= {min_shared}"), items, size).where(f"rank = {size}")
+        kinds = materialize(_kinds(in_large, floors, basket, min_shared), "item-kinds")
+        shared = _add_large_baskets(in_small, in_large, kinds, basket, size, min_shared, small_basket)
+    return _top_lists(shared, items, size)
 
+
+def _top_lists(shared: DataFrame, items: DataFrame, size: int) -> DataFrame:
     described = splittable_join(shared, items, ["code"])
     described = splittable_join(described, items.toDF("other", "other_reach", "other_code"), ["other_code"])
     scored = described.selectExpr("item", "other", "shared", "shared / (reach + other_reach - shared) AS similarity")
@@ -74,17 +82,38 @@ def _with_bits(large: DataFrame, basket: Sequence[str]) -> DataFrame:
     return large.join(largest, list(basket), "left").selectExpr(*basket, "coalesce(shiftleft(1, place - 1), 0) AS bit")
 
 
+def _kinds(members: DataFrame, floors: DataFrame, basket: Sequence[str], min_shared: int) -> DataFrame:
+    """Each item of the large baskets with its ``mask``, its ``class`` and the number of these ``baskets``.
+
+    A partner from them alone shares at most that number. To match the last ``similarity`` of the
+    item's list in ``floors``, it may have a reach of at most ``max_reach``, which is null if none would do.
+    """
+    keys = ", ".join(basket)
+    fingerprint = F.expr(f"struct(count(*), bit_xor(xxhash64(1, {keys})), bit_xor(xxhash64(2, {keys}))) AS class")
+    kinds = members.groupBy("code", "item", "reach").agg(
+        F.expr("bit_or(bit) AS mask"), F.expr("count(*) AS baskets"), fingerprint
+    )
+    limit = "coalesce(baskets / similarity + baskets - reach + 0.5, double('inf'))"
+    return kinds.join(floors.select("item", "similarity"), "item", "left").selectExpr(
+        *kinds.columns, f"IF(baskets >= {min_shared} AND {limit} >= baskets, {limit}, NULL) AS max_reach"
+    )
+
+
 def _add_large_baskets(
-    in_small: DataFrame, members: DataFrame, basket: Sequence[str], size: int, min_shared: int, tile: int
+    in_small: DataFrame, members: DataFrame, kinds: DataFrame, basket: Sequence[str], size: int, min_shared: int, tile: int
 ) -> DataFrame:
     """Complete the counts from small baskets, and add the pairs that matter and meet in large ones alone."""
-    keys = ", ".join(basket)
-    fingerprint = F.expr(f"struct(count(*), bit_xor(xxhash64(1, {keys})), bit_xor(xxhash64(2, {keys}))) AS class")
-    kinds = members.groupBy("code", "item", "reach").agg(F.expr("bit_or(bit) AS mask"), fingerprint)
-    kinds = materialize(kinds, "item-kinds")
     kind_of = kinds.select("code", "mask", "class")
-    present = splittable_join(members.where("bit = 0"), kind_of, ["code"]).select(*basket, "class").distinct()
-    overlaps = materialize(_class_overlaps(present, basket, tile), "class-overlaps")
+
+    def with_kinds(pairs: DataFrame) -> DataFrame:
+        own = splittable_join(pairs, kind_of, ["code"], "left")
+        return splittable_join(own, kind_of.toDF("other_code", "other_mask", "other_class"), ["other_code"], "left")
+
+    placed = splittable_join(members.where("bit = 0").select(*basket, "code"), kinds, ["code"])
+    reaches = [F.expr("min(reach) AS least_reach"), F.expr("max(max_reach) AS max_reach")]
+    present = materialize(placed.groupBy(*basket, "class", "baskets").agg(*reaches), "present-classes")
+    sought = materialize(_sought_overlaps(present.where(f"baskets >= {min_shared}"), basket, tile), "class-overlaps")
+    overlaps = sought.union(_overlaps_of(with_kinds(in_small), present, basket)).distinct()
 
     mask_pairs = members.sparkSession.range(2**MASK_BITS).selectExpr(
         "int(id) AS mask", f"explode(sequence(0, {2**MASK_BITS - 1})) AS other_mask"
@@ -92,13 +121,11 @@ def _add_large_baskets(
     by_mask = _rarest_partners(kinds, "mask", mask_pairs.where(f"bit_count(mask & other_mask) >= {min_shared}"), size)
     pairs = (
         in_small.unionByName(by_mask)
-        .unionByName(_rarest_partners(kinds, "class", overlaps, size))
+        .unionByName(_rarest_partners(kinds, "class", sought, size))
         .groupBy("code", "other_code")
         .agg(F.expr("sum(shared) AS shared"))
     )
-    pairs = splittable_join(pairs, kind_of, ["code"], "left")
-    pairs = splittable_join(pairs, kind_of.toDF("other_code", "other_mask", "other_class"), ["other_code"], "left")
-    totals = splittable_join(pairs, overlaps, ["class", "other_class"], "left").selectExpr(
+    totals = splittable_join(with_kinds(pairs), overlaps, ["class", "other_class"], "left").selectExpr(
         "code", "other_code", "shared + coalesce(overlap, 0) + coalesce(bit_count(mask & other_mask), 0) AS shared"
     )
     return totals.where(f"shared >= {min_shared}")
@@ -113,9 +140,26 @@ def _rarest_partners(kinds: DataFrame, kind: str, meeting: DataFrame, size: int)
     return offered.where("code <> other_code").selectExpr("code", "other_code", "0L AS shared")
 
 
-def _class_overlaps(present: DataFrame, basket: Sequence[str], tile: int) -> DataFrame:
-    """The number of baskets that two classes share. A basket's classes are dealt out ``tile`` at a time."""
-    tiled = splittable_join(present, present.groupBy(*basket).agg(F.expr(f"ceil(count(*) / {tile}) AS tiles")), basket)
-    dealt = tiled.selectExpr(*basket, "class", "pmod(xxhash64(class), tiles) AS tile")
-    repeated = tiled.selectExpr(*basket, "class AS other_class", "explode(sequence(0L, tiles - 1)) AS tile")
-    return count_by(dealt.join(repeated, [*basket, "tile"]), ["class", "other_class"], "overlap")
+def _sought_overlaps(present: DataFrame, basket: Sequence[str], tile: int) -> DataFrame:
+    """The baskets that each class shares with the classes rare enough for it. Seekers go ``tile`` at a time."""
+    seekers = present.where("max_reach IS NOT NULL")
+    needs = seekers.groupBy(*basket).agg(F.expr(f"ceil(count(*) / {tile}) AS tiles"), F.expr("max(max_reach) AS most"))
+    dealt = splittable_join(seekers, needs, basket).selectExpr(
+        *basket, "class", "max_reach", "pmod(xxhash64(class), tiles) AS tile"
+    )
+    partners = splittable_join(present, needs, basket).where("least_reach <= most")
+    repeated = partners.selectExpr(
+        *basket, "class AS other_class", "least_reach", "explode(sequence(0L, tiles - 1)) AS tile"
+    )
+    met = dealt.join(repeated, [*basket, "tile"]).where("least_reach <= max_reach")
+    return count_by(met, ["class", "other_class"], "overlap")
+
+
+def _overlaps_of(pairs: DataFrame, present: DataFrame, basket: Sequence[str]) -> DataFrame:
+    """The baskets that the classes of given pairs share. The baskets of the class that has fewer are looked up."""
+    places = present.select(*basket, "class")
+    lesser = pairs.where("class <= other_class").select("class", "other_class").distinct()
+    tried = splittable_join(lesser, places, ["class"])
+    both = splittable_join(tried, places.toDF(*basket, "other_class"), [*basket, "other_class"], "left_semi")
+    counts = count_by(both, ["class", "other_class"], "overlap")
+    return counts.selectExpr("stack(2, class, other_class, other_class, class) AS (class, other_class)", "overlap")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playmart.analytics import jobs
 from playmart.analytics.networks_sql import PLAYED_TRACKS_SQL, TRACK_CHANGES_SQL
 from playmart.operators.clustering import with_clusters
+from playmart.operators import similarity
 from playmart.operators.components import component_roots
 from playmart.operators.fuzzy import edit_count, probe_keys, segment_keys
 from playmart.operators.itemsets import frequent_sets
@@ -98,7 +99,23 @@ def test_components_follow_long_chains_and_stars(spark):
     ],
 )
 def test_most_similar_items_equal_a_comparison_of_all_pairs(spark, sizes):
-    baskets = random_baskets(11, 60, sizes)
+    assert_most_similar_items(spark, random_baskets(11, 60, sizes))
+
+
+def test_lists_from_small_baskets_spare_most_pairs_of_many_differing_large_ones(spark, monkeypatch):
+    sought, seek = [], similarity._sought_overlaps
+    monkeypatch.setattr(similarity, "_sought_overlaps", lambda *given: sought.append(seek(*given)) or sought[0])
+    random, items = Random(3), [f"item{number:03}" for number in range(300)]
+    scenes = [items[first : first + 5] for first in range(0, 290, 5)]
+    large = [set(random.sample(items, 120)) for _ in range(20)]
+
+    assert_most_similar_items(spark, large + [set(random.sample(scene, 4)) for scene in scenes for _ in range(30)])
+
+    all_pairs = len({pair for basket in large for pair in product(basket, basket)})
+    assert 0 < sought[0].count() < all_pairs / 10
+
+
+def assert_most_similar_items(spark, baskets):
     holders = {item: {n for n, basket in enumerate(baskets) if item in basket} for item in set().union(*baskets)}
     expected = []
     for item, own in holders.items():
@@ -125,9 +142,10 @@ def test_frequent_sets_equal_a_count_of_all_subsets(spark, min_baskets, min_shar
 
 
 @pytest.mark.parametrize("max_edits", [1, 2])
-def test_the_edit_count_for_long_texts_equals_the_full_distance(word_pairs, max_edits):
+@pytest.mark.parametrize("long_text", [-1, 100], ids=["long", "short"])
+def test_the_edit_count_equals_the_full_distance(word_pairs, max_edits, long_text):
     full = F.levenshtein("one", "other")
-    banded = edit_count("one", "other", max_edits, long_text=-1)
+    banded = edit_count("one", "other", max_edits, long_text)
     assert word_pairs.where(~banded.eqNullSafe(F.least(full, F.lit(max_edits + 1)))).isEmpty()
 
 
