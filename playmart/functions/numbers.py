@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # Spark's casts alone would also take words such as NaN, hexadecimal and type suffixes such as 1d.
 # An exponent of many digits would fail the whole job instead of giving null.
 _DECIMAL_NOTATION = r"^\s*[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d{1,3})?\s*\z"
+_PARTS = r"^\s*[+-]?(\d*)\.?(\d*)[eE]?(\S*)"
 
 
 def parse_number(text: str, sql_type: str) -> Column:
@@ -19,6 +20,9 @@ def parse_number(text: str, sql_type: str) -> Column:
     direct = f"try_cast({text} AS {sql_type})"
     if sql_type == "double":
         return F.expr(f"IF({well_formed} AND abs({direct}) < double('inf'), {direct}, NULL)")
-    exact = f"try_cast({text} AS decimal(38, 19))"
-    whole = f"IF({well_formed} AND {exact} % 1 = 0, try_cast({exact} AS {sql_type}), NULL)"
-    return F.expr(f"coalesce({direct}, {whole})")
+    # A cast would round a tiny fraction away, so the digits decide: none but 0 may stand behind the point.
+    units, fraction, exponent = (f"regexp_extract({text}, r'{_PARTS}', {group})" for group in (1, 2, 3))
+    digits = f"length(trim(TRAILING '0' FROM concat({units}, {fraction})))"
+    is_whole = f"{digits} <= greatest(length({units}) + coalesce(try_cast({exponent} AS int), 0), 0)"
+    exact = f"try_cast(try_cast({text} AS decimal(38, 0)) AS {sql_type})"
+    return F.expr(f"coalesce({direct}, IF({well_formed} AND {is_whole}, {exact}, NULL))")

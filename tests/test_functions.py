@@ -53,6 +53,7 @@ def test_weeks_are_iso_years_are_not_and_sunday_is_zero(spark):
     ("sql_type", "accepted", "rejected"),
     [
         ("int", {" 7 ": 7, "7.0": 7, "-7": -7, "1e2": 100}, ["7.5", "2147483648", "seven", "0x7", "7d", ""]),
+        ("int", {"0.0e-30": 0, "700E-2": 7, ".05e+2": 5, "-0.": 0}, ["1e-30", "70e-2", "7." + "0" * 30 + "1"]),
         ("bigint", {"9007199254740993.0": 9007199254740993}, ["9223372036854775808", "1e400", "1e-999999999"]),
         ("double", {" 2.5": 2.5, "7": 7.0, "1e-3": 0.001}, ["NaN", "Infinity", "1e400", "2.5f", "2,5"]),
     ],
