@@ -95,6 +95,8 @@ def _parser() -> argparse.ArgumentParser:
 
     load = _with_sources(command(commands.load))
     load.add_argument("--day", type=date.fromisoformat, help="the day the songs arrived; today by default")
+    load.add_argument("--enforce-widths", action="store_true", help="a record with an over-long text is bad")
+    load.add_argument("--name", help="what a merged delivery is known by; its contents by default")
     mode = load.add_mutually_exclusive_group()
     mode.add_argument("--strict", action="store_true", help="stop at the first table that would refuse a row")
     mode.add_argument("--merge", action="store_true", help="add only what is new, instead of replacing the tables")
@@ -102,11 +104,15 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--stage-only", action="store_true", help="replace the staging tables and leave the others")
 
     refresh = command(commands.refresh)
-    refresh.add_argument("--streamed", action="store_true", help="use the events that the ingest stream has staged")
+    refresh.add_argument("--streamed", action="store_true", help="add the events that the ingest stream has staged")
     mode = refresh.add_mutually_exclusive_group()
     mode.add_argument("--strict", action="store_true", help="stop at the first table that would refuse a row")
     mode.add_argument("--resume", metavar="LOAD_ID", help="skip the steps that a load of this name has finished")
 
+    withdraw = command(commands.withdraw)
+    withdraw.add_argument("first_day", type=date.fromisoformat)
+    withdraw.add_argument("last_day", type=date.fromisoformat)
+
     command(commands.check).add_argument("rule", choices=commands.CHECKS)
     command(commands.maintain, has_result=False).add_argument("task", choices=commands.UPKEEP)
     command(commands.superseded, has_result=False)

@@ -10,17 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.maintenance import dimensions, facts
 from playmart.operators.unions import union_all
-from playmart.plans import loads
+from playmart.plans import loads, merges
 from playmart.plans.journal import LoadJournal
 from playmart.plans.staging import Delivery
 from playmart.quality import constraints
 from playmart.registry import JOBS, parse_arguments
-from playmart.sources.inputs import Staged
 from playmart.sources.json_records import parse_log_lines, parse_song_files
 from playmart.sources.raw_files import read_log_mapping, watch_log_lines, watch_song_files
 from playmart.streaming import loading, monitoring
 from playmart.streaming.runner import StreamRunner
 from playmart.streaming.waiting import WaitingRoom
+from playmart.warehouse.commits import CommitLog
 from playmart.warehouse.layout import accepted
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, TARGET_TABLES
@@ -46,6 +46,7 @@ UPKEEP: dict[str, Callable[[Warehouse], object]] = {
 }
 
 STREAMS: dict[str, Callable[[StreamRunner, DataFrame], None]] = {
+    "star": loading.start_star,
     "songplays": lambda runner, events: loading.start_songplays(runner, events, runner.warehouse.read(STAGING_SONGS)),
     "users": loading.start_current_users,
     "hourly-plays": monitoring.start_hourly_plays,
@@ -65,14 +66,14 @@ def reset(spark: SparkSession, options: Namespace) -> DataFrame:
 def load(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load a raw delivery into staging, and from there into the star schema."""
     warehouse = _warehouse(spark, options)
-    delivery = Delivery(options.logs, options.songs, options.mapping, options.day)
+    delivery = Delivery(options.logs, options.songs, options.mapping, options.day, options.enforce_widths)
     if options.stage_only:
         loads.stage_delivery(warehouse, delivery)
         return loads.load_summary(warehouse, STAGING_TABLES)
     if options.append:
         loads.append_delivery(warehouse, delivery)
     elif options.merge:
-        loads.merge_delivery(warehouse, delivery)
+        merges.merge_delivery(warehouse, delivery, options.name)
     else:
         loads.load_delivery(warehouse, delivery, strict=options.strict)
     return loads.load_summary(warehouse)
@@ -81,8 +82,9 @@ def load(spark: SparkSession, options: Namespace) -> DataFrame:
 def refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild the star schema from the staging tables."""
     warehouse = _warehouse(spark, options)
-    events = loading.ingested_events(warehouse) if options.streamed else warehouse.read(STAGING_EVENTS)
-    staged = Staged(events, warehouse.read(STAGING_SONGS))
+    staged = loads.stored_staging(warehouse)
+    if options.streamed:
+        staged = loading.with_ingested_events(warehouse, staged)
     if options.resume:
         loads.refresh_resumably(warehouse, staged, LoadJournal(warehouse, options.resume))
     elif options.strict:
@@ -92,6 +94,13 @@ def refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     return loads.load_summary(warehouse, TARGET_TABLES)
 
 
+def withdraw(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Take the rows that were delivered on some days back out of all eight tables."""
+    warehouse = _warehouse(spark, options)
+    merges.withdraw(warehouse, options.first_day, options.last_day)
+    return loads.load_summary(warehouse)
+
+
 def check(spark: SparkSession, options: Namespace) -> DataFrame:
     """Report what breaks one kind of declared rule in the stored tables."""
     return CHECKS[options.rule](_warehouse(spark, options))
@@ -99,7 +108,9 @@ def check(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def maintain(spark: SparkSession, options: Namespace) -> None:
     """Merge the staged rows into a stored table, or tidy the tables up."""
-    UPKEEP[options.task](_warehouse(spark, options))
+    warehouse = _warehouse(spark, options)
+    CommitLog(warehouse).finish()
+    UPKEEP[options.task](warehouse)
 
 
 def superseded(spark: SparkSession, options: Namespace) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -10,24 +11,17 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import narrowed, salted_join, splittable_join
 from playmart.operators.unions import merge_copies, new_rows
 from playmart.plans import star
+from playmart.plans.dated_fact import DatedFact
 from playmart.plans.star import FILLS_FACT, HAS_IDS, IS_PLAY, NAMES_RECORDING, PLAY_EVENT_COLUMNS, RECORDING
 from playmart.sources.inputs import Staged
 from playmart.storage import materialize
+from playmart.warehouse.commits import CommitLog
 from playmart.warehouse.layout import accepted
 from playmart.warehouse.store import Warehouse
-from playmart.warehouse.tables import PLAY_COLUMNS, PLAY_FIELDS, SONGPLAYS, STAGING_EVENTS, Field, Table
+from playmart.warehouse.tables import PLAY_COLUMNS, SONGPLAYS, STAGING_EVENTS, Field, Table
 
 CLEAN_EVENTS = Table("clean_events", (*STAGING_EVENTS.stored_fields, Field("copies", "bigint")))
 
-# The fact in the layout for frequent merges. A play is identified by its eight values alone, and
-# ``delivery`` names the merge that added it.
-SONGPLAYS_BY_DATE = Table(
-    "songplays_by_date",
-    (*PLAY_FIELDS, Field("delivery", "string"), Field("play_date", "date", required=True)),
-    partition_key="play_date",
-    sort_key="song_id",
-)
-
 PENDING_PLAYS = replace(
     STAGING_EVENTS,
     name="pending_plays",
@@ -41,17 +35,16 @@ def distinct_events(events: DataFrame) -> DataFrame:
 
 
 def merge_plays(warehouse: Warehouse, delivered: Staged, delivery: str) -> None:
-    """Add a delivery's plays to ``songplays_by_date``, each once and under the date it was played.
+    """Add a delivery's plays, each once, to ``songplays`` and under their dates to ``songplays_by_date``.
 
     Only the dates of these plays are read, and no stored file is rewritten. Repeating the call
     adds nothing, which also completes an attempt that was cut short.
     """
-    stored = warehouse.read_dates(SONGPLAYS_BY_DATE, star.play_dates(delivered.events))
-    sessions = delivered.events.selectExpr("userid AS user_id", "sessionid AS session_id")
-    added = new_rows(star.play_matches(star.complete(delivered)), narrowed(stored, sessions))
-    warehouse.append(
-        SONGPLAYS_BY_DATE, added.withColumns({"delivery": F.lit(delivery), "play_date": F.to_date("start_time")})
-    )
+    fact = DatedFact(warehouse)
+    added = fact.prepare_fact(fact.unknown(materialize(star.play_matches(star.complete(delivered)), "matches")))
+    dated = fact.prepare_copy(warehouse.read_prepared(SONGPLAYS, added), delivery)
+    CommitLog(warehouse).commit(f"plays of {delivery}, {uuid.uuid4().hex}", [added, dated])
+    fact.note_in_step()
 
 
 def backfill(warehouse: Warehouse, staged: Staged) -> DataFrame:

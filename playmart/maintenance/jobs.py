@@ -12,6 +12,7 @@ from playmart.maintenance import dimensions, facts
 from playmart.operators.dates import dates_of
 from playmart.operators.ranking import count_by
 from playmart.plans import star
+from playmart.plans.dated_fact import SONGPLAYS_BY_DATE
 from playmart.sources.inputs import (
     Staged,
     read_events,
@@ -51,7 +52,7 @@ def incremental_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     for month in months + months[-1:]:
         delivered = staged.events.where(f"log_day BETWEEN date'{month}' AND last_day(date'{month}')")
         facts.merge_plays(warehouse, Staged(delivered, staged.songs), delivery=month)
-    stored = warehouse.read_or_empty(facts.SONGPLAYS_BY_DATE)
+    stored = warehouse.read_or_empty(SONGPLAYS_BY_DATE)
     return count_by(stored, [F.expr("date(delivery) AS delivery_month"), "play_date"], "rows_added")
 
 

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from playmart.operators.sizes import fits_broadcast
 from playmart.operators.skew import SALT, HeavyKeys, heavy_keys
 
+# A Bloom filter has at most 2**20 words of 64 bits. With ten million keys it lets one other row in twenty through.
+BLOOM_WORD_BITS = 20
+
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", heavy: HeavyKeys | None = None
@@ -51,11 +54,18 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
 def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """At least the rows that agree with one of ``wanted`` in its columns, to spare the others a later shuffle.
 
-    All rows are returned if they are few anyway, or if ``wanted`` is too large to broadcast.
+    If ``wanted`` is too large to broadcast, a Bloom filter of bounded size stands in for it.
     """
-    if fits_broadcast(rows) or not fits_broadcast(wanted):
+    keys = _checked_keys(rows, wanted, wanted.columns)
+    if fits_broadcast(rows):
         return rows
-    return rows.join(F.broadcast(wanted.distinct()), wanted.columns, "left_semi")
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted.distinct()), keys, "left_semi")
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"shiftrightunsigned({key_hash}, {64 - BLOOM_WORD_BITS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (0, 6, 12)))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(bloom), (word == bloom["_word"]) & (bits.bitwiseAND(bloom["_bits"]) == bits), "semi")
 
 
 def _checked_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> list[str]:

@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmart.operators.dates import on_dates
-from playmart.operators.joins import splittable_join
-from playmart.operators.unions import new_rows, union_all
+from playmart.operators.joins import narrowed, salted_join, splittable_join
+from playmart.operators.unions import merge_copies, new_rows, union_all
 from playmart.plans import star
+from playmart.plans.star import PLAY_EVENT_COLUMNS, RECORDING
 from playmart.sources.inputs import Staged
 from playmart.storage import materialize
 from playmart.warehouse.store import Warehouse
-from playmart.warehouse.tables import SONGPLAYS, SONGS, USERS, USERS_MAX_TS, Table
+from playmart.warehouse.tables import ARTISTS, SONGS, STAGING_EVENTS, USERS, USERS_MAX_TS, Table
 
-_SONG_AS_MATCHED = ["artist_name", "title", "duration", "song_id", "artist_id"]
+# The logged plays whose recording the catalog lacked when they came.
+UNLISTED_PLAYS = Table(
+    "unlisted_plays", tuple(field for field in STAGING_EVENTS.fields if field.name in ["page", *PLAY_EVENT_COLUMNS])
+)
+
+_SONG_AS_NAMED = ["artist_name", "title", "duration"]
+_SONG_AS_MATCHED = [*_SONG_AS_NAMED, "song_id", "artist_id"]
 
 
 def user_activity(warehouse: Warehouse, delivered: Staged) -> Staged:
@@ -24,23 +31,47 @@ def user_activity(warehouse: Warehouse, delivered: Staged) -> Staged:
     return Staged(latest.unionByName(delivered.events.select(*latest.columns)), delivered.songs)
 
 
-def additions(warehouse: Warehouse, table: Table, earlier: Staged, delivered: Staged) -> DataFrame:
-    """The rows that a delivery adds to ``songs``, ``artists``, ``time`` or ``songplays``, which never lose any."""
-    if table is SONGPLAYS:
-        return _added_plays(warehouse.offered(SONGPLAYS), earlier, delivered)
+def additions(warehouse: Warehouse, table: Table, delivered: Staged) -> DataFrame:
+    """The rows that a delivery adds to ``songs``, ``artists`` or ``time``, which never lose any."""
     candidates = star.candidates(table, delivered)
-    return candidates if table is SONGS else new_rows(candidates, warehouse.offered(table))
+    if table is SONGS:
+        return candidates
+    candidates, stored = materialize(candidates, table.name), warehouse.read(table)
+    if table is not ARTISTS:
+        stored = _on_days_of(stored, candidates)
+    known = narrowed(stored, candidates.select(table.primary_key))
+    return new_rows(candidates, known.unionByName(warehouse.refused(table), allowMissingColumns=True))
+
+
+def unlisted_plays(staged: Staged) -> DataFrame:
+    """The distinct logged plays that name no recording of the catalog."""
+    listed = star.recordings(staged.songs).distinct()
+    return merge_copies(salted_join(star.logged_plays(staged.events), listed, RECORDING, "left_anti"))
+
+
+def whole_catalog(earlier: Staged, delivered: Staged) -> DataFrame:
+    return earlier.songs.select(*_SONG_AS_MATCHED).union(delivered.songs.select(*_SONG_AS_MATCHED))
+
+
+def new_matches(warehouse: Warehouse, earlier: Staged, delivered: Staged) -> DataFrame:
+    """The matches of new events with the whole catalog, and of earlier events with the songs that are new to it.
 
+    A new recording can match only unlisted plays. The earlier log itself is read only if a
+    recording that the catalog had comes again under a further id.
+    """
+    pairs = [Staged(delivered.events, whole_catalog(earlier, delivered))]
+    if not delivered.songs.isEmpty():
+        new_songs = materialize(new_rows(delivered.songs.select(*_SONG_AS_MATCHED), earlier.songs), "new-songs")
+        relisted = materialize(splittable_join(new_songs, earlier.songs, _SONG_AS_NAMED, "left_semi"), "relisted-songs")
+        pairs.append(Staged(warehouse.read(UNLISTED_PLAYS), new_songs))
+        if not relisted.isEmpty():
+            pairs.append(Staged(narrowed(earlier.events, star.recordings(relisted).select("song")), relisted))
+    return union_all(map(star.play_matches, pairs))
 
-def _added_plays(known: DataFrame, earlier: Staged, delivered: Staged) -> DataFrame:
-    """New events meet the whole catalog, and earlier events only the songs that are new to it."""
-    unlisted = materialize(new_rows(delivered.songs.select(*_SONG_AS_MATCHED), earlier.songs), "unlisted-songs")
-    catalog = unlisted.unionByName(earlier.songs.select(*_SONG_AS_MATCHED))
-    matches = star.play_matches(Staged(delivered.events, catalog)).unionByName(
-        star.play_matches(Staged(earlier.events, unlisted))
-    )
 
-    # Only known plays of the delivery's dates or of the new songs can be equal. The rest is not compared.
-    of_dates = known.where(on_dates("date(start_time)", star.play_dates(delivered.events)))
-    of_songs = splittable_join(known, unlisted, ["song_id"], "left_semi")
-    return new_rows(matches, union_all([of_dates, of_songs, known.where("start_time IS NULL OR song_id IS NULL")]))
+def _on_days_of(time: DataFrame, seconds: DataFrame) -> DataFrame:
+    """Spark skips Parquet data by the integer columns, not by zoneless timestamps. The calendar bounds the lists."""
+    parts = ["year", "month", "day"]
+    for part, values in zip(parts, seconds.select(*map(F.collect_set, parts)).first()):
+        time = time.where(F.col(part).isin(values))
+    return time

@@ -6,18 +6,21 @@ import logging
 from collections.abc import Callable
 from contextlib import suppress
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.operators.unions import union_all
-from playmart.plans import loads, staging, star
+from playmart.operators.unions import merge_copies, union_all
+from playmart.plans import loads, merges, staging, star
 from playmart.plans.journal import LoadJournal
 from playmart.plans.staging import Delivery
 from playmart.session import side_by_side
 from playmart.sources.inputs import Staged, read_events, read_songs, read_staged
+from playmart.storage import materialize
 from playmart.warehouse.store import RefusedRowsError, Warehouse
 from playmart.warehouse.tables import (
+    ALL_TABLES,
     ARTISTS,
     SONGPLAYS,
     SONGS,
@@ -28,6 +31,7 @@ from playmart.warehouse.tables import (
     TIME,
     USERS,
     USERS_MAX_TS,
+    Table,
 )
 
 log = logging.getLogger(__name__)
@@ -75,6 +79,13 @@ def load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_clean_files(Warehouse.scratch(spark), Delivery.archived_in(data_dir))
 
 
+def load_enforce_widths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage each log and song file only if all its records are good and fit the declared text widths."""
+    warehouse, delivery = Warehouse.scratch(spark), Delivery.archived_in(data_dir, enforce_widths=True)
+    outcomes = side_by_side(spark, *(partial(staging.stage_whole_files, warehouse, delivery, t) for t in STAGING_TABLES))
+    return union_all(files.select(F.lit(source).alias("source"), "*") for source, files in zip(("log", "song"), outcomes))
+
+
 def refresh_star(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Refresh the star schema repeatedly, and count the rows and distinct keys that the last run left."""
     warehouse, staged = Warehouse.scratch(spark), read_staged(spark, data_dir)
@@ -104,22 +115,56 @@ def etl_append_delivery(spark: SparkSession, data_dir: str, second_from: date =
 
 def etl_merge_delivery(spark: SparkSession, data_dir: str, second_from: date = date(2024, 12, 1)) -> DataFrame:
     """Merge the staged rows as two deliveries, storing nothing twice, and count every table after each."""
-    return _load_twice(spark, data_dir, second_from, loads.merge_staged)
+    return _load_twice(spark, data_dir, second_from, merges.merge_staged)
 
 
 def _load_twice(
     spark: SparkSession, data_dir: str, second_from: date, load: Callable[[Warehouse, Staged], None]
 ) -> DataFrame:
     warehouse, staged = Warehouse.scratch(spark), read_staged(spark, data_dir)
-    early_events, early_songs = F.col("log_day") < second_from, F.col("load_day") < second_from
-
-    load(warehouse, Staged(staged.events.where(early_events), staged.songs.where(early_songs)))
+    load(warehouse, staged.delivered(lambda day: day < second_from))
     first = loads.load_summary(warehouse).selectExpr("table_name", "rows_written AS rows_after_first")
-    load(warehouse, Staged(staged.events.where(~early_events), staged.songs.where(~early_songs)))
+    load(warehouse, staged.delivered(lambda day: day >= second_from))
     second = loads.load_summary(warehouse).selectExpr("table_name", "rows_written AS rows_after_second")
     return first.join(second, "table_name")
 
 
+def etl_withdraw_delivery(
+    spark: SparkSession, data_dir: str, first_day: date = date(2024, 11, 1), last_day: date = date(2024, 11, 30)
+) -> DataFrame:
+    """Load all staged rows, withdraw those of some days, and count how every table changed."""
+    warehouse = Warehouse.scratch(spark)
+    loads.load_staged(warehouse, read_staged(spark, data_dir))
+    before = {table: warehouse.read(table) for table in ALL_TABLES}
+    merges.withdraw(warehouse, first_day, last_day)
+    return union_all(_row_changes(table, before[table], warehouse.read(table)) for table in ALL_TABLES)
+
+
+def _row_changes(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
+    marked = before.selectExpr("*", "1 AS was", "0 AS now").union(after.selectExpr("*", "0", "1"))
+    copies = merge_copies(marked, was=F.sum("was"), now=F.sum("now"))
+    sums = {"before": "was", "removed": "greatest(was - now, 0)", "added": "greatest(now - was, 0)", "after": "now"}
+    return copies.selectExpr(
+        f"'{table.name}' AS table_name", *(f"coalesce(sum({rows}), 0) AS rows_{name}" for name, rows in sums.items())
+    )
+
+
+def reclaim_storage(
+    spark: SparkSession, data_dir: str, second_from: date = date(2024, 11, 1), third_from: date = date(2024, 12, 1)
+) -> DataFrame:
+    """Load ever more rows keeping one former copy, reset keeping none, and count the rows left on storage."""
+    warehouse, staged = Warehouse.scratch(spark), read_staged(spark, data_dir)
+    first, second = staged.delivered(lambda day: day < second_from), staged.delivered(lambda day: day < third_from)
+    warehouse.former_copies, counts = 1, []
+    for rows in (first, second, staged):
+        loads.load_staged(warehouse, rows)
+        counts.append(materialize(loads.storage_summary(warehouse), "storage"))
+    warehouse.former_copies = 0
+    loads.reset(warehouse)
+    counts.append(loads.storage_summary(warehouse))
+    return union_all(rows.select(F.lit(run).alias("run"), "*") for run, rows in enumerate(counts, start=1))
+
+
 def etl_stop_on_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the strict transform into empty tables, and give each step's status and row count."""
     warehouse = Warehouse.scratch(spark)
@@ -148,10 +193,10 @@ class _StoppingJournal(LoadJournal):
         super().__init__(warehouse, load_id)
         self._stop_at = stop_at
 
-    def record(self, step: str, run: int) -> None:
-        if step == self._stop_at:
-            raise InterruptedError(step)
-        super().record(step, run)
+    def record(self, table: Table, run: int) -> None:
+        if table.name == self._stop_at:
+            raise InterruptedError(table.name)
+        super().record(table, run)
 
 
 def etl_resume_after_stop(spark: SparkSession, data_dir: str, stop_at: str = ARTISTS.name) -> DataFrame:

@@ -2,27 +2,45 @@
 
 from __future__ import annotations
 
+import hashlib
+
+from playmart.operators.sizes import estimated_bytes
+from playmart.sources.inputs import Staged
 from playmart.warehouse.store import Warehouse
+from playmart.warehouse.tables import TARGET_TABLES, Table
 from playmart.warehouse.versions import Versions
 
 
 class LoadJournal:
-    """Which steps of the load ``load_id`` are finished, and in which run. Kept beside the tables."""
+    """Which steps of the load ``load_id`` are finished, in which run, and in what state they left their tables."""
 
     def __init__(self, warehouse: Warehouse, load_id: str) -> None:
+        self._warehouse = warehouse
         self._entries = Versions(warehouse.root / "_journal" / load_id)
 
-    def start_run(self) -> int:
-        """Note that a run begins, and return its number, from 1."""
-        last = self._entries.current()
-        run = last.notes["run"] + 1 if last else 1
-        self._entries.publish(self._entries.start(), run=run, finished=self.finished())
-        return run
+    def start_run(self, staged: Staged) -> int:
+        """Note that a run begins, and return its number, from 1. Steps done from other staged files are forgotten."""
+        last, source = self._last(), _files_mark(staged)
+        steps = last["steps"] if last["source"] == source else {}
+        self._entries.publish(self._entries.start(), run=last["run"] + 1, source=source, steps=steps)
+        return last["run"] + 1
 
-    def record(self, step: str, run: int) -> None:
-        self._entries.publish(self._entries.start(), run=run, finished={**self.finished(), step: run})
+    def record(self, table: Table, run: int) -> None:
+        entry = self._last()
+        entry["steps"][table.name] = {"run": run, "state": self._warehouse.state(table)}
+        self._entries.publish(self._entries.start(), **entry)
 
     def finished(self) -> dict[str, int]:
-        """The run in which each finished step was recorded."""
+        """The run of each recorded step whose table is still as the step left it."""
+        steps = self._last()["steps"]
+        recorded = [(table, steps[table.name]) for table in TARGET_TABLES if table.name in steps]
+        return {table.name: step["run"] for table, step in recorded if step["state"] == self._warehouse.state(table)}
+
+    def _last(self) -> dict:
         last = self._entries.current()
-        return last.notes["finished"] if last else {}
+        return {"run": 0, "source": None, "steps": {}, **(last.notes if last else {})}
+
+
+def _files_mark(staged: Staged) -> str:
+    listing = [(sorted(rows.inputFiles()), estimated_bytes(rows)) for rows in (staged.events, staged.songs)]
+    return hashlib.sha256(repr(listing).encode()).hexdigest()

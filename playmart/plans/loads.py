@@ -1,4 +1,4 @@
-"""Whole runs against a warehouse: reset, full load, refresh, append, merge, strict and resumable loads."""
+"""Whole runs against a warehouse: reset, full load, refresh, append, strict and resumable loads."""
 
 from __future__ import annotations
 
@@ -6,19 +6,19 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.unions import union_all
-from playmart.plans import increments, star
+from playmart.plans import star
 from playmart.plans.journal import LoadJournal
 from playmart.plans.staging import Delivery
 from playmart.session import side_by_side
 from playmart.sources.inputs import Staged
-from playmart.storage import materialize
-from playmart.warehouse.layout import accepted
-from playmart.warehouse.store import Warehouse
+from playmart.warehouse.commits import CommitLog
+from playmart.warehouse.store import Change, Warehouse
 from playmart.warehouse.tables import (
     ALL_TABLES,
     ARTISTS,
@@ -35,13 +35,19 @@ from playmart.warehouse.tables import (
 
 log = logging.getLogger(__name__)
 
-# Tables within a chain are written in order. The chains do not depend on each other.
-_STAGING_CHAINS = ((STAGING_EVENTS,), (STAGING_SONGS,))
-_TARGET_CHAINS = ((SONGPLAYS,), (USERS_MAX_TS, USERS), (TIME,), (SONGS,), (ARTISTS,))
+# A table is written from the one before it in its chain. The chains do not depend on each other, and
+# are committed in this order: the dimensions before the fact.
+STAGING_CHAINS = ((STAGING_EVENTS,), (STAGING_SONGS,))
+DIMENSION_CHAINS = ((USERS_MAX_TS, USERS), (SONGS,), (ARTISTS,), (TIME,))
+TARGET_CHAINS = (*DIMENSION_CHAINS, (SONGPLAYS,))
+
+Chains = Sequence[Sequence[Table]]
+# Prepares a change of a table, given the rows just prepared for the table before it in its chain.
+Preparer = Callable[[Table, DataFrame | None], Change]
 
 
 class LoadStepError(RuntimeError):
-    """Writing ``table`` failed and stopped the run. Tables written before it stay committed."""
+    """Writing ``table`` failed and stopped the run. Nothing was committed afterwards."""
 
     def __init__(self, table: Table, cause: Exception) -> None:
         super().__init__(f"Loading {table.name} failed: {cause}")
@@ -50,10 +56,14 @@ class LoadStepError(RuntimeError):
 
 def reset(warehouse: Warehouse) -> None:
     """Drop the eight tables and create them empty. Other tables are left alone."""
-    for table in ALL_TABLES:
+
+    def create(table: Table) -> None:
         with _step(table):
             warehouse.create(table)
 
+    warehouse.database.create()
+    side_by_side(warehouse.spark, *(partial(create, table) for table in ALL_TABLES))
+
 
 def load_delivery(warehouse: Warehouse, delivery: Delivery, *, strict: bool = False) -> None:
     """Replace all eight tables with what a raw delivery gives.
@@ -69,62 +79,48 @@ def load_delivery(warehouse: Warehouse, delivery: Delivery, *, strict: bool = Fa
 
 def stage_delivery(warehouse: Warehouse, delivery: Delivery, *, strict: bool = False) -> None:
     """Replace the two staging tables with the records of a raw delivery."""
-    records = _parsed(warehouse, delivery)
-    rows = {STAGING_EVENTS: records.events, STAGING_SONGS: records.songs}
-    _write_chains(warehouse, _STAGING_CHAINS, lambda table: warehouse.replace(table, rows[table], strict=strict))
+    _stage(warehouse, delivery.parsed(warehouse.spark), strict)
+
+
+def load_staged(warehouse: Warehouse, staged: Staged) -> None:
+    """Replace all eight tables with what typed rows give."""
+    _stage(warehouse, staged, strict=False)
+    refresh(warehouse, stored_staging(warehouse))
 
 
 def append_delivery(warehouse: Warehouse, delivery: Delivery) -> None:
     """:func:`append_staged` for a raw delivery."""
-    append_staged(warehouse, _parsed(warehouse, delivery))
+    append_staged(warehouse, delivery.parsed(warehouse.spark))
 
 
 def append_staged(warehouse: Warehouse, delivered: Staged) -> None:
     """Add rows to staging, then add to every target all that the whole staging gives.
 
     Nothing is compared with stored rows, so what earlier deliveries gave is stored once more.
-    :func:`merge_staged` avoids this.
+    :func:`playmart.plans.merges.merge_staged` avoids this.
     """
-    _append_to_staging(warehouse, delivered)
+    _write_chains(warehouse, STAGING_CHAINS, lambda table, _: warehouse.prepare_append(table, delivered[table]))
     staged = stored_staging(warehouse)
 
-    def append_target(table: Table) -> None:
+    def prepare(table: Table, new_times: DataFrame | None) -> Change:
         if table is USERS:
-            warehouse.append(table, star.user_candidates_at(staged.events, warehouse.read(USERS_MAX_TS)))
-        else:
-            warehouse.append(table, star.candidates(table, staged))
+            times = warehouse.read_or_empty(USERS_MAX_TS).union(new_times)
+            return warehouse.prepare_append(table, star.user_candidates_at(staged.events, times))
+        return warehouse.prepare_append(table, star.candidates(table, staged))
 
-    _write_chains(warehouse, _TARGET_CHAINS, append_target)
+    _write_chains(warehouse, TARGET_CHAINS, prepare)
 
 
-def merge_delivery(warehouse: Warehouse, delivery: Delivery) -> None:
-    """:func:`merge_staged` for a raw delivery, which is parsed only once."""
-    records = _parsed(warehouse, delivery)
-    merge_staged(warehouse, Staged(materialize(records.events, "parsed"), materialize(records.songs, "parsed")))
-
-
-def merge_staged(warehouse: Warehouse, delivered: Staged) -> None:
-    """Add rows to staging, and bring the targets to what a refresh would give. Stored plays keep their ids.
+def refresh(warehouse: Warehouse, staged: Staged) -> None:
+    """Replace the six targets, or none if one of them cannot be written.
 
-    The targets must be current beforehand. If a merge is cut short after staging, refresh them.
+    The same staged rows always give the same tables, surrogate keys included.
     """
-    earlier = Staged(warehouse.read_or_empty(STAGING_EVENTS), warehouse.read_or_empty(STAGING_SONGS))
-    loadable = Staged(accepted(STAGING_EVENTS, delivered.events), accepted(STAGING_SONGS, delivered.songs))
-    activity = increments.user_activity(warehouse, loadable)
-    _append_to_staging(warehouse, delivered)
 
-    def merge_target(table: Table) -> None:
-        if table in (USERS_MAX_TS, USERS):
-            refresh_table(warehouse, activity, table)
-        else:
-            warehouse.append(table, increments.additions(warehouse, table, earlier, loadable))
+    def prepare(table: Table, users_max_ts: DataFrame | None) -> Change:
+        return warehouse.prepare_replace(table, star.candidates(table, staged, users_max_ts))
 
-    _write_chains(warehouse, _TARGET_CHAINS, merge_target)
-
-
-def refresh(warehouse: Warehouse, staged: Staged) -> None:
-    """Replace the six targets. The same staged rows always give the same tables, surrogate keys included."""
-    _write_chains(warehouse, _TARGET_CHAINS, partial(refresh_table, warehouse, staged))
+    _write_chains(warehouse, TARGET_CHAINS, prepare)
 
 
 def refresh_strictly(warehouse: Warehouse, staged: Staged) -> None:
@@ -137,31 +133,32 @@ def refresh_strictly(warehouse: Warehouse, staged: Staged) -> None:
 def refresh_resumably(warehouse: Warehouse, staged: Staged, journal: LoadJournal) -> None:
     """Replace the targets one by one, skipping those that the journal lists as finished.
 
-    A step that stopped before it was recorded is done again, and replaces whatever it left.
+    A step that stopped before it was recorded is done again, and replaces whatever it left. So is
+    one whose table or whose staged files have changed since.
     """
-    run, finished = journal.start_run(), journal.finished()
+    run = journal.start_run(staged)
+    finished = journal.finished()
     for table in TARGET_TABLES:
         if table.name not in finished:
             with _step(table):
                 refresh_table(warehouse, staged, table)
-            journal.record(table.name, run)
+            journal.record(table, run)
 
 
 def refresh_table(warehouse: Warehouse, staged: Staged, table: Table, *, strict: bool = False) -> DataFrame:
     """Replace one target and return its stored rows. ``users`` needs ``users_max_ts`` to be current."""
-    if table is USERS:
-        candidates = star.user_candidates(staged.events, warehouse.read(USERS_MAX_TS))
-    else:
-        candidates = star.candidates(table, staged)
-    return warehouse.replace(table, candidates, strict=strict)
+    users_max_ts = warehouse.read(USERS_MAX_TS) if table is USERS else None
+    return warehouse.replace(table, star.candidates(table, staged, users_max_ts), strict=strict)
 
 
 def compact(warehouse: Warehouse) -> None:
     """Restore the declared order of the six targets after appends, in as few files as their size allows."""
-    _write_chains(warehouse, _TARGET_CHAINS, warehouse.compact)
+    _write_chains(warehouse, TARGET_CHAINS, lambda table, _: warehouse.prepare_compact(table))
 
 
 def stored_staging(warehouse: Warehouse) -> Staged:
+    """The staging tables, with all of any delivery whose commit was cut short."""
+    CommitLog(warehouse).finish()
     return Staged(warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS))
 
 
@@ -177,6 +174,17 @@ def load_summary(warehouse: Warehouse, tables: Sequence[Table] = ALL_TABLES) ->
     )
 
 
+def storage_summary(warehouse: Warehouse) -> DataFrame:
+    """Per table, its rows at this moment, and the rows in all its files, former copies included."""
+    return union_all(
+        warehouse.read(table)
+        .selectExpr("true AS is_live")
+        .union(warehouse.read_all_copies(table).selectExpr("false"))
+        .selectExpr(f"'{table.name}' AS table_name", "count_if(is_live) AS live_rows", "count_if(!is_live) AS stored_rows")
+        for table in ALL_TABLES
+    )
+
+
 def refused_rows(warehouse: Warehouse) -> DataFrame:
     """Every row that a target refused, with the first required column it lacks and its other values as JSON."""
     return union_all(
@@ -187,29 +195,39 @@ def refused_rows(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _parsed(warehouse: Warehouse, delivery: Delivery) -> Staged:
-    return Staged(delivery.parsed_logs(warehouse.spark), delivery.parsed_songs(warehouse.spark))
+def prepare_chains(warehouse: Warehouse, chains: Chains, prepare: Preparer) -> dict[Table, Change]:
+    """Write the chains side by side without committing. The first failure ends them all, and no further step starts."""
+    changes, has_failed = {}, Event()
 
+    def prepare_chain(chain: Sequence[Table]) -> None:
+        for before, table in zip([None, *chain], chain):
+            if not has_failed.is_set():
+                with _step(table, on_failure=has_failed.set):
+                    changes[table] = prepare(table, before and warehouse.read_prepared(before, changes[before]))
 
-def _append_to_staging(warehouse: Warehouse, delivered: Staged) -> None:
-    rows = {STAGING_EVENTS: delivered.events, STAGING_SONGS: delivered.songs}
-    _write_chains(warehouse, _STAGING_CHAINS, lambda table: warehouse.append(table, rows[table]))
+    side_by_side(warehouse.spark, *(partial(prepare_chain, chain) for chain in reversed(chains)))
+    return {table: changes[table] for chain in chains for table in chain}
 
 
-def _write_chains(warehouse: Warehouse, chains: Sequence[Sequence[Table]], write: Callable[[Table], object]) -> None:
-    def write_chain(chain: Sequence[Table]) -> None:
-        for table in chain:
-            with _step(table):
-                write(table)
+def _stage(warehouse: Warehouse, records: Staged, strict: bool) -> None:
+    def prepare(table: Table, _: None) -> Change:
+        return warehouse.prepare_replace(table, records[table], strict=strict)
+
+    _write_chains(warehouse, STAGING_CHAINS, prepare)
+
 
-    side_by_side(warehouse.spark, *(partial(write_chain, chain) for chain in chains))
+def _write_chains(warehouse: Warehouse, chains: Chains, prepare: Preparer) -> None:
+    CommitLog(warehouse).finish()
+    for table, change in prepare_chains(warehouse, chains, prepare).items():
+        with _step(table, "Committing"):
+            warehouse.commit(change)
 
 
 @contextmanager
-def _step(table: Table) -> Iterator[None]:
-    log.info("Writing %s", table.name)
+def _step(table: Table, action: str = "Writing", on_failure: Callable[[], None] = lambda: None) -> Iterator[None]:
+    log.info("%s %s", action, table.name)
     try:
         yield
     except Exception as cause:
+        on_failure()
         raise LoadStepError(table, cause) from cause
-    log.info("Committed %s", table.name)

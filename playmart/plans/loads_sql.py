@@ -1,7 +1,7 @@
 """DuckDB statements of what whole load runs leave behind, against which the tests check the Spark jobs."""
 
 from playmart.plans.staging_sql import PARSED
-from playmart.plans.star_sql import STAR
+from playmart.plans.star_sql import STAR, USERS_MAX_TS_SQL, USERS_SQL, of_days
 from playmart.warehouse.tables import TARGET_TABLES
 
 _TARGET_COUNTS = " UNION ALL ".join(
@@ -104,3 +104,39 @@ WITH {STAR}
 SELECT table_name, CASE WHEN step <= 3 THEN 1 ELSE 2 END AS finished_in_run, stored AS row_count
 FROM ({_TARGET_COUNTS})
 """
+
+_ALL_COUNTS = f"""
+WITH {STAR}
+SELECT table_name, stored FROM ({_TARGET_COUNTS})
+UNION ALL SELECT 'staging_events', count(*) FROM staging_events
+UNION ALL SELECT 'staging_songs', count(*) FROM staging_songs
+"""
+_NOT_NOVEMBER = "{day} NOT BETWEEN '2024-11-01' AND '2024-11-30'"
+
+# Only the two tables of latest events can gain rows by a withdrawal.
+WITHDRAWN_COUNTS_SQL = f"""
+WITH added AS (
+    SELECT 'users' AS table_name FROM (FROM {of_days(_NOT_NOVEMBER, USERS_SQL)} EXCEPT ALL FROM ({USERS_SQL}))
+    UNION ALL
+    SELECT 'users_max_ts' FROM (FROM {of_days(_NOT_NOVEMBER, USERS_MAX_TS_SQL)} EXCEPT ALL FROM ({USERS_MAX_TS_SQL}))
+),
+counts AS (
+    SELECT table_name, b.stored AS rows_before, a.stored AS rows_after,
+           (SELECT count(*) FROM added WHERE added.table_name = a.table_name) AS rows_added
+    FROM ({_ALL_COUNTS}) b JOIN {of_days(_NOT_NOVEMBER, _ALL_COUNTS)} a USING (table_name)
+)
+SELECT table_name, rows_before, rows_before + rows_added - rows_after AS rows_removed, rows_added, rows_after
+FROM counts
+"""
+
+RETAINED_COUNTS_SQL = f"""
+WITH loaded AS (
+    SELECT 1 AS run, * FROM {of_days("{day} < '2024-11-01'", _ALL_COUNTS)}
+    UNION ALL SELECT 2, * FROM {of_days("{day} < '2024-12-01'", _ALL_COUNTS)}
+    UNION ALL SELECT 3, * FROM ({_ALL_COUNTS})
+)
+SELECT run, table_name, stored AS live_rows,
+       stored + lag(stored, 1, 0) OVER (PARTITION BY table_name ORDER BY run) AS stored_rows
+FROM loaded
+UNION ALL SELECT 4, table_name, 0, 0 FROM loaded WHERE run = 1
+"""

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import splittable_join
 from playmart.operators.ranking import count_by
 from playmart.operators.sizes import spread_if_small
-from playmart.sources.inputs import table_path
-from playmart.sources.json_records import bad_records, parse_log_lines, parse_song_files
+from playmart.sources.inputs import Staged, table_path
+from playmart.sources.json_records import bad_records, parse_log_lines, parse_song_files, with_widths_enforced
 from playmart.sources.raw_files import read_log_lines, read_log_mapping, read_song_files
 from playmart.storage import materialize
 from playmart.warehouse.store import Warehouse
-from playmart.warehouse.tables import STAGING_EVENTS, Table, nullable_fields
+from playmart.warehouse.tables import STAGING_EVENTS, STAGING_SONGS, Table, nullable_fields
 
 LOAD_ERRORS = Table(
     "load_errors",
@@ -26,17 +26,22 @@ LOAD_ERRORS = Table(
 
 @dataclass(frozen=True)
 class Delivery:
-    """Where a delivery's daily logs, its song files and the log mapping lie, and the day it arrived."""
+    """Where a delivery's daily logs, its song files and the log mapping lie, and the day it arrived.
+
+    With ``enforce_widths``, a record with a text wider than its column is bad. No text is ever shortened.
+    """
 
     logs: str
     songs: str
     mapping: str
     load_day: date | None = None
+    enforce_widths: bool = False
 
     @classmethod
-    def archived_in(cls, data_dir: str) -> Delivery:
+    def archived_in(cls, data_dir: str, enforce_widths: bool = False) -> Delivery:
         """The delivery that a data folder holds as Parquet archives."""
-        return cls(*(table_path(data_dir, name) for name in ("log_lines", "song_files", "log_paths")))
+        paths = (table_path(data_dir, name) for name in ("log_lines", "song_files", "log_paths"))
+        return cls(*paths, enforce_widths=enforce_widths)
 
     def log_lines(self, spark: SparkSession) -> DataFrame:
         return spread_if_small(read_log_lines(spark, self.logs))
@@ -45,10 +50,23 @@ class Delivery:
         return read_log_mapping(spark, self.mapping)
 
     def parsed_logs(self, spark: SparkSession) -> DataFrame:
-        return parse_log_lines(self.log_lines(spark), self.log_mapping(spark))
+        return self._checked(parse_log_lines(self.log_lines(spark), self.log_mapping(spark)), STAGING_EVENTS)
 
     def parsed_songs(self, spark: SparkSession) -> DataFrame:
-        return parse_song_files(spread_if_small(read_song_files(spark, self.songs)), self.load_day)
+        files = spread_if_small(read_song_files(spark, self.songs))
+        return self._checked(parse_song_files(files, self.load_day), STAGING_SONGS)
+
+    def parsed(self, spark: SparkSession) -> Staged:
+        return Staged(self.parsed_logs(spark), self.parsed_songs(spark))
+
+    def file_names(self, spark: SparkSession, table: Table) -> DataFrame:
+        """The ``file_name`` of every raw line or file for a staging table, blank ones included."""
+        if table is STAGING_EVENTS:
+            return read_log_lines(spark, self.logs).selectExpr("string(log_day) AS file_name")
+        return read_song_files(spark, self.songs).selectExpr("file_path AS file_name")
+
+    def _checked(self, parsed: DataFrame, table: Table) -> DataFrame:
+        return with_widths_enforced(parsed, table) if self.enforce_widths else parsed
 
 
 def report_load_errors(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
@@ -59,27 +77,36 @@ def report_load_errors(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
 
 
 def stage_clean_files(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
-    """Append to staging only the daily files without a single bad record, and give each file's outcome.
+    """:func:`stage_whole_files` for the daily logs, with the rows that staging then holds of each day."""
+    verdicts = stage_whole_files(warehouse, delivery, STAGING_EVENTS).withColumn("log_day", F.to_date("file_name"))
+    staged = count_by(warehouse.read(STAGING_EVENTS), ["log_day"], "rows_held")
+    return verdicts.join(staged, "log_day", "left").selectExpr(
+        "log_day", "records", "bad_records", "status", "coalesce(rows_held, 0) AS rows_staged"
+    )
+
+
+def stage_whole_files(warehouse: Warehouse, delivery: Delivery, table: Table) -> DataFrame:
+    """Append to a staging table only the files without a single bad record, and give each file's outcome.
 
     All files are parsed together and only once. The parsed rows wait in scratch storage for the
     verdict on their file.
     """
-    parsed = materialize(delivery.parsed_logs(warehouse.spark), "parsed-log")
-    # Days are listed from the raw lines, so that a file of blank lines is reported too.
-    days = read_log_lines(warehouse.spark, delivery.logs).select("log_day")
-    marks = parsed.selectExpr("log_day", "1 AS record", "reason").unionByName(days, allowMissingColumns=True)
+    spark = warehouse.spark
+    parsed = delivery.parsed_logs(spark) if table is STAGING_EVENTS else delivery.parsed_songs(spark)
+    records = materialize(parsed.drop("raw_text"), "parsed")
+    long_columns = "long_columns" if delivery.enforce_widths else "CAST(array() AS array<string>) AS long_columns"
+    marks = records.selectExpr("file_name", "1 AS record", "reason", long_columns)
+    files = marks.unionByName(delivery.file_names(spark, table), allowMissingColumns=True).groupBy("file_name")
     verdicts = materialize(
-        marks.groupBy("log_day").agg(F.expr("count(record) AS records"), F.expr("count(reason) AS bad_records")),
+        files.agg(
+            F.expr("count(record) AS records"),
+            F.expr("count_if(reason <> 'too_long') AS bad_records"),
+            F.expr("count_if(reason = 'too_long') AS long_records"),
+            F.expr("sort_array(array_distinct(flatten(collect_set(long_columns)))) AS long_columns"),
+            F.expr("IF(count(reason) = 0, 'loaded', 'failed') AS status"),
+            F.expr("IF(count(reason) = 0, count(record), 0) AS rows_staged"),
+        ),
         "file-verdicts",
     )
-    clean_files = verdicts.where("bad_records = 0")
-    warehouse.append(STAGING_EVENTS, splittable_join(parsed, clean_files, ["log_day"], "left_semi"))
-
-    staged = count_by(warehouse.read(STAGING_EVENTS), ["log_day"], "rows_staged")
-    return verdicts.join(staged, "log_day", "left").selectExpr(
-        "log_day",
-        "records",
-        "bad_records",
-        "IF(bad_records = 0, 'loaded', 'failed') AS status",
-        "coalesce(rows_staged, 0) AS rows_staged",
-    )
+    warehouse.append(table, splittable_join(records, verdicts.where("status = 'failed'"), ["file_name"], "left_anti"))
+    return verdicts

@@ -88,3 +88,27 @@ SELECT log_day, count(id) AS records, count(reason) AS bad_records,
 FROM log_lines LEFT JOIN verdicts ON source = 'log' AND id = line_id::VARCHAR
 GROUP BY log_day
 """
+
+WIDTH_OUTCOMES_SQL = f"""
+WITH {PARSED},
+long_cells AS (
+    SELECT source, file_name, count(DISTINCT id) AS long_records, list_sort(list(DISTINCT column_name)) AS long_columns
+    FROM good_cells
+    WHERE sql_type = 'string' AND strlen(content) >
+        CASE column_name WHEN 'gender' THEN 1 WHEN 'song_id' THEN 19 WHEN 'artist_id' THEN 19 ELSE 256 END
+    GROUP BY ALL
+),
+files AS (
+    SELECT source, file_name, count(id) AS records, count(reason) AS bad_records
+    FROM (
+        SELECT 'log' AS source, log_day::VARCHAR AS file_name FROM log_lines
+        UNION SELECT 'song', file_path FROM song_files
+    )
+    LEFT JOIN verdicts USING (source, file_name) GROUP BY ALL
+)
+SELECT source, file_name, records, bad_records, coalesce(l.long_records, 0) AS long_records,
+       coalesce(l.long_columns, []) AS long_columns,
+       CASE WHEN bad_records = 0 AND l.long_records IS NULL THEN 'loaded' ELSE 'failed' END AS status,
+       CASE status WHEN 'loaded' THEN records ELSE 0 END AS rows_staged
+FROM files LEFT JOIN long_cells l USING (source, file_name)
+"""

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import calendar_parts, fits_timestamp, from_epoch_seconds, utc_date, whole_second
-from playmart.operators.dates import dates_of
+from playmart.functions.calendar import calendar_parts, fits_timestamp, from_epoch_seconds, whole_second
 from playmart.operators.joins import salted_join, splittable_join
 from playmart.operators.latest import latest_rows, latest_times
 from playmart.operators.unions import merge_copies
@@ -81,6 +80,11 @@ def recordings(song_rows: DataFrame, *columns: str) -> DataFrame:
     return renamed.where(NAMES_RECORDING)
 
 
+def logged_plays(events: DataFrame) -> DataFrame:
+    """The events that could match a song, with the columns that matching needs."""
+    return events.where(f"{IS_PLAY} AND {NAMES_RECORDING}").select("page", *PLAY_EVENT_COLUMNS)
+
+
 def play_values() -> list[Column | str]:
     """The eight values of a play, from an event joined to its song."""
     return [
@@ -95,11 +99,6 @@ def play_values() -> list[Column | str]:
     ]
 
 
-def play_dates(events: DataFrame) -> list[str]:
-    """The dates on which the logged plays start."""
-    return dates_of(events.where(IS_PLAY).select(utc_date(_TS_IN_WHOLE_SECONDS).alias("play_date")), "play_date")
-
-
 def complete(staged: Staged) -> Staged:
     """The events and song rows whose plays the fact table accepts, so that the others never reach the join."""
     return Staged(staged.events.where(F.expr(FILLS_FACT) & fits_timestamp("ts")), staged.songs.where(HAS_IDS))
@@ -124,11 +123,11 @@ def songplays(staged: Staged, *song_columns: str) -> DataFrame:
     return merge_copies(matched).select(*play_values(), *song_columns)
 
 
-def candidates(table: Table, staged: Staged) -> DataFrame:
-    """The rows offered to one of the six target tables."""
+def candidates(table: Table, staged: Staged, users_max_ts: DataFrame | None = None) -> DataFrame:
+    """The rows offered to one of the six target tables. A stored ``users_max_ts`` spares ``users`` a pass."""
     builders = {
         USERS_MAX_TS: lambda: users_max_ts_candidates(staged.events),
-        USERS: lambda: user_candidates(staged.events),
+        USERS: lambda: user_candidates(staged.events, users_max_ts),
         SONGS: lambda: song_candidates(staged.songs),
         ARTISTS: lambda: artist_candidates(staged.songs),
         TIME: lambda: time_candidates(staged.events),
@@ -145,5 +144,5 @@ def rows(table: Table, staged: Staged) -> DataFrame:
 def _matched_events(staged: Staged, *song_columns: str) -> DataFrame:
     """Repeated song rows are removed before the join, so they never multiply a popular song's plays."""
     song = ["song_id", "artist_id", *song_columns]
-    plays = staged.events.where(f"{IS_PLAY} AND {NAMES_RECORDING}").select(*PLAY_EVENT_COLUMNS)
+    plays = logged_plays(staged.events).drop("page")
     return salted_join(plays, recordings(staged.songs, *song).distinct(), RECORDING).select(*song, *_PLAY_DETAILS)

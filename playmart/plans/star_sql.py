@@ -39,6 +39,16 @@ offered_time AS (
 "time" AS (SELECT * FROM offered_time WHERE start_time IS NOT NULL)
 """
 
+
+def of_days(condition: str, statement: str) -> str:
+    """A statement as a subquery that sees only the staged rows whose ``{day}`` of delivery meets a condition."""
+    return f"""(
+        WITH staging_events AS (SELECT * FROM main.staging_events WHERE {condition.format(day="log_day")}),
+             staging_songs AS (SELECT * FROM main.staging_songs WHERE {condition.format(day="load_day")})
+        SELECT * FROM ({statement})
+    )"""
+
+
 USERS_MAX_TS_SQL = f"WITH {STAR} SELECT * FROM users_max_ts"
 USERS_SQL = f"WITH {STAR} SELECT * FROM users"
 SONGS_SQL = f"WITH {STAR} SELECT * FROM songs"

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor, as_completed
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -58,7 +59,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at once, so that one step's last tasks do not leave the cluster idle.
 
-    The first failure cancels the running Spark jobs of the other steps and is raised.
+    The first failure cancels the Spark jobs of the other steps until they have all ended, and is then raised.
     """
     tag = f"playmart-{uuid.uuid4().hex}"
 
@@ -67,9 +68,10 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
         return step()
 
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(tagged), step) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(tagged), step) for step in steps]
         for future in as_completed(futures):
             if (error := future.exception()) is not None:
-                spark.sparkContext.cancelJobsWithTag(tag)
+                while wait(futures, timeout=0.02).not_done:
+                    spark.sparkContext.cancelJobsWithTag(tag)
                 raise error
         return [future.result() for future in futures]

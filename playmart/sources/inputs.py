@@ -5,9 +5,11 @@ A data folder is either a warehouse, or a folder that holds each table as ``<nam
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, USERS, Table
@@ -20,6 +22,13 @@ class Staged:
     events: DataFrame
     songs: DataFrame
 
+    def __getitem__(self, table: Table) -> DataFrame:
+        return {STAGING_EVENTS: self.events, STAGING_SONGS: self.songs}[table]
+
+    def delivered(self, is_wanted: Callable[[Column], Column]) -> Staged:
+        """The rows of both tables whose day of delivery is wanted."""
+        return Staged(self.events.where(is_wanted(F.col("log_day"))), self.songs.where(is_wanted(F.col("load_day"))))
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"

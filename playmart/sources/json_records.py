@@ -1,10 +1,9 @@
 """Strict, typed parsing of raw JSON records, for batches and streams alike.
 
-Parsing gives one row per record that is not blank, with the staging columns and four more that
-are null unless the record is bad:
+Parsing gives one row per record that is not blank, with the staging columns and four more:
 
-* ``reason``: ``malformed`` if it is not exactly one JSON object, or ``bad_value`` if a number
-  column holds something that does not fit its type;
+* ``reason``: ``malformed`` if it is not exactly one JSON object, ``bad_value`` if a number
+  column holds something that does not fit its type, and null for a good record;
 * ``column_name``: the alphabetically first such column;
 * ``file_name`` and ``raw_text``: where the record came from, and the record itself.
 """
@@ -28,7 +27,10 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 _END_KEY = "playmart_end_of_record"
-_WELL_FORMED = "corrupt IS NULL AND size(objects) = 2 AND get(objects, 0) IS NOT NULL AND get(objects, 1).closes"
+_SEAL = "xxhash64(raw_text)"
+_WELL_FORMED = (
+    f"corrupt IS NULL AND size(objects) = 2 AND get(objects, 0) IS NOT NULL AND get(objects, 1).seal = {_SEAL}"
+)
 _JSON_PATH = re.compile(r"""\$(?:\.([^.\[]+)|\['([^']+)'\]|\["([^"]+)"\])(.*)""")
 
 
@@ -68,13 +70,18 @@ def parse_records(records: DataFrame, table: Table, mapping: Mapping[str, str])
     judged = typed.withColumn("column_name", F.expr(f"IF(well_formed, coalesce({misfits}), NULL)")).withColumn(
         "reason", F.expr("CASE WHEN NOT well_formed THEN 'malformed' WHEN column_name IS NOT NULL THEN 'bad_value' END")
     )
-    return judged.selectExpr(
-        *table.columns,
-        table.delivery_day,
-        "reason",
-        "column_name",
-        "IF(reason IS NULL, NULL, file_name) AS file_name",
-        "IF(reason IS NULL, NULL, raw_text) AS raw_text",
+    return judged.select(*table.columns, table.delivery_day, "reason", "column_name", "file_name", "raw_text")
+
+
+def with_widths_enforced(parsed: DataFrame, table: Table) -> DataFrame:
+    """Give a good record the reason ``too_long`` if it has ``long_columns``, whose texts are wider than declared."""
+    widths = sorted((field.name, field.max_bytes) for field in table.fields if field.max_bytes)
+    names = ", ".join(f"IF(reason IS NULL AND octet_length({name}) > {width}, '{name}', NULL)" for name, width in widths)
+    return parsed.withColumn("long_columns", F.expr(f"array_compact(array({names}))")).withColumns(
+        {
+            "reason": F.expr("IF(size(long_columns) > 0, 'too_long', reason)"),
+            "column_name": F.expr("coalesce(get(long_columns, 0), column_name)"),
+        }
     )
 
 
@@ -93,14 +100,16 @@ def _envelope(key_types: Mapping[str, str], slots: Mapping[str, str]) -> Column:
     """Parse the record as the first of two objects in a list.
 
     Spark ignores whatever follows the first JSON value of a text. The closing object is found in
-    second place only if the record is one whole value with nothing after it. The cast renames the
-    keys to slots, since JSON keys are case-sensitive and column names are not.
+    second place only if the record is one whole value with nothing after it. It holds the record's
+    own hash, which the record cannot imitate. The cast renames the keys to slots, since JSON keys
+    are case-sensitive and column names are not.
     """
-    wrapped = F.concat(F.lit('{"objects":['), F.col("raw_text"), F.lit(f',{{"{_END_KEY}":true}}]}}'))
+    seal = F.expr(f"string({_SEAL})")
+    wrapped = F.concat(F.lit('{"objects":['), F.col("raw_text"), F.lit(f',{{"{_END_KEY}":'), seal, F.lit("}]}"))
     keys = "".join(f"`{key.replace('`', '``')}` {sql_type}, " for key, sql_type in key_types.items())
     renamed = "".join(f"{slot} string, " for slot in slots.values())
-    envelope = F.from_json(wrapped, f"objects array<struct<{keys}{_END_KEY} boolean>>, corrupt string", _STRICT_JSON)
-    return envelope.cast(f"struct<objects array<struct<{renamed}closes boolean>>, corrupt string>")
+    envelope = F.from_json(wrapped, f"objects array<struct<{keys}{_END_KEY} bigint>>, corrupt string", _STRICT_JSON)
+    return envelope.cast(f"struct<objects array<struct<{renamed}seal bigint>>, corrupt string>")
 
 
 def split_path(json_path: str) -> tuple[str, str]:

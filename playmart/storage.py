@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.session import session_settings
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_SCOPE_SETTING = "spark.playmart.scratchScope"
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 class StoragePath:
@@ -28,6 +27,10 @@ class StoragePath:
     def __truediv__(self, name: str) -> StoragePath:
         return StoragePath(self.spark, f"{self.uri.rstrip('/')}/{name}", self)
 
+    @property
+    def name(self) -> str:
+        return self.uri.rstrip("/").rpartition("/")[2]
+
     def qualified(self) -> StoragePath:
         """The absolute form of this path, with its scheme."""
         return StoragePath(self.spark, self._system.makeQualified(self._path).toString(), self)
@@ -44,6 +47,10 @@ class StoragePath:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of all files under this path."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -63,6 +70,15 @@ class StoragePath:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(target.uri)
 
+    def move_data_into(self, target: StoragePath) -> None:
+        """Move the data files under this folder to the same places under ``target``. A further call moves the rest."""
+        for name in self.names():
+            is_partition = "=" in name
+            if is_partition and (target / name).exists():
+                (self / name).move_data_into(target / name)
+            elif not name.startswith("_"):
+                (self / name).move_to(target / name)
+
     def _delete(self) -> None:
         self._system.delete(self._path, True)
 
@@ -94,21 +110,30 @@ class OwnFolders:
         while len(self._folders) > count:
             self._folders.pop(0)._delete()
 
+    def free(self, is_spent: Callable[[StoragePath], bool]) -> None:
+        for folder in list(filter(is_spent, self._folders)):
+            self._folders.remove(folder)
+            folder._delete()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> StoragePath:
     """An unused path in the shared folder that the session names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get(_SCOPE_SETTING, None) or spark.conf.get(CHECKPOINT_SETTING, None) or checkpoint_folder(spark)
+    root = _SCOPE.get() or spark.conf.get(CHECKPOINT_SETTING, None) or checkpoint_folder(spark)
     return StoragePath(spark, root) / f"playmart-{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free all scratch data of a ``with`` block at its end. Results must be written out before then."""
+    """Free all scratch data of a ``with`` block at its end. Results must be written out before then.
+
+    Other threads, such as those of other streams, are not part of the block.
+    """
     own = OwnFolders()
+    entered = _SCOPE.set(own.make(scratch_folder(spark, "run")).uri)
     try:
-        with session_settings(spark, {_SCOPE_SETTING: own.make(scratch_folder(spark, "run")).uri}):
-            yield
+        yield
     finally:
+        _SCOPE.reset(entered)
         own.keep_newest(0)
 
 

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.maintenance.facts import SONGPLAYS_BY_DATE
+from playmart.analytics import jobs as report_jobs
 from playmart.operators.ranking import count_by
+from playmart.operators.unions import union_all
+from playmart.plans import loads, merges
+from playmart.plans.dated_fact import SONGPLAYS_BY_DATE
 from playmart.plans.staging import Delivery
-from playmart.sources.inputs import read_events, read_songs
+from playmart.sources.inputs import Staged, read_events, read_songs, read_staged
+from playmart.storage import materialize
 from playmart.streaming import loading, monitoring, waiting
 from playmart.streaming.replay import Feed, replay
 from playmart.streaming.runner import StreamRunner
@@ -30,6 +35,35 @@ def _replay_events(
     return runner
 
 
+def etl_batch_and_stream(
+    spark: SparkSession, data_dir: str, merged_from: date = date(2024, 12, 1), streamed_from: date = date(2025, 1, 1)
+) -> DataFrame:
+    """The three standard reports after a full load, a merge, a stream and a refresh of one warehouse."""
+    warehouse, staged = Warehouse.scratch(spark), read_staged(spark, data_dir)
+    later, is_streamed = staged.delivered(lambda day: day >= merged_from), staged.events["log_day"] >= streamed_from
+    runner, feed = StreamRunner(warehouse), Feed(later.events.where(is_streamed), "log_day")
+
+    loads.load_staged(warehouse, staged.delivered(lambda day: day < merged_from))
+    reports = [_standard_reports(warehouse, stage=1)]
+    merges.merge_staged(warehouse, Staged(later.events.where(~is_streamed), later.songs))
+    reports.append(_standard_reports(warehouse, stage=2))
+    replay(runner, [feed], lambda: loading.start_star(runner, feed.stream))
+    reports.append(_standard_reports(warehouse, stage=3))
+    loads.refresh(warehouse, loads.stored_staging(warehouse))
+    return union_all([*reports, _standard_reports(warehouse, stage=4)])
+
+
+def _standard_reports(warehouse: Warehouse, stage: int) -> DataFrame:
+    """They are stored at once, since a later stage may free the files that they read."""
+    rows = union_all(
+        report(warehouse.spark, warehouse.root.uri)
+        .toDF("label", "total")
+        .selectExpr(f"{stage} AS stage", f"'{report.__name__}' AS report", "*")
+        for report in (report_jobs.top_songs, report_jobs.top_locations, report_jobs.users_by_level)
+    )
+    return materialize(rows, "reports")
+
+
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log into staging, and count the loaded and the rejected records per day and page."""
     runner, delivery = StreamRunner(Warehouse.scratch(spark)), Delivery.archived_in(data_dir)

@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.maintenance.dimensions import USER_DETAILS, newest_user_details
-from playmart.maintenance.facts import SONGPLAYS_BY_DATE, merge_plays
-from playmart.operators.ranking import greatest_per_key
+from playmart.maintenance.facts import merge_plays
+from playmart.operators.dates import dates_of, on_dates
+from playmart.plans.dated_fact import SONGPLAYS_BY_DATE
+from playmart.plans.merges import merge_staged
 from playmart.plans.star import IS_PLAY, PLAY_EVENT_COLUMNS
 from playmart.sources.inputs import Staged
 from playmart.sources.json_records import parse_log_lines
 from playmart.streaming.runner import StreamRunner
 from playmart.warehouse.store import Warehouse
-from playmart.warehouse.tables import STAGING_EVENTS, USERS, Field, Table, nullable_fields
+from playmart.warehouse.tables import STAGING_EVENTS, STAGING_SONGS, USERS, USERS_MAX_TS, Field, Table, nullable_fields
 
 # Staging and the error table are the two partitions of one table, so that a batch commits to both at once.
 STREAMED_LOG = Table(
@@ -31,7 +33,14 @@ STREAMED_LOG = Table(
     ),
     partition_key="verdict",
 )
-CURRENT_USERS = replace(USERS, name="current_users", fields=(*USERS.fields, Field("last_ts", "bigint", required=True)))
+CURRENT_USERS = replace(
+    USERS,
+    name="current_users",
+    fields=(*USERS.fields, Field("last_ts", "bigint", required=True)),
+    view=f"""
+        SELECT user_id, newest.first_name, newest.last_name, newest.gender, newest.level, newest.last_ts
+        FROM (SELECT user_id, max(struct(last_ts, {", ".join(USER_DETAILS)})) AS newest FROM {{rows}} GROUP BY 1)""",
+)
 
 # The event columns that the queries read.
 SONGPLAY_INPUT = ["page", *PLAY_EVENT_COLUMNS]
@@ -49,14 +58,35 @@ def ingested_events(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(STREAMED_LOG).where("verdict = 'loaded'").select(*STAGING_EVENTS.columns, "log_day")
 
 
+def with_ingested_events(warehouse: Warehouse, staged: Staged) -> Staged:
+    """The staged and the ingested events together. One that came both ways counts once."""
+    ingested = ingested_events(warehouse)
+    is_shared = on_dates("log_day", sorted({*dates_of(ingested, "log_day")} & {*dates_of(staged.events, "log_day")}))
+    further = ingested.where(~is_shared).union(ingested.where(is_shared).exceptAll(staged.events.where(is_shared)))
+    return Staged(staged.events.union(further), staged.songs)
+
+
 def rejected_lines(warehouse: Warehouse) -> DataFrame:
     """The bad lines that :func:`start_log_ingest` has set aside."""
     rejected = warehouse.read(STREAMED_LOG).where("verdict = 'rejected'")
     return rejected.select("log_day", "raw_text", "reason", "column_name")
 
 
+def start_star(runner: StreamRunner, events: DataFrame) -> None:
+    """Merge each batch into staging and the six targets, where batch loads and all reports meet it."""
+    warehouse = runner.warehouse
+
+    def merge(batch: DataFrame, number: int) -> None:
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        merge_staged(warehouse, Staged(batch, warehouse.no_rows(STAGING_SONGS)), f"batch {number} of stream {stream}")
+        for table in (USERS_MAX_TS, USERS):
+            warehouse.free_superseded(table)
+
+    runner.for_each_batch("star", events.select(*STAGING_EVENTS.columns, "log_day"), merge)
+
+
 def start_songplays(runner: StreamRunner, events: DataFrame, song_rows: DataFrame) -> None:
-    """Merge the plays of each batch into ``songplays_by_date``, against a fixed catalog."""
+    """Merge the plays of each batch into the fact and its copy by date, against a fixed catalog."""
     runner.for_each_batch(
         SONGPLAYS_BY_DATE.name,
         events.where(IS_PLAY).select(*SONGPLAY_INPUT),
@@ -68,7 +98,7 @@ def start_current_users(runner: StreamRunner, events: DataFrame) -> None:
     """Keep each user's newest details in ``current_users``. An older event never replaces a newer one."""
 
     def merge(batch: DataFrame, _: int) -> None:
-        offered = runner.warehouse.read_or_empty(CURRENT_USERS).unionByName(newest_user_details(batch))
-        runner.replace(CURRENT_USERS, greatest_per_key(offered, ["user_id"], ["last_ts", *USER_DETAILS]))
+        runner.warehouse.append(CURRENT_USERS, newest_user_details(batch))
+        runner.warehouse.compact_if_doubled(CURRENT_USERS)
 
     runner.for_each_batch(CURRENT_USERS.name, events.select(*USER_INPUT), merge)

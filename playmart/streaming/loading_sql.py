@@ -1,6 +1,9 @@
 """DuckDB statement of what the streaming load ends with, against which the tests check the Spark job."""
 
+from playmart.analytics.audience_sql import USERS_PER_LEVEL_SQL
+from playmart.analytics.charts_sql import TOP_LOCATIONS_SQL, TOP_TITLES_SQL
 from playmart.plans.staging_sql import PARSED
+from playmart.plans.star_sql import of_days
 
 INGEST_COUNTS_SQL = f"""
 WITH {PARSED}
@@ -9,3 +12,15 @@ UNION ALL
 SELECT TRY_CAST(file_name AS DATE), 'rejected', NULL, count(*)
 FROM verdicts WHERE source = 'log' AND reason IS NOT NULL GROUP BY file_name
 """
+
+_REPORTS = f"""
+SELECT 'top_songs' AS report, title AS label, play_count AS total FROM ({TOP_TITLES_SQL})
+UNION ALL SELECT 'top_locations', * FROM ({TOP_LOCATIONS_SQL})
+UNION ALL SELECT 'users_by_level', * FROM ({USERS_PER_LEVEL_SQL})
+"""
+
+REPORTS_AFTER_EACH_LOAD_SQL = f"""
+SELECT 1 AS stage, * FROM {of_days("{day} < '2024-12-01'", _REPORTS)}
+UNION ALL SELECT 2, * FROM {of_days("{day} < '2025-01-01' OR '{day}' = 'load_day'", _REPORTS)}
+UNION ALL SELECT unnest([3, 4]), * FROM ({_REPORTS})
+"""

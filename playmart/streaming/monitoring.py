@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from playmart.analytics.listening import SESSION, TRACK, play_events
 from playmart.functions.calendar import HOUR_MS, from_epoch_seconds, utc_date
-from playmart.operators.dates import dates_of
-from playmart.operators.joins import narrowed
 from playmart.operators.ranking import count_by, top_per_group
 from playmart.operators.unions import new_rows
 from playmart.plans.star import IS_PLAY
 from playmart.streaming.runner import StreamRunner
+from playmart.warehouse.lookups import rows_like
 from playmart.warehouse.tables import STAGING_EVENTS, Table, nullable_fields
 
 MAX_DAYS_LATE = 3
@@ -124,11 +123,9 @@ def start_daily_chart(runner: StreamRunner, events: DataFrame, size: int = 10) -
 
     def recount(batch: DataFrame, _: int) -> None:
         plays, entry = batch.withColumn("play_date", utc_date("ts")), ["play_date", *TRACK]
-        dates = dates_of(plays, "play_date")
-        known = narrowed(warehouse.read_dates(TRACK_PLAYS, dates), plays.select(*SESSION))
-        warehouse.append(TRACK_PLAYS, new_rows(plays, known))
+        warehouse.append(TRACK_PLAYS, new_rows(plays, rows_like(warehouse, TRACK_PLAYS, plays, SESSION)))
 
-        touched = narrowed(warehouse.read_dates(TRACK_PLAYS, dates), plays.select(*entry))
+        touched = rows_like(warehouse, TRACK_PLAYS, plays, entry)
         contenders = chart(count_by(touched, entry, "play_count")).unionByName(warehouse.read_or_empty(DAILY_CHART))
         runner.replace(DAILY_CHART, chart(contenders.groupBy(*entry).agg(F.expr("max(play_count) AS play_count"))))
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playmart.operators.ranking import greatest_per_key
 from playmart.session import session_settings
-from playmart.storage import StoragePath
+from playmart.storage import StoragePath, scratch_scope
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import Table
 
@@ -49,7 +49,12 @@ class StreamRunner:
 
     def for_each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], object]) -> None:
         """Pass each batch's new or changed rows to ``handle``. After a stop, the last batch may come again."""
-        self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle))
+
+        def handle_and_free(batch: DataFrame, number: int) -> None:
+            with scratch_scope(self.warehouse.spark):
+                handle(batch, number)
+
+        self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle_and_free))
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str], keep: str = "true") -> None:
         """Hold the latest row of each key in a small table, for as long as it meets the SQL condition ``keep``."""

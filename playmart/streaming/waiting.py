@@ -2,96 +2,121 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+from datetime import date, timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import salted_join
+from playmart.operators.joins import narrowed, salted_join
 from playmart.plans.star import IS_PLAY, NAMES_RECORDING, RECORDING, recordings
+from playmart.session import side_by_side
+from playmart.storage import materialize
 from playmart.streaming.runner import StreamRunner
+from playmart.warehouse.commits import CommitLog
+from playmart.warehouse.store import Change
 from playmart.warehouse.tables import Table, nullable_fields
-from playmart.warehouse.versions import Version, Versions
 
-# Per recording, the song that arrived first; among those of one day, the smallest id.
+_RECORDING_FIELDS = nullable_fields(artist="string", song="string", length="double")
+_DETAIL_FIELDS = nullable_fields(ts="bigint", userid="bigint", sessionid="bigint")
+_LOG_DAY = nullable_fields(log_day="date")
+
+# Per recording, the song that arrived first; among those of one day, the smallest id. ``seen_day`` is
+# later than ``load_day`` only for a song that came out of order.
 FIRST_ARRIVALS = Table(
     "first_arrivals",
-    nullable_fields(artist="string", song="string", length="double", load_day="date", song_id="string"),
+    (*_RECORDING_FIELDS, *nullable_fields(load_day="date", song_id="string", seen_day="date")),
+    view="""
+        SELECT artist, song, length, min(load_day) AS load_day,
+               min(struct(load_day, song_id)).song_id AS song_id, min(seen_day) AS seen_day
+        FROM {rows} GROUP BY artist, song, length""",
 )
+# Every play that ever had to wait. Only the last days' can be waiting still.
+WAITING_PLAYS = Table("waiting_plays", (*_RECORDING_FIELDS, *_DETAIL_FIELDS, *_LOG_DAY), partition_key="log_day")
 MATCHED_PLAYS = Table(
-    "matched_plays",
-    nullable_fields(
-        artist="string",
-        song="string",
-        length="double",
-        log_day="date",
-        ts="bigint",
-        userid="bigint",
-        sessionid="bigint",
-        song_id="string",
-        wait_days="int",
-    ),
+    "matched_plays", (*_RECORDING_FIELDS, *_LOG_DAY, *_DETAIL_FIELDS, *nullable_fields(song_id="string", wait_days="int"))
 )
-_PLAY = [*RECORDING, "log_day", "ts", "userid", "sessionid"]
+# One row: the last batch, and the latest day that either stream has delivered.
+MATCH_PROGRESS = Table("match_progress", nullable_fields(batch_id="bigint", frontier="date"))
+
 # The event columns that the query reads.
-PLAY_INPUT = ["page", *_PLAY]
+PLAY_INPUT = ["page", *WAITING_PLAYS.columns]
 
 
 class WaitingRoom:
     """Gives each play its song, or gives up after ``max_wait_days``, and writes it as settled exactly once.
 
-    Songs must arrive in the order of ``load_day``. A day's songs are known to be complete once a
-    song of a later day has come, and only complete days settle a play. Each batch publishes the
-    plays it settled together with those still waiting, so a stop loses none and doubles none.
+    Logs and songs must arrive together, in the order of their days. A day is complete once either
+    stream has brought a later one, so plays settle also while no songs come. A play's ``decisive_day``
+    is that of its song or its deadline, and the batch that completes that day settles it. A batch
+    only appends, to all tables in one commit, so a stop loses no play and doubles none.
     """
 
     def __init__(self, runner: StreamRunner, max_wait_days: int = 7) -> None:
-        self._runner = runner
+        self._runner, self._warehouse = runner, runner.warehouse
         self._max_wait_days = max_wait_days
-        self._batches = Versions(runner.warehouse.root / MATCHED_PLAYS.name / "batches")
 
     def start(self, events: DataFrame, song_rows: DataFrame) -> None:
-        plays = events.where(f"{IS_PLAY} AND {NAMES_RECORDING}").select(*_PLAY)
+        plays = events.where(f"{IS_PLAY} AND {NAMES_RECORDING}").select(*WAITING_PLAYS.columns)
         songs = recordings(song_rows, "load_day", "song_id").where("song_id IS NOT NULL")
         self._runner.for_each_batch(MATCHED_PLAYS.name, plays.unionByName(songs, allowMissingColumns=True), self._admit)
 
     def close(self) -> None:
         """Settle the plays that still wait, when no more songs will come."""
-        if last := self._batches.current():
-            self._publish(self._read([last], settled=False).withColumn("settled", F.lit(True)), last.notes["batch_id"])
+        _, frontier = self._progress()
+        judged = self._judged(self._waiting(frontier), self._warehouse.read_or_empty(FIRST_ARRIVALS))
+        settle = partial(self._warehouse.prepare_append, MATCHED_PLAYS, judged.where(F.col("decisive_day") >= frontier))
+        self._commit(settle, partial(self._warehouse.prepare_empty, WAITING_PLAYS))
 
     def settled_plays(self) -> DataFrame:
         """The settled plays, with ``song_id`` and ``wait_days`` null if they were given up."""
-        return self._read(list(self._batches.newest_first()), settled=True).drop(*RECORDING)
+        return self._warehouse.read_or_empty(MATCHED_PLAYS).drop(*RECORDING)
 
     def _admit(self, batch: DataFrame, batch_id: int) -> None:
-        last = self._batches.current()
-        if last and last.notes["batch_id"] >= batch_id:
+        warehouse, (last_batch, before) = self._warehouse, self._progress()
+        if last_batch >= batch_id:
             return
-        catalog = self._extend_catalog(batch.where("song_id IS NOT NULL").select(*FIRST_ARRIVALS.columns))
-        waiting = self._read([last] if last else [], settled=False)
-        plays = waiting.select(*_PLAY).unionByName(batch.where("song_id IS NULL").select(*_PLAY))
+        so_far = F.lit(before).cast("date")
+        frontier = batch.agg(F.greatest(F.max("log_day"), F.max("load_day"), so_far)).first()[0]
+        songs = batch.where("song_id IS NOT NULL").withColumn("seen_day", F.greatest("load_day", so_far))
+        plays = batch.where("song_id IS NULL").selectExpr(*WAITING_PLAYS.columns, "true AS is_new")
+        if frontier != before:
+            plays = plays.unionByName(self._waiting(before).withColumn("is_new", F.lit(False)))
+
+        known = narrowed(warehouse.read_or_empty(FIRST_ARRIVALS), plays.select("artist", "song"))
+        catalog = warehouse.spark.sql(FIRST_ARRIVALS.view, rows=known.unionByName(songs.select(*FIRST_ARRIVALS.columns)))
+        is_settled, was_waiting = F.col("decisive_day") < frontier, F.col("decisive_day") >= before
+        judged = materialize(self._judged(plays, catalog).where(F.col("is_new") | was_waiting & is_settled), "judged")
+        progress = warehouse.spark.sql("SELECT ? AS batch_id, ? AS frontier", [batch_id, frontier])
+        self._commit(
+            partial(warehouse.prepare_append, FIRST_ARRIVALS, songs),
+            partial(warehouse.prepare_append, WAITING_PLAYS, judged.where(~is_settled)),
+            partial(warehouse.prepare_append, MATCHED_PLAYS, judged.where(is_settled)),
+            partial(warehouse.prepare_replace, MATCH_PROGRESS, progress),
+        )
+        warehouse.free_superseded(MATCH_PROGRESS)
+        warehouse.compact_if_doubled(FIRST_ARRIVALS)
 
+    def _judged(self, plays: DataFrame, catalog: DataFrame) -> DataFrame:
         deadline = f"date_add(log_day, {self._max_wait_days})"
-        decisive_day = F.expr(f"least(load_day, {deadline})")
-        judged = salted_join(plays, catalog, RECORDING, "left").select(
-            *_PLAY,
-            F.expr(f"IF(load_day <= {deadline}, song_id, NULL) AS song_id"),
-            F.expr(f"IF(load_day <= {deadline}, greatest(datediff(load_day, log_day), 0), NULL) AS wait_days"),
-            (decisive_day < catalog.agg(F.max("load_day")).scalar()).eqNullSafe(True).alias("settled"),
+        return salted_join(plays, catalog, RECORDING, "left").selectExpr(
+            *plays.columns,
+            f"IF(load_day <= {deadline}, song_id, NULL) AS song_id",
+            f"IF(load_day <= {deadline}, greatest(datediff(load_day, log_day), 0), NULL) AS wait_days",
+            f"least(seen_day, {deadline}) AS decisive_day",
         )
-        self._publish(judged, batch_id)
-
-    def _extend_catalog(self, songs: DataFrame) -> DataFrame:
-        known = self._runner.warehouse.read_or_empty(FIRST_ARRIVALS).unionByName(songs)
-        first = known.groupBy(*RECORDING).agg(F.expr("min(struct(load_day, song_id)) AS first"))
-        return self._runner.replace(FIRST_ARRIVALS, first.select(*RECORDING, "first.*"))
-
-    def _publish(self, plays: DataFrame, batch_id: int) -> None:
-        folder = self._batches.start()
-        for part in ("settled=true", "settled=false"):
-            (folder / part).make_folder()
-        plays.write.mode("append").partitionBy("settled").parquet(folder.uri)
-        self._batches.publish(folder, batch_id=batch_id)
-
-    def _read(self, batches: list[Version], settled: bool) -> DataFrame:
-        folders = [(batch.folder / f"settled={str(settled).lower()}").uri for batch in batches]
-        return self._runner.warehouse.spark.read.schema(MATCHED_PLAYS.schema).parquet(*folders)
+
+    def _waiting(self, frontier: date | None) -> DataFrame:
+        """The stored plays whose deadline is not before ``frontier``."""
+        days = [str(frontier - timedelta(waited)) for waited in range(self._max_wait_days + 1)] if frontier else []
+        return self._warehouse.read_dates(WAITING_PLAYS, days)
+
+    def _progress(self) -> tuple[int, date | None]:
+        CommitLog(self._warehouse).finish()
+        return self._warehouse.read_or_empty(MATCH_PROGRESS).first() or (-1, None)
+
+    def _commit(self, *preparations: Callable[[], Change]) -> None:
+        changes = side_by_side(self._warehouse.spark, *preparations)
+        CommitLog(self._warehouse).commit(f"{MATCHED_PLAYS.name} {uuid.uuid4().hex}", changes)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.unions import union_all
+from playmart.session import side_by_side
 from playmart.storage import StoragePath
 
 
@@ -19,6 +21,12 @@ class Database:
         self._spark = spark
         self._name = name
         self._folder = folder
+        self._is_created = False
+
+    def create(self) -> None:
+        if not self._is_created:
+            self._spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self._name}` LOCATION {_quoted(self._folder.uri)}")
+            self._is_created = True
 
     def lists(self, table_name: str) -> bool:
         return self._spark.catalog.tableExists(self._sql_name(table_name))
@@ -35,11 +43,16 @@ class Database:
         if "partition_key" in rules and not (folder / "_spark_metadata").exists():
             self._spark.catalog.recoverPartitions(self._sql_name(table_name))
 
-    def insert(self, rows: DataFrame, folder: StoragePath, layout: str, options: Mapping[str, str]) -> None:
+    def enter_view(self, view_name: str, statement: str, table_name: str) -> None:
+        """Make a view of a statement in which ``{rows}`` stands for a table."""
+        query = statement.format(rows=self._sql_name(table_name))
+        self._spark.sql(f"CREATE OR REPLACE VIEW {self._sql_name(view_name)} AS {query}")
+
+    def insert(self, rows: DataFrame, folder: StoragePath, layout: str) -> None:
         """Add files to ``folder`` through a passing table, which is the only way in which Spark writes buckets."""
         loader = f"loading_{uuid.uuid4().hex}"
         schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in rows.dtypes)
-        self._create(loader, folder, schema, f"OPTIONS ({_pairs(options)}) {layout}")
+        self._create(loader, folder, schema, layout)
         try:
             rows.write.insertInto(self._sql_name(loader))
         finally:
@@ -57,7 +70,8 @@ class Database:
     def describe(self) -> DataFrame:
         """One row per table: its declaration as the catalog records it, and its row count."""
         listed = self._spark.sql(f"SHOW TABLES IN `{self._name}`").collect()
-        return union_all(self._describe(entry.tableName) for entry in listed if not entry.isTemporary)
+        steps = [partial(self._describe, entry.tableName) for entry in listed if not entry.isTemporary]
+        return union_all(side_by_side(self._spark, *steps))
 
     def _describe(self, table_name: str) -> DataFrame:
         rules = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self._sql_name(table_name)}").collect())
@@ -73,7 +87,7 @@ class Database:
         )
 
     def _create(self, table_name: str, folder: StoragePath, schema: str, clauses: str) -> None:
-        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self._name}` LOCATION {_quoted(self._folder.uri)}")
+        self.create()
         self._spark.sql(
             f"CREATE TABLE {self._sql_name(table_name)} ({schema}) USING parquet {clauses}"
             f" LOCATION {_quoted(folder.uri)}"

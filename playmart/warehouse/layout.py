@@ -12,6 +12,7 @@ from playmart.warehouse.tables import Table
 OUTCOME = "outcome"
 STORED = "stored"
 REFUSED = "refused"
+OUTCOMES = (STORED, REFUSED)
 
 
 def refusal_columns(table: Table) -> list[str]:
@@ -39,7 +40,7 @@ def with_outcome(table: Table, candidates: DataFrame, first_id: int = 1) -> Data
         first_null = " ".join(f"WHEN `{name}` IS NULL THEN '{name}'" for name in table.required_columns)
         evidence = [f"IF({refused}, 'null_value', NULL) AS reason", f"CASE {first_null} END AS column_name"]
     elif table.delivery_day:
-        evidence = [name for name in refusal_columns(table) if name in rows.columns]
+        evidence = [f"IF({refused}, {name}, NULL) AS {name}" for name in refusal_columns(table) if name in rows.columns]
     if table.identity and table.primary_key not in rows.columns:
         values = rows.select(*(name for name in table.columns if name != table.primary_key))
         rows = with_dense_ids(values, table.primary_key, first_id, where=F.expr(f"NOT ({refused})"))

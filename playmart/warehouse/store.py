@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import hashlib
-import secrets
 import uuid
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.unions import union_all
 from playmart.session import shuffle_partitions
-from playmart.storage import StoragePath, scratch_folder
+from playmart.storage import OwnFolders, StoragePath, scratch_folder
 from playmart.warehouse import layout
 from playmart.warehouse.catalog import Database
-from playmart.warehouse.layout import OUTCOME, REFUSED, STORED
+from playmart.warehouse.layout import OUTCOME, OUTCOMES, REFUSED, STORED
 from playmart.warehouse.tables import Table
 from playmart.warehouse.versions import Version, Versions
 
+MIN_COMPACTED_BYTES = 2**20
+
 
 class MissingTableError(LookupError):
     """The warehouse does not hold the table."""
@@ -32,6 +36,16 @@ class RefusedRowsError(ValueError):
         self.columns = columns
 
 
+@dataclass(frozen=True)
+class Change:
+    """A finished write that readers cannot see yet: a version with its ``notes``, or files to move ``into`` one."""
+
+    table_name: str
+    folder: str
+    notes: dict[str, Any] | None = None
+    into: str | None = None
+
+
 class Warehouse:
     """Tables stored under ``location``, for one writer per table at a time.
 
@@ -41,16 +55,27 @@ class Warehouse:
 
     ``buckets`` is the bucket count of tables that are stored together. By default a table keeps
     its count, and a new one gets ``spark.sql.shuffle.partitions`` buckets.
+
+    With ``former_copies``, replacing or dropping a table frees all but that many of its former
+    versions, and rows that were read from these become unreadable. Only versions that this object
+    wrote are ever freed; :meth:`superseded_folders` lists the rest.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, database: str | None = None, buckets: int | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        database: str | None = None,
+        buckets: int | None = None,
+        former_copies: int | None = None,
     ) -> None:
         self.spark = spark
         self.root = StoragePath(spark, location).qualified()
         own_name = f"playmart_{hashlib.sha256(self.root.uri.encode()).hexdigest()[:16]}"
         self.database = Database(spark, database or own_name, self.root / "_catalog")
+        self.former_copies = former_copies
         self._buckets = buckets
+        self._appends = OwnFolders()
         self._versions: dict[str, Versions] = {}
 
     @classmethod
@@ -63,19 +88,24 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The rows stored at this moment. Files are split by size, so a heavy bucket is no burden."""
-        return self._scan(table.schema, _part(self._current(table.name).folder, STORED))
+        rows = self._scan(table.schema, _part(self._current(table.name).folder, STORED))
+        return self.spark.sql(table.view, rows=rows) if table.view else rows
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like :meth:`read`, but a table that was never written counts as empty."""
-        return self.read(table) if self.holds(table) else self._no_rows(table)
+        return self.read(table) if self.holds(table) else self.no_rows(table)
+
+    def no_rows(self, table: Table) -> DataFrame:
+        nulls = (f"CAST(NULL AS {field.sql_type}) AS `{field.name}`" for field in table.stored_fields)
+        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
     def read_dates(self, table: Table, dates: Collection[str]) -> DataFrame:
         """The rows of some dates of a partitioned table. The files of other dates are not even listed."""
         if not self.holds(table):
-            return self._no_rows(table)
+            return self.no_rows(table)
         folder = _part(self._current(table.name).folder, STORED)
         names = sorted({f"{table.partition_key}={day}" for day in dates}.intersection(folder.names()))
-        return self._scan(table.schema, folder, [folder / name for name in names]) if names else self._no_rows(table)
+        return self._scan(table.schema, folder, [folder / name for name in names]) if names else self.no_rows(table)
 
     def read_bucketed(self, table: Table) -> DataFrame:
         """The stored rows with one task per bucket, for work by ``dist_key`` without a shuffle."""
@@ -92,7 +122,7 @@ class Warehouse:
     def offered(self, table: Table) -> DataFrame:
         """The stored and the refused rows together; none if the table was never written."""
         if not self.holds(table):
-            return self._no_rows(table)
+            return self.no_rows(table)
         stored = self.read(table)
         return stored.unionByName(self.refused(table).select(*stored.columns))
 
@@ -102,10 +132,33 @@ class Warehouse:
         parts = [_part(folder, STORED), _part(folder, REFUSED)]
         return self._scan(f"{table.schema}, {OUTCOME} string", folder, parts).select(OUTCOME)
 
+    def read_all_copies(self, table: Table) -> DataFrame:
+        """The stored rows of every version whose files are still there."""
+        folders = [*self._versions_of(table.name).superseded(), self._current(table.name).folder]
+        return union_all(self._scan(table.schema, _part(folder, STORED)) for folder in folders)
+
+    def read_prepared(self, table: Table, change: Change) -> DataFrame:
+        """The rows that a change will store. Those of an append can be read only until it is committed."""
+        return self._scan(table.schema, _part(self._path(change.folder), STORED))
+
+    def state(self, table: Table) -> str | None:
+        """A mark that changes whenever the table is replaced or added to."""
+        version = self._versions_of(table.name).current()
+        return version and f"{version.folder.name}:{sum(_part(version.folder, part).size() for part in OUTCOMES)}"
+
+    def origin(self, table: Table) -> str:
+        """A mark that changes when the table is loaded anew, but not when it is added to or corrected."""
+        version = self._current(table.name)
+        return version.notes.get("origin") or version.folder.name
+
     def create(self, table: Table) -> None:
-        """Drop the table if it exists and create it empty. Its former files are not touched."""
-        self._publish(table, self._start_version(table), self._buckets_for(table))
-        self.register(table.name)
+        """Drop the table if it exists and create it empty."""
+        self.commit(self.prepare_empty(table), register=True)
+
+    def ensure(self, table: Table) -> None:
+        """Create the table empty unless it exists."""
+        if not self.holds(table):
+            self.commit(self.prepare_empty(table))
 
     def replace(self, table: Table, candidates: DataFrame, *, strict: bool = False) -> DataFrame:
         """Make the candidates the table's contents, all at once, and return the stored rows.
@@ -113,34 +166,84 @@ class Warehouse:
         Rows that break a rule are kept apart. With ``strict`` they raise
         :class:`RefusedRowsError` instead, and the table stays as it was.
         """
-        folder, buckets = self._start_version(table), self._buckets_for(table)
-        self._write(table, candidates, folder, buckets, first_id=1)
-        if strict and _part(folder, REFUSED).names():
-            refused = self._scan(layout.refused_schema(table), _part(folder, REFUSED))
-            raise RefusedRowsError(table, sorted(refused.agg(F.collect_set("column_name")).first()[0]))
-        self._publish(table, folder, buckets)
-        self._refresh_catalog(table)
-        return self._scan(table.schema, _part(folder, STORED))
+        change = self.prepare_replace(table, candidates, strict=strict)
+        self.commit(change)
+        return self.read_prepared(table, change)
 
     def append(self, table: Table, candidates: DataFrame) -> None:
         """Add the candidates as new files. A surrogate key continues after the greatest stored one."""
+        self.commit(self.prepare_append(table, candidates))
+
+    def prepare_empty(self, table: Table) -> Change:
+        buckets = self._buckets_for(table)
+        notes = {
+            "schema": table.schema,
+            "layout": layout.layout_clause(table, buckets),
+            "buckets": buckets,
+            "rules": layout.declared_rules(table),
+            "view": table.view,
+        }
+        return Change(table.name, _with_parts(self._versions_of(table.name).start()).uri, notes)
+
+    def prepare_replace(
+        self, table: Table, candidates: DataFrame, *, strict: bool = False, is_correction: bool = False
+    ) -> Change:
+        """The writing of :meth:`replace`, which takes effect only with :meth:`commit`."""
+        change = self.prepare_empty(table)
+        folder = self._path(change.folder)
+        self._write(table, candidates, folder, change.notes["buckets"], first_id=1)
+        if strict and _part(folder, REFUSED).names():
+            refused = self._scan(layout.refused_schema(table), _part(folder, REFUSED))
+            raise RefusedRowsError(table, sorted(refused.agg(F.collect_set("column_name")).first()[0]))
+        if is_correction:
+            change.notes["origin"] = self.origin(table)
+        if table.view:
+            change.notes["compact_bytes"] = _part(folder, STORED).size()
+        return change
+
+    def prepare_append(self, table: Table, candidates: DataFrame, last_id: int | None = None) -> Change:
+        """The writing of :meth:`append`. Giving the ``last_id`` spares a scan of the stored ones."""
         version = self._versions_of(table.name).current()
         if version is None:
-            self.replace(table, candidates)
-            return
-        first_id = self.last_id(table) + 1 if table.identity else 1
-        self._write(table, candidates, version.folder, version.notes["buckets"], first_id)
-        self._refresh_catalog(table)
+            return self.prepare_replace(table, candidates)
+        if last_id is None:
+            last_id = self.last_id(table) if table.identity else 0
+        folder = _with_parts(self._appends.make(version.folder / f"appending-{uuid.uuid4().hex}"))
+        self._write(table, candidates, folder, version.notes["buckets"], last_id + 1)
+        return Change(table.name, folder.uri, into=version.folder.uri)
+
+    def commit(self, change: Change, *, register: bool = False) -> None:
+        """Show a prepared change to readers. Doing so again completes a commit that was cut short."""
+        versions = self._versions_of(change.table_name)
+        if change.into:
+            self._path(change.folder).move_data_into(self._path(change.into))
+            self._appends.free(lambda folder: folder.uri == change.folder)
+        else:
+            versions.publish(self._path(change.folder), **change.notes)
+        if register or self.database.lists(change.table_name):
+            self.register(change.table_name)
+        if self.former_copies is not None:
+            versions.free_superseded(self.former_copies)
 
     def sink_folder(self, table: Table) -> str:
         """Where a stream's file sink, and nothing else, may write the table. Reads see what it has committed."""
-        if not self.holds(table):
-            self._publish(table, self._start_version(table), self._buckets_for(table))
+        self.ensure(table)
         return _part(self._current(table.name).folder, STORED).uri
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that appends have left in many files. Ids and refused rows are kept."""
-        self.replace(table, self.read(table).unionByName(self.refused(table), allowMissingColumns=True))
+        self.commit(self.prepare_compact(table))
+
+    def prepare_compact(self, table: Table) -> Change:
+        rows = self.read(table).unionByName(self.refused(table), allowMissingColumns=True)
+        return self.prepare_replace(table, rows, is_correction=True)
+
+    def compact_if_doubled(self, table: Table, min_bytes: int = MIN_COMPACTED_BYTES) -> None:
+        """Compact a table with a view once its changes outweigh the rest, so that rewrites cost no more than these."""
+        version = self._current(table.name)
+        if _part(version.folder, STORED).size() > max(2 * version.notes.get("compact_bytes", 0), min_bytes):
+            self.compact(table)
+            self.free_superseded(table)
 
     def last_id(self, table: Table) -> int:
         """The greatest stored primary key, 0 in an empty table."""
@@ -148,7 +251,7 @@ class Warehouse:
 
     def free_superseded(self, table: Table) -> None:
         """Free old versions that this object wrote, for jobs that replace a table over and over."""
-        self._versions_of(table.name).free_superseded()
+        self._versions_of(table.name).free_superseded(keep=1 if self.former_copies is None else self.former_copies)
 
     def superseded_folders(self) -> list[str]:
         """The folders of all tables' former versions, which the owner of the warehouse may delete."""
@@ -167,17 +270,19 @@ class Warehouse:
         """Point the catalog at the table's current files."""
         version = self._current(table_name)
         declared = {key: version.notes[key] for key in ("schema", "layout", "rules")}
-        self.database.enter(table_name, _part(version.folder, STORED), **declared)
+        view = version.notes.get("view")
+        files_name = f"{table_name}_changes" if view else table_name
+        self.database.enter(files_name, _part(version.folder, STORED), **declared)
+        if view:
+            self.database.enter_view(table_name, view, files_name)
 
     def _write(self, table: Table, candidates: DataFrame, folder: StoragePath, buckets: int, first_id: int) -> None:
         rows = layout.arrange(table, layout.with_outcome(table, candidates, first_id), buckets)
-        # Hadoop commits all finished tasks of the same attempt number, even those of a write that was killed.
-        options = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
         if table.bucketed:
             clauses = f"PARTITIONED BY ({OUTCOME}) {layout.layout_clause(table, buckets)}"
-            self.database.insert(rows, folder, clauses, options)
+            self.database.insert(rows, folder, clauses)
         else:
-            rows.write.options(**options).mode("append").partitionBy(*layout.folder_keys(table)).parquet(folder.uri)
+            rows.write.mode("append").partitionBy(*layout.folder_keys(table)).parquet(folder.uri)
 
     def _scan(self, schema: str, folder: StoragePath, parts: Sequence[StoragePath] = ()) -> DataFrame:
         """The files that are now in the folder, or in the given parts of it."""
@@ -186,25 +291,6 @@ class Warehouse:
         reader = self.spark.read.schema(schema).options(basePath=folder.uri, listing=uuid.uuid4().hex)
         return reader.parquet(*(part.uri for part in parts or [folder]))
 
-    def _no_rows(self, table: Table) -> DataFrame:
-        nulls = (f"CAST(NULL AS {field.sql_type}) AS `{field.name}`" for field in table.stored_fields)
-        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-
-    def _start_version(self, table: Table) -> StoragePath:
-        folder = self._versions_of(table.name).start()
-        for outcome in (STORED, REFUSED):
-            _part(folder, outcome).make_folder()
-        return folder
-
-    def _publish(self, table: Table, folder: StoragePath, buckets: int) -> None:
-        self._versions_of(table.name).publish(
-            folder,
-            schema=table.schema,
-            layout=layout.layout_clause(table, buckets),
-            buckets=buckets,
-            rules=layout.declared_rules(table),
-        )
-
     def _buckets_for(self, table: Table) -> int:
         if self._buckets:
             return self._buckets
@@ -219,9 +305,14 @@ class Warehouse:
     def _versions_of(self, table_name: str) -> Versions:
         return self._versions.setdefault(table_name, Versions(self.root / table_name))
 
-    def _refresh_catalog(self, table: Table) -> None:
-        if self.database.lists(table.name):
-            self.register(table.name)
+    def _path(self, uri: str) -> StoragePath:
+        return StoragePath(self.spark, uri, self.root)
+
+
+def _with_parts(folder: StoragePath) -> StoragePath:
+    for outcome in OUTCOMES:
+        _part(folder, outcome).make_folder()
+    return folder
 
 
 def _part(folder: StoragePath, outcome: str) -> StoragePath:

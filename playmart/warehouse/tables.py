@@ -43,6 +43,7 @@ class Table:
         sort_key: Files are sorted by this column, so that filters on it skip data.
         partition_key: There is one folder per value of this column.
         delivery_day: A staging table's extra date column that tells which delivery brought a row.
+        view: For a table that takes changes as further rows, the SQL that makes its contents of these ``{rows}``.
     """
 
     name: str
@@ -54,6 +55,7 @@ class Table:
     sort_key: str | None = None
     partition_key: str | None = None
     delivery_day: str | None = None
+    view: str | None = None
 
     @property
     def columns(self) -> list[str]:

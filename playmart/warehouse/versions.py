@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import Any
 
 from playmart.storage import OwnFolders, StoragePath
@@ -46,7 +47,8 @@ class Versions:
         return self._own.make(self._root / f"{last + 1:010d}")
 
     def publish(self, folder: StoragePath, **notes: Any) -> None:
-        (folder / _MARKER).write_text(json.dumps(notes, indent=2))
+        if not (folder / _MARKER).exists():
+            (folder / _MARKER).write_text(json.dumps(notes, indent=2))
 
     def superseded(self) -> list[StoragePath]:
         """The folders before the current version, finished or not."""
@@ -54,9 +56,10 @@ class Versions:
         folders = [self._root / name for name in self._names()]
         return [folder for folder in folders if folder.uri < current.folder.uri] if current else []
 
-    def free_superseded(self) -> None:
-        """Remove the folders that this object started, except the last two."""
-        self._own.keep_newest(2)
+    def free_superseded(self, keep: int) -> None:
+        """Remove the superseded folders that this object started, except the newest ``keep`` finished ones."""
+        kept = [version.folder.uri for version in islice(self.newest_first(), keep + 1)]
+        self._own.free(lambda folder: bool(kept) and folder.uri < kept[0] and folder.uri not in kept)
 
     def _names(self) -> list[str]:
         return [name for name in self._root.names() if name.isdigit()]

@@ -96,10 +96,28 @@ def test_arriving_plays_are_matched_to_arriving_song_files(place, sources, resul
     assert_same_rows(settled.select("userid", "song_id"), [(1, None), (2, None), (3, None)])
 
 
-def test_a_merge_of_the_same_delivery_adds_no_play(warehouse, place, sources):
-    assert main(["load", *place, *sources]) == main(["load", "--merge", *place, *sources]) == 0
+def test_a_merge_of_the_loaded_delivery_changes_nothing_and_it_can_be_withdrawn(warehouse, place, sources, result_of):
+    assert_same_rows(result_of("load", *place, *sources), result_of("load", "--merge", *place, *sources))
     assert_same_rows(warehouse.read(SONGPLAYS).select("songplay_id"), [(1,), (2,)])
 
+    left = result_of("withdraw", str(day(0)), str(day(0)), *place).where("rows_written > 0")
+    assert_same_rows(left.select("table_name"), [("staging_songs",), ("songs",), ("artists",)])
+
+
+def test_reports_show_a_loaded_batch_and_a_streamed_day(warehouse, place, sources, tmp_path, result_of):
+    live = write_delivery(tmp_path / "live", {day(1): [log_line(userid=4, level="paid", location="Bay, ZZ")]}, [])
+    reports = {
+        "top_songs": [("First Song", 3)],
+        "top_locations": [("Town, XX", 2), ("Bay, ZZ", 1)],
+        "users_by_level": [("free", 2), ("paid", 2)],
+    }
+    assert main(["load", *place, *sources]) == 0
+
+    for command in (["stream", "star", "ingest", "--logs", live.logs, "--mapping", live.mapping], ["refresh", "--streamed"]):
+        assert main([*command, *place]) == 0
+        for name, rows in reports.items():
+            assert_same_rows(result_of("run", name, "--data", warehouse.root.uri), rows)
+
 
 def test_parameters_of_a_job_can_be_set(small_dir, result_of):
     job = ["run", "time_range_plays", "--data", small_dir]

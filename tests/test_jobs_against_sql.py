@@ -30,6 +30,9 @@ STATEMENTS = {
     load_jobs.load_song_files: staging_sql.LOADED_SONGS_SQL,
     load_jobs.load_error_report: staging_sql.LOAD_ERRORS_SQL,
     load_jobs.load_all_or_nothing: staging_sql.FILE_OUTCOMES_SQL,
+    load_jobs.load_enforce_widths: staging_sql.WIDTH_OUTCOMES_SQL,
+    load_jobs.etl_withdraw_delivery: loads_sql.WITHDRAWN_COUNTS_SQL,
+    load_jobs.reclaim_storage: loads_sql.RETAINED_COUNTS_SQL,
     load_jobs.refresh_star: loads_sql.REFRESH_COUNTS_SQL,
     load_jobs.etl_append_delivery: loads_sql.APPEND_COUNTS_SQL,
     load_jobs.etl_merge_delivery: loads_sql.MERGE_COUNTS_SQL,
@@ -95,6 +98,7 @@ STATEMENTS = {
     report_jobs.similar_artists: networks_sql.SIMILAR_ARTISTS_SQL,
     report_jobs.frequent_artist_sets: networks_sql.FREQUENT_ARTIST_SETS_SQL,
     stream_jobs.stream_log_ingest: loading_sql.INGEST_COUNTS_SQL,
+    stream_jobs.etl_batch_and_stream: loading_sql.REPORTS_AFTER_EACH_LOAD_SQL,
     stream_jobs.stream_songplays: star_sql.SONGPLAYS_SQL,
     stream_jobs.stream_latest_users: dimensions_sql.NEWEST_USER_DETAILS_SQL,
     stream_jobs.stream_hourly_plays: monitoring_sql.HOURLY_PLAYS_SQL,

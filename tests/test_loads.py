@@ -1,10 +1,12 @@
 """Whole runs against a warehouse. The corrupted records here are made up for the tests."""
 
+from dataclasses import replace
+
 import pytest
 
 from playmart.plans import jobs, loads, staging
 from playmart.plans.journal import LoadJournal
-from playmart.sources.inputs import Staged, read_staged
+from playmart.sources.inputs import read_staged
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import (
     ALL_TABLES,
@@ -97,21 +99,42 @@ def test_a_strict_refresh_of_clean_rows_commits_every_step(spark, tmp_path):
     assert_same_rows(jobs.etl_stop_on_null(spark, data_dir).select("status", "row_count"), [("committed", 1)] * 6)
 
 
-@pytest.mark.usefixtures("large_cluster")
-def test_a_merge_gives_the_tables_of_a_refresh_and_keeps_earlier_ids(spark, warehouse, awkward_dir):
-    whole, refreshed = read_staged(spark, awkward_dir), Warehouse.scratch(spark)
-    in_first = "_metadata.file_name = '0.parquet'"
-    loads.refresh(refreshed, whole)
-    loads.refresh(warehouse, Staged(whole.events.where(in_first), whole.songs.where(in_first)))
-    warehouse.replace(STAGING_EVENTS, whole.events.where(in_first))
-    warehouse.replace(STAGING_SONGS, whole.songs.where(in_first))
-    earlier_plays = warehouse.read(SONGPLAYS)
+@pytest.mark.parametrize("moment", ["before", "during"])
+@pytest.mark.parametrize("failing", TARGET_TABLES, ids=lambda table: table.name)
+def test_a_failed_write_stops_the_run_and_publishes_nothing(spark, warehouse, monkeypatch, failing, moment):
+    started, prepare = [], warehouse.prepare_replace
+
+    def prepare_or_fail(table, candidates):
+        started.append(table)
+        if table is failing and moment == "before":
+            raise OSError("storage is away")
+        return prepare(table, candidates.where("raise_error('lost') IS NULL") if table is failing else candidates)
+
+    monkeypatch.setattr(warehouse, "prepare_replace", prepare_or_fail)
+    with pytest.raises(loads.LoadStepError) as stop:
+        loads.refresh(warehouse, staged(spark, [event()]))
 
-    loads.merge_staged(warehouse, Staged(whole.events.where(f"NOT {in_first}"), whole.songs.where(f"NOT {in_first}")))
+    assert stop.value.table is failing and warehouse.table_names() == []
+    assert failing is not USERS_MAX_TS or USERS not in started
 
-    for table in TARGET_TABLES:
-        assert_same_rows(warehouse.offered(table).drop("songplay_id"), refreshed.offered(table).drop("songplay_id"))
-    assert earlier_plays.exceptAll(warehouse.read(SONGPLAYS)).isEmpty()
+
+def test_the_fact_is_published_only_after_all_its_dimensions(spark, warehouse, monkeypatch):
+    published = []
+    monkeypatch.setattr(warehouse, "commit", lambda change: published.append(change.table_name))
+    loads.refresh(warehouse, staged(spark, [event()]))
+    assert published == [table.name for table in TARGET_TABLES]
+
+
+def test_a_resumed_load_redoes_what_a_reset_or_new_staged_rows_have_outdated(spark, warehouse, tmp_path):
+    def resume(data_dir):
+        loads.refresh_resumably(warehouse, read_staged(spark, data_dir), LoadJournal(warehouse, "nightly"))
+        return warehouse.read(USERS).count()
+
+    one_night = write_data_folder(tmp_path / "one", staging_events=[event()])
+    assert resume(one_night) == 1
+    loads.reset(warehouse)
+    assert resume(one_night) == 1
+    assert resume(write_data_folder(tmp_path / "next", staging_events=[event(), event(userid=2)])) == 2
 
 
 def test_a_resumed_load_leaves_finished_tables_untouched(spark, warehouse, monkeypatch):
@@ -144,6 +167,21 @@ def test_one_bad_line_keeps_its_whole_file_out_of_staging(spark, warehouse, tmp_
     assert_same_rows(warehouse.read(STAGING_EVENTS), events(spark, *[event(log_day=day(1))] * 2))
 
 
+def test_declared_widths_stop_a_file_only_when_asked_to(spark, warehouse, tmp_path):
+    logs = {day(0): [log_line(song="é" * 128)], day(1): [log_line(), log_line(song="é" * 129, gender="n/a"), "oops"]}
+    lenient = write_delivery(tmp_path, logs, [song_file(song_id="S" * 19 + " "), song_file(song_id="S" * 20)])
+    strict = replace(lenient, enforce_widths=True)
+
+    outcomes = [staging.stage_whole_files(warehouse, strict, table) for table in (STAGING_EVENTS, STAGING_SONGS)]
+
+    clean = (1, 0, 0, [], "loaded", 1)
+    assert_same_rows(outcomes[0].drop("file_name"), [clean, (3, 1, 1, ["gender", "song"], "failed", 0)])
+    assert_same_rows(outcomes[1].drop("file_name"), [clean, (1, 0, 1, ["song_id"], "failed", 0)])
+    assert_same_rows(warehouse.read(STAGING_EVENTS).select("song"), [("é" * 128,)])
+    assert_same_rows(warehouse.read(STAGING_SONGS).select("song_id"), [("S" * 19,)])
+    assert lenient.parsed_songs(spark).where("reason IS NOT NULL").isEmpty()
+
+
 def test_the_refused_row_report_names_table_and_column(spark, tmp_path):
     log = [event(), event(userid=2, lastname=None, useragent=None)]
     data_dir = write_data_folder(tmp_path, staging_events=log, staging_songs=[song(), song(title=None)])

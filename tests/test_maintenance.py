@@ -2,6 +2,7 @@
 
 from playmart.maintenance import dimensions, facts
 from playmart.plans import star
+from playmart.plans.dated_fact import SONGPLAYS_BY_DATE
 from playmart.warehouse.tables import SONGPLAYS, USERS
 from tests.support.compare import assert_same_rows
 from tests.support.rows import day, event, events, frame, millis, song, songs, staged
@@ -10,16 +11,17 @@ from tests.support.rows import day, event, events, frame, millis, song, songs, s
 def test_a_merge_files_late_plays_under_their_date_and_rewrites_nothing(spark, warehouse):
     first = [event(location=None), event(ts=millis(1))]
     facts.merge_plays(warehouse, staged(spark, first), "first")
-    files = set(warehouse.read(facts.SONGPLAYS_BY_DATE).inputFiles())
+    files = set(warehouse.read(SONGPLAYS_BY_DATE).inputFiles())
 
     for name in ("second", "second again"):
         facts.merge_plays(warehouse, staged(spark, [*first, event(userid=2, log_day=day(9))]), name)
 
-    stored = warehouse.read(facts.SONGPLAYS_BY_DATE)
+    stored = warehouse.read(SONGPLAYS_BY_DATE)
     assert_same_rows(stored.select("play_date", "delivery"), [(day(0), "first"), (day(1), "first"), (day(0), "second")])
     [added] = set(stored.inputFiles()) ^ files
     assert f"play_date={day(0)}" in added
     assert warehouse.sql(f"SELECT * FROM songplays_by_date WHERE play_date = '{day(0)}'").count() == 2
+    assert_same_rows(warehouse.read(SONGPLAYS).select("songplay_id"), [(1,), (2,), (3,)])
 
 
 def test_a_play_stays_pending_until_its_song_arrives_and_is_then_stored_once(spark, warehouse):

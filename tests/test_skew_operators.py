@@ -54,11 +54,12 @@ def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, join):
         assert "Broadcast" not in plan_of(join(rows, spark.range(1000), ["id"]))
 
 
-def test_many_rows_are_narrowed_only_by_a_list_that_can_be_broadcast(spark):
-    rows = spark.range(10_000)
+def test_many_rows_are_narrowed_by_a_list_or_beyond_the_broadcast_limit_by_a_bloom_filter(spark):
+    rows = spark.range(100_000)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         assert narrowed(rows, spark.range(10)).count() == 10
-        assert narrowed(rows, spark.range(1000)) is rows
+        passed = {row.id for row in narrowed(rows, spark.range(1000)).collect()}
+    assert passed >= set(range(1000)) and len(passed) < 1010
 
 
 @pytest.mark.usefixtures("large_cluster")

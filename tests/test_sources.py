@@ -76,6 +76,7 @@ def test_text_is_kept_exactly_and_other_values_as_json(spark):
 def test_anything_but_exactly_one_object_is_malformed(spark):
     lines = ['{"ts": 1', "text", "[]", '[{"ts": 1}]', "7", '"x"', "null", "{}{}", "{},{}", "{} x", "{},", "{}]}"]
     lines += ["{'ts': 1}", "{ts: 1}", '{"ts": 01}', '{"length": NaN}', '{"ts": 1,}']
+    lines += [f'{{"ts": 1}},{{"playmart_end_of_record":{value}}}]}} junk' for value in ("true", 0)]
 
     records = parse(spark, *lines)
 
@@ -111,6 +112,7 @@ def test_a_bad_value_names_the_alphabetically_first_column(spark):
         '{"length": "NaN"}': "length",
         '{"sessionId": true}': "sessionid",
         '{"userId": [1]}': "userid",
+        '{"userId": 1e-30}': "userid",
         '{"registration": {"ms": 1}}': "registration",
     }
     found = [(record.reason, record.column_name) for record in parse(spark, *expected)]

@@ -6,15 +6,18 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from playmart.maintenance.facts import SONGPLAYS_BY_DATE
+from playmart.plans import loads
+from playmart.plans.dated_fact import SONGPLAYS_BY_DATE
 from playmart.session import session_settings
+from playmart.sources.inputs import Staged
 from playmart.sources.raw_files import LOG_LINES_SCHEMA
 from playmart.streaming import loading, monitoring
 from playmart.streaming.replay import Feed, replay
 from playmart.streaming.runner import StreamRunner
-from playmart.streaming.waiting import WaitingRoom
+from playmart.streaming.waiting import FIRST_ARRIVALS, WAITING_PLAYS, WaitingRoom
+from playmart.warehouse.lookups import rows_like
 from playmart.warehouse.store import Warehouse
-from playmart.warehouse.tables import STAGING_EVENTS, STAGING_SONGS
+from playmart.warehouse.tables import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, USERS
 from tests.support.compare import assert_same_rows
 from tests.support.rows import LOG_MAPPING, day, event, events, log_line, millis, moment, song, songs, write_parquet
 
@@ -102,11 +105,38 @@ def test_the_fact_takes_very_late_plays_and_no_resent_ones(spark, warehouse, inb
 def test_an_older_event_that_arrives_later_does_not_replace_a_user(warehouse, inbox, catch_up):
     inbox.receive(event(ts=5, gender=None), event(userid=2, ts=1))
     catch_up(loading.start_current_users, inbox.stream)
+    files = set(warehouse.read(loading.CURRENT_USERS).inputFiles())
     inbox.receive(event(ts=4, level="paid"), event(userid=2, ts=1, level="paid"))
     catch_up(loading.start_current_users, inbox.stream)
 
+    assert files < set(warehouse.read(loading.CURRENT_USERS).inputFiles())
     users = warehouse.read(loading.CURRENT_USERS).select("user_id", "gender", "level", "last_ts")
     assert_same_rows(users, [(1, None, "free", 5), (2, "F", "paid", 1)])
+    warehouse.append(loading.CURRENT_USERS, warehouse.read(loading.CURRENT_USERS))
+    warehouse.compact_if_doubled(loading.CURRENT_USERS, min_bytes=0)
+    assert_same_rows(warehouse.sql("SELECT user_id, gender, level, last_ts FROM current_users_changes"), users)
+
+
+def test_a_batch_that_comes_twice_reaches_the_star_once(spark, warehouse, inbox, catch_up):
+    loads.load_staged(warehouse, Staged(events(spark, event()), songs(spark, song())))
+    inbox.receive(event(userid=2))
+    catch_up(loading.start_star, inbox.stream)
+    forget_last_commit(warehouse)
+    catch_up(loading.start_star, inbox.stream)
+
+    assert warehouse.read(STAGING_EVENTS).count() == warehouse.read(USERS).count() == 2
+    assert_same_rows(warehouse.read(SONGPLAYS).select("songplay_id", "user_id"), [(1, 1), (2, 2)])
+
+
+@pytest.mark.usefixtures("large_cluster")
+def test_a_batch_above_the_broadcast_limit_meets_no_old_date_whole(spark, warehouse):
+    def plays(count, days):
+        details = ["id AS userid", "id AS sessionid", "id AS ts", "'A' AS artist", "'B' AS song"]
+        return spark.range(count).selectExpr(*details, f"date'{day(days)}' AS play_date")
+
+    warehouse.append(monitoring.TRACK_PLAYS, plays(5000, 0).union(plays(5000, 1)))
+    batch = plays(5000, 9).union(plays(3, 0))
+    assert rows_like(warehouse, monitoring.TRACK_PLAYS, batch, ["userid", "sessionid"]).count() == 3
 
 
 def test_hourly_plays_accept_three_days_of_delay_and_set_the_rest_aside(spark, warehouse, inbox, catch_up):
@@ -202,6 +232,26 @@ def test_a_play_waits_seven_days_for_the_earliest_and_smallest_song(spark, wareh
     )
 
 
+def test_plays_settle_under_a_quiet_catalog_and_nothing_is_rewritten(spark, warehouse, tmp_path, inbox, catch_up):
+    catalog = Inbox(spark, tmp_path / "songs", STAGING_SONGS.schema)
+
+    def files():
+        return {file for table in (FIRST_ARRIVALS, WAITING_PLAYS) for file in warehouse.read(table).inputFiles()}
+
+    def settled():
+        runner = catch_up(lambda runner: WaitingRoom(runner).start(inbox.stream, catalog.stream))
+        return WaitingRoom(runner).settled_plays().select("log_day", "song_id")
+
+    catalog.receive(song())
+    inbox.receive(event(log_day=day(1)), event(song="Never", log_day=day(2)), event(song="Tardy", log_day=day(3)))
+    assert_same_rows(settled(), [(day(1), "SO1")])
+    earlier_files = files()
+    catalog.receive(song(title="Tardy", song_id="SO2"))
+    inbox.receive(event(log_day=day(10)), event(log_day=day(30)))
+    assert_same_rows(settled(), [(day(1), "SO1"), (day(2), None), (day(3), "SO2"), (day(10), "SO1"), (day(30), "SO1")])
+    assert earlier_files < files()
+
+
 def test_a_replay_delivers_whole_days_in_order(spark, warehouse):
     runner, batches = StreamRunner(warehouse), []
     feed = Feed(events(spark, *(event(log_day=day(days)) for days in (9, 0, 5, 0, 5, 7))), "log_day")

@@ -168,3 +168,17 @@ def test_only_versions_written_in_this_run_are_ever_freed(spark, warehouse):
         later_run.free_superseded(USERS)
 
     assert [int(Path(folder).name) for folder in later_run.superseded_folders()] == [1, 3]
+
+
+def test_retention_keeps_finished_copies_and_spares_all_that_it_did_not_write(spark, warehouse):
+    warehouse.replace(USERS, users(spark, ADA))
+    (note := warehouse.root / USERS.name / "note").write_text("theirs")
+    thrifty = Warehouse(spark, warehouse.root.uri, former_copies=1)
+    for user_id in (7, 8):
+        thrifty.replace(USERS, users(spark, (user_id, *BEN[1:])))
+    with pytest.raises(RefusedRowsError):
+        thrifty.replace(USERS, users(spark, BEN, NAMELESS), strict=True)
+    thrifty.replace(USERS, users(spark, (9, *BEN[1:])))
+
+    assert_same_rows(thrifty.read_all_copies(USERS).select("user_id"), [(1,), (8,), (9,)])
+    assert note.exists()
