@@ -10,6 +10,7 @@ from playmart.session import shuffle_partitions
 from playmart.storage import materialize
 
 SLICES_PER_TASK = 16
+MAX_PIECE_ROWS = 10_000_000
 
 
 def with_dense_ids(rows: DataFrame, name: str, first: int = 1, where: Column | None = None) -> DataFrame:
@@ -28,6 +29,36 @@ def with_dense_ids(rows: DataFrame, name: str, first: int = 1, where: Column | N
     return numbered.select(F.when(counted, F.col("_position") + (first - 1)).alias(name), *rows.columns)
 
 
+def with_dense_ids_by_bucket(
+    rows: DataFrame, name: str, key: str, buckets: int, first: int = 1, where: Column | None = None
+) -> DataFrame:
+    """Like :func:`with_dense_ids`, but by one shuffle that also gathers the rows into ``buckets`` by ``key``.
+
+    A bucket of over twice the mean size is numbered, and so written, in pieces. Only one count per
+    bucket and per piece is brought together and broadcast.
+    """
+    # Keys that cannot be null get no inferred filters, which would keep the three reads of ``rows`` from being shared.
+    bucketed = rows.withColumns(
+        {
+            "_bucket": F.coalesce(F.pmod(F.hash(key), buckets), F.lit(0)),
+            "_row_hash": F.xxhash64(*rows.columns),
+            "_counted": (F.lit(True) if where is None else where).cast("int"),
+        }
+    )
+    piece_rows = f"least(2 * sum(count) OVER () / {buckets}, {MAX_PIECE_ROWS})"
+    pieces = bucketed.groupBy("_bucket").count().selectExpr("_bucket", f"ceil(count / {piece_rows}) AS _pieces")
+    cut = bucketed.join(F.broadcast(pieces), "_bucket").selectExpr("*", "nvl(pmod(_row_hash, _pieces), 0) AS _piece")
+    sizes = cut.groupBy("_bucket", "_piece").agg(F.expr("sum(_counted) AS size"))
+    offsets = sizes.selectExpr("_bucket", "_piece", "sum(size) OVER (ORDER BY _bucket, _piece) - size AS _offset")
+
+    tasks = max(buckets, shuffle_partitions(rows.sparkSession))
+    dealt = cut.withColumn("_task", F.expr(f"int((_bucket + _piece * {buckets + 1}) % {tasks})"))
+    place = Sequences(["_task", "_bucket", "_piece"], ["_row_hash", *rows.columns])
+    numbered = place.with_running_sums(dealt.repartitionById(tasks, "_task"), _position=F.col("_counted"))
+    number = F.expr(f"IF(_counted = 1, _offset + _position + {first - 1}, NULL)")
+    return numbered.join(F.broadcast(offsets), ["_bucket", "_piece"]).select(number.alias(name), *rows.columns)
+
+
 def with_codes(rows: DataFrame, name: str) -> DataFrame:
     """Store rows with a unique number each, to stand in for a wide key during one job.
 

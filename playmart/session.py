@@ -24,6 +24,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Every sort and aggregation of every task clears a page first, and the default page has up to 64 MB.
     "spark.buffer.pageSize": "4m",
+    # One load generates more than the 100 classes that Spark keeps, so each batch would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session. With isolation, each compilation still asks the application for them.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.numbering import with_dense_ids
+from playmart.operators.numbering import with_dense_ids_by_bucket
+from playmart.operators.sizes import fits_broadcast
 from playmart.warehouse.tables import Table
 
 # One write sends every row to the folder outcome=stored or outcome=refused.
@@ -33,17 +34,24 @@ def accepted(table: Table, candidates: DataFrame) -> DataFrame:
     return candidates.where(f"NOT ({_is_refused(table, candidates)})")
 
 
-def with_outcome(table: Table, candidates: DataFrame, first_id: int = 1) -> DataFrame:
-    """Type the candidates as declared, decide on each one, and number those that lack a surrogate key."""
-    rows, refused, evidence = candidates, _is_refused(table, candidates), []
+def ready_to_write(table: Table, candidates: DataFrame, buckets: int, first_id: int = 1) -> DataFrame:
+    """The candidates with their outcome, in the table's layout, and numbered if they lack a surrogate key."""
+    if not table.identity or table.primary_key in candidates.columns:
+        return _arranged(table, _with_outcome(table, candidates), buckets)
+    values = candidates.select(*(name for name in table.columns if name != table.primary_key))
+    is_accepted = F.expr(f"NOT ({_is_refused(table, candidates)})")
+    numbered = with_dense_ids_by_bucket(values, table.primary_key, table.dist_key, buckets, first_id, is_accepted)
+    return _with_outcome(table, numbered)
+
+
+def _with_outcome(table: Table, rows: DataFrame) -> DataFrame:
+    """Type the rows as declared, and decide on each one."""
+    refused, evidence = _is_refused(table, rows), []
     if table.required_columns:
         first_null = " ".join(f"WHEN `{name}` IS NULL THEN '{name}'" for name in table.required_columns)
         evidence = [f"IF({refused}, 'null_value', NULL) AS reason", f"CASE {first_null} END AS column_name"]
     elif table.delivery_day:
         evidence = [f"IF({refused}, {name}, NULL) AS {name}" for name in refusal_columns(table) if name in rows.columns]
-    if table.identity and table.primary_key not in rows.columns:
-        values = rows.select(*(name for name in table.columns if name != table.primary_key))
-        rows = with_dense_ids(values, table.primary_key, first_id, where=F.expr(f"NOT ({refused})"))
     return rows.selectExpr(
         *(f"CAST(`{field.name}` AS {field.sql_type}) AS `{field.name}`" for field in table.stored_fields),
         *evidence,
@@ -51,12 +59,17 @@ def with_outcome(table: Table, candidates: DataFrame, first_id: int = 1) -> Data
     )
 
 
-def arrange(table: Table, rows: DataFrame, buckets: int) -> DataFrame:
+def _arranged(table: Table, rows: DataFrame, buckets: int) -> DataFrame:
     """Distribute and sort rows for writing. A heavy key is written by many tasks in every layout."""
+    if table.bucketed and fits_broadcast(rows):
+        return rows.repartition(buckets, table.dist_key)
     if table.bucketed:
         return rows.hint("rebalance", buckets, table.dist_key)
     if table.partition_key:
         rows = rows.hint("rebalance", table.partition_key)
+    elif table.sort_key and fits_broadcast(rows):
+        # What is small enough to be sent to every task is one file, which needs no sampling for ranges.
+        rows = rows.coalesce(1)
     elif table.sort_key:
         # The second range key lets a range end among the rows of one sort key.
         ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(table.sort_key, "_origin")

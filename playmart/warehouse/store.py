@@ -277,7 +277,7 @@ class Warehouse:
             self.database.enter_view(table_name, view, files_name)
 
     def _write(self, table: Table, candidates: DataFrame, folder: StoragePath, buckets: int, first_id: int) -> None:
-        rows = layout.arrange(table, layout.with_outcome(table, candidates, first_id), buckets)
+        rows = layout.ready_to_write(table, candidates, buckets, first_id)
         if table.bucketed:
             clauses = f"PARTITIONED BY ({OUTCOME}) {layout.layout_clause(table, buckets)}"
             self.database.insert(rows, folder, clauses)

@@ -13,7 +13,7 @@ from playmart.session import session_settings
 from playmart.sources.inputs import read_staged, table_path
 from playmart.sources.json_records import parse_log_lines
 from playmart.sources.raw_files import read_log_lines
-from playmart.warehouse.layout import with_outcome
+from playmart.warehouse.layout import ready_to_write
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import SONGPLAYS, TARGET_TABLES, TIME
 from tests.support.plans import executed_plan, plan_of
@@ -45,9 +45,11 @@ def test_a_reports_filter_on_the_level_reaches_the_log(spark, small_dir):
     assert "EqualTo(level,paid)" in plan_of(report_jobs.artist_listening_share(spark, small_dir), "formatted")
 
 
-def test_numbering_the_fact_scans_the_log_only_once(spark, small_dir):
-    numbered = with_outcome(SONGPLAYS, star.songplay_candidates(read_staged(spark, small_dir)))
-    assert len(re.findall(r"FileScan parquet \[artist#", executed_plan(numbered))) == 1
+def test_the_fact_is_numbered_and_bucketed_by_one_scan_and_two_full_shuffles(spark, small_dir):
+    plan = executed_plan(ready_to_write(SONGPLAYS, star.songplay_candidates(read_staged(spark, small_dir)), buckets=8))
+    assert len(re.findall(r"FileScan parquet \[artist#", plan)) == 1
+    of_counts_or_songs = r"hashpartitioning\(_bucket|SinglePartition|.* song#"
+    assert len(re.findall(f"- Exchange (?!{of_counts_or_songs})", plan)) == 2
 
 
 def test_a_record_is_parsed_once_however_the_result_is_filtered(spark, small_dir):

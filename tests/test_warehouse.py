@@ -109,6 +109,7 @@ def test_every_file_is_sorted_by_the_sort_key(spark, warehouse, awkward_dir, tab
     assert files and all(keys == sorted(keys) for keys in files)
 
 
+@pytest.mark.usefixtures("large_cluster")
 def test_files_of_a_sorted_table_cover_separate_ranges(spark, warehouse, awkward_dir):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         stored = warehouse.replace(TIME, star.candidates(TIME, read_staged(spark, awkward_dir)))
@@ -116,6 +117,13 @@ def test_files_of_a_sorted_table_cover_separate_ranges(spark, warehouse, awkward
     assert len(files) > 1 and all(one[-1] < following[0] for one, following in zip(files, files[1:]))
 
 
+def test_a_heavy_song_is_numbered_and_written_by_several_tasks(spark, warehouse):
+    log = [event(userid=user) for user in range(200)]
+    stored = warehouse.replace(SONGPLAYS, star.songplay_candidates(staged(spark, log)))
+    assert len(stored.inputFiles()) == 4 and sorted(row.songplay_id for row in stored.collect()) == list(range(1, 201))
+
+
+@pytest.mark.usefixtures("large_cluster")
 def test_a_heavy_bucket_is_written_by_several_tasks(spark, tmp_path):
     one_song = spark.range(0, 20_000, numPartitions=4).selectExpr(
         "'SO1' AS song_id", "string(id) AS title", "'AR1' AS artist_id", "0 AS year", "1D AS duration"
