@@ -121,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = _with_sources(command(commands.stream, has_result=False), songs=False)
     stream.add_argument("queries", nargs="+", choices=["ingest", *commands.STREAMS])
     stream.add_argument("--interval", help='such as "1 minute"; without it, the queries catch up and end')
+    stream.add_argument("--batch-bytes", type=int, help="take a backlog in batches of this size, oldest files first")
     _with_sources(command(commands.match))
 
     run = command(commands.run, on_warehouse=False)

@@ -126,8 +126,10 @@ def sql(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Keep tables current from the log files that arrive in a folder."""
+    if {"star", "songplays"} <= set(options.queries):
+        raise ValueError("The streams star and songplays both write the fact, which takes one writer at a time")
     runner = StreamRunner(_warehouse(spark, options), options.interval)
-    lines, mapping = watch_log_lines(spark, options.logs), read_log_mapping(spark, options.mapping)
+    lines, mapping = watch_log_lines(spark, options.logs, options.batch_bytes), read_log_mapping(spark, options.mapping)
     for name in options.queries:
         if name == "ingest":
             loading.start_log_ingest(runner, lines, mapping)

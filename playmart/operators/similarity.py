@@ -100,7 +100,13 @@ def _kinds(members: DataFrame, floors: DataFrame, basket: Sequence[str], min_sha
 
 
 def _add_large_baskets(
-    in_small: DataFrame, members: DataFrame, kinds: DataFrame, basket: Sequence[str], size: int, min_shared: int, tile: int
+    in_small: DataFrame,
+    members: DataFrame,
+    kinds: DataFrame,
+    basket: Sequence[str],
+    size: int,
+    min_shared: int,
+    tile: int,
 ) -> DataFrame:
     """Complete the counts from small baskets, and add the pairs that matter and meet in large ones alone."""
     kind_of = kinds.select("code", "mask", "class")

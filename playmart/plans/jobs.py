@@ -82,8 +82,11 @@ def load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_enforce_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each log and song file only if all its records are good and fit the declared text widths."""
     warehouse, delivery = Warehouse.scratch(spark), Delivery.archived_in(data_dir, enforce_widths=True)
-    outcomes = side_by_side(spark, *(partial(staging.stage_whole_files, warehouse, delivery, t) for t in STAGING_TABLES))
-    return union_all(files.select(F.lit(source).alias("source"), "*") for source, files in zip(("log", "song"), outcomes))
+
+    def stage(source: str, table: Table) -> DataFrame:
+        return staging.stage_whole_files(warehouse, delivery, table).select(F.lit(source).alias("source"), "*")
+
+    return union_all(side_by_side(spark, partial(stage, "log", STAGING_EVENTS), partial(stage, "song", STAGING_SONGS)))
 
 
 def refresh_star(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:

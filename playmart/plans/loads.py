@@ -176,13 +176,14 @@ def load_summary(warehouse: Warehouse, tables: Sequence[Table] = ALL_TABLES) ->
 
 def storage_summary(warehouse: Warehouse) -> DataFrame:
     """Per table, its rows at this moment, and the rows in all its files, former copies included."""
-    return union_all(
-        warehouse.read(table)
-        .selectExpr("true AS is_live")
-        .union(warehouse.read_all_copies(table).selectExpr("false"))
-        .selectExpr(f"'{table.name}' AS table_name", "count_if(is_live) AS live_rows", "count_if(!is_live) AS stored_rows")
-        for table in ALL_TABLES
-    )
+
+    def counts(table: Table) -> DataFrame:
+        live, on_storage = warehouse.read(table), warehouse.read_all_copies(table)
+        rows = live.selectExpr("true AS live").union(on_storage.selectExpr("false"))
+        name = F.lit(table.name).alias("table_name")
+        return rows.select(name, F.expr("count_if(live) AS live_rows"), F.expr("count_if(NOT live) AS stored_rows"))
+
+    return union_all(map(counts, ALL_TABLES))
 
 
 def refused_rows(warehouse: Warehouse) -> DataFrame:

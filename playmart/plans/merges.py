@@ -53,9 +53,11 @@ def merge_staged(warehouse: Warehouse, delivered: Staged, name: str | None = Non
     since the last full load. The first merge after any other kind of load builds two helper tables
     from all stored rows. Later ones read neither the whole log nor the whole fact.
     """
+    commits = CommitLog(warehouse)
+    commits.finish()
     for table in ALL_TABLES:
         warehouse.ensure(table)
-    earlier, commits = stored_staging(warehouse), CommitLog(warehouse)
+    earlier = stored_staging(warehouse)
     _index_staging(warehouse, earlier)
     name = name or _fingerprint(delivered)
     if commits.notes(_commit_name(warehouse, name)) is not None:

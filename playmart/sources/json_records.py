@@ -76,7 +76,7 @@ def parse_records(records: DataFrame, table: Table, mapping: Mapping[str, str])
 def with_widths_enforced(parsed: DataFrame, table: Table) -> DataFrame:
     """Give a good record the reason ``too_long`` if it has ``long_columns``, whose texts are wider than declared."""
     widths = sorted((field.name, field.max_bytes) for field in table.fields if field.max_bytes)
-    names = ", ".join(f"IF(reason IS NULL AND octet_length({name}) > {width}, '{name}', NULL)" for name, width in widths)
+    names = ", ".join(f"IF(reason IS NULL AND octet_length({name}) > {most}, '{name}', NULL)" for name, most in widths)
     return parsed.withColumn("long_columns", F.expr(f"array_compact(array({names}))")).withColumns(
         {
             "reason": F.expr("IF(size(long_columns) > 0, 'too_long', reason)"),

@@ -27,9 +27,14 @@ def read_log_lines(spark: SparkSession, location: str) -> DataFrame:
     return _log_lines(spark.read, location)
 
 
-def watch_log_lines(spark: SparkSession, location: str) -> DataFrame:
-    """:func:`read_log_lines` as a stream of the files that arrive."""
-    return _log_lines(spark.readStream, location)
+def watch_log_lines(spark: SparkSession, location: str, batch_bytes: int | None = None) -> DataFrame:
+    """:func:`read_log_lines` as a stream of the files that arrive.
+
+    ``batch_bytes`` cuts a backlog into batches. Spark then takes the files by their modification
+    times, which must follow their days for the queries that expect events in that order.
+    """
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return _log_lines(spark.readStream.options(**limit), location)
 
 
 def read_song_files(spark: SparkSession, location: str) -> DataFrame:

@@ -36,7 +36,8 @@ FIRST_ARRIVALS = Table(
 # Every play that ever had to wait. Only the last days' can be waiting still.
 WAITING_PLAYS = Table("waiting_plays", (*_RECORDING_FIELDS, *_DETAIL_FIELDS, *_LOG_DAY), partition_key="log_day")
 MATCHED_PLAYS = Table(
-    "matched_plays", (*_RECORDING_FIELDS, *_LOG_DAY, *_DETAIL_FIELDS, *nullable_fields(song_id="string", wait_days="int"))
+    "matched_plays",
+    (*_RECORDING_FIELDS, *_LOG_DAY, *_DETAIL_FIELDS, *nullable_fields(song_id="string", wait_days="int")),
 )
 # One row: the last batch, and the latest day that either stream has delivered.
 MATCH_PROGRESS = Table("match_progress", nullable_fields(batch_id="bigint", frontier="date"))
@@ -86,7 +87,7 @@ class WaitingRoom:
             plays = plays.unionByName(self._waiting(before).withColumn("is_new", F.lit(False)))
 
         known = narrowed(warehouse.read_or_empty(FIRST_ARRIVALS), plays.select("artist", "song"))
-        catalog = warehouse.spark.sql(FIRST_ARRIVALS.view, rows=known.unionByName(songs.select(*FIRST_ARRIVALS.columns)))
+        catalog = warehouse.spark.sql(FIRST_ARRIVALS.view, rows=known.union(songs.select(*known.columns)))
         is_settled, was_waiting = F.col("decisive_day") < frontier, F.col("decisive_day") >= before
         judged = materialize(self._judged(plays, catalog).where(F.col("is_new") | was_waiting & is_settled), "judged")
         progress = warehouse.spark.sql("SELECT ? AS batch_id, ? AS frontier", [batch_id, frontier])

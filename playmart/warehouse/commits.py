@@ -6,10 +6,14 @@ import hashlib
 import json
 from collections.abc import Iterable
 from dataclasses import asdict
+from threading import Lock
 from typing import Any
 
 from playmart.warehouse.store import Change, Warehouse
 
+# Streams of one application share the log, and must not carry out the same commit at once.
+_FINISHING = Lock()
+
 
 class CommitLog:
     """A commit is first written down as open, then carried out, and then filed as done.
@@ -30,8 +34,8 @@ class CommitLog:
 
     def finish(self) -> None:
         """Carry out the open commits."""
-        for name in self._open.names():
-            if name.endswith(".json"):
+        with _FINISHING:
+            for name in [name for name in self._open.names() if name.endswith(".json")]:
                 for change in json.loads((self._open / name).read_text())["changes"]:
                     self._warehouse.commit(Change(**change))
                 self._done.make_folder()

@@ -113,7 +113,8 @@ def test_reports_show_a_loaded_batch_and_a_streamed_day(warehouse, place, source
     }
     assert main(["load", *place, *sources]) == 0
 
-    for command in (["stream", "star", "ingest", "--logs", live.logs, "--mapping", live.mapping], ["refresh", "--streamed"]):
+    stream = ["stream", "star", "ingest", "--logs", live.logs, "--mapping", live.mapping]
+    for command in (stream, ["refresh", "--streamed"]):
         assert main([*command, *place]) == 0
         for name, rows in reports.items():
             assert_same_rows(result_of("run", name, "--data", warehouse.root.uri), rows)

@@ -10,7 +10,7 @@ from playmart.plans import loads
 from playmart.plans.dated_fact import SONGPLAYS_BY_DATE
 from playmart.session import session_settings
 from playmart.sources.inputs import Staged
-from playmart.sources.raw_files import LOG_LINES_SCHEMA
+from playmart.sources.raw_files import LOG_LINES_SCHEMA, watch_log_lines
 from playmart.streaming import loading, monitoring
 from playmart.streaming.replay import Feed, replay
 from playmart.streaming.runner import StreamRunner
@@ -19,7 +19,19 @@ from playmart.warehouse.lookups import rows_like
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, USERS
 from tests.support.compare import assert_same_rows
-from tests.support.rows import LOG_MAPPING, day, event, events, log_line, millis, moment, song, songs, write_parquet
+from tests.support.rows import (
+    LOG_MAPPING,
+    day,
+    event,
+    events,
+    log_line,
+    millis,
+    moment,
+    song,
+    songs,
+    write_delivery,
+    write_parquet,
+)
 
 
 class Inbox:
@@ -264,6 +276,13 @@ def test_a_replay_delivers_whole_days_in_order(spark, warehouse):
     assert batches == [[day(0), day(0)], [day(5), day(5)], [day(7), day(9)]]
 
 
+def test_a_backlog_can_be_taken_in_bounded_batches(spark, tmp_path, catch_up):
+    delivery, sizes = write_delivery(tmp_path / "backlog", {day(number): [log_line()] for number in range(3)}, []), []
+    lines = watch_log_lines(spark, delivery.logs, batch_bytes=2 * len(log_line()))
+    catch_up(lambda runner: runner.for_each_batch("sizes", lines, lambda batch, _: sizes.append(batch.count())))
+    assert sizes == [2, 1]
+
+
 def test_a_failing_query_stops_the_others(spark, warehouse, inbox):
     runner = StreamRunner(warehouse, interval="1 second")
     inbox.receive(event())
