@@ -129,11 +129,12 @@ def _verified(words: Column, place: Column, table: Column) -> Column:
         share = F.aggregate(missing, F.lit(1.0), lambda rest, entry: rest - entry["share"])
         return F.when(F.forall(template["phrases"], lambda phrase: passage.contains(phrase)), share)
 
+    window = section(words, start - template["slack"], template["length"] + 2 * template["slack"])
     return F.struct(
         template["label"].alias("label"),
         F.greatest(start, F.lit(0)).cast("bigint").alias("start"),
         template["is_base"].alias("is_base"),
-        let(section(words, start - template["slack"], template["length"] + 2 * template["slack"]), score).alias("score"),
+        let(window, score).alias("score"),
     )
 
 

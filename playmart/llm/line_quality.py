@@ -10,7 +10,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import let
 from playmart.llm.corpus import WORD_CHARACTER, row_with_text, whole_row, whole_text
 from playmart.llm.ragged import Ragged
 from playmart.llm.tasks import apply_in_slices
@@ -129,10 +128,8 @@ def _judged(text: Column, rules: Mapping[str, Rule]) -> Column:
 
     def judge(line: Column) -> Column:
         broken = F.coalesce(*[F.when(breaks(line), name) for name, breaks in rules.items()])
-        return let(
-            line.rlike(WORD_CHARACTER),
-            lambda worded: F.struct(line.alias("text"), worded.alias("has_word"), F.when(worded, broken).alias("broken")),
-        )
+        has_word = line.rlike(WORD_CHARACTER)
+        return F.struct(line.alias("text"), has_word.alias("has_word"), F.when(has_word, broken).alias("broken"))
 
     return F.transform(F.split(text, "\n"), judge).alias("lines")
 
@@ -150,7 +147,8 @@ def _measures(texts: pa.Array) -> pa.Array:
     vocabulary, words = split_words(texts)
     word_chars = Ragged(pc.utf8_length(vocabulary).to_numpy()[words.values], words.offsets).sums()
     repeated = _words_in_repeats(window_hashes(vocabulary, words, REPEAT_WIDTH))
-    return pa.StructArray.from_arrays([words.lengths, word_chars, repeated], ["n_words", "word_chars", "n_repeat_words"])
+    measures = {"n_words": words.lengths, "word_chars": word_chars, "n_repeat_words": repeated}
+    return pa.record_batch(measures).to_struct_array()
 
 
 def _words_in_repeats(windows: Ragged) -> np.ndarray:

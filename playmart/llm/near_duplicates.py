@@ -122,8 +122,8 @@ def _distinct_texts(profiles: DataFrame, percent: int) -> DataFrame:
 
 def _shingle_sets(docs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     wanted = _first_rows(docs.select("doc_id", "text")).join(texts.where("may_link"), "digest")
-    hashes = apply_in_slices(lambda batch: shingle_sets(batch, width).to_lists(), whole_text("row.text"), "array<bigint>")
-    return wanted.select("node", "size", hashes.alias("hashes"))
+    sets = apply_in_slices(lambda part: shingle_sets(part, width).to_lists(), whole_text("row.text"), "array<bigint>")
+    return wanted.select("node", "size", sets.alias("hashes"))
 
 
 def _first_rows(docs: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ own. Both sides are cut into blocks of bounded size, however many vectors crowd
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,9 @@ _MIN_BLOCK_ROWS = 256
 _SCORES_AT_ONCE = 2**21
 _VECTORS = "id bigint, vector array<bigint>"
 
+# Rows of a batch, and the block that each of them goes to.
+_Routes = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 def quantized(vector: Column | str, scale: int) -> Column:
     """``floor(scale * x)`` of each component, as far as a long goes. Null if any component is null or not finite."""
@@ -59,10 +62,10 @@ def top_inner_products(
     plan = _Plan.of(cells, asking, stored(_located(candidates, cells).drop("vector"), "cells"), k, block_rows)
     shared = spark.sparkContext.broadcast(plan)
 
-    def dealt(rows: DataFrame, route: str, schema: str) -> DataFrame:
+    def dealt(rows: DataFrame, route: Callable[[_Plan, pa.RecordBatch], _Routes], schema: str) -> DataFrame:
         def deal(batches: Batches) -> Batches:
             for batch in sliced_batches(batches, "vector"):
-                for chosen, blocks in getattr(shared.value, route)(batch):
+                for chosen, blocks in route(shared.value, batch):
                     yield batch.drop_columns("draw").take(chosen).append_column("block", pa.array(blocks))
 
         return map_batches(rows.withColumn("draw", F.xxhash64("id", "vector")), deal, f"{schema}, block bigint")
@@ -70,8 +73,8 @@ def top_inner_products(
     def solve(block_queries: pa.Table, block_candidates: pa.Table) -> pa.Table:
         return shared.value.solve(block_queries, block_candidates, k)
 
-    query_blocks = dealt(asking.drop("distance"), "route_queries", f"{_VECTORS}, cell bigint").groupBy("block")
-    candidate_blocks = dealt(candidates, "route_candidates", _VECTORS).groupBy("block")
+    query_blocks = dealt(asking.drop("distance"), _Plan.route_queries, f"{_VECTORS}, cell bigint").groupBy("block")
+    candidate_blocks = dealt(candidates, _Plan.route_candidates, _VECTORS).groupBy("block")
     best = query_blocks.cogroup(candidate_blocks).applyInArrow(solve, "query_id bigint, id bigint, score bigint")
     return top_per_group(best, ["query_id"], "score", ["id"], k, "rank").select("query_id", "rank", "id", "score")
 
@@ -95,7 +98,7 @@ class _Cells:
         rows, width, radius = candidates.agg(F.count("*"), F.max(F.size("vector")), F.max(length)).first()
         sample = candidates.orderBy(F.xxhash64("id", "vector")).limit(min(max_pivots, int(rows**0.5))).toArrow()
         sphere = cls(width, max(radius, 1.0), np.zeros(0))
-        return cls(width, sphere.radius, np.unique(sphere.points(sphere.matrix(sample["vector"])), axis=0))
+        return replace(sphere, pivots=np.unique(sphere.points(sphere.matrix(sample["vector"])), axis=0))
 
     def matrix(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """Components beyond ``width`` meet only zeros, and are left out."""
@@ -109,9 +112,10 @@ class _Cells:
             return np.hstack([matrix / np.maximum(lengths, 1), np.zeros_like(lengths)])
         return np.hstack([matrix / self.radius, np.sqrt(np.maximum(1 - (lengths / self.radius) ** 2, 0))])
 
-    def distances(self, points: np.ndarray, cells: np.ndarray | slice = slice(None)) -> np.ndarray:
+    def distances(self, points: np.ndarray) -> np.ndarray:
         """From each point to each pivot."""
-        squares = (points**2).sum(axis=1, keepdims=True) + 1 - 2 * points @ self.pivots[cells].T
+        squares = -2 * points @ self.pivots.T
+        squares += (points**2).sum(axis=1, keepdims=True) + 1
         return np.sqrt(np.maximum(squares, 0, out=squares), out=squares)
 
 
@@ -145,33 +149,30 @@ class _Plan:
     def of(cls, cells: _Cells, queries: DataFrame, candidates: DataFrame, k: int, block_rows: int) -> _Plan:
         (asked, query_radius), (held, radius) = _summary(queries, cells), _summary(candidates, cells)
         between = cells.distances(cells.pivots)
-        # Around each pivot lie k + 1 different ids, so each query has k answers that are not itself ...
-        spots = candidates.groupBy("id").agg(F.min(F.struct("distance", "cell")).alias("spot")).select("id", "spot.*")
-        inner = top_per_group(spots.withColumn("nearness", -F.col("distance")), ["cell"], "nearness", ["id"], k + 1, "n")
-        homes, offsets = map(np.array, zip(*inner.select("cell", "distance").collect()))
-        known = np.sort(between[:, homes] + offsets, axis=1)[:, k] if len(homes) > k else np.inf
-        # ... at most its own distance farther away, and these lie at most that much farther again from the pivot.
+        # Within this distance of a pivot lie k + 1 different ids, so each query has k answers that are not itself.
+        homes, offsets = _innermost(candidates, k + 1)
+        known = [np.partition(row[homes] + offsets, k)[k] if len(homes) > k else np.inf for row in between]
+        # By the triangle inequality, there and back, its answers lie within two more radii of the pivot.
         reach = known + 2 * query_radius + _SLACK
 
         line = np.concatenate([[0], np.cumsum(asked)])
-        draft = cls(cells, reach, line, np.zeros(0), block_rows)
         needs = between - radius <= reach[:, None]
-        needed = np.array([held[needs[own].any(axis=0)].sum() for _, own in draft._groups()])
+        needed = np.array([held[needs[own].any(axis=0)].sum() for own in _group_cells(line, block_rows)])
         even_share = needed.sum() // shuffle_partitions(queries.sparkSession)
         return cls(cells, reach, line, needed // min(max(even_share, _MIN_BLOCK_ROWS), block_rows) + 1, block_rows)
 
-    def route_queries(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Rows and their blocks: a query draws a place in its cell's part of the line, and meets every slice."""
+    def route_queries(self, batch: pa.RecordBatch) -> _Routes:
+        """A query draws a place in its cell's part of the line, and meets every slice."""
         cells = batch["cell"].to_numpy()
         groups = (self.line[cells] + batch["draw"].to_numpy() % np.diff(self.line)[cells]) // self.block_rows
         for number in range(self.slices[groups].max()):
             rows = np.flatnonzero(self.slices[groups] > number)
             yield rows, groups[rows] << 32 | number
 
-    def route_candidates(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Rows and their blocks: a candidate goes to one slice of each group that has it within reach."""
+    def route_candidates(self, batch: pa.RecordBatch) -> _Routes:
+        """A candidate goes to one slice of each group that has it within reach."""
         is_needed = self.cells.distances(self.cells.points(self.cells.matrix(batch["vector"]))) <= self.reach
-        for group, own in self._groups():
+        for group, own in enumerate(_group_cells(self.line, self.block_rows)):
             rows = np.flatnonzero(is_needed[:, own].any(axis=1))
             yield rows, group << 32 | batch["draw"].to_numpy()[rows] % self.slices[group]
 
@@ -189,11 +190,20 @@ class _Plan:
                 found.append(_best(query_ids[part], ids[near], _products(query_vectors[part], vectors[near]), k))
         return pa.table(list(np.hstack(found)), ["query_id", "id", "score"])
 
-    def _groups(self) -> Iterator[tuple[int, np.ndarray]]:
-        """Each group with the cells that have queries in it."""
-        starts, ends = self.line[:-1], self.line[1:]
-        for group, first in enumerate(range(0, self.line[-1], self.block_rows)):
-            yield group, np.flatnonzero((starts < ends) & (starts < first + self.block_rows) & (ends > first))
+
+def _group_cells(line: np.ndarray, block_rows: int) -> Iterator[np.ndarray]:
+    """For each group, the cells that have queries in it."""
+    starts, ends = line[:-1], line[1:]
+    for first in range(0, line[-1], block_rows):
+        yield np.flatnonzero((starts < ends) & (starts < first + block_rows) & (ends > first))
+
+
+def _innermost(located: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cells and distances of the ``count`` ids nearest to each pivot. No id occurs twice."""
+    spots = located.groupBy("id").agg(F.min(F.struct("distance", "cell")).alias("spot"))
+    ranked = spots.selectExpr("id", "spot.*", "-spot.distance AS nearness")
+    inner = top_per_group(ranked, ["cell"], "nearness", ["id"], count, "rank").toArrow()
+    return inner["cell"].to_numpy(), inner["distance"].to_numpy()
 
 
 def _summary(located: DataFrame, cells: _Cells) -> tuple[np.ndarray, np.ndarray]:

@@ -176,8 +176,8 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
         nearby = F.array_join(section(pages, first, last - first + 1), "")
         return F.substr(nearby, gap["start"] % _PAGE_LENGTH + 1, gap["end"] - gap["start"])
 
+    def stretches(pages: Column) -> Column:
+        return F.transform(let(F.sort_array(secrets), gaps), lambda gap: stretch(pages, gap))
+
     secrets = F.transform(spans, lambda span: F.struct(span["secret_start"].alias("start"), span["end"].alias("end")))
-    return let(
-        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_LENGTH}}}"), 0),
-        lambda pages: F.array_join(F.transform(let(F.sort_array(secrets), gaps), lambda gap: stretch(pages, gap)), mask),
-    )
+    return F.array_join(let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_LENGTH}}}"), 0), stretches), mask)

@@ -67,8 +67,8 @@ class SetJoin:
         families = splittable_join(residents, residents.groupBy("label").count(), ["label"])
         ranked = families.select("node", "shard", F.struct("count", "label").alias("rank"))
         entries = stored(self._prefixes.drop("centrality").join(ranked, "node"), "entries")
-        summary = [F.max("rank").alias("top_rank"), F.min("size").alias("least_size"), F.max("reach").alias("top_reach")]
-        may_meet = F.expr("rank < top_rank AND least_size <= reach AND size <= top_reach")
+        summary = [F.max("rank").alias("max_rank"), F.min("size").alias("min_size"), F.max("reach").alias("max_reach")]
+        may_meet = F.expr("rank < max_rank AND min_size <= reach AND size <= max_reach")
 
         seekers = splittable_join(entries, entries.groupBy("hash").agg(*summary), ["hash"]).where(may_meet)
         hosts = entries.groupBy("hash", F.col("shard").alias("host")).agg(*summary)
@@ -87,12 +87,13 @@ class SetJoin:
                 for query in group:
                     others, overlaps = shard.partners(query) if every_pair else shard.connect(query)
                     if len(others):
-                        yield pa.record_batch({"one": np.full(len(others), query.label), "other": others, "n": overlaps})
+                        ones = np.full(len(others), query.label)
+                        yield pa.record_batch({"one": ones, "other": others, "overlap": overlaps})
 
         guests = visitors.withColumn("visiting", F.lit(True))
         placed = residents.withColumn("visiting", F.lit(False)).unionByName(guests).join(self._sets, "node")
         ordered = placed.repartition("shard").sortWithinPartitions("shard", "visiting", "node").select(*_Set._fields)
-        return map_batches(ordered, search, "one bigint, other bigint, n bigint").withColumnRenamed("n", "overlap")
+        return map_batches(ordered, search, "one bigint, other bigint, overlap bigint")
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -114,7 +115,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
 def _homes(prefixes: DataFrame, max_shard_load: int) -> DataFrame:
     """The ``shard`` of every set that shares a prefix member, by its ``leader``: the most central set that it meets."""
-    meetings = prefixes.groupBy("hash").agg(F.max(F.struct("centrality", "node")).alias("best"), F.count("*").alias("n"))
+    meetings = prefixes.groupBy("hash").agg(F.expr("max(struct(centrality, node)) AS best"), F.expr("count(*) AS n"))
     met = splittable_join(prefixes, meetings.where("n > 1"), ["hash"]).groupBy("node", "size")
     followers = stored(met.agg(F.max("best")["node"].alias("leader")), "followers")
 

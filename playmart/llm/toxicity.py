@@ -106,7 +106,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score below ``threshold``."""
-    return spread_if_small(docs).where(model.score("text") < threshold)
+    return docs.where(model.score("text") < threshold)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:

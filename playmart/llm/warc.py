@@ -83,9 +83,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     A row has ``record_id``, ``record_type``, ``page_id``, ``url`` and ``file``. A response has its ``payload``,
     and a revisit the page that it ``refers_to``; both have the ``payload_bytes`` and ``payload_digest`` of
-    the bytes that were read. Damage stops nothing, but is named in ``problem``: a record that cannot be
-    restored has no payload, and the unreadable rest of a file is one row without a type. Compressed files
-    are streamed, while an uncompressed one must fit in a task's memory.
+    the bytes that were read. Damage to records is named in ``problem``: one that cannot be restored has
+    no payload, and the unreadable rest of a file is one row without a type. A broken gzip stream fails
+    the read. Compressed files are streamed, while an uncompressed one must fit in a task's memory.
     """
     records = stored(_raw_records(StoragePath(spark, folder)), "records")
     whole = records.where("segment IS NULL").unionByName(_reassembled(records.where("segment IS NOT NULL")))
@@ -109,8 +109,8 @@ def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
     Responses come from an aggregation, so each task sends one payload on for all its copies.
     """
-    payload = whole_text("html").cast("binary")
-    rows = pages.select("page_id", F.col("url").cast("string"), payload.alias("payload"), F.sha2(payload, 256).alias("key"))
+    rows = pages.select("page_id", whole_text("url").alias("url"), whole_text("html").cast("binary").alias("payload"))
+    rows = rows.withColumn("key", F.sha2("payload", 256))
     is_large = F.length("payload") >= min_revisit_bytes if min_revisit_bytes > 0 else F.lit(True)
 
     def name(page: Column, *more: Column | str) -> Column:
@@ -124,7 +124,7 @@ def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
     digests = rows.where(is_large).select("page_id", "url", "key", F.unhex(F.sha1("payload")).alias("sha1"))
     visits = stored(digests.withColumn("row", F.monotonically_increasing_id()), "visits")
-    originals = visits.groupBy("key").agg(F.max(F.struct("page_id", "url", "row")).alias("latest"), F.count("*").alias("n"))
+    originals = visits.groupBy("key").agg(F.expr("max(struct(page_id, url, row)) AS latest"), F.expr("count(*) AS n"))
     repeats = splittable_join(visits, originals.where("n > 1"), ["key"]).where("row <> latest.row")
     names = [name(own, "row").alias("name"), name(latest).alias("original"), latest["url"].alias("original_url")]
     return responses.unionByName(repeats.select("page_id", "url", "sha1", *names), allowMissingColumns=True)
@@ -180,14 +180,15 @@ def _parse(batches: Batches) -> Batches:
 def _rows_of_file(file: str, pieces: Iterable[bytes]) -> Iterator[dict]:
     try:
         for fields, block in warc_format.parse_records(pieces):
-            yield {column: fields.get(field) for column, field in _COLUMN_FIELDS.items()} | {"file": file, "block": block}
+            columns = {column: fields.get(field) for column, field in _COLUMN_FIELDS.items()}
+            yield {**columns, "file": file, "block": block}
     except MalformedRecord as error:
         yield {"file": file, "problem": str(error)}
 
 
 def _reassembled(segments: DataFrame) -> DataFrame:
     """One record for the segments of each origin, from whichever files they come. A repeated segment counts once."""
-    keyed = segments.withColumns({"origin": F.coalesce("origin_id", "record_id"), "n": F.col("segment").try_cast("int")})
+    keyed = segments.selectExpr("*", "coalesce(origin_id, record_id) AS origin", "try_cast(segment AS int) AS n")
     gathered = (
         keyed.repartition("origin")
         .dropDuplicates(["origin", "n"])

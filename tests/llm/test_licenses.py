@@ -60,7 +60,8 @@ def test_a_notice_may_vary_but_not_in_its_key_phrases(spark):
 
 
 def test_templates_of_ones_own(spark):
-    assert matches(spark, ["See House Terms."], notices=[Template("house", "house terms")]) == [[("house", 1, False, 1)]]
+    found = matches(spark, ["See House Terms."], notices=[Template("house", "house terms")])
+    assert found == [[("house", 1, False, 1)]]
     with pytest.raises(ValueError, match="two words"):
         matches(spark, [], notices=[Template("short", "terms")])
 

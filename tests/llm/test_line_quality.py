@@ -52,7 +52,8 @@ def test_the_job_measures_the_corpus_and_parts_good_from_bad(spark, small_dir):
     rows = table_rows(small_dir, "documents", "doc_id", "text")
     assert_same_rows(found.select(MEASURES), [measures(*row) for row in rows])
     quality = dict(table_rows(small_dir, "labels", "doc_id", "quality"))
-    agreed = [row.kept == quality[row.doc_id] for row in found.collect() if row.doc_id in quality and not row.base_failed]
+    judged = found.where("NOT base_failed").collect()
+    agreed = [row.kept == quality[row.doc_id] for row in judged if row.doc_id in quality]
     assert sum(agreed) >= 0.97 * len(agreed)
 
 
@@ -69,7 +70,8 @@ def test_cleaning_removes_lines_and_then_the_documents_that_lose_too_much(spark)
     docs = documents(spark, enumerate([good, f"{menu}\n{good}\nAll rights reserved.", f"{long_menu}\n{good}", None]))
     cleaned = line_quality.clean_documents(docs.selectExpr("*", "0L AS n_chars"))
     assert cleaned.dtypes == [*docs.dtypes, ("n_chars", "bigint")]
-    assert_same_rows(cleaned.select("doc_id", "text", "n_chars", "kept"), [(n, good, len(good), "theirs") for n in (0, 1)])
+    expected = [(doc_id, good, len(good), "theirs") for doc_id in (0, 1)]
+    assert_same_rows(cleaned.select("doc_id", "text", "n_chars", "kept"), expected)
     assert plan_of(cleaned).count("ArrowEvalPython") == 1
 
 

@@ -27,7 +27,8 @@ def clustered(count):
     draw = np.random.default_rng(1)
     centres = draw.normal(size=(12, 4))
     centres *= 1000 / np.linalg.norm(centres, axis=1, keepdims=True)
-    return list(enumerate((centres[draw.integers(12, size=count)] + draw.normal(0, 3, (count, 4))).astype(int).tolist()))
+    vectors = centres[draw.integers(12, size=count)] + draw.normal(0, 3, (count, 4))
+    return list(enumerate(vectors.astype(int).tolist()))
 
 
 def test_the_job_agrees_with_sql(spark, small_dir):
@@ -60,7 +61,8 @@ def test_ties_zeros_unequal_lengths_nulls_and_repeats(spark):
 
 def test_few_candidates_and_scores_beyond_doubles_and_longs(spark):
     rows = [(1, [2**31 + 1, 3]), (2, [2**31 - 1, 1]), (3, [2**62, 0]), (4, [-(2**62), 1])]
-    assert_same_rows(neighbours.top_inner_products(frame(spark, rows), frame(spark, rows), 5), brute_force(rows, rows, 5))
+    found = neighbours.top_inner_products(frame(spark, rows), frame(spark, rows), 5)
+    assert_same_rows(found, brute_force(rows, rows, 5))
 
 
 @pytest.mark.parametrize("queries, candidates", [([], []), ([(1, [1])], []), ([(1, [1])], [(1, [1])])])

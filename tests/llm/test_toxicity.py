@@ -1,6 +1,5 @@
 """The toxicity classifier on held-out texts. The insults are made up for the tests."""
 
-import os
 import random
 import zlib
 
@@ -31,9 +30,9 @@ def model(spark):
     return toxicity.train(docs, labels(spark, [*marks, (0, 0), (1, None), (None, 1), (400, 0), (700, 0), (9999, 1)]))
 
 
-def test_held_out_documents_of_the_corpus(spark):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    truth, rows = dict(table_rows(data_dir, "labels", "doc_id", "toxic")), jobs.toxicity_scores(spark, data_dir).collect()
+def test_held_out_documents_of_the_corpus(spark, large_dir):
+    truth = dict(table_rows(large_dir, "labels", "doc_id", "toxic"))
+    rows = jobs.toxicity_scores(spark, large_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     outcomes = [(truth[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in truth]
@@ -67,7 +66,8 @@ def test_odd_texts_score_alike_in_any_batch_and_after_saving(spark, model, tmp_p
 @pytest.mark.parametrize("marks, is_toxic", [([], False), ([(0, 0), (1, 0)], False), ([(0, 1), (1, 1)], True)])
 def test_without_both_classes_all_texts_score_alike(spark, marks, is_toxic):
     docs = documents(spark, [(0, prose(0, 20)), (1, prose(1, 20)), (2, None)])
-    (score,) = {row.score for row in toxicity.score_documents(docs, toxicity.train(docs, labels(spark, marks))).collect()}
+    model = toxicity.train(docs, labels(spark, marks))
+    (score,) = {row.score for row in toxicity.score_documents(docs, model).collect()}
     assert (score >= toxicity.THRESHOLD) == is_toxic
 
 

@@ -52,7 +52,8 @@ def test_odd_pages_with_segments_in_several_files(spark, tmp_path, any_cluster):
     columns = ["page_id", "record_type", "payload", "payload_bytes", "payload_digest", "refers_to", "problem"]
     assert_same_rows(found.select(columns), expected)
     assert found.select("record_id").distinct().count() == len(expected)
-    assert_same_rows(found.where("page_id < 3").select("url"), [("http://a.example/x%20y%0D%0AZ:%20é",), (warc.NO_URL,)])
+    addresses = found.where("page_id < 3").select("url")
+    assert_same_rows(addresses, [("http://a.example/x%20y%0D%0AZ:%20é",), (warc.NO_URL,)])
 
     files = sorted(folder.glob("*.warc.gz"))
     first_member = zlib.decompressobj(31).decompress(files[0].read_bytes())
