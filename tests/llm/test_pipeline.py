@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from playmart.llm.__main__ import main
 from playmart.llm.corpus import SCHEMAS, stored
 from tests.llm.support import documents, library_ids, odd_documents, packed, prose
 
@@ -49,3 +50,8 @@ def test_stages_hand_on_the_columns_that_they_are_given(spark, corpus_dir, is_em
         assert docs.dtypes == given.dtypes
     firsts = pack(spark, docs, corpus_dir).where("start = 0").orderBy("doc_id").collect()
     assert [piece.doc_id for piece in firsts] == ([] if is_empty else [None, -5, 9, 700, 700])
+
+
+def test_a_single_job_runs_from_the_command_line(spark, corpus_dir, tmp_path):
+    main(["secret_findings", corpus_dir, str(tmp_path / "found")])
+    assert [row.doc_id for row in spark.read.parquet(str(tmp_path / "found")).where("spans <> ''").collect()] == [204]
