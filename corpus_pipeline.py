@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All
 but the last return documents with the columns that they were given, whatever these are. An empty
@@ -7,11 +7,15 @@ table stays empty, and nulls outside ``text`` are handed on.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.llm import jobs, line_quality, secret_scan, toxicity
 from playmart.llm.corpus import read_table, stored
 from playmart.llm.near_duplicates import NearDuplicates
+from playmart.session import build_session
+from playmart.storage import scratch_scope
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +58,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into packed training sequences.")
+    parser.add_argument("corpus", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the pieces of the sequences")
+    options, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        run(spark, options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
