@@ -18,6 +18,9 @@ from playmart.llm.ragged import Ragged
 from playmart.llm.tasks import apply_in_slices
 from playmart.operators.sizes import spread_if_small
 
+# The Latin, Greek and Cyrillic letters.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+
 
 @dataclass(frozen=True)
 class Tokenized:
@@ -72,8 +75,32 @@ class _Vocabulary:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        spelling, merge = _word_spelling(tokenizer), tokenizer.model.tokenize
+        letters = set(map(chr, spelling)) - {" "}
+
+        def encode(text: str) -> list[int]:
+            if len(text) > 1 and text[0] == " " and letters.issuperset(text[1:]):
+                return [token.id for token in merge(text.translate(spelling))]
+            return tokenizer.encode(text, add_special_tokens=False).ids
+
+        return ChunkEncoder(lambda texts: list(map(encode, texts)), id_type(self.size))
 
-        def encode(texts: list[str]) -> list[list[int]]:
-            return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-        return ChunkEncoder(encode, id_type(self.size))
+def _word_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What a tokenizer makes of a blank and of each letter before it merges; empty unless a word is just that.
+
+    Most new chunks are plain words. Taking them straight to the merges saves two thirds of their time.
+    """
+
+    def spelled(word: str) -> str:
+        normal = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(normal) if tokenizer.pre_tokenizer else [(normal,)]
+        return pieces[0][0] if len(pieces) == 1 else ""
+
+    prefix = spelled(" a")
+    letters = {letter: piece[len(prefix) :] for letter in _LETTERS if (piece := spelled(f" a{letter}"))}
+    spelling = str.maketrans({" ": prefix[:-1], **letters})
+    words = [" " + "".join(letters), " " + "".join(reversed(letters))]
+    adds_words = any(set(token.content) <= set(words[0]) for token in tokenizer.get_added_tokens_decoder().values())
+    is_faithful = all(spelled(word) == word.translate(spelling) != "" for word in words)
+    return spelling if is_faithful and not adds_words else {}

@@ -11,8 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
-from playmart.llm import byte_bpe, chunking, jobs
+from playmart.llm import byte_bpe, chunking, jobs, tokenizing
 from playmart.llm.tokenizing import vocabulary_path
 from tests.llm.support import documents, library_ids, odd_documents, prose, table_rows
 from tests.support.compare import assert_same_rows
@@ -29,7 +30,7 @@ def encoding(name):
 
 @cache
 def chunk_encoder(name):
-    return chunking.ChunkEncoder(lambda texts: [library_ids(name, text) for text in texts], np.uint16)
+    return tokenizing._Vocabulary(vocabulary_path(name).read_text(encoding="utf-8"), 2**16).encoder
 
 
 @cache
@@ -88,6 +89,21 @@ def test_cutting_texts_into_chunks_never_changes_their_ids(texts):
         assert encoded(chunk_encoder(name), texts) == [library_ids(name, text) for text in texts]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text(tokenizing._LETTERS, min_size=1, max_size=6)).map(" ".join))
+def test_plain_words_get_their_ids_without_the_pre_tokenizer(text):
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        assert encoded(chunk_encoder(name), [text]) == [library_ids(name, text)]
+
+
+def test_words_go_straight_to_the_merges_unless_one_is_an_added_token():
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        tokenizer = Tokenizer.from_file(str(vocabulary_path(name)))
+        assert len(tokenizing._word_spelling(tokenizer)) > 900
+        tokenizer.add_tokens(["Zorkwit"])
+        assert not tokenizing._word_spelling(tokenizer)
+
+
 def test_chunks_that_oust_each_other_from_a_tiny_table(monkeypatch):
     monkeypatch.setattr(chunking, "_SLOT_BITS", 3)
     encoder = chunk_encoder.__wrapped__("byte_bpe_50k.json")
