@@ -20,6 +20,7 @@ from playmart.llm.ragged import Ragged
 from playmart.llm.tasks import Batches, apply_in_slices, map_batches, sliced_batches
 from playmart.llm.tokenizing import Tokenized
 from playmart.operators.skew import SALT, heavy_keys
+from playmart.session import shuffle_partitions
 
 WINDOW = 4096
 SHARD_TOKENS = 2**21
@@ -39,8 +40,8 @@ def pack(
     ``sequence_id`` and ``offset`` there, and ``ids`` as packed little-endian 32-bit numbers. Sequence
     ids have gaps. Equal scores go to the smaller ``doc_id``, and repeated rows are each packed.
     """
-    statistics = TermStatistics.of(tokenized)
-    shared, dtype = tokenized.rows.sparkSession.sparkContext.broadcast(statistics), tokenized.dtype
+    spark, dtype = tokenized.rows.sparkSession, tokenized.dtype
+    shared = spark.sparkContext.broadcast(TermStatistics.of(tokenized))
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
@@ -49,7 +50,8 @@ def pack(
         order = np.fromiter(_retrieval_order(index, documents.lengths, window, query_terms), np.int64)
         return _cut(shard["doc_id"].take(order), documents.take(order), shard["shard"][0].as_py() << 32, window)
 
-    return _with_shards(tokenized, shared, shard_tokens).groupBy("shard").applyInArrow(pack_shard, _PIECES)
+    dealt = _with_shards(tokenized, shared, shard_tokens).repartitionById(shuffle_partitions(spark), "shard")
+    return dealt.groupBy("shard").applyInArrow(pack_shard, _PIECES)
 
 
 def sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
@@ -88,7 +90,7 @@ def _with_shards(tokenized: Tokenized, shared: Broadcast[TermStatistics], shard_
     rows = salted.select(F.col("doc_id").cast("bigint"), "ids", F.xxhash64("doc_id", "ids", SALT).alias("draw"))
     led = map_batches(rows, lead, "doc_id bigint, ids binary, draw bigint, term bigint, lots bigint")
     shard = F.pmod(F.xxhash64("term") % 2**32 + F.pmod("draw", "lots"), shared.value.tokens // shard_tokens + 1)
-    return led.select("doc_id", "ids", shard.alias("shard"))
+    return led.select("doc_id", "ids", shard.cast("int").alias("shard"))
 
 
 def _retrieval_order(index: InvertedIndex, lengths: np.ndarray, window: int, query_terms: int) -> Iterator[int]:
