@@ -49,22 +49,22 @@ class ByteBpe:
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, each match of the pattern encoded by itself. Null gives no ids."""
         model = self._model
-
-        def encode(texts: pa.Array) -> pa.Array:
-            ids = model.value.encoder(texts)
-            return Ragged(ids.values.astype(np.int32), ids.offsets).to_lists()
-
-        return apply_in_slices(encode, whole_text(text), "array<int>")
+        return apply_in_slices(lambda texts: model.value.encode(texts), whole_text(text), "array<int>")
 
     def decode(self, ids: Column) -> Column:
         """The bytes that ids stand for. Null gives no bytes, and an id outside the vocabulary is an error."""
         model = self._model
+        return apply_in_slices(lambda lists: model.value.decode(lists), ids, "binary")
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's ``ids`` and the bytes ``decoded`` from them, by one Python worker per task instead of two."""
+        model = self._model
 
-        def decode(lists: pa.Array) -> pa.Array:
-            rows = Ragged.from_lists(lists)
-            return model.value.tokens.take(rows.values).merged(rows.offsets).to_binary()
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = model.value.encode(texts)
+            return pa.StructArray.from_arrays([ids, model.value.decode(ids)], ["ids", "decoded"])
 
-        return apply_in_slices(decode, ids, "binary")
+        return apply_in_slices(there_and_back, whole_text(text), "ids array<int>, decoded binary")
 
 
 def read_tokens(ranks_file: str | Path) -> list[bytes]:
@@ -95,6 +95,14 @@ class _Model:
     serialised: bytes
     pattern: str
 
+    def encode(self, texts: pa.Array) -> pa.Array:
+        ids = self.encoder(texts)
+        return Ragged(ids.values.astype(np.int32), ids.offsets).to_lists()
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        ids = Ragged.from_lists(lists)
+        return self.tokens.take(ids.values).merged(ids.offsets).to_binary()
+
     @cached_property
     def processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self.serialised)

@@ -27,12 +27,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, query_step:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes that they decode to."""
     codec = ByteBpe(spark, vocabulary_path("byte_bpe_50k.tiktoken", tokenizer_dir))
-    encoded = spread_if_small(_documents(spark, data_dir)).select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    trips = spread_if_small(_documents(spark, data_dir)).select("doc_id", codec.round_trip("text").alias("trip"))
+    return trips.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.size("trip.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("trip.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
