@@ -33,7 +33,7 @@ LONG_HEX = r"[0-9a-f]{32,}"
 WINDOW = 20
 CANDIDATE = rf"[\w+/-]{{{WINDOW},}}"
 _ALPHABET = string.ascii_letters + string.digits + "_+/-"
-_PAGE_LENGTH = 1024
+_PAGE_LENGTH = 256
 
 
 @dataclass(frozen=True)
@@ -134,7 +134,9 @@ def _looks_random(candidate: Column, allow_list: Sequence[str]) -> Column:
     bits = F.coalesce(*[F.when(candidate.rlike(kind.pattern), kind.min_bits) for kind in CHARACTER_CLASSES])
     if allow_list:
         bits = F.when(~candidate.rlike("|".join(f"(?:{pattern})" for pattern in allow_list)), bits)
-    return let(bits, lambda needed: needed.isNotNull() & (peak_entropy(candidate) >= needed))
+    # Pages overlap so that each window lies in one of them. The first page that is random enough ends the search.
+    pages = F.regexp_extract_all(candidate, F.lit(f"(?=(.{{{WINDOW},{_PAGE_LENGTH + WINDOW}}})).{{1,{_PAGE_LENGTH}}}"))
+    return let(bits, lambda needed: needed.isNotNull() & F.exists(pages, lambda page: peak_entropy(page) >= needed))
 
 
 def _spans(text: Column, kind: str, pattern: str, secret_group: int = 0) -> Column:

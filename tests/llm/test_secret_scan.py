@@ -75,6 +75,11 @@ def test_random_keys_of_each_class_are_found(spark, alphabet):
     assert found.count(["entropy"]) >= 96
 
 
+def test_a_key_is_found_at_any_place_in_a_long_dull_candidate(spark):
+    texts = ["a" * place + "Q7mZX2pL9tV4kR8WWqMZ" + "a" * tail for place in range(225, 275) for tail in (0, 300)]
+    assert kinds_found(spark, texts) == [["hex", "entropy", *["hex"] * (len(text) > 300)] for text in texts]
+
+
 def test_words_and_allowed_strings_are_left_alone(spark):
     key = drawn(5, string.ascii_letters + string.digits, 30)
     harmless = [
