@@ -38,7 +38,8 @@ def track_changes(events: DataFrame) -> DataFrame:
 
     def changes(plays: DataFrame, sessions: Sequences) -> DataFrame:
         # Copies of a play follow each other and so give no change. They are merged only lest they crowd a slice.
-        followed = sessions.with_next(plays.distinct() if sessions.sliced else plays, "next", F.struct("ts", *TRACK))
+        plays, sessions = sessions.in_ranges(plays.distinct() if sessions.sliced else plays)
+        followed = sessions.with_next(plays, "next", F.struct("ts", *TRACK))
         return followed.where("next.artist <> artist OR next.song <> song").selectExpr(
             *TRACK, "next.artist AS next_artist", "next.song AS next_song", "try_subtract(next.ts, ts) AS gap_ms"
         )

@@ -43,7 +43,8 @@ def _contexts(staged: Staged) -> DataFrame:
     """How often each song is played within two places of each other song. Two places away counts half."""
 
     def neighbours(plays: DataFrame, sessions: Sequences) -> DataFrame:
-        ahead = sessions.with_next(sessions.with_next(plays.distinct(), "next", "song_id"), "after_next", "next")
+        plays, sessions = sessions.in_ranges(plays.distinct())
+        ahead = sessions.with_next(sessions.with_next(plays, "next", "song_id"), "after_next", "next")
         near = ahead.selectExpr("song_id AS earlier", "stack(2, next, 1D, after_next, 0.5D) AS (later, closeness)")
         return near.where("later <> earlier")
 

@@ -39,6 +39,16 @@ class Sequences:
         light = work(rows.where(~heavy.holds_row()).repartition(*self.keys), replace(self, slice_by=None))
         return light.unionByName(work(rows.where(heavy.holds_row()), self)) if heavy else light
 
+    def in_ranges(self, rows: DataFrame) -> tuple[DataFrame, Sequences]:
+        """The rows with range partitions as their slices, for an order whose ``slice_by`` may stand still.
+
+        The ranges are stored, since their bounds differ from run to run. Without slices, nothing changes.
+        """
+        if not self.sliced:
+            return rows, self
+        ranged = rows.repartitionByRange(*self.keys, *self.order).withColumn("_range", F.spark_partition_id())
+        return materialize(ranged, "ranges"), replace(self, slice_by=F.col("_range"))
+
     def with_next(self, rows: DataFrame, name: str, value: Column | str) -> DataFrame:
         """Add ``value`` of the following row; null on a group's last row."""
         return self._with_neighbour(rows, name, value, F.lead, F.lag)
@@ -90,9 +100,6 @@ class Sequences:
 def with_ranged_running_sums(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **amounts: Column
 ) -> DataFrame:
-    """Running sums per key, or over all rows, in a total order that offers no natural slices.
-
-    Range partitions serve as slices. They are stored, since their bounds differ from run to run.
-    """
-    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), "ranges")
-    return Sequences(keys, order, F.col("_range")).with_running_sums(ranged, **amounts).drop("_range")
+    """Running sums per key, or over all rows, in a total order that offers no natural slices."""
+    ranged, sequences = Sequences(keys, order, F.lit(0)).in_ranges(rows)
+    return sequences.with_running_sums(ranged, **amounts).drop("_range")

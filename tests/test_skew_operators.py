@@ -111,6 +111,15 @@ def test_running_sums_over_ranges_equal_a_plain_window(spark, readings, keys, wi
     assert_same_rows(summed, readings.selectExpr("*", f"sum(position) {window}"))
 
 
+def test_a_group_whose_clock_stands_still_is_sliced_by_ranges(spark):
+    rows = spark.range(800).selectExpr("0 AS key", "0 AS minute", "id")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ranged, sequences = Sequences(["key"], ["minute", "id"], F.col("minute")).in_ranges(rows)
+
+    assert ranged.groupBy(sequences.slice_by).count().agg(F.max("count")).first()[0] < 200
+    assert sequences.with_next(ranged, "next", "id").where("next = id + 1").count() == 799
+
+
 def test_dense_ids_have_no_gaps_and_skip_excluded_rows(readings):
     numbered = with_dense_ids(readings, "id", first=10, where=F.isnotnull("value")).collect()
 
