@@ -56,7 +56,7 @@ def is_navigation(line: Column) -> Column:
     has_separator = F.exists(F.lit(list(MENU_SEPARATORS)), lambda separator: line.contains(separator))
     words = F.regexp_count(F.regexp_replace(line, separators, " "), F.lit(f"{WORD_CHARACTER}+"))
     is_menu = words <= MAX_ITEM_WORDS * (F.regexp_count(line, F.lit(separators)) + 1)
-    return (has_separator & is_menu) | _short_line_has(line, rf"^\W*(?:{'|'.join(MENU_ITEMS)})\W*$")
+    return (has_separator & is_menu) | _short_line_has(line, rf"^\PL*(?:{'|'.join(MENU_ITEMS)})\PL*$")
 
 
 def is_boilerplate(line: Column) -> Column:
@@ -80,6 +80,7 @@ def assess_documents(
     came. ``base_failed`` says that it is too short, as an empty one is, or too repetitive. ``removed_lines``
     counts each failing line under the first rule that it breaks; lines without a word break none. A document
     is kept unless it fails the base or its ``lost_share`` of characters is above ``max_lost_share``.
+    A null text is empty. Every row, repeated or not, is judged by its whole text and by no other column.
     """
     return _assessed(docs, F.col("doc_id"), rules, max_lost_share)
 

@@ -19,6 +19,7 @@ LINES = {
     "cheap red shoes cheap blue shoes": "punctuation",
     "BUY!! NOW!! $$$ WIN!!": "punctuation",
     "To.": None,
+    "Слово menu значит список блюд.": None,
     'She said: "It works."\r': None,
     "これは文です。これも": None,
     "A sentence ends. Then a number follows 555": None,
