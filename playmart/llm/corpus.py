@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playmart.session import session_settings
 from playmart.sources.inputs import table_path
@@ -24,7 +25,10 @@ FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """A table with all its columns, the known ones in the types that the operators expect."""
+    rows = spark.read.parquet(table_path(data_dir, name))
+    known = [field for field in StructType.fromDDL(SCHEMAS[name]) if field.name in rows.columns]
+    return rows.withColumns({field.name: rows[field.name].cast(field.dataType) for field in known})
 
 
 def whole_text(column: Column | str = "text") -> Column:
