@@ -12,10 +12,10 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.llm import jobs, line_quality, secret_scan, toxicity
-from playmart.llm.corpus import read_table, stored
+from playmart.llm.corpus import FREE_SHUFFLE_FILES, read_table
 from playmart.llm.near_duplicates import NearDuplicates
-from playmart.session import build_session
-from playmart.storage import scratch_scope
+from playmart.session import build_session, session_settings
+from playmart.storage import OwnFolders, scratch_folder, scratch_scope
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,10 +53,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet to shared scratch storage."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's documents.
+
+    Each result is written as Parquet to shared scratch storage. The stage's own scratch data and the
+    result before it are then freed.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), OwnFolders()
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        folder = results.make(scratch_folder(spark, name))
+        with scratch_scope(spark), session_settings(spark, FREE_SHUFFLE_FILES):
+            stage(spark, docs, sf_dir).write.mode("append").parquet(folder.uri)
+        docs = spark.read.parquet(folder.uri)
+        results.keep_newest(1)
     return docs
 
 
