@@ -41,7 +41,11 @@ _RULE_NAME, _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_WHITESPACES, _ESCAPE_WHITESPACES =
 
 
 class ByteBpe:
-    """Column expressions that encode and decode by the ranks in a ``.tiktoken`` file."""
+    """Column expressions that encode and decode by the ranks in a ``.tiktoken`` file.
+
+    Each row gets its own value, whatever its length, its other columns or its repeats. Of pairs of
+    equal rank, the leftmost merges first.
+    """
 
     def __init__(self, spark: SparkSession, ranks_file: str | Path, pattern: str = SPLIT_PATTERN) -> None:
         self._model = spark.sparkContext.broadcast(_Model(sentencepiece_model(read_tokens(ranks_file)), pattern))

@@ -16,11 +16,11 @@ from playmart.storage import scratch_folder
 FOLDS = 5
 
 
-def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, query_step: int = 50, scale: int = 256) -> DataFrame:
-    """The vectors of highest inner product with each vector whose id is divisible by ``query_step``."""
+def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, step: int = 50, scale: int = 256) -> DataFrame:
+    """The vectors of highest inner product with each vector whose id is divisible by ``step``."""
     embeddings = read_table(spark, data_dir, "embeddings")
     vectors = embeddings.select(F.col("vec_id").alias("id"), neighbours.quantized("embedding", scale).alias("vector"))
-    queries = vectors.where(F.col("id") % query_step == 0)
+    queries = vectors.where(F.col("id") % step == 0)
     return neighbours.top_inner_products(queries, vectors, k).withColumnRenamed("id", "vec_id")
 
 

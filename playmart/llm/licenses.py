@@ -43,7 +43,8 @@ def find_licenses(docs: DataFrame, notices: Sequence[Template] = NOTICES, min_sc
 
     A match has a ``label``, its ``start`` in words from 0, whether it ``is_base``, and a ``score``: the
     share of the template's words that stand there, each weighted by its rarity in ``docs``. Matches
-    may overlap. Only A-Z are folded to lower case.
+    may overlap, and those of one start are in the order of their templates. Only A-Z are folded to lower
+    case. Every row, repeated or not, is scanned whole; a null text has no words, and other columns are ignored.
     """
     templates = [*BASE_NAMES, *notices]
     if too_short := [template.text for template in templates if len(_words_of(template.text)) < 2]:

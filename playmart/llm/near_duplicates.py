@@ -30,7 +30,12 @@ _SAMPLE_MARGIN = 1.5
 
 
 class NearDuplicates:
-    """The similarity join of ``docs`` with themselves. ``max_shard_load`` bounds a task's memory, not the result."""
+    """The similarity join of the whole texts of ``docs`` with themselves.
+
+    A null text has no words, repeated rows are exact copies, and a pair exactly at the threshold is
+    linked. Other columns play no part, and an empty table gives empty results. ``max_shard_load``
+    bounds a task's memory, and never changes a result.
+    """
 
     def __init__(
         self,

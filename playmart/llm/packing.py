@@ -38,7 +38,8 @@ def pack(
 
     A piece has ``doc_id``, its ``start`` and ``length`` in that document of ``doc_tokens`` ids, its
     ``sequence_id`` and ``offset`` there, and ``ids`` as packed little-endian 32-bit numbers. Sequence
-    ids have gaps. Equal scores go to the smaller ``doc_id``, and repeated rows are each packed.
+    ids have gaps. Equal scores go to the smaller ``doc_id``, and repeated rows are each packed. An
+    empty document is its end id, a long one spans many sequences, and an empty table gives no piece.
     """
     spark, dtype = tokenized.rows.sparkSession, tokenized.dtype
     shared = spark.sparkContext.broadcast(TermStatistics.of(tokenized))

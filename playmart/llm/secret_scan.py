@@ -63,7 +63,10 @@ ALLOW_LIST = (
 
 
 def find_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
-    """Each document's ``doc_id`` and the :func:`secret_spans` of its text as ``spans``."""
+    """Each row's ``doc_id`` and, as ``spans``, the :func:`secret_spans` of its whole text.
+
+    A null or empty text has none. Repeated rows stay repeated, and other columns are ignored.
+    """
     texts = spread_if_small(docs.select("doc_id", "text"))
     return texts.select("doc_id", F.explode_outer(F.array(secret_spans(whole_text(), allow_list))).alias("spans"))
 

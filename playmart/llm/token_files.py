@@ -46,6 +46,7 @@ def write_tokens(tokenized: Tokenized, folder: str, block_tokens: int = BLOCK_TO
     """Write all documents into a new folder, in blocks of whole documents that reach ``block_tokens`` ids.
 
     Null ids come first. Rows that share an id are all kept, in the order of a hash of their tokens.
+    A very long document makes a longer block with more checkpoints. An empty table reads back as one.
     """
     spark, dtype = tokenized.rows.sparkSession, tokenized.dtype
     table = FrequencyTable.from_counts(_token_counts(tokenized))

@@ -45,7 +45,7 @@ def vocabulary_path(name: str, folder: str | None = None) -> Path:
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str | Path, end_id: int) -> Tokenized:
-    """Encode every text and put ``end_id`` after it, so that an empty text still has one id.
+    """Encode every text and put ``end_id`` after it, so that an empty or null text still has one id.
 
     No special tokens are added, and their strings in a text are ordinary text. The file is read
     where the application starts and sent to the workers.

@@ -100,12 +100,12 @@ def train(
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each document's ``doc_id`` and ``score``. Nothing but its text goes into the score."""
+    """Each row's ``doc_id`` and ``score``. Nothing but its whole text counts, so equal texts score alike."""
     return spread_if_small(docs.select("doc_id", "text")).select("doc_id", model.score("text").alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below ``threshold``."""
+    """The rows that score below ``threshold``, with all their columns. A score at the threshold is toxic."""
     return docs.where(model.score("text") < threshold)
 
 

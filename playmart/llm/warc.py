@@ -59,6 +59,7 @@ def write_archives(
     Of the rows with equal payloads of at least ``min_revisit_bytes``, one with the largest id is the
     response and the others revisit it, also its own repeats. A null html is empty, a null id is the
     smallest, and a null address is ``NO_URL``. Blanks and control characters in an address are escaped.
+    A long page is cut into segments, other columns are ignored, and an empty table gives no record.
     """
     if not 0 < segment_bytes <= MAX_SEGMENT_BYTES:
         raise ValueError(f"A segment must have from 1 to {MAX_SEGMENT_BYTES} bytes")
@@ -144,13 +145,13 @@ def _records(capture: dict, date: str, segment_bytes: int) -> Iterable[bytes]:
     }
     if not is_revisit:
         return warc_format.segmented_records(fields, warc_format.http_response(capture["payload"]), segment_bytes)
-    reference = {
+    original = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": warc_format.record_id(capture["original"]),
         "WARC-Refers-To-Target-URI": _address(capture["original_url"]),
         "WARC-Refers-To-Date": date,
     }
-    return [warc_format.format_record(fields | reference, warc_format.HTTP_HEAD)]
+    return [warc_format.format_record(fields | original, warc_format.HTTP_HEAD)]
 
 
 def _address(url: str | None) -> str:
