@@ -84,7 +84,8 @@ def load_enforce_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, delivery = Warehouse.scratch(spark), Delivery.archived_in(data_dir, enforce_widths=True)
 
     def stage(source: str, table: Table) -> DataFrame:
-        return staging.stage_whole_files(warehouse, delivery, table).select(F.lit(source).alias("source"), "*")
+        outcomes = staging.stage_whole_files(warehouse, delivery, table)
+        return outcomes.select(F.lit(source).alias("source"), "*").drop("records")
 
     return union_all(side_by_side(spark, partial(stage, "log", STAGING_EVENTS), partial(stage, "song", STAGING_SONGS)))
 

@@ -106,7 +106,7 @@ files AS (
     )
     LEFT JOIN verdicts USING (source, file_name) GROUP BY ALL
 )
-SELECT source, file_name, records, bad_records, coalesce(l.long_records, 0) AS long_records,
+SELECT source, file_name, bad_records, coalesce(l.long_records, 0) AS long_records,
        coalesce(l.long_columns, []) AS long_columns,
        CASE WHEN bad_records = 0 AND l.long_records IS NULL THEN 'loaded' ELSE 'failed' END AS status,
        CASE status WHEN 'loaded' THEN records ELSE 0 END AS rows_staged
