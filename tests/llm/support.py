@@ -10,8 +10,6 @@ from collections.abc import Iterable, Sequence
 from functools import cache
 from pathlib import Path
 
-import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,13 +60,6 @@ def table_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
     return list(zip(*pq.read_table(Path(data_dir, f"{name}.parquet"), columns=list(columns)).to_pydict().values()))
 
 
-def corpus_sql(data_dir: str, statement: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
-        return connection.sql(statement).to_arrow_table()
-
-
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 

@@ -12,8 +12,8 @@ from playmart.llm.jobs_sql import NEAR_DUPLICATE_COMPONENTS_SQL
 from playmart.llm.near_duplicates import NearDuplicates
 from playmart.llm.ragged import Ragged
 from playmart.llm.set_join import SetJoin
-from tests.llm.support import ascii_lower, corpus_sql, documents, odd_documents, prose, words_of
-from tests.support.compare import assert_same_rows
+from tests.llm.support import ascii_lower, documents, odd_documents, prose, words_of
+from tests.support.compare import assert_matches_sql, assert_same_rows
 
 
 def shingles(text):
@@ -70,7 +70,7 @@ def hard_join(spark, hard_rows):
 def test_the_job_agrees_with_sql(spark, small_dir, large_cluster):
     found = jobs.near_duplicate_components(spark, small_dir)
     assert found.dtypes == [("doc_id", "bigint"), ("n_shingles", "bigint"), ("component_id", "bigint")]
-    assert_same_rows(found, corpus_sql(small_dir, NEAR_DUPLICATE_COMPONENTS_SQL))
+    assert_matches_sql(found, small_dir, NEAR_DUPLICATE_COMPONENTS_SQL)
 
 
 def test_components_across_many_shards(hard_join, hard_rows):

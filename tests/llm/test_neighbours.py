@@ -8,8 +8,8 @@ import pytest
 
 from playmart.llm import jobs, neighbours
 from playmart.llm.jobs_sql import TOP_INNER_PRODUCTS_SQL
-from tests.llm.support import corpus_sql, with_clashing_columns
-from tests.support.compare import assert_same_rows
+from tests.llm.support import with_clashing_columns
+from tests.support.compare import assert_matches_sql, assert_same_rows
 
 
 def frame(spark, rows):
@@ -34,7 +34,7 @@ def clustered(count):
 def test_the_job_agrees_with_sql(spark, small_dir):
     found = jobs.nearest_vectors(spark, small_dir)
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
-    assert_same_rows(found, corpus_sql(small_dir, TOP_INNER_PRODUCTS_SQL))
+    assert_matches_sql(found, small_dir, TOP_INNER_PRODUCTS_SQL)
 
 
 def test_bounds_keep_clusters_apart_without_losing_an_answer(spark, monkeypatch):
