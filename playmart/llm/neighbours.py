@@ -51,7 +51,8 @@ def top_inner_products(
 
     Both sides have an ``id`` and an integer ``vector``. Ties go to the smaller id. Rows with a null in
     either take no part, and repeats of a row count once. Different vectors under one query id share one
-    ranking. Shorter vectors are filled up with zeros, and scores stop at the limits of a long.
+    ranking. Shorter vectors are filled up with zeros, and scores stop at the limits of a long. Other
+    columns are ignored, and the result is empty if either side is.
     """
     spark = candidates.sparkSession
     queries, candidates = stored(_usable(queries), "queries"), stored(_usable(candidates), "candidates")
@@ -199,11 +200,11 @@ def _group_cells(line: np.ndarray, block_rows: int) -> Iterator[np.ndarray]:
 
 
 def _innermost(located: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cells and distances of the ``count`` ids nearest to each pivot. No id occurs twice."""
-    spots = located.groupBy("id").agg(F.min(F.struct("distance", "cell")).alias("spot"))
-    ranked = spots.selectExpr("id", "spot.*", "-spot.distance AS nearness")
-    inner = top_per_group(ranked, ["cell"], "nearness", ["id"], count, "rank").toArrow()
-    return inner["cell"].to_numpy(), inner["distance"].to_numpy()
+    """The cells and distances of the ``count`` rows nearest to each pivot, but of one row for each id."""
+    inner = top_per_group(located.selectExpr("*", "-distance AS nearness"), ["cell"], "nearness", ["id"], count, "rank")
+    ids, cells, distances = (column.to_numpy() for column in inner.select("id", "cell", "distance").toArrow().columns)
+    _, firsts = np.unique(ids, return_index=True)
+    return cells[firsts], distances[firsts]
 
 
 def _summary(located: DataFrame, cells: _Cells) -> tuple[np.ndarray, np.ndarray]:
