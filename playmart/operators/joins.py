@@ -52,20 +52,28 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """At least the rows that agree with one of ``wanted`` in its columns, to spare the others a later shuffle.
+    """At least the rows that agree with one of ``wanted`` in its columns, to spare the others a later shuffle."""
+    _checked_keys(rows, wanted, wanted.columns)
+    return rows if fits_broadcast(rows) else sifted(rows, wanted)[0]
+
+
+def sifted(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may agree with one of ``wanted`` in its columns, and the rest, which do not. None is shuffled.
 
     If ``wanted`` is too large to broadcast, a Bloom filter of bounded size stands in for it.
     """
     keys = _checked_keys(rows, wanted, wanted.columns)
-    if fits_broadcast(rows):
-        return rows
-    if fits_broadcast(wanted):
-        return rows.join(F.broadcast(wanted.distinct()), keys, "left_semi")
-    key_hash = f"xxhash64({', '.join(keys)})"
+    sieve, passes = (wanted.distinct(), keys) if fits_broadcast(wanted) else _bloom_filter(wanted)
+    return rows.join(F.broadcast(sieve), passes, "left_semi"), rows.join(F.broadcast(sieve), passes, "left_anti")
+
+
+def _bloom_filter(wanted: DataFrame) -> tuple[DataFrame, Column]:
+    """The words of the filter, and the condition on which a row that may be wanted joins one of them."""
+    key_hash = f"xxhash64({', '.join(wanted.columns)})"
     word = F.expr(f"shiftrightunsigned({key_hash}, {64 - BLOOM_WORD_BITS})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (0, 6, 12)))
     bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(bloom), (word == bloom["_word"]) & (bits.bitwiseAND(bloom["_bits"]) == bits), "semi")
+    return bloom, (word == bloom["_word"]) & (bits.bitwiseAND(bloom["_bits"]) == bits)
 
 
 def _checked_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> list[str]:

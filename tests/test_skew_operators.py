@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import narrowed, salted_join, splittable_join
+from playmart.operators.joins import narrowed, salted_join, sifted, splittable_join
 from playmart.operators.latest import latest_rows
 from playmart.operators.numbering import with_dense_ids
 from playmart.operators.ranking import median_per_key, top, top_per_group
@@ -62,6 +62,14 @@ def test_many_rows_are_narrowed_by_a_list_or_beyond_the_broadcast_limit_by_a_blo
     assert passed >= set(range(1000)) and len(passed) < 1010
 
 
+@pytest.mark.usefixtures("any_cluster")
+def test_sifting_puts_every_row_on_exactly_one_side(spark):
+    rows = frame(spark, "key bigint", [(1,), (1,), (2,), (3,), (None,)])
+    passed, rest = sifted(rows, spark.sql("VALUES 1L, 1L, 3L, 4L AS wanted(key)"))
+    assert_same_rows(passed, [(1,), (1,), (3,)])
+    assert_same_rows(rest, [(2,), (None,)])
+
+
 @pytest.mark.usefixtures("large_cluster")
 def test_a_key_with_a_third_of_the_rows_is_cut_below_the_size_of_a_task(spark):
     rows = spark.range(24_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
