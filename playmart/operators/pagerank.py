@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import salted_join
 from playmart.operators.skew import SALT, HeavyKeys, heavy_keys
 from playmart.operators.unions import union_all
-from playmart.session import session_settings, shuffle_partitions
+from playmart.session import moved_to, session_with, shuffle_partitions
 from playmart.storage import IterationStore, materialize
 
 STEPS_PER_PASS = 8
@@ -40,14 +40,13 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
     """
     if nodes.isEmpty():
         return nodes.selectExpr("node", "0D AS score")
-    links = links.withColumnRenamed("source", "node")
-    heavy, settings = heavy_keys(links, ["node"]), _step_settings(nodes, links)
+    spark, links = nodes.sparkSession, links.withColumnRenamed("source", "node")
+    heavy, stepping = heavy_keys(links, ["node"]), session_with(spark, _step_settings(nodes, links))
     moves = _moves(links, damping, heavy)
     state, store = nodes.selectExpr("node", "1D AS score", "1D AS change"), IterationStore("pagerank")
 
     for number in range(MAX_PASSES):
-        with session_settings(nodes.sparkSession, settings):
-            history = store.save(_run_steps(state, moves, heavy))
+        history = moved_to(spark, store.save(moved_to(stepping, _run_steps(state, moves, heavy))))
         state = _mixed(history, _best_mix(history) if number < MIXING_PASSES else np.eye(len(_CHANGES))[-1])
         change, total = state.selectExpr("max(abs(change) / greatest(score, 1))", "sum(score)").first()
         if change <= tolerance:

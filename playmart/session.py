@@ -10,7 +10,7 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -60,6 +60,24 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other ``settings``, which thus reach none of the original's queries."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, value)
+    return copy
+
+
+def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same query, to be planned and run by another session of this application."""
+    view = f"playmart_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at once, so that one step's last tasks do not leave the cluster idle.
 

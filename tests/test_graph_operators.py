@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from playmart.analytics import jobs
 from playmart.analytics.networks_sql import PLAYED_TRACKS_SQL, TRACK_CHANGES_SQL
-from playmart.operators.clustering import with_clusters
 from playmart.operators import similarity
+from playmart.operators.clustering import with_clusters
 from playmart.operators.components import component_roots
 from playmart.operators.fuzzy import edit_count, probe_keys, segment_keys
 from playmart.operators.itemsets import frequent_sets
 from playmart.operators.pagerank import pagerank
 from playmart.operators.similarity import most_similar_items
+from playmart.storage import IterationStore
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.rows import frame
 
@@ -73,6 +74,19 @@ def test_track_scores_solve_the_graph_of_track_changes(spark, small_dir):
     assert scores == pytest.approx(solved_pagerank(tracks, [(row[:2], row[2:], 1) for row in changes]), rel=1e-7)
 
 
+def test_pagerank_leaves_the_settings_of_its_callers_session_alone(spark, monkeypatch):
+    seen, save, setting = [], IterationStore.save, "spark.sql.adaptive.enabled"
+
+    def watched(store, state):
+        seen.append((spark.conf.get(setting), state.sparkSession.conf.get(setting)))
+        return save(store, state)
+
+    monkeypatch.setattr(IterationStore, "save", watched)
+    links = frame(spark, "source bigint, target bigint, weight bigint", [(0, 1, 1)])
+    assert pagerank(spark.range(2).toDF("node"), links).sparkSession is spark
+    assert set(seen) == {("true", "false")}
+
+
 def test_pagerank_without_links_is_uniform(spark):
     scores = pagerank(spark.range(4).toDF("node"), frame(spark, "source bigint, target bigint, weight bigint", []))
     assert_same_rows(scores, [(node, 0.25) for node in range(4)])
