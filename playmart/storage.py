@@ -51,6 +51,10 @@ class StoragePath:
         """The bytes of all files under this path."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each file in this folder, from one listing."""
+        return {status.getPath().getName(): status.getLen() for status in self._system.listStatus(self._path)}
+
     def read_text(self) -> str:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
