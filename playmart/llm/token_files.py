@@ -18,6 +18,7 @@ import json
 import struct
 import zlib
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
 from itertools import accumulate
 
 import numpy as np
@@ -65,7 +66,8 @@ def write_tokens(tokenized: Tokenized, folder: str, block_tokens: int = BLOCK_TO
     ordered = keyed.repartitionByRange("doc_id", "content", "source").sortWithinPartitions("doc_id", "content")
     frames = map_batches(ordered.select(F.col("doc_id").cast("bigint"), "ids"), encode, "frame binary")
     target = StoragePath(spark, folder)
-    files = {name: (target / name).size() for name in write_records(frames, target, _FILES, _MARKER, BLOCKS_PER_FILE)}
+    names = set(write_records(frames, target, _FILES, _MARKER, BLOCKS_PER_FILE))
+    files = {name: size for name, size in sorted(target.file_sizes().items()) if name in names}
     manifest = {"files": files, "part_starts": _part_starts(target), "frequencies": table.frequencies.tolist()}
     (target / _MANIFEST).write_text(json.dumps(manifest))
 
@@ -74,13 +76,16 @@ def read_tokens(spark: SparkSession, folder: str, between: tuple[int, int] | Non
     """Each document's ``doc_id``, the ids before it as ``start``, ``n_tokens``, and ``ids`` as packed 32-bit numbers.
 
     With ``between``, only the stretches that hold documents from the one id to the other, both
-    included, are decoded. A damaged frame or a missing file raises :class:`CorruptData`.
+    included, are decoded. A damaged frame, or a missing or unlisted file, raises :class:`CorruptData`.
     """
     source = StoragePath(spark, folder)
     manifest = json.loads((source / _MANIFEST).read_text())
+    found = {name: size for name, size in source.file_sizes().items() if fnmatchcase(name, _FILES)}
     for name, size in manifest["files"].items():
-        if not (source / name).exists() or (source / name).size() != size:
+        if found.pop(name, None) != size:
             raise CorruptData(f"{name} in {folder} is missing or cut")
+    if found:
+        raise CorruptData(f"{min(found)} in {folder} is not in the manifest")
     shared = spark.sparkContext.broadcast((FrequencyTable(np.array(manifest["frequencies"])), manifest["part_starts"]))
 
     def decode(batches: Batches) -> Batches:

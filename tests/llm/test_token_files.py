@@ -93,5 +93,13 @@ def test_damaged_and_missing_files_are_noticed(spark, tmp_path):
             token_files.read_tokens(spark, str(copy)).collect()
 
 
+def test_a_file_that_the_manifest_does_not_list_is_noticed(spark, tmp_path):
+    folder = tmp_path / "tokens"
+    written(spark, [(1, prose(1, 50))], folder)
+    (folder / "tokens-stray.rans").write_bytes(next(folder.glob("tokens-*.rans")).read_bytes())
+    with pytest.raises(CorruptData, match="not in the manifest"):
+        token_files.read_tokens(spark, str(folder))
+
+
 def test_an_empty_table(spark, tmp_path):
     assert token_files.read_tokens(spark, written(spark, [], tmp_path / "tokens")).collect() == []
