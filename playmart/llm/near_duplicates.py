@@ -5,7 +5,8 @@ is one shingle. Shingles are compared by 64-bit hashes. Two documents are linked
 least ``percent`` of their union. A text without words has an empty set and is linked with nothing.
 
 Exact copies are searched for once. Texts that provably have no partner are set aside after a look at
-a sample of their shingles, so that only a small part of a corpus reaches :class:`SetJoin`.
+a sample of their shingles, so that only a small part of a corpus reaches :class:`SetJoin`. Their
+rows are sifted out by id, which also spares their texts every shuffle.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from playmart.llm.ragged import Ragged
 from playmart.llm.set_join import MAX_SHARD_LOAD, SetJoin
 from playmart.llm.tasks import apply_in_slices
 from playmart.llm.words import shingle_sets
-from playmart.operators.joins import splittable_join
+from playmart.operators.joins import sifted, splittable_join
 from playmart.operators.sizes import spread_if_small
 
 SHINGLE_WIDTH = 5
@@ -64,8 +65,11 @@ class NearDuplicates:
         """The one row with the smallest id of each component, with all its columns."""
         best = F.min(F.struct(F.isnull("first_id"), "first_id", "digest"))
         winners = self._rooted_texts().groupBy("root").agg(best["digest"].alias("digest"))
-        kept = _first_rows(self._docs).join(winners, "digest", "left_semi").select("row.*")
-        return kept.union(self._docs.where(~whole_text().rlike(WORD_CHARACTER)))
+        linkable = self._texts.where("may_link").select("digest")
+        rivals = splittable_join(self._profiles.select("doc_id", "digest"), linkable, ["digest"], "left_semi")
+        contested, alone = _sifted_by_id(self._docs, rivals.select("doc_id"))
+        kept = _first_rows(contested).join(winners, "digest", "left_semi").select("row.*")
+        return alone.union(kept).union(contested.where(~whole_text().rlike(WORD_CHARACTER)))
 
     def copies(self) -> DataFrame:
         """Each row's ``doc_id``, ``n_shingles`` and ``first_id``, the smallest id with the same non-empty text."""
@@ -114,7 +118,8 @@ def _profiles(docs: DataFrame, percent: int, width: int) -> DataFrame:
 def _distinct_texts(profiles: DataFrame, percent: int) -> DataFrame:
     """One node for each text with words, and whether it ``may_link``.
 
-    All rows sample by the same rule, so a shingle that only one sample has is in no other set.
+    All rows sample by the same rule, so a shingle that only one sample has is in no other set. A text
+    that several rows hold has no such shingle, and so always may link.
     """
     sampled = profiles.select("node", F.explode("sample").alias("hash"))
     holders = sampled.groupBy("hash").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
@@ -126,11 +131,19 @@ def _distinct_texts(profiles: DataFrame, percent: int) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    wanted = _first_rows(docs.select("doc_id", "text")).join(texts.where("may_link"), "digest")
+    linkable = texts.where("may_link")
+    bearers, _ = _sifted_by_id(docs.select("doc_id", "text"), linkable.selectExpr("first_id AS doc_id"))
+    wanted = _first_rows(bearers).join(linkable, "digest")
     sets = apply_in_slices(lambda part: shingle_sets(part, width).to_lists(), whole_text("row.text"), "array<bigint>")
     return wanted.select("node", "size", sets.alias("hashes"))
 
 
+def _sifted_by_id(docs: DataFrame, ids: DataFrame) -> list[DataFrame]:
+    """The rows that may have a ``doc_id`` of ``ids``, null included, and the rest."""
+    key = F.xxhash64("doc_id").alias("key")
+    return [part.select("row.*") for part in sifted(docs.select(whole_row(docs), key), ids.select(key))]
+
+
 def _first_rows(docs: DataFrame) -> DataFrame:
     """The ``row`` with the smallest id for each text's ``digest``. Copies are merged before the shuffle."""
     rows = docs.select(_digest(), whole_row(docs))

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from playmart.llm import jobs
+from playmart.llm import jobs, near_duplicates
 from playmart.llm.count_tree import CountTree
 from playmart.llm.jobs_sql import NEAR_DUPLICATE_COMPONENTS_SQL
 from playmart.llm.near_duplicates import NearDuplicates
@@ -92,6 +92,16 @@ def test_one_row_of_each_component_survives(spark, hard_join, hard_rows):
     assert_same_rows(survivors.select("doc_id", "text"), firsts)
 
 
+@pytest.mark.usefixtures("any_cluster")
+def test_texts_without_a_partner_survive_unshuffled_even_under_the_id_of_a_copy(spark, monkeypatch):
+    grouped, first_rows = [], near_duplicates._first_rows
+    monkeypatch.setattr(near_duplicates, "_first_rows", lambda docs: grouped.append(docs.count()) or first_rows(docs))
+    kept = [*[(seed, prose(seed, 600)) for seed in range(200)], (None, prose(300, 600)), (7, None), (500, "")]
+    copies = [(7, prose(3, 600)), (None, prose(4, 600)), (5, prose(5, 600)), (9, edited(prose(6, 600), 0, 1))]
+    assert_same_rows(NearDuplicates(documents(spark, copies + kept)).survivors().select("doc_id", "text"), kept)
+    assert max(grouped) < 20
+
+
 @pytest.mark.parametrize("percent", [30, 100])
 def test_other_thresholds(spark, percent):
     texts = sorted(set(hard_texts()))[::3] + ["Same words", "same  words"]
