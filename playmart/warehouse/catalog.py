@@ -58,14 +58,14 @@ class Database:
         finally:
             self._spark.sql(f"DROP TABLE {self._sql_name(loader)}")
 
-    def sql(self, statement: str) -> DataFrame:
-        """Run a statement with this as the current database."""
-        former = self._spark.catalog.currentDatabase()
-        self._spark.catalog.setCurrentDatabase(self._name)
+    def sql(self, statement: str, session: SparkSession) -> DataFrame:
+        """Run a statement with this as the current database of ``session``."""
+        former = session.catalog.currentDatabase()
+        session.catalog.setCurrentDatabase(self._name)
         try:
-            return self._spark.sql(statement)
+            return session.sql(statement)
         finally:
-            self._spark.catalog.setCurrentDatabase(former)
+            session.catalog.setCurrentDatabase(former)
 
     def describe(self) -> DataFrame:
         """One row per table: its declaration as the catalog records it, and its row count."""

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.numbering import with_dense_ids_by_bucket
 from playmart.operators.sizes import fits_broadcast
+from playmart.storage import StoragePath
 from playmart.warehouse.tables import Table
 
 # One write sends every row to the folder outcome=stored or outcome=refused.
@@ -15,6 +19,8 @@ STORED = "stored"
 REFUSED = "refused"
 OUTCOMES = (STORED, REFUSED)
 
+_BUCKET_FILE_NAME = re.compile(r"part-.*_(\d+)\..*")
+
 
 def refusal_columns(table: Table) -> list[str]:
     """The text columns that tell why a row was refused. Staging tables keep the raw record too."""
@@ -84,6 +90,16 @@ def layout_clause(table: Table, buckets: int) -> str:
     return f"PARTITIONED BY ({table.partition_key})" if table.partition_key else ""
 
 
+def has_oversized_bucket(folder: StoragePath, buckets: int) -> bool:
+    """Whether the files of one bucket have over twice the mean size, and more than a task should read."""
+    sizes = Counter()
+    for name, size in folder.file_sizes().items():
+        if match := _BUCKET_FILE_NAME.fullmatch(name):
+            sizes[match[1]] += size
+    task_bytes = folder.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return max(sizes.values(), default=0) > max(2 * sizes.total() / buckets, task_bytes)
+
+
 def declared_rules(table: Table) -> dict[str, str]:
     """The rules and layout that Parquet cannot hold, in the form of table properties."""
     foreign_keys = [f"{name}:{parent.name}.{parent.primary_key}" for name, parent in table.foreign_keys.items()]

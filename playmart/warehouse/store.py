@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.unions import union_all
-from playmart.session import shuffle_partitions
+from playmart.session import session_with, shuffle_partitions
 from playmart.storage import OwnFolders, StoragePath, scratch_folder
 from playmart.warehouse import layout
 from playmart.warehouse.catalog import Database
@@ -22,6 +22,8 @@ from playmart.warehouse.versions import Version, Versions
 
 MIN_COMPACTED_BYTES = 2**20
 
+_IGNORE_BUCKETS = {"spark.sql.sources.bucketing.enabled": "false"}
+
 
 class MissingTableError(LookupError):
     """The warehouse does not hold the table."""
@@ -261,10 +263,16 @@ class Warehouse:
         return [name for name in self.root.names() if self._versions_of(name).current()]
 
     def sql(self, statement: str) -> DataFrame:
-        """Run a statement in which the tables go by their plain names."""
-        for name in self.table_names():
+        """Run a statement in which the tables go by their plain names.
+
+        Buckets spare a join its shuffle, but each is one task. While a heavy key makes one of them
+        oversized, the statement runs in a copy of the session that shuffles, and so can split that key.
+        """
+        names = self.table_names()
+        for name in names:
             self.register(name)
-        return self.database.sql(statement)
+        is_skewed = any(map(self._has_oversized_bucket, names))
+        return self.database.sql(statement, session_with(self.spark, _IGNORE_BUCKETS) if is_skewed else self.spark)
 
     def register(self, table_name: str) -> None:
         """Point the catalog at the table's current files."""
@@ -291,6 +299,11 @@ class Warehouse:
         reader = self.spark.read.schema(schema).options(basePath=folder.uri, listing=uuid.uuid4().hex)
         return reader.parquet(*(part.uri for part in parts or [folder]))
 
+    def _has_oversized_bucket(self, table_name: str) -> bool:
+        version = self._current(table_name)
+        is_bucketed = version.notes["layout"].endswith("BUCKETS")
+        return is_bucketed and layout.has_oversized_bucket(_part(version.folder, STORED), version.notes["buckets"])
+
     def _buckets_for(self, table: Table) -> int:
         if self._buckets:
             return self._buckets

@@ -4,6 +4,7 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.analytics import jobs as report_jobs
 from playmart.analytics import stored
@@ -13,9 +14,11 @@ from playmart.session import session_settings
 from playmart.sources.inputs import read_staged, table_path
 from playmart.sources.json_records import parse_log_lines
 from playmart.sources.raw_files import read_log_lines
+from playmart.storage import materialize
 from playmart.warehouse.layout import ready_to_write
 from playmart.warehouse.store import Warehouse
-from playmart.warehouse.tables import SONGPLAYS, TARGET_TABLES, TIME
+from playmart.warehouse.tables import SONGPLAYS, SONGS, TARGET_TABLES, TIME
+from tests.support.compare import assert_same_rows
 from tests.support.plans import executed_plan, plan_of
 from tests.support.rows import LOG_MAPPING
 
@@ -91,6 +94,25 @@ def test_heavy_songs_are_set_apart_by_filters_that_reach_the_files(loaded):
     assert len(filters) == 4 and all(re.search(r"(In|EqualTo)\(song_id, ?\[?SO", pushed) for pushed in filters)
 
 
+def test_sql_joins_within_buckets_unless_a_heavy_song_must_be_split(spark, loaded, warehouse):
+    statement = "SELECT p.*, s.song_id, s.title FROM songplays p JOIN songs s ON p.song_id = s.song_id"
+    plays, songs = loaded.read(SONGPLAYS), loaded.read(SONGS)
+    replays = plays.orderBy("songplay_id").limit(1).withColumn("songplay_id", F.expr("explode(sequence(-50000L, -1))"))
+    plays = materialize(plays.unionByName(replays).repartition(8), "plays")
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    expected = plays.join(songs.select("song_id", "title"), "song_id").select(*plays.columns, "song_id", "title")
+    with session_settings(spark, NO_BROADCAST | small_tasks):
+        warehouse.replace(SONGPLAYS, plays)
+        warehouse.replace(SONGS, songs)
+        assert "Exchange" not in plan_of(loaded.sql(statement))
+        assert "skew=true" in executed_plan(warehouse.sql(statement))
+        assert_same_rows(warehouse.sql(statement).collect(), expected.collect())
+
+
 def test_track_sketches_are_merged_in_two_levels(spark, small_dir):
     plan = plan_of(report_jobs.approx_heavy_tracks(spark, small_dir))
     assert plan.count("Exchange") == 2 and "hashpartitioning(part#" in plan
