@@ -28,6 +28,7 @@ QUERY_TERMS = 32
 
 # The documents of one leading term stay together in lots of at most this part of a shard.
 _LOTS_PER_SHARD = 8
+_PAGE_GROWTH = 16
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
@@ -97,15 +98,29 @@ def _with_shards(tokenized: Tokenized, shared: Broadcast[TermStatistics], shard_
 def _retrieval_order(index: InvertedIndex, lengths: np.ndarray, window: int, query_terms: int) -> Iterator[int]:
     """All documents in the order in which they fill the windows. Those without a common term score 0 and come last."""
     is_used = np.zeros(len(lengths), bool)
-    scores, filled = np.zeros(len(lengths)), 0
+    ranking, filled = iter([0]), 0
     for _ in range(len(lengths)):
-        document = int(scores.argmax())
+        document = next(ranking)
         yield document
-        is_used[document], scores[document] = True, -1
+        is_used[document] = True
         is_seed = filled == 0 or filled + lengths[document] > window
         filled = (filled + lengths[document]) % window
         if is_seed:
-            scores = np.where(is_used, -1, index.scores(document, query_terms))
+            ranking = _best_first(np.where(is_used, -1, index.scores(document, query_terms)))
+
+
+def _best_first(scores: np.ndarray) -> Iterator[int]:
+    """Positions by falling score, the first of equal ones first.
+
+    Ranking in growing pages costs a window a few passes over its shard, however many documents it takes.
+    """
+    ranked = 0
+    while ranked < len(scores):
+        count = min(max(ranked, 1) * _PAGE_GROWTH, len(scores))
+        least = np.partition(scores, -count)[-count]
+        best = np.append(np.flatnonzero(scores > least), np.flatnonzero(scores == least))[:count]
+        yield from best[np.argsort(-scores[best], kind="stable")][ranked:].tolist()
+        ranked = count
 
 
 def _cut(doc_ids: pa.ChunkedArray, documents: Ragged, first_sequence: int, window: int) -> pa.Table:

@@ -65,6 +65,26 @@ def test_neighbours_share_a_window_whatever_the_order_of_the_input(spark):
     assert_same_rows(packing.pack(tokenized(spark, rows[::-1]), window=32), pieces)
 
 
+def test_each_window_takes_the_best_unused_neighbours_of_its_seed(spark):
+    texts = [prose(seed % 400, seed % 4) for seed in range(1500)]
+    corpus, table, window = list(map(ids_of, texts)), tokenized(spark, enumerate(texts)), 1024
+    index = InvertedIndex(Ragged.with_lengths(np.concatenate(corpus), list(map(len, corpus))), TermStatistics.of(table))
+    expected, waiting, filled = [], list(range(len(texts))), 0
+    while waiting:
+        expected.append(waiting.pop(0))
+        if filled == 0 or filled + len(corpus[expected[-1]]) > window:
+            scores = index.scores(expected[-1], packing.QUERY_TERMS)
+            waiting.sort(key=lambda document: (-scores[document], document))
+        filled = (filled + len(corpus[expected[-1]])) % window
+    firsts = packing.pack(table, window).where("start = 0").orderBy("sequence_id", "offset")
+    assert [piece.doc_id for piece in firsts.collect()] == expected
+
+
+def test_a_shard_of_a_million_empty_documents(spark):
+    pieces = jobs.pack_documents(spark.range(2**20).selectExpr("id AS doc_id", "'' AS text"))
+    assert pieces.selectExpr("count(*)", "count_if(doc_id = sequence_id * 4096 + offset)").first() == (2**20, 2**20)
+
+
 def test_a_shard_scores_by_the_statistics_of_the_whole_corpus(spark):
     texts = [prose(seed, 5 + seed) for seed in range(30)]
     corpus = list(map(ids_of, texts))
