@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Sequence
 from itertools import chain
 
@@ -18,6 +19,10 @@ _IDS_PER_SLOT = 8
 _CHUNKS_PER_CALL = 512
 _NEVER_IN_UTF8 = 0xFF
 
+# ASCII punctuation, without what some pre-tokenizers keep with a word: in contractions, names and special tokens.
+_MARKS = "".join(mark for mark in string.punctuation if mark not in "'_|")
+_IS_MARK = bytes(chr(byte) in _MARKS for byte in range(256))
+
 # Every kind of place at which texts are cut, and beside which they are not.
 _PROBE = "It's 42, Éa.\nb.\n\nc  d \n e\tf,, (g).\r\n7 ' s  h.i ,j 　k\n"
 
@@ -34,7 +39,7 @@ class ChunkEncoder:
         self._keys = np.zeros((2**_SLOT_BITS, _KEY_BYTES // 8), np.uint64)
         self._ids = np.zeros((2**_SLOT_BITS, _IDS_PER_SLOT), dtype)
         self._counts = np.zeros(2**_SLOT_BITS, np.uint8)
-        probe = pa.array([_PROBE])
+        probe = pa.array([_PROBE, "".join(f"a{mark}B{mark}{mark} " for mark in _MARKS)])
         self._may_cut = np.array_equal(self._in_chunks(probe).values, self._directly(probe).values)
 
     def __call__(self, texts: pa.Array) -> Ragged:
@@ -79,15 +84,16 @@ class ChunkEncoder:
 
 
 def _cuts(texts: Ragged) -> np.ndarray:
-    """The ends of texts, the last blank before a word, and a stop or comma after a letter."""
+    """The ends of texts, the last blank before a word, a word that starts a line, and a mark after a letter."""
     before, after = texts.values[:-1], texts.values[1:]
     # All white space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
     is_solid = (after > 0x20) & (after != 0xC2) & ((after < 0xE1) | (after > 0xE3))
     is_cut = np.zeros(len(texts.values) + 2, bool)
-    is_cut[: len(after)] = ((before == ord(" ")) | (before == ord("\n"))) & is_solid
+    starts_line = (before == ord("\n")) & is_solid
+    is_cut[: len(after)] = (before == ord(" ")) & is_solid | starts_line
     is_cut[texts.offsets - 1] = False
-    is_mark = (after == ord(".")) | (after == ord(","))
-    is_cut[1 : len(after) + 1] |= is_mark & (before >= ord("a")) & (before <= ord("z"))
+    is_mark, lower = np.frombuffer(after.tobytes().translate(_IS_MARK), bool), before | 0x20
+    is_cut[1 : len(after) + 1] |= is_mark & (lower >= ord("a")) & (lower <= ord("z")) | starts_line
     is_cut[texts.offsets] = True
     return np.flatnonzero(is_cut)
 

@@ -79,7 +79,7 @@ class _Vocabulary:
         letters = set(map(chr, spelling)) - {" "}
 
         def encode(text: str) -> list[int]:
-            if len(text) > 1 and text[0] == " " and letters.issuperset(text[1:]):
+            if (word := text.removeprefix(" ")) and letters.issuperset(word):
                 return [token.id for token in merge(text.translate(spelling))]
             return tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -100,7 +100,7 @@ def _word_spelling(tokenizer: Tokenizer) -> dict[int, str]:
     prefix = spelled(" a")
     letters = {letter: piece[len(prefix) :] for letter in _LETTERS if (piece := spelled(f" a{letter}"))}
     spelling = str.maketrans({" ": prefix[:-1], **letters})
-    words = [" " + "".join(letters), " " + "".join(reversed(letters))]
+    words = [" " + "".join(letters), " " + "".join(reversed(letters)), "".join(letters)]
     adds_words = any(set(token.content) <= set(words[0]) for token in tokenizer.get_added_tokens_decoder().values())
     is_faithful = all(spelled(word) == word.translate(spelling) != "" for word in words)
     return spelling if is_faithful and not adds_words else {}

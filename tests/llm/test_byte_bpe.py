@@ -1,6 +1,7 @@
 """The sentencepiece model and the table of chunks against the libraries whose ids they must give."""
 
 import hashlib
+import string
 from functools import cache
 
 import numpy as np
@@ -19,7 +20,7 @@ from tests.llm.support import documents, library_ids, odd_documents, prose, tabl
 from tests.support.compare import assert_same_rows
 
 RANK_FILES = ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"]
-TRICKY_TEXTS = st.lists(st.text(list("ast'A1.,!  \n\n\t\r\x00\x1c\x85\xa0 　é́Σ語😀’"), max_size=30), max_size=5)
+TRICKY_TEXTS = st.lists(st.text(list("ast'A1.,!<|_-  \n\n\t\r\x00\x1c\x85\xa0 　é́Σ語😀’"), max_size=30), max_size=5)
 
 
 @cache
@@ -111,6 +112,18 @@ def test_chunks_that_oust_each_other_from_a_tiny_table(monkeypatch):
         assert encoded(encoder, [text]) == [library_ids("byte_bpe_50k.json", text)]
 
 
+def test_every_mark_in_every_setting_gets_the_ids_of_the_libraries():
+    befores = ["", "a", "Z", "é", "1", " ", "\n", "'s", "<|endoftext"]
+    afters = ["", "s", "ll", " a", "\nÉa", ">.", "\u0338"]
+    texts = [before + mark + after for before in befores for mark in string.punctuation for after in afters]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        assert chunk_encoder(name)._may_cut
+        assert encoded(chunk_encoder(name), texts) == [library_ids(name, text) for text in texts]
+    for name in RANK_FILES:
+        assert model_encoder(name)._may_cut
+        assert encoded(model_encoder(name), texts) == [encoding(name).encode_ordinary(text) for text in texts]
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     encoder = chunking.ChunkEncoder(lambda texts: [[len(text)] for text in texts], np.uint16)
     assert encoded(encoder, ["two words."]) == [[10]]
