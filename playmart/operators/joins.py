@@ -12,11 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.sizes import fits_broadcast
+from playmart.operators.sizes import broadcast_limit, fits_broadcast
 from playmart.operators.skew import SALT, HeavyKeys, heavy_keys
+from playmart.storage import materialize
 
 # A Bloom filter has at most 2**20 words of 64 bits. With ten million keys it lets one other row in twenty through.
 BLOOM_WORD_BITS = 20
+# The part of the broadcast limit that is reckoned for the lookup rows of one frequent key.
+BYTES_PER_HIT = 128
 
 
 def salted_join(
@@ -51,6 +54,47 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
     return hashed_rows.join(hashed_lookup, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def most_joined(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The lookup rows of as many of the most frequent keys of stored ``rows`` as can be broadcast.
+
+    None if the whole lookup can be broadcast, or not even these rows.
+    """
+    most = broadcast_limit(rows.sparkSession) // BYTES_PER_HIT
+    if most < 1 or fits_broadcast(lookup):
+        return None
+    key_hash = F.xxhash64(*_checked_keys(rows, lookup, keys))
+    counts = rows.groupBy(key_hash.alias("_hash")).count().where("count > 1")
+    frequent = materialize(counts.orderBy(F.desc("count"), "_hash").limit(most), "frequent-keys")
+    hits = materialize(lookup.join(F.broadcast(frequent), key_hash == F.col("_hash"), "left_semi"), "hits")
+    return hits if fits_broadcast(hits) else None
+
+
+def tiered_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hits: DataFrame | None) -> DataFrame:
+    """An inner join in which rows meet the ``hits`` of :func:`most_joined` where they lie.
+
+    Of the other rows, only those that may have a partner are shuffled.
+    """
+    keys = _checked_keys(rows, lookup, keys)
+    if hits is None:
+        return salted_join(rows, lookup, keys)
+    others = narrowed(rows.join(F.broadcast(hits), keys, "left_anti"), lookup.select(*keys))
+    return rows.join(F.broadcast(hits), keys).unionByName(others.join(lookup, keys))
+
+
+def unmatched_rows(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The stored rows whose key has no null and is not among the distinct rows of ``listed``.
+
+    The distinct keys are looked up first, so that hardly any row with a listed key is shuffled.
+    """
+    keys = _checked_keys(rows, listed, listed.columns)
+    rows = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    if fits_broadcast(listed):
+        return salted_join(rows, listed, keys, "left_anti")
+    missing = materialize(rows.select(*keys).distinct().join(listed, keys, "left_anti"), "missing-keys")
+    suspects = rows if fits_broadcast(missing) else narrowed(rows, missing)
+    return salted_join(suspects, missing, keys, "left_semi")
+
+
 def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """At least the rows that agree with one of ``wanted`` in its columns, to spare the others a later shuffle."""
     _checked_keys(rows, wanted, wanted.columns)

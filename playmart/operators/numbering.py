@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.codebook import NO_CODES, Codebook
 from playmart.operators.sequences import Sequences
 from playmart.session import shuffle_partitions
 from playmart.storage import materialize
@@ -30,21 +31,22 @@ def with_dense_ids(rows: DataFrame, name: str, first: int = 1, where: Column | N
 
 
 def with_dense_ids_by_bucket(
-    rows: DataFrame, name: str, key: str, buckets: int, first: int = 1, where: Column | None = None
+    rows: DataFrame,
+    name: str,
+    key: str,
+    buckets: int,
+    first: int = 1,
+    where: Column | None = None,
+    codebook: Codebook = NO_CODES,
 ) -> DataFrame:
     """Like :func:`with_dense_ids`, but by one shuffle that also gathers the rows into ``buckets`` by ``key``.
 
     A bucket of over twice the mean size is numbered, and so written, in pieces. Only one count per
     bucket and per piece is brought together and broadcast.
     """
+    derived = {"_row_hash": F.xxhash64(*rows.columns), "_counted": (F.lit(1) if where is None else where).cast("int")}
     # Keys that cannot be null get no inferred filters, which would keep the three reads of ``rows`` from being shared.
-    bucketed = rows.withColumns(
-        {
-            "_bucket": F.coalesce(F.pmod(F.hash(key), buckets), F.lit(0)),
-            "_row_hash": F.xxhash64(*rows.columns),
-            "_counted": (F.lit(True) if where is None else where).cast("int"),
-        }
-    )
+    bucketed = rows.withColumns({"_bucket": F.coalesce(F.pmod(F.hash(key), buckets), F.lit(0)), **derived})
     piece_rows = f"least(2 * sum(count) OVER () / {buckets}, {MAX_PIECE_ROWS})"
     pieces = bucketed.groupBy("_bucket").count().selectExpr("_bucket", f"ceil(count / {piece_rows}) AS _pieces")
     cut = bucketed.join(F.broadcast(pieces), "_bucket").selectExpr("*", "nvl(pmod(_row_hash, _pieces), 0) AS _piece")
@@ -53,8 +55,12 @@ def with_dense_ids_by_bucket(
 
     tasks = max(buckets, shuffle_partitions(rows.sparkSession))
     dealt = cut.withColumn("_task", F.expr(f"int((_bucket + _piece * {buckets + 1}) % {tasks})"))
+    # Rows of one key compress well side by side. A hash does not compress at all, so it is computed again.
+    gathered = codebook.around(
+        dealt.drop(*derived), lambda packed: packed.sortWithinPartitions(key).repartitionById(tasks, "_task")
+    )
     place = Sequences(["_task", "_bucket", "_piece"], ["_row_hash", *rows.columns])
-    numbered = place.with_running_sums(dealt.repartitionById(tasks, "_task"), _position=F.col("_counted"))
+    numbered = place.with_running_sums(gathered.withColumns(derived), _position=F.col("_counted"))
     number = F.expr(f"IF(_counted = 1, _offset + _position + {first - 1}, NULL)")
     return numbered.join(F.broadcast(offsets), ["_bucket", "_piece"]).select(number.alias(name), *rows.columns)
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.codebook import NO_CODES, Codebook, frequent_texts
 from playmart.operators.joins import narrowed
 from playmart.operators.unions import new_rows
 from playmart.warehouse.commits import CommitLog
 from playmart.warehouse.lookups import rows_like
 from playmart.warehouse.store import Change, Warehouse
-from playmart.warehouse.tables import PLAY_FIELDS, SONGPLAYS, Field, Table
+from playmart.warehouse.tables import PLAY_FIELDS, SHARED_PLAY_TEXTS, SONGPLAYS, Field, Table
 
 # The fact in the layout for frequent merges. A play is identified by its eight values alone, and
 # ``delivery`` names the merge that added it.
@@ -26,15 +27,17 @@ class DatedFact:
     """``songplays``, which is laid out by song, together with its copy by date and its greatest id.
 
     Merges keep the three in step. After any other write of either table, the copy is made anew.
+    ``codebook`` is that of the plays to be added.
     """
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        self._warehouse, self._commits = warehouse, CommitLog(warehouse)
+    def __init__(self, warehouse: Warehouse, codebook: Codebook = NO_CODES) -> None:
+        self._warehouse, self._commits, self._codebook = warehouse, CommitLog(warehouse), codebook
         self._commits.finish()
         if noted := self._commits.notes(self._states()):
             self._last_id = noted["last_id"]
         elif warehouse.holds(SONGPLAYS):
-            warehouse.replace(SONGPLAYS_BY_DATE, _dated(warehouse.read(SONGPLAYS), None))
+            plays = warehouse.read(SONGPLAYS)
+            warehouse.replace(SONGPLAYS_BY_DATE, _dated(plays, None), codebook=frequent_texts(plays, SHARED_PLAY_TEXTS))
             self._last_id = warehouse.last_id(SONGPLAYS)
             self.note_in_step()
         else:
@@ -47,15 +50,15 @@ class DatedFact:
             key = F.xxhash64("start_time", "user_id").alias("key")
             refused = narrowed(self._warehouse.refused(SONGPLAYS).select("*", key), matches.select(key))
             known = known.unionByName(refused, allowMissingColumns=True)
-        return new_rows(matches, known)
+        return self._codebook.around(matches, lambda packed: new_rows(packed, self._codebook.pack(known)))
 
     def prepare_fact(self, plays: DataFrame) -> Change:
-        return self._warehouse.prepare_append(SONGPLAYS, plays, self._last_id)
+        return self._warehouse.prepare_append(SONGPLAYS, plays, self._last_id, codebook=self._codebook)
 
     def prepare_copy(self, prepared: DataFrame, delivery: str) -> Change:
         """``prepared`` are the rows that the change of the fact will store."""
         self._last_id += prepared.count()
-        return self._warehouse.prepare_append(SONGPLAYS_BY_DATE, _dated(prepared, delivery))
+        return self._warehouse.prepare_append(SONGPLAYS_BY_DATE, _dated(prepared, delivery), codebook=self._codebook)
 
     def note_in_step(self) -> None:
         """To be called once both changes are committed."""

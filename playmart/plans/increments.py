@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import narrowed, salted_join, splittable_join
+from playmart.operators.joins import narrowed, splittable_join, unmatched_rows
 from playmart.operators.unions import merge_copies, new_rows, union_all
 from playmart.plans import star
-from playmart.plans.star import PLAY_EVENT_COLUMNS, RECORDING
+from playmart.plans.star import PLAY_EVENT_COLUMNS
 from playmart.sources.inputs import Staged
 from playmart.storage import materialize
 from playmart.warehouse.store import Warehouse
@@ -45,8 +45,8 @@ def additions(warehouse: Warehouse, table: Table, delivered: Staged) -> DataFram
 
 def unlisted_plays(staged: Staged) -> DataFrame:
     """The distinct logged plays that name no recording of the catalog."""
-    listed = star.recordings(staged.songs).distinct()
-    return merge_copies(salted_join(star.logged_plays(staged.events), listed, RECORDING, "left_anti"))
+    plays, listed = star.logged_plays(staged.events), star.recordings(staged.songs).distinct()
+    return staged.codebook.around(plays, lambda packed: merge_copies(unmatched_rows(packed, listed)))
 
 
 def whole_catalog(earlier: Staged, delivered: Staged) -> DataFrame:

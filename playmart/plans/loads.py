@@ -118,7 +118,10 @@ def refresh(warehouse: Warehouse, staged: Staged) -> None:
     """
 
     def prepare(table: Table, users_max_ts: DataFrame | None) -> Change:
-        return warehouse.prepare_replace(table, star.candidates(table, staged, users_max_ts))
+        candidates = star.candidates(table, staged, users_max_ts)
+        if codebook := star.codebook(table, staged):
+            return warehouse.prepare_replace(table, candidates, codebook=codebook)
+        return warehouse.prepare_replace(table, candidates)
 
     _write_chains(warehouse, TARGET_CHAINS, prepare)
 

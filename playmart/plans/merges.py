@@ -64,8 +64,8 @@ def merge_staged(warehouse: Warehouse, delivered: Staged, name: str | None = Non
         log.info("The delivery %s is merged already", name)
         return
 
-    fact = DatedFact(warehouse)
     loadable = Staged(*(accepted(table, delivered[table]) for table in STAGING_TABLES))
+    fact = DatedFact(warehouse, loadable.codebook)
     activity = increments.user_activity(warehouse, loadable)
 
     def prepare(table: Table, before: DataFrame | None) -> Change:

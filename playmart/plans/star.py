@@ -6,11 +6,14 @@ rules will refuse. :func:`rows` gives those that the table accepts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import calendar_parts, fits_timestamp, from_epoch_seconds, whole_second
-from playmart.operators.joins import salted_join, splittable_join
+from playmart.operators.codebook import NO_CODES, Codebook, around_common
+from playmart.operators.joins import most_joined, splittable_join, tiered_join
 from playmart.operators.latest import latest_rows, latest_times
 from playmart.operators.unions import merge_copies
 from playmart.sources.inputs import Staged
@@ -111,7 +114,11 @@ def play_matches(staged: Staged) -> DataFrame:
 
 def songplay_candidates(staged: Staged) -> DataFrame:
     """The distinct matches. A play that matches two song ids gives two rows; replays within a second collapse."""
-    return merge_copies(play_matches(staged))
+
+    def distinct(matched: DataFrame) -> DataFrame:
+        return merge_copies(matched.withColumn("ts", F.when(fits_timestamp("ts"), F.expr(_TS_IN_WHOLE_SECONDS))))
+
+    return _matched_events(staged, merge=distinct).select(*play_values())
 
 
 def songplays(staged: Staged, *song_columns: str) -> DataFrame:
@@ -119,8 +126,11 @@ def songplays(staged: Staged, *song_columns: str) -> DataFrame:
 
     Times stay numbers until the very end, so a report that ignores them never pays for their conversion.
     """
-    matched = _matched_events(complete(staged), *song_columns).withColumn("ts", F.expr(_TS_IN_WHOLE_SECONDS))
-    return merge_copies(matched).select(*play_values(), *song_columns)
+
+    def distinct(matched: DataFrame) -> DataFrame:
+        return merge_copies(matched.withColumn("ts", F.expr(_TS_IN_WHOLE_SECONDS)))
+
+    return _matched_events(complete(staged), *song_columns, merge=distinct).select(*play_values(), *song_columns)
 
 
 def candidates(table: Table, staged: Staged, users_max_ts: DataFrame | None = None) -> DataFrame:
@@ -136,13 +146,27 @@ def candidates(table: Table, staged: Staged, users_max_ts: DataFrame | None = No
     return builders[table]()
 
 
+def codebook(table: Table, staged: Staged) -> Codebook:
+    """The codes with which to write one of the tables. Only the fact repeats long texts."""
+    return staged.codebook if table is SONGPLAYS else NO_CODES
+
+
 def rows(table: Table, staged: Staged) -> DataFrame:
     """The rows that a load would store in one of the six target tables, surrogate keys aside."""
     return songplays(staged) if table is SONGPLAYS else accepted(table, candidates(table, staged))
 
 
-def _matched_events(staged: Staged, *song_columns: str) -> DataFrame:
-    """Repeated song rows are removed before the join, so they never multiply a popular song's plays."""
+def _matched_events(
+    staged: Staged, *song_columns: str, merge: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Repeated song rows are removed before the join, so they never multiply a popular song's plays.
+
+    ``merge`` gets the matches while codes stand in for frequent texts and for the most played songs.
+    """
     song = ["song_id", "artist_id", *song_columns]
-    plays = logged_plays(staged.events).drop("page")
-    return salted_join(plays, recordings(staged.songs, *song).distinct(), RECORDING).select(*song, *_PLAY_DETAILS)
+    plays, catalog = logged_plays(staged.events).drop("page"), recordings(staged.songs, *song).distinct()
+    packed, hits = staged.codebook.pack(plays), most_joined(plays, catalog, RECORDING)
+    matched = tiered_join(packed, catalog, RECORDING, hits).select(*song, *packed.drop(*RECORDING).columns)
+    if merge:
+        matched = merge(matched) if hits is None else around_common(matched, hits.select(*song), merge)
+    return staged.codebook.unpack(matched)

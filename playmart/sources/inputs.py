@@ -7,12 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.codebook import Codebook, frequent_texts
 from playmart.warehouse.store import Warehouse
-from playmart.warehouse.tables import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, USERS, Table
+from playmart.warehouse.tables import SHARED_PLAY_TEXTS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, USERS, Table
 
 
 @dataclass(frozen=True)
@@ -25,6 +27,11 @@ class Staged:
     def __getitem__(self, table: Table) -> DataFrame:
         return {STAGING_EVENTS: self.events, STAGING_SONGS: self.songs}[table]
 
+    @cached_property
+    def codebook(self) -> Codebook:
+        """The log's frequent locations and user agents."""
+        return frequent_texts(self.events, SHARED_PLAY_TEXTS)
+
     def delivered(self, is_wanted: Callable[[Column], Column]) -> Staged:
         """The rows of both tables whose day of delivery is wanted."""
         return Staged(self.events.where(is_wanted(F.col("log_day"))), self.songs.where(is_wanted(F.col("load_day"))))

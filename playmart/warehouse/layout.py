@@ -8,6 +8,7 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.codebook import NO_CODES, Codebook
 from playmart.operators.numbering import with_dense_ids_by_bucket
 from playmart.operators.sizes import fits_broadcast
 from playmart.storage import StoragePath
@@ -40,13 +41,17 @@ def accepted(table: Table, candidates: DataFrame) -> DataFrame:
     return candidates.where(f"NOT ({_is_refused(table, candidates)})")
 
 
-def ready_to_write(table: Table, candidates: DataFrame, buckets: int, first_id: int = 1) -> DataFrame:
+def ready_to_write(
+    table: Table, candidates: DataFrame, buckets: int, first_id: int = 1, codebook: Codebook = NO_CODES
+) -> DataFrame:
     """The candidates with their outcome, in the table's layout, and numbered if they lack a surrogate key."""
     if not table.identity or table.primary_key in candidates.columns:
-        return _arranged(table, _with_outcome(table, candidates), buckets)
+        return _arranged(table, _with_outcome(table, candidates), buckets, codebook)
     values = candidates.select(*(name for name in table.columns if name != table.primary_key))
     is_accepted = F.expr(f"NOT ({_is_refused(table, candidates)})")
-    numbered = with_dense_ids_by_bucket(values, table.primary_key, table.dist_key, buckets, first_id, is_accepted)
+    numbered = with_dense_ids_by_bucket(
+        values, table.primary_key, table.dist_key, buckets, first_id, is_accepted, codebook
+    )
     return _with_outcome(table, numbered)
 
 
@@ -65,14 +70,14 @@ def _with_outcome(table: Table, rows: DataFrame) -> DataFrame:
     )
 
 
-def _arranged(table: Table, rows: DataFrame, buckets: int) -> DataFrame:
+def _arranged(table: Table, rows: DataFrame, buckets: int, codebook: Codebook) -> DataFrame:
     """Distribute and sort rows for writing. A heavy key is written by many tasks in every layout."""
     if table.bucketed and fits_broadcast(rows):
         return rows.repartition(buckets, table.dist_key)
     if table.bucketed:
-        return rows.hint("rebalance", buckets, table.dist_key)
+        return codebook.around(rows, lambda packed: packed.hint("rebalance", buckets, table.dist_key))
     if table.partition_key:
-        rows = rows.hint("rebalance", table.partition_key)
+        rows = codebook.around(rows, lambda packed: packed.hint("rebalance", table.partition_key))
     elif table.sort_key and fits_broadcast(rows):
         # What is small enough to be sent to every task is one file, which needs no sampling for ranges.
         rows = rows.coalesce(1)

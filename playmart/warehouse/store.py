@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.codebook import NO_CODES, Codebook
 from playmart.operators.unions import union_all
 from playmart.session import session_with, shuffle_partitions
 from playmart.storage import OwnFolders, StoragePath, scratch_folder
@@ -162,19 +163,22 @@ class Warehouse:
         if not self.holds(table):
             self.commit(self.prepare_empty(table))
 
-    def replace(self, table: Table, candidates: DataFrame, *, strict: bool = False) -> DataFrame:
+    def replace(
+        self, table: Table, candidates: DataFrame, *, strict: bool = False, codebook: Codebook = NO_CODES
+    ) -> DataFrame:
         """Make the candidates the table's contents, all at once, and return the stored rows.
 
         Rows that break a rule are kept apart. With ``strict`` they raise
-        :class:`RefusedRowsError` instead, and the table stays as it was.
+        :class:`RefusedRowsError` instead, and the table stays as it was. A ``codebook`` makes the
+        shuffle into the table's layout smaller, and changes nothing that is stored.
         """
-        change = self.prepare_replace(table, candidates, strict=strict)
+        change = self.prepare_replace(table, candidates, strict=strict, codebook=codebook)
         self.commit(change)
         return self.read_prepared(table, change)
 
-    def append(self, table: Table, candidates: DataFrame) -> None:
+    def append(self, table: Table, candidates: DataFrame, *, codebook: Codebook = NO_CODES) -> None:
         """Add the candidates as new files. A surrogate key continues after the greatest stored one."""
-        self.commit(self.prepare_append(table, candidates))
+        self.commit(self.prepare_append(table, candidates, codebook=codebook))
 
     def prepare_empty(self, table: Table) -> Change:
         buckets = self._buckets_for(table)
@@ -188,12 +192,18 @@ class Warehouse:
         return Change(table.name, _with_parts(self._versions_of(table.name).start()).uri, notes)
 
     def prepare_replace(
-        self, table: Table, candidates: DataFrame, *, strict: bool = False, is_correction: bool = False
+        self,
+        table: Table,
+        candidates: DataFrame,
+        *,
+        strict: bool = False,
+        is_correction: bool = False,
+        codebook: Codebook = NO_CODES,
     ) -> Change:
         """The writing of :meth:`replace`, which takes effect only with :meth:`commit`."""
         change = self.prepare_empty(table)
         folder = self._path(change.folder)
-        self._write(table, candidates, folder, change.notes["buckets"], first_id=1)
+        self._write(table, candidates, folder, change.notes["buckets"], first_id=1, codebook=codebook)
         if strict and _part(folder, REFUSED).names():
             refused = self._scan(layout.refused_schema(table), _part(folder, REFUSED))
             raise RefusedRowsError(table, sorted(refused.agg(F.collect_set("column_name")).first()[0]))
@@ -203,15 +213,17 @@ class Warehouse:
             change.notes["compact_bytes"] = _part(folder, STORED).size()
         return change
 
-    def prepare_append(self, table: Table, candidates: DataFrame, last_id: int | None = None) -> Change:
+    def prepare_append(
+        self, table: Table, candidates: DataFrame, last_id: int | None = None, *, codebook: Codebook = NO_CODES
+    ) -> Change:
         """The writing of :meth:`append`. Giving the ``last_id`` spares a scan of the stored ones."""
         version = self._versions_of(table.name).current()
         if version is None:
-            return self.prepare_replace(table, candidates)
+            return self.prepare_replace(table, candidates, codebook=codebook)
         if last_id is None:
             last_id = self.last_id(table) if table.identity else 0
         folder = _with_parts(self._appends.make(version.folder / f"appending-{uuid.uuid4().hex}"))
-        self._write(table, candidates, folder, version.notes["buckets"], last_id + 1)
+        self._write(table, candidates, folder, version.notes["buckets"], last_id + 1, codebook)
         return Change(table.name, folder.uri, into=version.folder.uri)
 
     def commit(self, change: Change, *, register: bool = False) -> None:
@@ -284,8 +296,10 @@ class Warehouse:
         if view:
             self.database.enter_view(table_name, view, files_name)
 
-    def _write(self, table: Table, candidates: DataFrame, folder: StoragePath, buckets: int, first_id: int) -> None:
-        rows = layout.ready_to_write(table, candidates, buckets, first_id)
+    def _write(
+        self, table: Table, candidates: DataFrame, folder: StoragePath, buckets: int, first_id: int, codebook: Codebook
+    ) -> None:
+        rows = layout.ready_to_write(table, candidates, buckets, first_id, codebook)
         if table.bucketed:
             clauses = f"PARTITIONED BY ({OUTCOME}) {layout.layout_clause(table, buckets)}"
             self.database.insert(rows, folder, clauses)

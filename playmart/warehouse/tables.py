@@ -192,6 +192,8 @@ PLAY_FIELDS = (
     text("user_agent", required=True),
 )
 PLAY_COLUMNS = [field.name for field in PLAY_FIELDS]
+# The long texts that many plays share, under their names in the log and in the fact.
+SHARED_PLAY_TEXTS = ("location", "useragent", "user_agent")
 
 SONGPLAYS = Table(
     "songplays",
