@@ -11,7 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.operators.unions import merge_copies, union_all
+from playmart.operators.differences import change_counts
+from playmart.operators.unions import union_all
 from playmart.plans import loads, merges, staging, star
 from playmart.plans.journal import LoadJournal
 from playmart.plans.staging import Delivery
@@ -145,12 +146,8 @@ def etl_withdraw_delivery(
 
 
 def _row_changes(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
-    marked = before.selectExpr("*", "1 AS was", "0 AS now").union(after.selectExpr("*", "0", "1"))
-    copies = merge_copies(marked, was=F.sum("was"), now=F.sum("now"))
-    sums = {"before": "was", "removed": "greatest(was - now, 0)", "added": "greatest(now - was, 0)", "after": "now"}
-    return copies.selectExpr(
-        f"'{table.name}' AS table_name", *(f"coalesce(sum({rows}), 0) AS rows_{name}" for name, rows in sums.items())
-    )
+    day = "date(start_time)" if "start_time" in table.columns else table.delivery_day
+    return change_counts(before, after, day).select(F.lit(table.name).alias("table_name"), "*")
 
 
 def reclaim_storage(

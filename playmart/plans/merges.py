@@ -104,13 +104,16 @@ def withdraw(warehouse: Warehouse, first_day: date, last_day: date) -> None:
     )
 
     def prepare(table: Table, users_max_ts: DataFrame | None) -> Change:
-        if table in STAGING_TABLES:
+        if table in STAGING_TABLES and still_refused[table].isEmpty():
+            # Rows that can have only one outcome are written without being sorted by it.
+            rows = remaining[table]
+        elif table in STAGING_TABLES:
             rows = remaining[table].unionByName(still_refused[table], allowMissingColumns=True)
         elif table is SONGPLAYS:
             rows = _supported_plays(warehouse.offered(SONGPLAYS), remaining)
         else:
             rows = star.candidates(table, remaining, users_max_ts)
-        return warehouse.prepare_replace(table, rows, is_correction=True)
+        return warehouse.prepare_replace(table, rows, is_correction=True, codebook=star.codebook(table, remaining))
 
     changes = prepare_chains(warehouse, (*STAGING_CHAINS, *TARGET_CHAINS), prepare)
     CommitLog(warehouse).commit(f"withdrawal of {first_day} to {last_day}, {uuid.uuid4().hex}", changes.values())
@@ -120,8 +123,8 @@ def _supported_plays(offered: DataFrame, staged: Staged) -> DataFrame:
     """The plays that the staged rows still give, under the ids that they have."""
     matches = star.play_matches(staged).withColumn("is_given", F.lit(True))
     both = offered.withColumn("is_known", F.lit(True)).unionByName(matches, allowMissingColumns=True)
-    merged = merge_copies(both, **{name: F.min(name) for name in ("songplay_id", "is_known", "is_given")})
-    return merged.where("is_known AND is_given")
+    marks = {name: F.min(name) for name in ("songplay_id", "is_known", "is_given")}
+    return staged.codebook.around(both, lambda packed: merge_copies(packed, **marks)).where("is_known AND is_given")
 
 
 def _index_staging(warehouse: Warehouse, staged: Staged) -> None:

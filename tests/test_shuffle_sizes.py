@@ -6,8 +6,10 @@ from random import Random
 import pytest
 
 from playmart.operators.codebook import around_common, frequent_texts
+from playmart.operators.differences import change_counts
 from playmart.operators.joins import most_joined, tiered_join, unmatched_rows
 from playmart.operators.unions import merge_copies
+from playmart.plans import loads_sql
 from playmart.registry import JOBS
 from playmart.session import session_settings
 from playmart.storage import materialize
@@ -79,3 +81,16 @@ def test_plays_get_the_same_ids_with_and_without_codes(spark, busy_dir):
 
 def test_load_merge_stream_and_refresh_shuffle_no_user_agents(spark, busy_dir):
     assert bytes_per_play(spark, busy_dir, "etl_batch_and_stream", loading_sql.REPORTS_AFTER_EACH_LOAD_SQL) < 470
+
+
+@pytest.mark.parametrize("by", [None, "day"])
+def test_changes_count_repeats_and_tell_where_a_null_stands(spark, by):
+    kept = [(day(0), 1, 1), (day(0), 1, 1), (day(1), 2, 2), (None, 3, 3)]
+    before = [*kept, (day(1), 2, 2), (day(2), 4, None), (day(3), 5, 5), (None, 6, 6)]
+    after = [*kept, (day(2), None, 4), (day(4), 5, 5)]
+    tables = (frame(spark, "day date, one int, other int", rows) for rows in (before, after))
+    assert_same_rows(change_counts(*tables, by), [(8, 4, 2, 6)])
+
+
+def test_a_withdrawal_is_counted_without_shuffling_the_log(spark, busy_dir):
+    assert bytes_per_play(spark, busy_dir, "etl_withdraw_delivery", loads_sql.WITHDRAWN_COUNTS_SQL) < 300
