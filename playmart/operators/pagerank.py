@@ -28,6 +28,8 @@ STEPS_PER_PASS = 8
 MIXING_PASSES = 15
 MAX_PASSES = 100
 MIN_ROWS_PER_TASK = 40_000
+# Each task of each step reports the metrics of the whole pass. So a core gets a second task only beyond this size.
+MAX_ROWS_PER_TASK = 4_000_000
 
 _CHANGES = [f"change{step}" for step in range(STEPS_PER_PASS + 1)]
 
@@ -56,7 +58,9 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
 
 def _step_settings(nodes: DataFrame, links: DataFrame) -> dict[str, str]:
     """All steps are alike, so they are sized once. Planning anew after each would take longer than the step."""
-    tasks = min(shuffle_partitions(links.sparkSession), math.ceil((nodes.count() + links.count()) / MIN_ROWS_PER_TASK))
+    spark, size = links.sparkSession, nodes.count() + links.count()
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(size / MIN_ROWS_PER_TASK))
+    tasks = min(shuffle_partitions(spark), max(worthwhile, math.ceil(size / MAX_ROWS_PER_TASK)))
     return {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
 
 

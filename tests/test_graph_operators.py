@@ -16,8 +16,9 @@ from playmart.operators.clustering import with_clusters
 from playmart.operators.components import component_roots
 from playmart.operators.fuzzy import edit_count, probe_keys, segment_keys
 from playmart.operators.itemsets import frequent_sets
-from playmart.operators.pagerank import pagerank
+from playmart.operators.pagerank import MIN_ROWS_PER_TASK, _step_settings, pagerank
 from playmart.operators.similarity import most_similar_items
+from playmart.session import session_settings
 from playmart.storage import IterationStore
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.rows import frame
@@ -87,6 +88,13 @@ def test_pagerank_leaves_the_settings_of_its_callers_session_alone(spark, monkey
     assert set(seen) == {("true", "false")}
 
 
+def test_pagerank_fills_one_task_per_core_before_it_adds_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        settings = _step_settings(spark.range(10), spark.range(20 * cores * MIN_ROWS_PER_TASK))
+    assert settings["spark.sql.shuffle.partitions"] == str(cores)
+
+
 def test_pagerank_without_links_is_uniform(spark):
     scores = pagerank(spark.range(4).toDF("node"), frame(spark, "source bigint, target bigint, weight bigint", []))
     assert_same_rows(scores, [(node, 0.25) for node in range(4)])
