@@ -14,6 +14,10 @@ from playmart.operators.fuzzy import edit_count, probe_keys, segment_keys
 from playmart.operators.joins import salted_join, splittable_join
 from playmart.operators.ranking import count_by
 from playmart.plans.star import FILLS_FACT, HAS_IDS, IS_PLAY, NAMES_RECORDING, RECORDING, recordings
+from playmart.storage import materialize
+
+# Up to this many titles of one artist and length cell are compared directly, which costs less than their segments.
+MAX_DIRECT_TITLES = 16
 
 
 def plays_with_best_song(events: DataFrame, song_rows: DataFrame) -> DataFrame:
@@ -81,8 +85,8 @@ def near_matches(events: DataFrame, song_rows: DataFrame, max_edits: int = 2, ma
 
     A candidate has the same artist and nearly the same title, apart from case and spacing, and
     nearly the same length. Fewer edits win, then the closer length, then the smaller song id.
-    Candidates meet on artist, length cell and a title segment together, so that even a very
-    large artist's titles are not compared pair by pair. None is missed.
+    Candidates meet on artist and length cell. Where that leaves many titles, they must share a title
+    segment too, so that even a very large artist's titles are not compared pair by pair. None is missed.
     """
     played = count_by(events.where(f"{IS_PLAY} AND {NAMES_RECORDING}"), RECORDING, "event_count")
     lost = splittable_join(played, recordings(song_rows).distinct(), RECORDING, "left_anti").withColumns(
@@ -105,17 +109,21 @@ def near_matches(events: DataFrame, song_rows: DataFrame, max_edits: int = 2, ma
     def cell(seconds: Column) -> Column:
         return F.floor(seconds / (2 * reach))
 
-    meeting_point = F.xxhash64("plain_artist", "cell", "segment").alias("meeting_point")
-    probes = (
-        lost.withColumn("segment", F.explode(probe_keys("plain_song", max_edits)))
-        .withColumn("cell", F.explode(F.sequence(cell(F.col("length") - reach), cell(F.col("length") + reach))))
-        .select(*lost.columns, meeting_point)
-    )
-    entries = (
-        catalog.withColumn("segment", F.explode(segment_keys("plain_title", max_edits)))
-        .withColumn("cell", cell(F.col("duration")))
-        .select(F.expr("plain_artist AS listed_artist"), "plain_title", "duration", "song_id", meeting_point)
-    )
+    place = F.xxhash64("plain_artist", "cell")
+    listed = materialize(catalog.withColumn("cell", cell(F.col("duration"))), "plain-titles")
+    crowded = count_by(listed, [place.alias("place")], "titles").where(F.col("titles") > MAX_DIRECT_TITLES)
+    crowded = materialize(crowded, "crowded-cells")
+
+    def at_meeting_points(rows: DataFrame, segments: Column) -> DataFrame:
+        placed = splittable_join(rows.withColumn("place", place), crowded, ["place"], "left")
+        needed = F.when(F.isnull("titles"), F.expr("array(0L)")).otherwise(segments)
+        meeting_point = F.xxhash64("place", "segment").alias("meeting_point")
+        return placed.withColumn("segment", F.explode(needed)).select(*rows.drop("cell").columns, meeting_point)
+
+    nearby = F.explode(F.sequence(cell(F.col("length") - reach), cell(F.col("length") + reach)))
+    probes = at_meeting_points(lost.withColumn("cell", nearby), probe_keys("plain_song", max_edits))
+    entries = at_meeting_points(listed, segment_keys("plain_title", max_edits))
+    entries = entries.withColumnRenamed("plain_artist", "listed_artist")
     candidates = (
         splittable_join(probes, entries, ["meeting_point"])
         .withColumn("gap", F.expr("abs(duration - length)"))

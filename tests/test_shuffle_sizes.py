@@ -10,6 +10,7 @@ from playmart.operators.differences import change_counts
 from playmart.operators.joins import most_joined, tiered_join, unmatched_rows
 from playmart.operators.unions import merge_copies
 from playmart.plans import loads_sql
+from playmart.quality import matching_sql
 from playmart.registry import JOBS
 from playmart.session import session_settings
 from playmart.storage import materialize
@@ -94,3 +95,13 @@ def test_changes_count_repeats_and_tell_where_a_null_stands(spark, by):
 
 def test_a_withdrawal_is_counted_without_shuffling_the_log(spark, busy_dir):
     assert bytes_per_play(spark, busy_dir, "etl_withdraw_delivery", loads_sql.WITHDRAWN_COUNTS_SQL) < 300
+
+
+def test_misspelt_titles_are_cut_into_segments_only_where_many_titles_meet(spark, tmp_path):
+    # Made-up titles. One artist has forty of one length, the others one each.
+    tracks = [(f"Artist {max(n, 39)}", sha256(bytes(n)).hexdigest()) for n in range(2000)]
+    catalog = [song(song_id=f"SO{n}", artist_name=artist, title=title) for n, (artist, title) in enumerate(tracks)]
+    log = [event(artist=artist, song=f"X{title[:-1].upper()}") for artist, title in tracks] * (PLAYS // len(tracks))
+    folder = write_data_folder(tmp_path, staging_events=log, staging_songs=catalog)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        assert bytes_per_play(spark, folder, "tolerant_track_matches", matching_sql.NEAR_MATCHES_SQL) < 150
