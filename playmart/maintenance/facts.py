@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import narrowed, salted_join, splittable_join
+from playmart.operators.joins import narrowed, salted_join, splittable_join, unmatched_rows
 from playmart.operators.unions import merge_copies, new_rows
 from playmart.plans import star
 from playmart.plans.dated_fact import DatedFact
@@ -63,7 +63,7 @@ def backfill(warehouse: Warehouse, staged: Staged) -> DataFrame:
     late_songs = materialize(splittable_join(catalog, late_ids, ["song_id"], "left_semi"), "late-songs")
 
     dated = (
-        _dated_matches(new, late_songs, was_pending=False)
+        _dated_matches(narrowed(new, late_songs.select(*RECORDING)), late_songs, was_pending=False)
         .unionByName(_dated_matches(pending, catalog, was_pending=True))
         .groupBy(*PLAY_COLUMNS)
         .agg(
@@ -76,8 +76,8 @@ def backfill(warehouse: Warehouse, staged: Staged) -> DataFrame:
     stored = narrowed(warehouse.read_or_empty(SONGPLAYS), recovered.select("song_id"))
     # The fact comes first: a stop between the two writes leaves plays pending, never lost.
     warehouse.append(SONGPLAYS, new_rows(recovered.select(*PLAY_COLUMNS), stored))
-    unmatched = salted_join(new.unionByName(pending), catalog.select(*RECORDING).distinct(), RECORDING, "left_anti")
-    warehouse.replace(PENDING_PLAYS, merge_copies(unmatched))
+    unmatched = unmatched_rows(new.unionByName(pending), catalog.select(*RECORDING).distinct())
+    warehouse.replace(PENDING_PLAYS, staged.codebook.around(unmatched, merge_copies))
     return recovered
 
 

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from playmart.maintenance import facts_sql
 from playmart.operators.codebook import around_common, frequent_texts
 from playmart.operators.differences import change_counts
 from playmart.operators.joins import most_joined, tiered_join, unmatched_rows
@@ -105,3 +106,7 @@ def test_misspelt_titles_are_cut_into_segments_only_where_many_titles_meet(spark
     folder = write_data_folder(tmp_path, staging_events=log, staging_songs=catalog)
     with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
         assert bytes_per_play(spark, folder, "tolerant_track_matches", matching_sql.NEAR_MATCHES_SQL) < 150
+
+
+def test_a_backfill_shuffles_only_plays_of_late_or_missing_songs(spark, busy_dir):
+    assert bytes_per_play(spark, busy_dir, "backfill_late_songs", facts_sql.BACKFILLED_PLAYS_SQL) < 80
