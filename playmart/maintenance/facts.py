@@ -40,8 +40,9 @@ def merge_plays(warehouse: Warehouse, delivered: Staged, delivery: str) -> None:
     Only the dates of these plays are read, and no stored file is rewritten. Repeating the call
     adds nothing, which also completes an attempt that was cut short.
     """
-    fact = DatedFact(warehouse)
-    added = fact.prepare_fact(fact.unknown(materialize(star.play_matches(star.complete(delivered)), "matches")))
+    complete = star.complete(delivered)
+    fact = DatedFact(warehouse, complete.codebook)
+    added = fact.prepare_fact(fact.unknown(materialize(star.play_matches(complete), "matches")))
     dated = fact.prepare_copy(warehouse.read_prepared(SONGPLAYS, added), delivery)
     CommitLog(warehouse).commit(f"plays of {delivery}, {uuid.uuid4().hex}", [added, dated])
     fact.note_in_step()

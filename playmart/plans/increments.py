@@ -50,7 +50,9 @@ def unlisted_plays(staged: Staged) -> DataFrame:
 
 
 def whole_catalog(earlier: Staged, delivered: Staged) -> DataFrame:
-    return earlier.songs.select(*_SONG_AS_MATCHED).union(delivered.songs.select(*_SONG_AS_MATCHED))
+    """Earlier and delivered song rows together, as far as the delivered events may name them."""
+    catalog = earlier.songs.select(*_SONG_AS_MATCHED).union(delivered.songs.select(*_SONG_AS_MATCHED))
+    return narrowed(catalog, delivered.events.selectExpr("song AS title"))
 
 
 def new_matches(warehouse: Warehouse, earlier: Staged, delivered: Staged) -> DataFrame:

@@ -10,15 +10,16 @@ from playmart.operators.codebook import around_common, frequent_texts
 from playmart.operators.differences import change_counts
 from playmart.operators.joins import most_joined, tiered_join, unmatched_rows
 from playmart.operators.unions import merge_copies
-from playmart.plans import loads_sql
+from playmart.plans import increments, loads_sql
 from playmart.quality import matching_sql
 from playmart.registry import JOBS
 from playmart.session import session_settings
+from playmart.sources.inputs import read_staged
 from playmart.storage import materialize
 from playmart.streaming import loading_sql
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.costs import shuffled_bytes
-from tests.support.rows import day, event, frame, millis, song, write_data_folder
+from tests.support.rows import day, event, frame, millis, song, staged, write_data_folder
 
 PLAYS = 20_000
 SONGS = 600
@@ -110,3 +111,11 @@ def test_misspelt_titles_are_cut_into_segments_only_where_many_titles_meet(spark
 
 def test_a_backfill_shuffles_only_plays_of_late_or_missing_songs(spark, busy_dir):
     assert bytes_per_play(spark, busy_dir, "backfill_late_songs", facts_sql.BACKFILLED_PLAYS_SQL) < 80
+
+
+def test_merges_shuffle_little_per_play(spark, busy_dir):
+    assert bytes_per_play(spark, busy_dir, "etl_merge_delivery", loads_sql.MERGE_COUNTS_SQL) < 320
+
+
+def test_a_small_delivery_meets_only_the_songs_that_it_may_name(spark, busy_dir):
+    assert increments.whole_catalog(read_staged(spark, busy_dir), staged(spark, [event()])).count() == 1
