@@ -119,3 +119,7 @@ def test_merges_shuffle_little_per_play(spark, busy_dir):
 
 def test_a_small_delivery_meets_only_the_songs_that_it_may_name(spark, busy_dir):
     assert increments.whole_catalog(read_staged(spark, busy_dir), staged(spark, [event()])).count() == 1
+
+
+def test_repeated_full_loads_shuffle_little_per_play(spark, busy_dir):
+    assert bytes_per_play(spark, busy_dir, "reclaim_storage", loads_sql.RETAINED_COUNTS_SQL) < 240
