@@ -245,4 +245,5 @@ def build_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play fact table with its surrogate key."""
-    return Warehouse.scratch(spark).replace(SONGPLAYS, star.songplay_candidates(read_staged(spark, data_dir)))
+    staged = read_staged(spark, data_dir)
+    return Warehouse.scratch(spark).replace(SONGPLAYS, star.songplay_candidates(staged), codebook=staged.codebook)

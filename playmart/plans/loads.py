@@ -151,7 +151,8 @@ def refresh_resumably(warehouse: Warehouse, staged: Staged, journal: LoadJournal
 def refresh_table(warehouse: Warehouse, staged: Staged, table: Table, *, strict: bool = False) -> DataFrame:
     """Replace one target and return its stored rows. ``users`` needs ``users_max_ts`` to be current."""
     users_max_ts = warehouse.read(USERS_MAX_TS) if table is USERS else None
-    return warehouse.replace(table, star.candidates(table, staged, users_max_ts), strict=strict)
+    candidates = star.candidates(table, staged, users_max_ts)
+    return warehouse.replace(table, candidates, strict=strict, codebook=star.codebook(table, staged))
 
 
 def compact(warehouse: Warehouse) -> None:

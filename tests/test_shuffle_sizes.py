@@ -123,3 +123,7 @@ def test_a_small_delivery_meets_only_the_songs_that_it_may_name(spark, busy_dir)
 
 def test_repeated_full_loads_shuffle_little_per_play(spark, busy_dir):
     assert bytes_per_play(spark, busy_dir, "reclaim_storage", loads_sql.RETAINED_COUNTS_SQL) < 240
+
+
+def test_refreshes_shuffle_little_per_play(spark, busy_dir):
+    assert bytes_per_play(spark, busy_dir, "refresh_star", loads_sql.REFRESH_COUNTS_SQL) < 230
