@@ -45,13 +45,15 @@ def wide_plays(staged: Staged) -> DataFrame:
     """The fact with attributes of all four dimensions.
 
     Song and artist attributes join the catalog before it meets the plays, and calendar parts are
-    computed. So of the four dimensions only the users cost a shuffle of the fact.
+    computed. So only the users can cost a shuffle of the fact. They are stored first, so that their
+    true size decides on that and not the size of the log.
     """
     catalog = splittable_join(staged.songs, song_titles(staged.songs).toDF("song_id", "song_title"), ["song_id"])
     catalog = splittable_join(catalog, artist_names(staged.songs).toDF("artist_id", "name"), ["artist_id"])
     described = Staged(staged.events, materialize(catalog, "described-songs"))
     plays = star.songplays(described, "song_title", "name")
-    return splittable_join(plays, current_user_traits(staged.events), ["user_id"], "left").select(
+    users = materialize(current_user_traits(staged.events), "user-traits")
+    return splittable_join(plays, users, ["user_id"], "left").select(
         *PLAY_COLUMNS,
         F.expr("song_title AS title"),
         F.expr("name AS artist_name"),

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from playmart.analytics import attributes_sql
 from playmart.maintenance import facts_sql
 from playmart.operators.codebook import around_common, frequent_texts
 from playmart.operators.differences import change_counts
@@ -127,3 +128,7 @@ def test_repeated_full_loads_shuffle_little_per_play(spark, busy_dir):
 
 def test_refreshes_shuffle_little_per_play(spark, busy_dir):
     assert bytes_per_play(spark, busy_dir, "refresh_star", loads_sql.REFRESH_COUNTS_SQL) < 230
+
+
+def test_wide_plays_are_not_shuffled_for_a_few_users(spark, busy_dir):
+    assert bytes_per_play(spark, busy_dir, "wide_songplays", attributes_sql.WIDE_PLAYS_SQL) < 80
