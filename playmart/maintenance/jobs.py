@@ -11,6 +11,7 @@ from playmart.functions.calendar import month_start
 from playmart.maintenance import dimensions, facts
 from playmart.operators.dates import dates_of
 from playmart.operators.ranking import count_by
+from playmart.operators.sizes import session_for_whole_rows
 from playmart.plans import star
 from playmart.plans.dated_fact import SONGPLAYS_BY_DATE
 from playmart.sources.inputs import (
@@ -33,7 +34,8 @@ def merge_artist_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log without the records that were delivered more than once."""
-    return Warehouse.scratch(spark).replace(facts.CLEAN_EVENTS, facts.distinct_events(read_events(spark, data_dir)))
+    events = read_events(session_for_whole_rows(read_events(spark, data_dir)), data_dir)
+    return Warehouse.scratch(spark).replace(facts.CLEAN_EVENTS, facts.distinct_events(events))
 
 
 def append_songplays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.session import session_with, shuffle_partitions
+
 # Below this many compressed bytes per core, a Parquet table has too few row groups to keep the cores busy.
 _MIN_BYTES_PER_CORE = 8 * 2**20
 # Less than this is not worth a task of its own.
 _MIN_BYTES_PER_TASK = 2**18
+# Whole rows take some fifteen times their Parquet size in the hash table of a task.
+MAX_HELD_BYTES = 8 * 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -25,6 +31,22 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
+def session_for_whole_rows(table: DataFrame) -> SparkSession:
+    """A copy of the table's session in which a task can hold all its rows, both before and after a shuffle.
+
+    A larger table gets more tasks, not larger ones. It must be read again through this session.
+    """
+    spark = table.sparkSession
+    task_bytes = min(MAX_HELD_BYTES, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    needed = math.ceil(estimated_bytes(table) / task_bytes)
+    settings = {
+        "spark.sql.files.maxPartitionBytes": task_bytes,
+        "spark.sql.shuffle.partitions": max(needed, shuffle_partitions(spark)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 4 * task_bytes,
+    }
+    return session_with(spark, {key: str(value) for key, value in settings.items()})
+
+
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal a small table out to the cores ahead of costly work per row. A large one is left as it is."""
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism

@@ -6,7 +6,8 @@ from random import Random
 import pytest
 
 from playmart.analytics import attributes_sql
-from playmart.maintenance import facts_sql
+from playmart.maintenance import facts, facts_sql
+from playmart.operators import sizes
 from playmart.operators.codebook import around_common, frequent_texts
 from playmart.operators.differences import change_counts
 from playmart.operators.joins import most_joined, tiered_join, unmatched_rows
@@ -132,3 +133,15 @@ def test_refreshes_shuffle_little_per_play(spark, busy_dir):
 
 def test_wide_plays_are_not_shuffled_for_a_few_users(spark, busy_dir):
     assert bytes_per_play(spark, busy_dir, "wide_songplays", attributes_sql.WIDE_PLAYS_SQL) < 80
+
+
+def test_a_larger_log_is_deduplicated_by_more_tasks_and_not_by_larger_ones(spark, busy_dir, monkeypatch):
+    seen, distinct = [], facts.distinct_events
+    monkeypatch.setattr(sizes, "MAX_HELD_BYTES", 2**15)
+    monkeypatch.setattr(facts, "distinct_events", lambda events: seen.append(events) or distinct(events))
+
+    assert_matches_sql(JOBS["dedupe_events"](spark, busy_dir), busy_dir, facts_sql.DISTINCT_EVENTS_SQL)
+
+    [events], setting = seen, "spark.sql.shuffle.partitions"
+    tasks = min(events.rdd.getNumPartitions(), int(events.sparkSession.conf.get(setting)))
+    assert tasks >= sizes.estimated_bytes(events) / 2**15 > int(spark.conf.get(setting))
