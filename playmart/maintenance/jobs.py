@@ -43,7 +43,8 @@ def append_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     warehouse.replace(SONGPLAYS, read_prior_songplays(spark, data_dir))
     last_earlier_id = warehouse.last_id(SONGPLAYS)
-    warehouse.append(SONGPLAYS, star.songplay_candidates(read_staged(spark, data_dir)))
+    staged = read_staged(spark, data_dir)
+    warehouse.append(SONGPLAYS, star.songplay_candidates(staged), codebook=staged.codebook)
     return warehouse.read(SONGPLAYS).withColumn("is_new", F.col("songplay_id") > last_earlier_id)
 
 

@@ -106,7 +106,7 @@ def append_staged(warehouse: Warehouse, delivered: Staged) -> None:
         if table is USERS:
             times = warehouse.read_or_empty(USERS_MAX_TS).union(new_times)
             return warehouse.prepare_append(table, star.user_candidates_at(staged.events, times))
-        return warehouse.prepare_append(table, star.candidates(table, staged))
+        return warehouse.prepare_append(table, star.candidates(table, staged), codebook=star.codebook(table, staged))
 
     _write_chains(warehouse, TARGET_CHAINS, prepare)
 

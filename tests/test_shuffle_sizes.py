@@ -145,3 +145,7 @@ def test_a_larger_log_is_deduplicated_by_more_tasks_and_not_by_larger_ones(spark
     [events], setting = seen, "spark.sql.shuffle.partitions"
     tasks = min(events.rdd.getNumPartitions(), int(events.sparkSession.conf.get(setting)))
     assert tasks >= sizes.estimated_bytes(events) / 2**15 > int(spark.conf.get(setting))
+
+
+def test_appends_shuffle_little_per_play(spark, busy_dir):
+    assert bytes_per_play(spark, busy_dir, "etl_append_delivery", loads_sql.APPEND_COUNTS_SQL) < 220
