@@ -9,7 +9,8 @@ from playmart.analytics.listening import IN_SESSION, SESSION
 from playmart.functions.calendar import MINUTE_MS, period_number
 from playmart.functions.vectors import direction
 from playmart.operators.factorization import Factors, item_vectors
-from playmart.operators.joins import splittable_join
+from playmart.operators.joins import salted_join, splittable_join
+from playmart.operators.numbering import with_codes
 from playmart.operators.sequences import Sequences
 from playmart.quality.matching import plays_with_best_song
 from playmart.sources.inputs import Staged
@@ -17,6 +18,8 @@ from playmart.storage import materialize
 
 DIMENSIONS = 24
 
+_MATCHED_COLUMNS = ["artist_id", "artist_name", "title", "duration"]
+
 
 def song_vectors(staged: Staged, dimensions: int = DIMENSIONS) -> DataFrame:
     """An ``embedding`` of length 1 per song. Songs played near each other point the same way.
@@ -26,17 +29,22 @@ def song_vectors(staged: Staged, dimensions: int = DIMENSIONS) -> DataFrame:
     catalog song without any neighbour gets the mean vector of its artist, with ``basis``
     ``artist``, and has no row if that is unknown too.
     """
-    contexts = materialize(_contexts(staged), "contexts")
-    learned = item_vectors(contexts, "context", "song_id", "closeness", Factors(dimensions))
+    listed = staged.songs.where("song_id IS NOT NULL")
+    # Plays and pairs travel with codes in place of song ids. Both sort alike, so ties fall the same way.
+    catalog = with_codes(listed.groupBy("song_id").agg(F.expr("min(artist_id) AS artist_id")).sort("song_id"), "code")
+    names = catalog.select("song_id", "code")
+    coded = salted_join(listed, names, ["song_id"]).selectExpr("code AS song_id", *_MATCHED_COLUMNS)
+    contexts = _contexts(Staged(staged.events, materialize(coded, "coded-songs")))
+    learned = item_vectors(contexts, "context", "song_id", "closeness", Factors(dimensions), names)
 
-    catalog = staged.songs.where("song_id IS NOT NULL").groupBy("song_id").agg(F.expr("min(artist_id) AS artist_id"))
-    songs = catalog.join(learned, "song_id", "left")
+    lone = materialize(catalog.drop("code").join(learned, "song_id", "left_anti"), "lone-songs")
+    siblings = salted_join(catalog, lone.select("artist_id").distinct(), ["artist_id"], "left_semi")
     mean = ", ".join(f"avg(vector[{index}])" for index in range(dimensions))
-    artists = songs.where("vector IS NOT NULL").groupBy("artist_id").agg(F.expr(f"array({mean}) AS artist_vector"))
-    known = splittable_join(songs, artists, ["artist_id"], "left").selectExpr(
-        "song_id", "coalesce(vector, artist_vector) AS best", "IF(vector IS NULL, 'artist', 'plays') AS basis"
+    artists = siblings.join(learned, "song_id").groupBy("artist_id").agg(F.expr(f"array({mean}) AS best"))
+    known = learned.selectExpr("song_id", "CAST(vector AS array<double>) AS best", "'plays' AS basis").union(
+        splittable_join(lone, artists, ["artist_id"]).selectExpr("song_id", "best", "'artist' AS basis")
     )
-    return known.where("best IS NOT NULL").select("song_id", direction("best").alias("embedding"), "basis")
+    return known.select("song_id", direction("best").alias("embedding"), "basis")
 
 
 def _contexts(staged: Staged) -> DataFrame:
@@ -48,11 +56,13 @@ def _contexts(staged: Staged) -> DataFrame:
         near = ahead.selectExpr("song_id AS earlier", "stack(2, next, 1D, after_next, 0.5D) AS (later, closeness)")
         return near.where("later <> earlier")
 
-    matched = plays_with_best_song(staged.events.where(IN_SESSION), staged.songs).where("song_id IS NOT NULL")
+    matched = plays_with_best_song(staged.events.where(IN_SESSION), staged.songs, keep_unmatched=False)
     order = Sequences(SESSION, ["ts", "song_id"], period_number("ts", MINUTE_MS))
-    return (
+    # Closeness is mutual, so each pair is counted and stored in one direction only.
+    pairs = (
         order.apply(materialize(matched.select(*SESSION, "ts", "song_id"), "song-sequences"), neighbours)
-        .selectExpr("stack(2, earlier, later, later, earlier) AS (song_id, context)", "closeness")
-        .groupBy("song_id", "context")
+        .groupBy(F.least("earlier", "later").alias("one"), F.greatest("earlier", "later").alias("other"))
         .agg(F.expr("sum(closeness) AS closeness"))
     )
+    both_ways = "stack(2, one, other, other, one) AS (song_id, context)"
+    return materialize(pairs, "contexts").selectExpr(both_ways, "closeness")

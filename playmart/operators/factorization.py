@@ -7,13 +7,15 @@ The vectors stay distributed throughout.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import replace
 
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 
 from playmart.operators.joins import salted_join
+from playmart.operators.least_squares import Factors, column_vectors
 from playmart.operators.numbering import with_dense_ids
+from playmart.operators.sizes import fits_broadcast
 from playmart.session import side_by_side
 from playmart.storage import checkpoint_folder, materialize
 
@@ -24,40 +26,56 @@ MIN_BLOCK_ROWS = 25_000
 MAX_BLOCK_ROWS = 20_000_000
 
 
-@dataclass(frozen=True)
-class Factors:
-    """The shape of the model and of its training.
-
-    ``confidence`` is how much more an interaction says than the lack of one. Each of the
-    ``iterations`` solves once for all item vectors and once for all context vectors.
-    """
-
-    dimensions: int
-    confidence: float = 40.0
-    regularization: float = 1.0
-    iterations: int = 8
-    seed: int = 1
-
-
-def item_vectors(pairs: DataFrame, context: str, item: str, count: str, factors: Factors) -> DataFrame:
+def item_vectors(
+    pairs: DataFrame, context: str, item: str, count: str, factors: Factors, names: DataFrame | None = None
+) -> DataFrame:
     """A stored table ``(item, vector)`` in which items that occur in the same contexts point the same way.
 
     ``pairs`` is a stored table with one row per context and item. Counts weigh by their logarithm,
-    so that a song on repeat does not drown the rest.
+    so that a song on repeat does not drown the rest. With ``names``, a stored table ``(item, code)``,
+    both keys of the pairs are such codes, and the result is that of the pairs of names.
     """
     spark, size = pairs.sparkSession, pairs.count()
     if size == 0:
-        return pairs.selectExpr(item, "CAST(NULL AS array<float>) AS vector")
+        return (pairs if names is None else names.limit(0)).selectExpr(item, "CAST(NULL AS array<float>) AS vector")
 
     def numbered(side: str, number: str) -> DataFrame:
-        return materialize(with_dense_ids(pairs.select(side).distinct(), number), "factor-ids")
+        keys = pairs.select(side).distinct()
+        if names is None:
+            return materialize(with_dense_ids(keys, number), "factor-ids")
+        used = materialize(names.toDF("_name", side).join(keys, side, "left_semi"), "factor-names")
+        return materialize(with_dense_ids(used.select("_name"), number).join(used, "_name"), "factor-ids")
 
     context_ids, item_ids = side_by_side(spark, lambda: numbered(context, "_row"), lambda: numbered(item, "_column"))
-    cells = salted_join(salted_join(pairs, context_ids, [context]), item_ids, [item])
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(size / MIN_BLOCK_ROWS))
     blocks = max(worthwhile, math.ceil(size / MAX_BLOCK_ROWS))
-    checkpoint_folder(spark)
-    model = ALS(
+    # MLlib takes less time per step, as long as its copies of the vectors are few or small.
+    is_small = blocks == 1 or fits_broadcast(pairs) or not factors.iterations
+    if is_small or names is None:
+        keyed = salted_join(salted_join(pairs, context_ids, [context]), item_ids, [item])
+        row, column = "_row", "_column"
+    else:
+        keyed, row, column = pairs, context, item
+    cells = keyed.selectExpr(f"{row} AS _row", f"{column} AS _column", f"log1p({count}) AS rating")
+    if is_small:
+        vectors = _fit(cells, factors, blocks).itemFactors
+    else:
+        start = _first_vectors(context_ids, factors, blocks).selectExpr(f"{row} AS id", "features")
+        vectors = column_vectors(cells, size, start, factors, blocks)
+    labels = item_ids.select(column, item if names is None else "_name").toDF("id", item)
+    return materialize(vectors.join(labels, "id").selectExpr(item, "features AS vector"), "vectors")
+
+
+def _first_vectors(context_ids: DataFrame, factors: Factors, blocks: int) -> DataFrame:
+    """Add the random ``features`` that MLlib starts from. They depend on the ids, but not on the cells."""
+    diagonal = context_ids.selectExpr("_row", "_row AS _column", "1 AS rating")
+    untrained = _fit(diagonal, replace(factors, iterations=0), blocks)
+    return context_ids.join(untrained.userFactors.toDF("_row", "features"), "_row")
+
+
+def _fit(cells: DataFrame, factors: Factors, blocks: int) -> ALSModel:
+    checkpoint_folder(cells.sparkSession)
+    return ALS(
         userCol="_row",
         itemCol="_column",
         rank=factors.dimensions,
@@ -69,6 +87,4 @@ def item_vectors(pairs: DataFrame, context: str, item: str, count: str, factors:
         numItemBlocks=blocks,
         checkpointInterval=CHECKPOINT_INTERVAL,
         seed=factors.seed,
-    ).fit(cells.selectExpr("_row", "_column", f"log1p({count}) AS rating"))
-    named = model.itemFactors.join(item_ids.toDF("id", item), "id")
-    return materialize(named.selectExpr(item, "features AS vector"), "vectors")
+    ).fit(cells)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.text import normalized
 from playmart.operators.fuzzy import edit_count, probe_keys, segment_keys
-from playmart.operators.joins import salted_join, splittable_join
+from playmart.operators.joins import most_joined, salted_join, splittable_join, tiered_join
 from playmart.operators.ranking import count_by
 from playmart.plans.star import FILLS_FACT, HAS_IDS, IS_PLAY, NAMES_RECORDING, RECORDING, recordings
 from playmart.storage import materialize
@@ -20,8 +20,11 @@ from playmart.storage import materialize
 MAX_DIRECT_TITLES = 16
 
 
-def plays_with_best_song(events: DataFrame, song_rows: DataFrame) -> DataFrame:
-    """Every logged play exactly once, with the number of song ids that match it and the smallest of them."""
+def plays_with_best_song(events: DataFrame, song_rows: DataFrame, *, keep_unmatched: bool = True) -> DataFrame:
+    """Every logged play exactly once, with the number of song ids that match it and the smallest of them.
+
+    Without ``keep_unmatched``, plays that match no song are left out, and those of frequent songs are not shuffled.
+    """
     per_song = (
         recordings(song_rows, "song_id", "artist_id")
         .where("song_id IS NOT NULL")
@@ -32,7 +35,12 @@ def plays_with_best_song(events: DataFrame, song_rows: DataFrame) -> DataFrame:
         F.expr("int(count(*)) AS candidates"), F.expr("min(struct(song_id, artist_id)) AS best")
     )
     plays = events.where(IS_PLAY).select("ts", "userid", "sessionid", *RECORDING)
-    return salted_join(plays, choices, RECORDING, "left").selectExpr(
+    if keep_unmatched:
+        matched = salted_join(plays, choices, RECORDING, "left")
+    else:
+        choices = materialize(choices, "best-songs")
+        matched = tiered_join(plays, choices, RECORDING, most_joined(plays, choices, RECORDING))
+    return matched.selectExpr(
         *plays.columns, "coalesce(candidates, 0) AS candidates", "best.song_id", "best.artist_id"
     )
 

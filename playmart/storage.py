@@ -152,12 +152,13 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, *folder_keys: str) -> DataFrame:
     """Compute ``rows`` once into shared scratch storage and read them back.
 
-    This cuts the lineage, and the optimizer learns the true size of the result.
+    This cuts the lineage, and the optimizer learns the true size of the result. With ``folder_keys``,
+    there is one folder per value of these columns.
     """
-    return _store(rows, scratch_folder(rows.sparkSession, purpose))
+    return _store(rows, scratch_folder(rows.sparkSession, purpose), folder_keys)
 
 
 class IterationStore:
@@ -167,13 +168,13 @@ class IterationStore:
         self._purpose = purpose
         self._folders = OwnFolders()
 
-    def save(self, state: DataFrame) -> DataFrame:
+    def save(self, state: DataFrame, *folder_keys: str) -> DataFrame:
         """Store the next state. It and the state before it stay readable."""
-        stored = _store(state, self._folders.make(scratch_folder(state.sparkSession, self._purpose)))
+        stored = _store(state, self._folders.make(scratch_folder(state.sparkSession, self._purpose)), folder_keys)
         self._folders.keep_newest(2)
         return stored
 
 
-def _store(rows: DataFrame, folder: StoragePath) -> DataFrame:
-    rows.write.mode("append").parquet(folder.uri)
+def _store(rows: DataFrame, folder: StoragePath, folder_keys: tuple[str, ...]) -> DataFrame:
+    rows.write.mode("append").parquet(folder.uri, partitionBy=list(folder_keys) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
