@@ -111,6 +111,14 @@ def sifted(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.join(F.broadcast(sieve), passes, "left_semi"), rows.join(F.broadcast(sieve), passes, "left_anti")
 
 
+def sifted_distinct(rows: DataFrame) -> DataFrame:
+    """``distinct`` for wide stored rows of which few repeat. Of the others, only a hash is shuffled."""
+    hashed = rows.withColumn("_row_hash", F.xxhash64(*rows.columns))
+    repeated = materialize(hashed.groupBy("_row_hash").count().where("count > 1").drop("count"), "repeated-rows")
+    suspects, singles = sifted(hashed, repeated)
+    return singles.unionByName(suspects.distinct()).select(*rows.columns)
+
+
 def _bloom_filter(wanted: DataFrame) -> tuple[DataFrame, Column]:
     """The words of the filter, and the condition on which a row that may be wanted joins one of them."""
     key_hash = f"xxhash64({', '.join(wanted.columns)})"

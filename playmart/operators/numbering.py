@@ -41,28 +41,33 @@ def with_dense_ids_by_bucket(
 ) -> DataFrame:
     """Like :func:`with_dense_ids`, but by one shuffle that also gathers the rows into ``buckets`` by ``key``.
 
-    A bucket of over twice the mean size is numbered, and so written, in pieces. Only one count per
-    bucket and per piece is brought together and broadcast.
+    A bucket of over twice the mean size is numbered, and so written, in pieces. In a session with
+    several shuffle partitions per bucket, each takes one range of a piece's hashes, which changes no id.
+    Only one count per bucket and per range is brought together and broadcast.
     """
+    tasks = max(buckets, shuffle_partitions(rows.sparkSession))
+    ranges, place = tasks // buckets, ["_bucket", "_piece", "_range"]
     derived = {"_row_hash": F.xxhash64(*rows.columns), "_counted": (F.lit(1) if where is None else where).cast("int")}
     # Keys that cannot be null get no inferred filters, which would keep the three reads of ``rows`` from being shared.
     bucketed = rows.withColumns({"_bucket": F.coalesce(F.pmod(F.hash(key), buckets), F.lit(0)), **derived})
     piece_rows = f"least(2 * sum(count) OVER () / {buckets}, {MAX_PIECE_ROWS})"
     pieces = bucketed.groupBy("_bucket").count().selectExpr("_bucket", f"ceil(count / {piece_rows}) AS _pieces")
     cut = bucketed.join(F.broadcast(pieces), "_bucket").selectExpr("*", "nvl(pmod(_row_hash, _pieces), 0) AS _piece")
-    sizes = cut.groupBy("_bucket", "_piece").agg(F.expr("sum(_counted) AS size"))
-    offsets = sizes.selectExpr("_bucket", "_piece", "sum(size) OVER (ORDER BY _bucket, _piece) - size AS _offset")
+    cut = cut.withColumn("_range", F.expr(f"shiftright((shiftright(_row_hash, 32) + {2**31}) * {ranges}, 32)"))
+    sizes = cut.groupBy(*place).agg(F.expr("sum(_counted) AS size"))
+    offsets = sizes.selectExpr(*place, f"sum(size) OVER (ORDER BY {', '.join(place)}) - size AS _offset")
 
-    tasks = max(buckets, shuffle_partitions(rows.sparkSession))
-    dealt = cut.withColumn("_task", F.expr(f"int((_bucket + _piece * {buckets + 1}) % {tasks})"))
-    # Rows of one key compress well side by side. A hash does not compress at all, so it is computed again.
+    dealt = cut.withColumn("_task", F.expr(f"int(((_bucket + _piece * {buckets + 1}) * {ranges} + _range) % {tasks})"))
+    # Similar rows compress well side by side. A hash does not compress at all, so it is computed again.
+    alike = [key, *(column for column, sql_type in rows.dtypes if sql_type == "bigint")]
     gathered = codebook.around(
-        dealt.drop(*derived), lambda packed: packed.sortWithinPartitions(key).repartitionById(tasks, "_task")
+        dealt.drop("_pieces", *derived),
+        lambda packed: packed.sortWithinPartitions(*alike).repartitionById(tasks, "_task"),
     )
-    place = Sequences(["_task", "_bucket", "_piece"], ["_row_hash", *rows.columns])
-    numbered = place.with_running_sums(gathered.withColumns(derived), _position=F.col("_counted"))
+    by_hash = Sequences(["_task", *place], ["_row_hash", *rows.columns])
+    numbered = by_hash.with_running_sums(gathered.withColumns(derived), _position=F.col("_counted"))
     number = F.expr(f"IF(_counted = 1, _offset + _position + {first - 1}, NULL)")
-    return numbered.join(F.broadcast(offsets), ["_bucket", "_piece"]).select(number.alias(name), *rows.columns)
+    return numbered.join(F.broadcast(offsets), place).select(number.alias(name), *rows.columns)
 
 
 def with_codes(rows: DataFrame, name: str) -> DataFrame:

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.session import session_with, shuffle_partitions
+from playmart.session import moved_to, session_with, shuffle_partitions
 
 # Below this many compressed bytes per core, a Parquet table has too few row groups to keep the cores busy.
 _MIN_BYTES_PER_CORE = 8 * 2**20
@@ -14,6 +14,8 @@ _MIN_BYTES_PER_CORE = 8 * 2**20
 _MIN_BYTES_PER_TASK = 2**18
 # Whole rows take some fifteen times their Parquet size in the hash table of a task.
 MAX_HELD_BYTES = 8 * 2**20
+# A task can sort the rows that come of this much Parquet without spilling them.
+MAX_SORTED_BYTES = 24 * 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -47,8 +49,30 @@ def session_for_whole_rows(table: DataFrame) -> SparkSession:
     return session_with(spark, {key: str(value) for key, value in settings.items()})
 
 
+def with_tasks_for(source: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with a multiple of the session's shuffle partitions, if their stored ``source`` is too large for these.
+
+    A task that outgrows its memory writes its rows to disk again in every sort and aggregation.
+    """
+    spark, size = rows.sparkSession, estimated_bytes(source)
+    tasks, conf = shuffle_partitions(spark), spark._jsparkSession.sessionState().conf()
+    if size <= tasks * MAX_SORTED_BYTES or not _is_one_scan(source):
+        return rows
+    settings = {
+        "spark.sql.shuffle.partitions": tasks * math.ceil(size / (tasks * MAX_SORTED_BYTES)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": MAX_SORTED_BYTES,
+        "spark.sql.files.maxPartitionBytes": min(2 * MAX_SORTED_BYTES, conf.filesMaxPartitionBytes()),
+    }
+    return moved_to(session_with(spark, {key: str(value) for key, value in settings.items()}), rows)
+
+
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal a small table out to the cores ahead of costly work per row. A large one is left as it is."""
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _MIN_BYTES_PER_CORE else rows
+
+
+def _is_one_scan(rows: DataFrame) -> bool:
+    """Joins, and rows that do not come from files, have estimates far beyond their size."""
+    return rows._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1 and bool(rows.inputFiles())

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from playmart.functions.calendar import calendar_parts, fits_timestamp, from_epoch_seconds, whole_second
 from playmart.operators.codebook import NO_CODES, Codebook, around_common
-from playmart.operators.joins import most_joined, splittable_join, tiered_join
+from playmart.operators.joins import most_joined, sifted_distinct, splittable_join, tiered_join
 from playmart.operators.latest import latest_rows, latest_times
+from playmart.operators.sizes import with_tasks_for
 from playmart.operators.unions import merge_copies
 from playmart.sources.inputs import Staged
 from playmart.warehouse.layout import accepted
@@ -143,7 +144,7 @@ def candidates(table: Table, staged: Staged, users_max_ts: DataFrame | None = No
         TIME: lambda: time_candidates(staged.events),
         SONGPLAYS: lambda: songplay_candidates(staged),
     }
-    return builders[table]()
+    return with_tasks_for(staged.songs if table in (SONGS, ARTISTS) else staged.events, builders[table]())
 
 
 def codebook(table: Table, staged: Staged) -> Codebook:
@@ -164,8 +165,9 @@ def _matched_events(
     ``merge`` gets the matches while codes stand in for frequent texts and for the most played songs.
     """
     song = ["song_id", "artist_id", *song_columns]
-    plays, catalog = logged_plays(staged.events).drop("page"), recordings(staged.songs, *song).distinct()
-    packed, hits = staged.codebook.pack(plays), most_joined(plays, catalog, RECORDING)
+    plays, listed = logged_plays(staged.events).drop("page"), recordings(staged.songs, *song)
+    packed, hits = staged.codebook.pack(plays), most_joined(plays, listed.distinct(), RECORDING)
+    catalog = listed.distinct() if hits is None else sifted_distinct(listed)
     matched = tiered_join(packed, catalog, RECORDING, hits).select(*song, *packed.drop(*RECORDING).columns)
     if merge:
         matched = merge(matched) if hits is None else around_common(matched, hits.select(*song), merge)

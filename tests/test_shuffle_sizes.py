@@ -10,15 +10,16 @@ from playmart.maintenance import facts, facts_sql
 from playmart.operators import sizes
 from playmart.operators.codebook import around_common, frequent_texts
 from playmart.operators.differences import change_counts
-from playmart.operators.joins import most_joined, tiered_join, unmatched_rows
+from playmart.operators.joins import most_joined, sifted_distinct, tiered_join, unmatched_rows
 from playmart.operators.unions import merge_copies
-from playmart.plans import increments, loads_sql
+from playmart.plans import increments, loads, loads_sql
 from playmart.quality import matching_sql
 from playmart.registry import JOBS
 from playmart.session import session_settings
 from playmart.sources.inputs import read_staged
 from playmart.storage import materialize
 from playmart.streaming import loading_sql
+from playmart.warehouse.tables import SONGPLAYS, TARGET_TABLES
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.costs import shuffled_bytes
 from tests.support.rows import day, event, frame, millis, song, staged, write_data_folder
@@ -127,6 +128,34 @@ def test_repeated_full_loads_shuffle_little_per_play(spark, busy_dir):
     assert bytes_per_play(spark, busy_dir, "reclaim_storage", loads_sql.RETAINED_COUNTS_SQL) < 240
 
 
+def test_a_larger_log_is_loaded_by_more_tasks_into_the_same_tables(spark, warehouse, busy_dir, monkeypatch):
+    def loaded():
+        loads.load_staged(warehouse, read_staged(spark, busy_dir))
+        per_file = warehouse.read(SONGPLAYS).groupBy("_metadata.file_path").count().collect()
+        return [warehouse.read(table).collect() for table in TARGET_TABLES], max(row["count"] for row in per_file)
+
+    tables, largest_file = loaded()
+    log_bytes = sizes.estimated_bytes(loads.stored_staging(warehouse).events)
+    buckets = warehouse.bucket_count(SONGPLAYS)
+    monkeypatch.setattr(sizes, "MAX_SORTED_BYTES", log_bytes // (3 * buckets), raising=False)
+    split_tables, largest_split_file = loaded()
+
+    assert largest_split_file < largest_file / 1.9
+    assert warehouse.bucket_count(SONGPLAYS) == buckets
+    for split, whole in zip(split_tables, tables):
+        assert_same_rows(split, whole)
+
+
+def test_wide_rows_are_made_distinct_without_shuffling_the_single_ones(spark):
+    texts = spark.range(9000).selectExpr("sha2(string(id % 8900), 512) AS one", "string(NULL) AS other")
+    same_hash = frame(spark, "one string, other string", [("a", None), (None, "a"), (None, None), (None, None)])
+    rows = materialize(texts.union(same_hash), "test")
+
+    assert_same_rows(sifted_distinct(rows), rows.distinct())
+    plain = shuffled_bytes(spark, rows.distinct().collect)
+    assert shuffled_bytes(spark, lambda: sifted_distinct(rows).collect()) < plain / 4
+
+
 def test_refreshes_shuffle_little_per_play(spark, busy_dir):
     assert bytes_per_play(spark, busy_dir, "refresh_star", loads_sql.REFRESH_COUNTS_SQL) < 230
 
